@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coopwatch.functions.values import seconds_between
 from coopwatch.operators.columns import cast_to, normalize_names, require_columns
 from coopwatch.operators.ordering import distinct_with_position, own_rows, sliced
-from coopwatch.operators.quantiles import exact_quantiles
+from coopwatch.operators.quantiles import describe
 from coopwatch.runtime import materialize
 from coopwatch.schema import ALL_SENSORS, READINGS, SERIES_ORDER, VALID_RANGES
 
@@ -105,12 +105,6 @@ def lateness_by_module(readings: DataFrame) -> DataFrame:
     behind = F.floor(arrivals.running_max(clock, "decimal(20, 6)") - clock).cast("bigint")
     measured = own_rows(arrivals.rows.withColumn("behind", behind))
     lateness = materialize(measured.selectExpr("modulo", "nullif(behind, 0) AS seconds"))
-    return exact_quantiles(
-        lateness,
-        ["modulo"],
-        "seconds",
-        {"median_late_seconds": 0.5},
-        F.count("*").alias("n_rows"),
-        F.count("seconds").alias("n_late"),
-        F.max("seconds").alias("max_late_seconds"),
-    ).select("modulo", "n_rows", "n_late", "max_late_seconds", "median_late_seconds")
+    return describe(lateness, ["modulo"], "seconds", {"median_late_seconds": 0.5}).selectExpr(
+        "modulo", "n_rows", "n_values AS n_late", "bigint(max_value) AS max_late_seconds", "median_late_seconds"
+    )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coopwatch.runtime import broadcast_rows, materialize, rows_per_task
+from coopwatch.runtime import broadcast_rows, materialize, materialize_and_measure, rows_per_task
 
 
 @dataclass(frozen=True)
@@ -19,8 +19,8 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        table = materialize(table)
-        return cls(table, keys, table.count())
+        table, (size,) = materialize_and_measure(table, F.count("*"))
+        return cls(table, keys, size)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the lookup: ``inner``, ``left``, ``left_semi`` or ``left_anti``.

@@ -17,6 +17,7 @@ from coopwatch.operators.cleaning import is_valid
 from coopwatch.operators.features import LAGS, LOOKBACK, drop_incomplete, features_from_lags, series_keys
 from coopwatch.operators.joins import Lookup
 from coopwatch.operators.ordering import BORROWED, SLICE, find_cuts, sliced
+from coopwatch.runtime import materialize
 from coopwatch.schema import FEATURE_ROWS, READING_KEYS, SENSORS, SERIES_ORDER, ddl
 
 CONTEXT_IDS = 50
@@ -36,9 +37,8 @@ def live_features(readings: DataFrame, context: DataFrame | None = None, per_mod
     rows = cuts.assign(rows).withColumn("_wanted", F.expr(f"_wanted AND NOT {BORROWED}")).drop(BORROWED)
     if cuts.crowded:
         is_crowded = F.col(SLICE).isin(*cuts.crowded)
-        crowded = _divide_by_time(rows.where(is_crowded).withColumnRenamed(SLICE, "_ids"), series)
-        lagged = _with_lags(cuts.distribute(rows.where(~is_crowded)), series)
-        lagged = lagged.unionByName(_with_lags(crowded, ["_ids", *series]))
+        crowded = _with_lags_by_time(rows.where(is_crowded).withColumnRenamed(SLICE, "_ids"), series)
+        lagged = _with_lags(cuts.distribute(rows.where(~is_crowded)), series).unionByName(crowded)
     else:
         lagged = _with_lags(cuts.distribute(rows), series)
     return drop_incomplete(features_from_lags(lagged, zero_first_delta=True)).select(*FEATURE_ROWS)
@@ -63,7 +63,7 @@ def _arrivals(readings: DataFrame, series: Sequence[str], wanted: bool) -> DataF
     return placed.select(*READING_KEYS, *SENSORS, is_valid().alias("_valid"), F.lit(wanted).alias("_wanted"))
 
 
-def _with_lags(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+def _with_lags(rows: DataFrame, series: Sequence[str], time_order: Sequence[str] = SERIES_ORDER) -> DataFrame:
     """The wanted, valid rows of distributed slices, with the ``LAGS`` from their own blocks."""
     id_rank = F.dense_rank().over(Window.partitionBy(SLICE, *series).orderBy("id_lectura"))
     seen_from = f"sequence(_rank div {_CHUNK_IDS}, (_rank + {CONTEXT_IDS}) div {_CHUNK_IDS})"
@@ -74,8 +74,8 @@ def _with_lags(rows: DataFrame, series: Sequence[str]) -> DataFrame:
         .withColumn("_chunk", F.expr(f"explode({seen_from})"))
         .withColumn("_arrival", F.expr(f"_rank - _chunk * {_CHUNK_IDS}"))
         .withColumn("_wanted", F.expr("_wanted AND _arrival >= 0"))
-        .select(*dict.fromkeys([*READING_KEYS, *SENSORS, *group]), "_arrival", "_wanted")
-        .sortWithinPartitions(*group, *SERIES_ORDER)
+        .select(*dict.fromkeys([*time_order, *group]), "_arrival", "_wanted")
+        .sortWithinPartitions(*group, *time_order, "_wanted")
     )
     add_lags = partial(
         lag_within_reach, group=group, arrival="_arrival", wanted="_wanted", lags=LAGS, reach=CONTEXT_IDS
@@ -84,8 +84,8 @@ def _with_lags(rows: DataFrame, series: Sequence[str]) -> DataFrame:
     return ordered.mapInArrow(add_lags, ddl(layout)).select(*READING_KEYS, *SENSORS, *LAGS)
 
 
-def _divide_by_time(rows: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Spread ranges of ids (``_ids``) that are too large for a task over slices of their time order.
+def _with_lags_by_time(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """:func:`_with_lags` for ranges of ids (``_ids``) too large for a task, which are sliced by time.
 
     A slice then needs two things from the other slices of its range: each id's last ``LOOKBACK``
     rows before it, and some row of every id, to count ids by. Both are found among the last rows
@@ -107,5 +107,5 @@ def _divide_by_time(rows: DataFrame, series: Sequence[str]) -> DataFrame:
         .withColumns({SLICE: F.col("_target"), "_wanted": F.lit(False)})
         .select(*table.labelled.columns)
     )
-    everything = table.labelled.unionByName(copies)
-    return everything.repartitionById(len(table.cuts.starts) + 1, SLICE)
+    everything = table.labelled.unionByName(copies).repartitionById(len(table.cuts.starts) + 1, SLICE)
+    return _with_lags(everything, ["_ids", *series], table.cuts.key[1:])

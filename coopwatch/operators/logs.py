@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coopwatch.functions.parsing import parse_time
 from coopwatch.functions.values import day_of, seconds_between
 from coopwatch.operators.columns import cast_to
-from coopwatch.operators.quantiles import exact_quantiles
+from coopwatch.operators.quantiles import describe
 from coopwatch.operators.reports import anomalous
 from coopwatch.runtime import materialize
 from coopwatch.schema import ANOMALIES, SENSORS
@@ -60,15 +60,10 @@ def delay_by_day(alerts: DataFrame) -> DataFrame:
     """Per day of detection, the seconds from a measurement to its first alert."""
     timed = first_alerts(alerts.select("id", "id_lectura", "hora", "detectado_en").dropna())
     delay = seconds_between(F.col("hora"), F.col("detectado_en")).cast("double")
-    return exact_quantiles(
-        materialize(timed.select(day_of("detectado_en"), delay.alias("delay"))),
-        ["dia"],
-        "delay",
-        {"median_seconds": 0.5},
-        F.count("*").alias("n_alerts"),
-        F.min("delay").alias("min_seconds"),
-        F.max("delay").alias("max_seconds"),
-    ).select("dia", "n_alerts", "min_seconds", "median_seconds", "max_seconds")
+    delays = materialize(timed.select(day_of("detectado_en"), delay.alias("delay")))
+    return describe(delays, ["dia"], "delay", {"median_seconds": 0.5}).selectExpr(
+        "dia", "n_values AS n_alerts", "min_value AS min_seconds", "median_seconds", "max_value AS max_seconds"
+    )
 
 
 def reconcile(anomalies: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -217,6 +217,5 @@ def with_dense_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 def with_top_rank(rows: DataFrame, order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows in ``order``, with their rank from 1 as the leading column."""
-    top = rows.orderBy(*order).limit(limit).withColumn(SLICE, F.spark_partition_id())
-    rank = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    return top.select(rank.alias(name), *rows.columns)
+    top = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+    return top.selectExpr(f"int(monotonically_increasing_id() + 1) AS {name}", "*")

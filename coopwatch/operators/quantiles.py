@@ -1,86 +1,121 @@
 """Exact quantiles of groups of any size, without sorting or shuffling the values.
 
-Spark's ``percentile`` holds all distinct values of a group in one task. So a first pass uses a
-sketch to find a narrow *bracket* that is certain to hold each quantile. The last pass moves every
-value outside the brackets to the edge of the next one. That keeps the order, and therefore the
-quantiles, and leaves ``percentile`` only the few distinct values inside. Groups so large that a
-bracket is still too full get further passes, each narrowing it about 500-fold.
+Spark's ``percentile`` holds all distinct values of a group in one task. Here every pass reduces a
+group to a histogram instead, which is combined map-side and whose size does not depend on the
+number of rows. The running count of its bins shows in which one, the *bracket*, a quantile lies.
+
+The first pass has logarithmic bins, which suit any scale. The last gives each distinct value inside
+a bracket a bin of its own. Only groups with too many values for that get passes in between, which
+divide the brackets evenly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coopwatch.operators.joins import Lookup
-from coopwatch.runtime import materialize, rows_per_task
+from coopwatch.runtime import materialize_and_measure, rows_per_task
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The sketch is read at this many even steps, and its rank error is a quarter of a step.
-_STEPS = 2_000
-_ACCURACY = 4 * _STEPS
-_GRID = "from_json('" + str([step / _STEPS for step in range(_STEPS + 1)]) + "', 'array<double>')"
-
-_EVERYTHING = "named_struct('low', double('-inf'), 'high', double('inf'))"
+# Bins 0.8% wide. The logarithm of a double is above -750, so the shift keeps the two signs apart.
+_LOGARITHMIC_BIN = "if(_value = 0, 0, signum(_value) * floor((ln(abs(_value)) + 750) * 128))"
+_EVEN_SUB_BIN = "floor(try_divide(_value - {low}, {high} - {low}) * 65536)"
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float], *others: Column
-) -> DataFrame:
-    """One row per group: its keys, the ``quantiles`` (name to p) and the aggregates ``others``.
+def describe(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Exact statistics of ``value`` per group, among them the ``quantiles`` (name to p).
 
-    Quantile p is interpolated at zero-based position p (n - 1) of the group's non-null values,
+    The others are ``n_rows``, ``n_values``, ``mean``, ``std`` (of a sample), ``min_value`` and
+    ``max_value``. Quantile p is interpolated at zero-based position p (n - 1) of the non-null values,
     which must be finite. Keys must not be null. ``rows`` is read at least twice.
     """
+    values = rows.selectExpr(*keys, f"double({value}) AS _value")
     levels = sorted(set(quantiles.values()))
-    rows = rows.withColumn("_value", F.col(value).cast("double"))
-    brackets = [f"_bracket_{number}" for number in range(len(levels))]
-
-    lookup, fullest = _narrow(rows, keys, levels, [_EVERYTHING] * len(levels))
-    while fullest > rows_per_task(rows.sparkSession):
-        lookup, fullest = _narrow(lookup.join(rows), keys, levels, brackets)
-
-    cases = " ".join(f"WHEN _value <= {name}.high THEN greatest(_value, {name}.low)" for name in brackets)
-    moved = f"CASE WHEN _value IS NULL THEN NULL {cases} ELSE double('inf') END"
-    found = f"percentile({moved}, array({', '.join(f'{level!r}D' for level in levels)}))"
-    wanted = [F.expr(f"{found}[{levels.index(level)}]").alias(name) for name, level in quantiles.items()]
-    return lookup.join(rows).groupBy(*keys).agg(*wanted, *others)
-
-
-def _narrow(
-    rows: DataFrame, keys: Sequence[str], levels: Sequence[float], brackets: Sequence[str]
-) -> tuple[Lookup, float]:
-    """Tighter brackets for each group, and the most values that any of them can hold inside."""
-    measures, tighter = ["count(_value) AS n"], []
-    for number, (level, bracket) in enumerate(zip(levels, brackets)):
-        inside = f"if(_value > {bracket}.low AND _value < {bracket}.high, _value, NULL)"
-        measures += [
-            f"count_if(_value <= {bracket}.low) AS below_{number}",
-            f"count({inside}) AS inside_{number}",
-            f"percentile_approx({inside}, {_GRID}, {_ACCURACY}) AS grid_{number}",
-        ]
-        position = f"{level!r}D * (n - 1)"
-        steps = f"try_divide({_STEPS}D, inside_{number})"
-        low = f"floor((floor({position}) + 1 - below_{number}) * {steps}) - 1"
-        high = f"ceil((ceil({position}) + 1 - below_{number}) * {steps}) + 1"
-        tighter.append(
-            f"""named_struct(
-                'low', coalesce(get(grid_{number}, try_cast({low} AS int)), {bracket}.low),
-                'high', coalesce(get(grid_{number}, try_cast({high} AS int)), {bracket}.high)
-            ) AS _bracket_{number}"""
-        )
-    most_inside = f"array_max(array({', '.join(f'inside_{number}' for number in range(len(levels)))}))"
-    table = materialize(
-        rows.groupBy(*keys)
-        .agg(*map(F.expr, measures))
-        .selectExpr(*keys, *tighter, f"{most_inside} * 5D / {_STEPS} AS _inside")
+    edges = [F.expr(edge) for number, level in enumerate(levels) for edge in _edges(number, level)]
+    unresolved = " OR ".join(f"first <= {_position(level)} AND {_position(level)} <= last" for level in levels)
+    n_inside = F.expr(f"max(if(lowest < highest AND ({unresolved}), n, 0)) AS _inside")
+
+    placed, bin_of = values, [_LOGARITHMIC_BIN]
+    while True:
+        found = _histogram(placed, keys, bin_of).groupBy(*keys).agg(*edges, n_inside)
+        found, (n_groups, fullest) = materialize_and_measure(found, F.count("*"), F.max("_inside"))
+        placed = Lookup(found, keys, n_groups).join(values)
+        if (fullest or 0) <= rows_per_task(rows.sparkSession):
+            break
+        bin_of = _bin_within_brackets(len(levels), _EVEN_SUB_BIN)
+
+    moments = [
+        "sum(n_rows) AS n_rows",
+        "coalesce(sum(n), 0) AS n_values",
+        "sum(total) / sum(nullif(n, 0)) AS mean",
+        "sqrt(try_divide(sum(n * (variance + pow(total / n - group_mean, 2))), sum(n) - 1)) AS std",
+        "min(lowest) AS min_value",
+        "max(highest) AS max_value",
+    ]
+    exact = _histogram(placed, keys, _bin_within_brackets(len(levels), "_value"))
+    described = exact.groupBy(*keys).agg(*edges, *map(F.expr, moments))
+    interpolated = [f"{_interpolate(levels.index(level), level)} AS {name}" for name, level in quantiles.items()]
+    return described.selectExpr(*keys, *interpolated, *described.columns[-len(moments) :])
+
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Just the keys and quantiles of :func:`describe`."""
+    return describe(rows, keys, value, quantiles).select(*keys, *quantiles)
+
+
+def approximate_quantiles(value: str, quantiles: Mapping[str, float], rank_error: float) -> list[Column]:
+    """Aggregates for one-pass quantiles whose rank is off by at most ``rank_error`` times n."""
+    sketch = f"percentile_approx({value}, array({', '.join(map(repr, quantiles.values()))}), {round(2 / rank_error)})"
+    return [F.expr(f"{sketch}[{number}] AS {name}") for number, name in enumerate(quantiles)]
+
+
+def _histogram(values: DataFrame, keys: Sequence[str], bin_of: Sequence[str]) -> DataFrame:
+    """One row per group and bin, with the zero-based ranks ``first`` and ``last`` of its values."""
+    measures = [
+        "count(*) AS n_rows",
+        "count(_value) AS n",
+        "min(_value) AS lowest",
+        "max(_value) AS highest",
+        "sum(_value) AS total",
+        "var_pop(_value) AS variance",
+    ]
+    bins = values.groupBy(*keys, *map(F.expr, bin_of)).agg(*map(F.expr, measures))
+    ascending = f"PARTITION BY {', '.join([*keys, 'n = 0'])} ORDER BY lowest ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    so_far, whole = f"OVER ({ascending} CURRENT ROW)", f"OVER ({ascending} UNBOUNDED FOLLOWING)"
+    return bins.selectExpr(
+        "*",
+        f"sum(n) {so_far} - n AS first",
+        f"sum(n) {so_far} - 1 AS last",
+        f"sum(n) {whole} AS n_values",
+        f"try_divide(sum(total) {whole}, sum(n) {whole}) AS group_mean",
     )
-    size, fullest = table.agg(F.count("*"), F.max("_inside")).first()
-    return Lookup(table.drop("_inside"), keys, size), fullest or 0
 
 
-def approximate_quantiles(value: str, quantiles: dict[str, float], rank_error: float) -> list[Column]:
-    """Aggregates for one-pass quantiles whose rank is off by at most ``rank_error`` times n."""
-    found = F.percentile_approx(value, list(quantiles.values()), round(2 / rank_error))
-    return [found[number].alias(name) for number, name in enumerate(quantiles)]
+def _position(level: float) -> str:
+    return f"({level!r}D * (n_values - 1))"
+
+
+def _edges(number: int, level: float) -> list[str]:
+    """Aggregates for the nearest values known to rank at or below, and at or above, a quantile."""
+    position = _position(level)
+    return [
+        f"max(CASE WHEN last <= {position} THEN highest WHEN first <= {position} THEN lowest END) AS _low_{number}",
+        f"min(CASE WHEN first >= {position} THEN lowest WHEN last >= {position} THEN highest END) AS _high_{number}",
+    ]
+
+
+def _bin_within_brackets(n_brackets: int, sub_bin: str) -> list[str]:
+    """One bin for each gap between brackets and ``sub_bin`` inside them, as a stretch and a part of it."""
+    stretches, parts = [], []
+    for number in range(n_brackets):
+        low, high = f"_low_{number}", f"_high_{number}"
+        stretches.append(f"int(_value >= {low}) + int(_value > {high})")
+        parts.append(f"WHEN _value >= {low} AND _value <= {high} THEN {sub_bin.format(low=low, high=high)}")
+    return [" + ".join(stretches), f"CASE {' '.join(parts)} ELSE 0 END"]
+
+
+def _interpolate(number: int, level: float) -> str:
+    position = _position(level)
+    return f"_low_{number} + (_high_{number} - _low_{number}) * ({position} - floor({position}))"

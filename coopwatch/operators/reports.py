@@ -15,7 +15,7 @@ from coopwatch.functions.parsing import is_missing, parse_flag, parse_number, pa
 from coopwatch.functions.values import finite_or_null, percentage
 from coopwatch.operators.columns import normalize_names, require_columns, to_long
 from coopwatch.operators.ordering import own_rows, sliced, with_position, with_top_rank
-from coopwatch.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
+from coopwatch.operators.quantiles import QUARTILES, approximate_quantiles, describe
 from coopwatch.runtime import materialize
 from coopwatch.schema import FEATURES, READING_HASH, READING_KEYS, SENSORS, quoted
 
@@ -93,17 +93,7 @@ def finite_values(results: DataFrame, variables: Sequence[str], keep: Sequence[s
 
 def stats_by_class(results: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Exact statistics of each variable's finite values, for every flag value that occurs."""
-    stats = exact_quantiles(
-        finite_values(results, variables),
-        ["anomalia", "variable"],
-        "valor",
-        {"median": 0.5},
-        F.count("valor").alias("n_values"),
-        F.avg("valor").alias("mean"),
-        F.stddev_samp("valor").alias("std"),
-        F.min("valor").alias("min_value"),
-        F.max("valor").alias("max_value"),
-    )
+    stats = describe(finite_values(results, variables), ["anomalia", "variable"], "valor", {"median": 0.5})
     return stats.select("anomalia", "variable", "n_values", "mean", "median", "std", "min_value", "max_value")
 
 

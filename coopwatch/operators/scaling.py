@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coopwatch.functions.values import day_of, steady_mean
 from coopwatch.operators.columns import local_table, to_long
-from coopwatch.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
+from coopwatch.operators.quantiles import QUARTILES, approximate_quantiles, describe
 from coopwatch.schema import FEATURES, SCALER
 
 # A deviation below this is that of a constant, which is then scaled by 1.
@@ -123,18 +123,10 @@ def _moments_within(features: DataFrame, limits: dict[str, tuple[float, float]])
 
 def describe_features(zscores: DataFrame) -> DataFrame:
     """Count, mean, sample deviation and exact quartiles of each feature. Reads ``zscores`` twice."""
-    described = exact_quantiles(
-        to_long(zscores, [], FEATURES, "feature", "z"),
-        ["feature"],
-        "z",
-        QUARTILES,
-        F.count("z").alias("n_rows"),
-        F.round(F.avg("z"), 6).alias("mean"),
-        F.stddev_samp("z").alias("std"),
-        F.min("z").alias("min_value"),
-        F.max("z").alias("max_value"),
+    described = describe(to_long(zscores, [], FEATURES, "feature", "z"), ["feature"], "z", QUARTILES)
+    return described.selectExpr(
+        "feature", "n_rows", "round(mean, 6) AS mean", "std", "min_value", *QUARTILES, "max_value"
     )
-    return described.select("feature", "n_rows", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
 def approximate_feature_quartiles(zscores: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 ROWS_PER_TASK = "spark.coopwatch.rowsPerTask"
 BROADCAST_ROWS = "spark.coopwatch.broadcastRows"
@@ -49,6 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """:func:`materialize`, and the values of some aggregates that are taken on the way."""
+    observation, names = Observation(), [f"measure_{number}" for number in range(len(aggregates))]
+    rows = materialize(rows.observe(observation, *(column.alias(name) for column, name in zip(aggregates, names))))
+    measured = observation.get
+    return rows, [measured[name] for name in names]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""

@@ -55,25 +55,33 @@ def work_off_backlog(
     progress = _Progress(**saved) if saved else _Progress(highest(alerts.read_as(spark, ALERT_LOG), "id_lectura"))
     stored = readings.read(spark) if progress.context_from is None else readings.from_id(spark, progress.context_from)
     stored = conform_readings(stored)
-
-    if progress.through is None:
-        last_id = stored.where(F.col("id_lectura") > progress.cursor).agg(F.max("id_lectura")).first()[0]
-        if last_id is None:
-            return 0
-        progress = replace(progress, through=last_id)
+    last_id = stored.where(f"id_lectura > {progress.cursor}").agg(F.max("id_lectura")).first()[0]
+
+    n_alerts = 0
+    while last_id is not None and progress.cursor < last_id:
+        if progress.through is None:
+            progress = replace(progress, through=last_id)
+            files.write_note(spark, note, asdict(progress))
+        cycles = Cycles.after(stored.where(f"id_lectura <= {progress.through}"), progress.cursor, ids_per_cycle)
+        n_raised, progress = _run_pass(cycles, progress, model, alerts, metrics)
         files.write_note(spark, note, asdict(progress))
+        n_alerts += n_raised
+    return n_alerts
 
-    cycles = Cycles.after(stored.where(F.col("id_lectura") <= progress.through), progress.cursor, ids_per_cycle)
+
+def _run_pass(
+    cycles: Cycles, progress: _Progress, model: Model, alerts: Table, metrics: BatchTable | None
+) -> tuple[int, _Progress]:
+    """Judge the cycles of one pass; return the number of alerts raised and the progress after it."""
     with cached(model.score(cycles.features()).select("cycle_no", *SCORED_READINGS)) as scored:
         n_alerts, next_context, *_ = run_together(
-            spark,
+            scored.sparkSession,
             lambda: log_alerts(scored, alerts),
             lambda: context_ids(cycles.blocks, progress.through),
             *([lambda: metrics.put(f"after_{progress.cursor}", cycles.metrics(scored))] if metrics else []),
         )
-    files.write_note(spark, note, asdict(_Progress(progress.through, next_context[0])))
     logger.info("Judged ids above %d through %d: %d alerts", progress.cursor, progress.through, n_alerts)
-    return n_alerts
+    return n_alerts, _Progress(progress.through, next_context[0])
 
 
 def start_polling(

@@ -19,6 +19,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files under a folder. Spark names each new file differently."""
+    return set(folder.rglob("part-*.parquet"))
+
+
 def rows_of(table: DataFrame | pa.Table | list) -> list[tuple]:
     if isinstance(table, DataFrame):
         table = table.toArrow()
