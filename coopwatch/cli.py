@@ -69,7 +69,7 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 
 def _prepare(spark: SparkSession, args: Arguments) -> None:
     """Write the standardized features of a readings table, with their scaler and profile."""
-    prepare(spark, _table(args, args.readings), args.output, args.per_module)
+    prepare(spark, _table(args, args.readings), args.output, per_module=args.per_module, as_csv=not args.parquet)
 
 
 def _detect(spark: SparkSession, args: Arguments) -> None:
@@ -154,7 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     add("watch-uploads", _watch_uploads, "folder readings", continuous)
     add("merge", _merge, "csv folder")
     add("extract", _extract, "readings folder")
-    add("prepare", _prepare, "readings output").add_argument("--per-module", action="store_true")
+    preparation = add("prepare", _prepare, "readings output")
+    preparation.add_argument("--per-module", action="store_true", help="treat each module as a series of its own")
+    preparation.add_argument("--parquet", action="store_true", help="write the z-scores as Parquet instead of CSV")
     add("detect", _detect, "readings prepared output anomalies", forest)
     add("score", _score, "readings models output")
     add("report", _report, "results zscores output")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from coopwatch.operators.cleaning import is_valid
 from coopwatch.operators.features import LOOKBACK, drop_incomplete, features_from_lags, with_lags
-from coopwatch.operators.live_features import CONTEXT_IDS
+from coopwatch.operators.live_features import CONTEXT_IDS, context_ids
 from coopwatch.operators.ordering import sliced, with_dense_rank
-from coopwatch.runtime import materialize
+from coopwatch.runtime import materialize_and_count
 from coopwatch.schema import FEATURE_ROWS, READING_KEYS, SENSORS, SERIES_ORDER
 
 IDS_PER_CYCLE = 5_000
@@ -24,33 +24,28 @@ CYCLE_FIGURES = dict.fromkeys(
 )
 
 
-def context_ids(readings: DataFrame, cursor: int) -> list[int]:
-    """The highest ``CONTEXT_IDS`` distinct ids at or below the cursor, ascending."""
-    passed = readings.where(F.col("id_lectura") <= cursor).select("id_lectura").distinct()
-    return sorted(row.id_lectura for row in passed.orderBy(F.desc("id_lectura")).take(CONTEXT_IDS))
-
-
 @dataclass(frozen=True)
 class Cycles:
     """``blocks`` holds each reading once per cycle that sees it, with ``cycle_no`` and ``is_new``."""
 
     blocks: DataFrame
+    n_rows: int
 
     @classmethod
     def after(cls, readings: DataFrame, cursor: int, ids_per_cycle: int = IDS_PER_CYCLE) -> "Cycles":
         """The cycles, numbered from 1, that take up all readings above ``cursor``."""
-        context = context_ids(readings, cursor)
-        seen = readings.where(F.col("id_lectura") >= context[0] if context else F.col("id_lectura") > cursor)
+        context = context_ids(readings.where(f"id_lectura <= {cursor}"))
+        seen = readings.where(f"id_lectura >= {context[0]}" if context else f"id_lectura > {cursor}")
         ranked = with_dense_rank(seen.select(*READING_KEYS, *SENSORS), "id_lectura", "_rank")
         place = f"(_rank - {len(context)})"
         first, last = f"greatest({place}, 0) div {ids_per_cycle}", f"({place} + {CONTEXT_IDS}) div {ids_per_cycle}"
         blocks = ranked.withColumn("cycle_no", F.expr(f"explode(sequence({first} + 1, {last} + 1))"))
         is_new = F.expr(f"{place} >= (cycle_no - 1) * {ids_per_cycle}")
-        return cls(materialize(blocks.withColumn("is_new", is_new).drop("_rank")))
+        return cls(*materialize_and_count(blocks.withColumn("is_new", is_new).drop("_rank")))
 
     def features(self) -> DataFrame:
         """The complete feature rows of the new readings, each with its ``cycle_no``."""
-        table = sliced(self.blocks.where(is_valid()), ["cycle_no", *SERIES_ORDER], LOOKBACK)
+        table = sliced(self.blocks.where(is_valid()), ["cycle_no", *SERIES_ORDER], LOOKBACK, n_rows=self.n_rows)
         derived = features_from_lags(with_lags(table, ["cycle_no"]).where("is_new"), zero_first_delta=True)
         return drop_incomplete(derived).select("cycle_no", *FEATURE_ROWS)
 

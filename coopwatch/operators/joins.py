@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coopwatch.runtime import broadcast_rows, materialize, materialize_and_measure, rows_per_task
+from coopwatch.runtime import broadcast_rows, materialize, materialize_and_count, rows_per_task
 
 
 @dataclass(frozen=True)
@@ -19,7 +19,7 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        table, (size,) = materialize_and_measure(table, F.count("*"))
+        table, size = materialize_and_count(table)
         return cls(table, keys, size)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

@@ -25,15 +25,22 @@ CONTEXT_IDS = 50
 # Ids are worked through in chunks of this many, which bounds what a task remembers.
 _CHUNK_IDS = 2_000
 
+_TOP_ROWS = 10 * CONTEXT_IDS
 
-def live_features(readings: DataFrame, context: DataFrame | None = None, per_module: bool = False) -> DataFrame:
-    """The complete feature rows of ``readings``. ``context`` holds rows that arrived earlier."""
+
+def live_features(
+    readings: DataFrame, context: DataFrame | None = None, per_module: bool = False, n_rows: int | None = None
+) -> DataFrame:
+    """The complete feature rows of ``readings``.
+
+    ``context`` holds rows that arrived earlier. ``n_rows`` is the size of both together, if known.
+    """
     series = series_keys(per_module)
     rows = _arrivals(readings, series, wanted=True)
     if context is not None:
         rows = rows.unionByName(_arrivals(context, series, wanted=False))
 
-    cuts = find_cuts(rows, [*series, "id_lectura"], overlap=CONTEXT_IDS)
+    cuts = find_cuts(rows, [*series, "id_lectura"], CONTEXT_IDS, n_rows)
     rows = cuts.assign(rows).withColumn("_wanted", F.expr(f"_wanted AND NOT {BORROWED}")).drop(BORROWED)
     if cuts.crowded:
         is_crowded = F.col(SLICE).isin(*cuts.crowded)
@@ -44,13 +51,25 @@ def live_features(readings: DataFrame, context: DataFrame | None = None, per_mod
     return drop_incomplete(features_from_lags(lagged, zero_first_delta=True)).select(*FEATURE_ROWS)
 
 
+def context_ids(readings: DataFrame) -> list[int]:
+    """The highest ``CONTEXT_IDS`` distinct ids, ascending.
+
+    The top rows nearly always hold that many, and finding those takes no shuffle.
+    """
+    ids = readings.select("id_lectura").dropna()
+    top = ids.orderBy(F.desc("id_lectura")).take(_TOP_ROWS)
+    if len(top) == _TOP_ROWS and len(set(top)) < CONTEXT_IDS:
+        top = ids.distinct().orderBy(F.desc("id_lectura")).take(CONTEXT_IDS)
+    return sorted({row.id_lectura for row in top})[-CONTEXT_IDS:]
+
+
 def latest_context(readings: DataFrame, per_module: bool = False) -> DataFrame:
     """The rows of the highest ``CONTEXT_IDS`` ids of each series: all that later readings can see."""
     series = series_keys(per_module)
-    ids = readings.select(*series, "id_lectura").distinct()
     if not series:
-        latest = ids.orderBy(F.desc("id_lectura")).limit(CONTEXT_IDS)
-        return readings.join(F.broadcast(latest), "id_lectura", "left_semi")
+        latest = context_ids(readings)
+        return readings.where(f"id_lectura >= {latest[0]}") if latest else readings.limit(0)
+    ids = readings.select(*series, "id_lectura").distinct()
     # Spark cuts each task's ids to the limit before the shuffle, so no module's ids meet in one task.
     recency = F.row_number().over(Window.partitionBy(*series).orderBy(F.desc("id_lectura")))
     latest = ids.withColumn("_recency", recency).where(F.col("_recency") <= CONTEXT_IDS)

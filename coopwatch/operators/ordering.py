@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coopwatch.runtime import materialize, rows_per_task
+from coopwatch.runtime import materialize, materialize_and_count, rows_per_task
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
@@ -30,7 +30,7 @@ _SLICE_TO_OVERLAP = 20
 
 _MIN_SLICE_ROWS = 4_000
 _COPY_NO = "_copy_no"
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_JSON_OPTIONS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 
 @dataclass(frozen=True)
@@ -65,63 +65,73 @@ class Cuts:
         return labelled.repartitionById(len(self.starts) + 1, SLICE) if self.starts else labelled
 
 
-def find_cuts(rows: DataFrame, key: Sequence[str], overlap: int = 0) -> Cuts:
-    """Cut the order by ``key`` so that each slice can borrow the ``overlap`` keys before it."""
-    total = rows.count()
-    spark = rows.sparkSession
-    busy_cores = min(spark.sparkContext.defaultParallelism, total // _MIN_SLICE_ROWS)
-    slices = min(max(math.ceil(total / rows_per_task(spark)), busy_cores), _MAX_SLICES)
+def find_cuts(rows: DataFrame, key: Sequence[str], overlap: int = 0, n_rows: int | None = None) -> Cuts:
+    """Cut the order by ``key`` so that each slice can borrow the ``overlap`` keys before it.
+
+    A caller that knows ``n_rows``, even roughly, spares the job that counts them.
+    """
+    n_rows = rows.count() if n_rows is None else n_rows
+    slices = _number_of_slices(rows.sparkSession, n_rows)
     if slices <= 1:
         return Cuts(key)
 
     stride = max(_SAMPLED_KEYS_PER_SLICE, _SLICE_TO_OVERLAP * overlap)
-    stride = max(min(stride, math.ceil(total / slices)), overlap)
+    stride = max(min(stride, math.ceil(n_rows / slices)), overlap)
     # Aiming a little low keeps chance from adding a last slice with hardly any rows.
-    fraction = min((slices - 0.3) * stride / total, 1.0)
-    sample = rows.select(*key).sample(fraction, seed=0).select(F.struct(*key).alias("key"))
+    sample = rows.selectExpr(*key).sample(fraction=min((slices - 0.3) * stride / n_rows, 1.0), seed=0)
+    marks, sample_size = _marks(sample, f"key_no % {stride} IN (0, {stride - overlap})")
+
+    firsts = [number for number in sorted(marks) if number and number % stride == 0]
+    begins = [0, *(marks[number - overlap].rows_before for number in firsts)]
+    ends = [*(marks[number].rows_before for number in firsts), sample_size]
+    return Cuts(
+        key,
+        starts=[marks[number].key for number in firsts],
+        handovers=[marks[number - overlap].key for number in firsts] if overlap else (),
+        crowded=[number for number, (begin, end) in enumerate(zip(begins, ends)) if end - begin > 2 * stride],
+    )
+
+
+def _number_of_slices(spark: SparkSession, n_rows: int) -> int:
+    """Enough for each to fit a task, and for all cores to be equally busy unless the table is tiny."""
+    cores = max(min(spark.sparkContext.defaultParallelism, n_rows // _MIN_SLICE_ROWS), 1)
+    return min(math.ceil(n_rows / rows_per_task(spark) / cores) * cores, _MAX_SLICES)
+
+
+def _marks(sample: DataFrame, is_wanted: str) -> tuple[dict[int, Row], int]:
+    """Sort the sample in one task; return the wanted distinct keys by number, and the sample's size."""
+    key = ", ".join(sample.columns)
+    in_order = f"OVER (PARTITION BY _task ORDER BY {key})"
     ranked = (
         sample.repartition(1)
-        .groupBy("key")
-        .count()
-        .sortWithinPartitions("key")
-        .withColumn("rank", F.monotonically_increasing_id())
-    )
-    is_lent = f"rank % {stride} >= {stride - overlap}"
-    found = sorted(
-        ranked.groupBy(F.expr(f"rank div {stride} AS slice"))
-        .agg(
-            F.to_json(F.min("key"), _JSON_OPTIONS).alias("start"),
-            F.to_json(F.expr(f"min(key) FILTER (WHERE {is_lent})"), _JSON_OPTIONS).alias("handover"),
-            F.expr("sum(count) AS own"),
-            F.expr(f"sum(if({is_lent}, count, 0)) AS lent"),
+        .selectExpr("*", "spark_partition_id() AS _task")
+        .selectExpr(
+            f"to_json(struct({key}), {_JSON_OPTIONS}) AS key",
+            f"dense_rank() {in_order} - 1 AS key_no",
+            f"rank() {in_order} - 1 AS rows_before",
+            f"row_number() {in_order} AS rows_so_far",
+            f"lead(false, 1, true) {in_order} AS is_last",
         )
-        .collect()
-    )
-    borrowed = [0, *(row.lent for row in found)]
-    return Cuts(
-        key,
-        starts=[row.start for row in found[1:]],
-        handovers=[row.handover for row in found[:-1]] if overlap else (),
-        crowded=[row.slice for row, extra in zip(found, borrowed) if row.own + extra > 2 * stride],
     )
+    found = ranked.where(f"is_last OR (rows_so_far = rows_before + 1 AND {is_wanted})").collect()
+    return {row.key_no: row for row in found}, max((row.rows_so_far for row in found), default=0)
 
 
 def _count_marks_passed(rows: DataFrame, key: Sequence[str], marks: Sequence[str], name: str) -> DataFrame:
     """Add the number of sorted ``marks`` at or below each row's key, found by binary search."""
-    row_key = F.struct(*key)
-    key_type = rows.select(*key).schema.simpleString()
-    passed = F.col(name)
-    rows = rows.withColumn(name, F.lit(0))
+    types = dict(rows.dtypes)
+    key_type = f"struct<{', '.join(f'{column}: {types[column]}' for column in key)}>"
+    rows = rows.selectExpr("*", f"struct({', '.join(key)}) AS _key", f"0 AS {name}")
     for level in reversed(range(len(marks).bit_length())):
         pivots = _array_literal(marks[2**level - 1 :: 2 ** (level + 1)], key_type)
-        step = F.when(F.get(pivots, passed) <= row_key, 1).otherwise(0)
-        rows = rows.withColumn(name, F.shiftleft(passed, 1) + step)
-    return rows
+        rows = rows.withColumn(name, F.expr(f"shiftleft({name}, 1) + if(get({pivots}, {name}) <= _key, 1, 0)"))
+    return rows.drop("_key")
 
 
-def _array_literal(json_items: Sequence[str], item_type: str) -> Column:
-    """An array constant sent to the JVM as one string; the optimizer parses it once."""
-    return F.from_json(F.lit(f"[{','.join(json_items)}]"), f"array<{item_type}>", _JSON_OPTIONS)
+def _array_literal(json_items: Sequence[str], item_type: str) -> str:
+    """SQL for an array constant. As one string it is cheap to parse, and the optimizer unpacks it once."""
+    text = ",".join(json_items).replace("'", r"\u0027").replace("$", r"\u0024")
+    return f"from_json(r'[{text}]', 'array<{item_type}>', {_JSON_OPTIONS})"
 
 
 @dataclass(frozen=True)
@@ -160,22 +170,24 @@ def _accumulate_slices(labelled: DataFrame, aggregate: Column, combine, value_ty
 
     before = [None, *accumulate((found.get(number) for number in range(max(found, default=0))), merge)]
     items = ["null" if value is None else str(value) for value in before]
-    return F.get(_array_literal(items, value_type), F.col(SLICE))
+    return F.expr(f"get({_array_literal(items, value_type)}, {SLICE})")
 
 
-def sliced(rows: DataFrame, order: Sequence[str], lookback: int = 0, distinct: bool = False) -> Sliced:
+def sliced(
+    rows: DataFrame, order: Sequence[str], lookback: int = 0, distinct: bool = False, n_rows: int | None = None
+) -> Sliced:
     """Cut ``rows`` along ``order``; each slice borrows at least the ``lookback`` rows before it.
 
     With ``distinct``, where ``order`` must name all columns, repeated rows are dropped in the same
     shuffle. If the sample shows more ties than fit a slice, they are first combined map-side
     (``distinct``) or numbered, so that the cuts can fall between them.
     """
-    cuts = find_cuts(rows, order, lookback)
+    cuts = find_cuts(rows, order, lookback, n_rows)
     if cuts.crowded and distinct:
         rows, distinct = rows.distinct(), False
     elif cuts.crowded:
-        rows = materialize(rows.withColumn(_COPY_NO, F.monotonically_increasing_id()))
-        cuts = find_cuts(rows, [*order, _COPY_NO], lookback)
+        rows, n_rows = materialize_and_count(rows.withColumn(_COPY_NO, F.monotonically_increasing_id()))
+        cuts = find_cuts(rows, [*order, _COPY_NO], lookback, n_rows)
     labelled = cuts.assign(rows)
     distributed = cuts.distribute(labelled)
     return Sliced(cuts, labelled, distributed.distinct() if distinct else distributed)
@@ -186,9 +198,11 @@ def own_rows(rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT {BORROWED}").drop(SLICE, BORROWED, _COPY_NO)
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 0, n_rows: int | None = None
+) -> DataFrame:
     """Number the rows in ``order`` from ``start``, without gaps. Reads ``rows`` several times."""
-    table = sliced(rows, order)
+    table = sliced(rows, order, n_rows=n_rows)
     return own_rows(table.rows.withColumn(name, _position(table, table.labelled) + start))
 
 

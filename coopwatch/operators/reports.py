@@ -16,7 +16,7 @@ from coopwatch.functions.values import finite_or_null, percentage
 from coopwatch.operators.columns import normalize_names, require_columns, to_long
 from coopwatch.operators.ordering import own_rows, sliced, with_position, with_top_rank
 from coopwatch.operators.quantiles import QUARTILES, approximate_quantiles, describe
-from coopwatch.runtime import materialize
+from coopwatch.runtime import materialize_and_count
 from coopwatch.schema import FEATURES, READING_HASH, READING_KEYS, SENSORS, quoted
 
 logger = logging.getLogger(__name__)
@@ -136,8 +136,8 @@ def count_by_module(results: DataFrame) -> DataFrame:
 
 def rank_modules(counts: DataFrame) -> DataFrame:
     """Add ``module_rank``, from 1, by ``cantidad`` descending and then by module."""
-    ordered = materialize(counts.withColumn("_fewer", -F.col("cantidad")))
-    ranked = with_position(ordered, ["_fewer", "modulo"], "module_rank", start=1)
+    ordered, n_modules = materialize_and_count(counts.selectExpr("*", "-cantidad AS _fewer"))
+    ranked = with_position(ordered, ["_fewer", "modulo"], "module_rank", start=1, n_rows=n_modules)
     return ranked.selectExpr(*counts.columns, "int(module_rank) AS module_rank")
 
 

@@ -60,8 +60,9 @@ def detect(
     """
     prepared, detected = Prepared(prepared_dir), Detected(output_dir)
     stored = conform_readings(readings.read(spark))
-    zscores = materialize(prepared.zscores(spark))
-    model, verdicts = train(zscores, settings, Scaler.identity(), per_module=prepared.is_per_module(spark))
+    chosen = prepared.settings(spark)
+    zscores = materialize(prepared.zscores(spark)) if chosen["as_csv"] else prepared.zscores(spark)
+    model, verdicts = train(zscores, settings, Scaler.identity(), per_module=chosen["per_module"])
     results = materialize(attach_to_readings(verdicts, stored, list(VERDICT)).select(*RESULTS_FILE))
 
     def write_summary() -> None:

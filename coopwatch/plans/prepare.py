@@ -6,14 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from coopwatch.operators.cleaning import conform_readings
-from coopwatch.operators.features import cleaning_counts, cleaning_funnel, derive_features, drop_incomplete, null_profile
+from coopwatch.operators.features import (
+    cleaning_counts,
+    cleaning_funnel,
+    derive_features,
+    drop_incomplete,
+    null_profile,
+)
 from coopwatch.operators.scaling import Scaler, describe_features, fit_scaler
 from coopwatch.runtime import materialize, run_together
 from coopwatch.schema import READING_HASH, ZSCORE_ROWS
 from coopwatch.sources import files
 from coopwatch.sources.csv_files import read_typed, write_csv
 from coopwatch.sources.models import load_scaler, save_scaler
-from coopwatch.sources.tables import Table
+from coopwatch.sources.tables import FolderTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -43,23 +49,36 @@ class Prepared:
         return f"{self.folder}/profile/{name}"
 
     def zscores(self, spark: SparkSession) -> DataFrame:
-        return read_typed(spark, self.zscores_path, ZSCORE_FILE)
+        if self.settings(spark)["as_csv"]:
+            return read_typed(spark, self.zscores_path, ZSCORE_FILE)
+        return FolderTable(self.zscores_path).read_as(spark, ZSCORE_FILE)
 
     def scaler(self, spark: SparkSession) -> Scaler:
         return load_scaler(spark, self.scaler_path)
 
-    def is_per_module(self, spark: SparkSession) -> bool:
-        return files.read_note(spark, self.settings_path)["per_module"]
+    def settings(self, spark: SparkSession) -> dict[str, bool]:
+        """``per_module`` and ``as_csv`` as they were chosen. They are noted last, once all else is there."""
+        settings = files.read_note(spark, self.settings_path)
+        if settings is None:
+            raise FileNotFoundError(f"No finished preparation in {self.folder}")
+        return settings
 
 
 def prepare(
-    spark: SparkSession, readings: Table, output_dir: str, per_module: bool = False, profile: bool = True
+    spark: SparkSession,
+    readings: Table,
+    output_dir: str,
+    *,
+    per_module: bool = False,
+    profile: bool = True,
+    as_csv: bool = True,
 ) -> Prepared:
     """Clean the readings, derive and standardize their features, and save z-scores and scaler.
 
     With ``profile``, the rows left at each stage, the missing values of each feature and the
-    statistics of the z-scores are written too. Raises ``ValueError``, before anything is written,
-    if a ``hora`` is not a time or no row survives.
+    statistics of the z-scores are written too. Without ``as_csv`` the z-scores are Parquet, which
+    the training job reads many times faster but the report job does not take. Raises ``ValueError``,
+    before anything is written, if a ``hora`` is not a time or no row survives.
     """
     stored = conform_readings(readings.read(spark))
     derived = materialize(derive_features(stored, per_module))
@@ -68,6 +87,12 @@ def prepare(
     zscores = scaler.transform(features).select(*ZSCORE_FILE)
     prepared = Prepared(output_dir)
 
+    def write_zscores() -> None:
+        if as_csv:
+            write_csv(zscores, prepared.zscores_path)
+        else:
+            FolderTable(prepared.zscores_path).overwrite(zscores)
+
     def write_counts() -> None:
         counts = materialize(cleaning_counts(stored, derived))
         write_csv(cleaning_funnel(counts), prepared.profile_path("cleaning_funnel"))
@@ -76,12 +101,13 @@ def prepare(
     def write_statistics() -> None:
         write_csv(describe_features(zscores), prepared.profile_path("zscore_statistics"))
 
+    files.write_note(spark, prepared.settings_path, None)
     run_together(
         spark,
-        lambda: write_csv(zscores, prepared.zscores_path),
+        write_zscores,
         lambda: save_scaler(spark, scaler, prepared.scaler_path),
         *([write_counts, write_statistics] if profile else []),
     )
-    files.write_note(spark, prepared.settings_path, {"per_module": per_module})
+    files.write_note(spark, prepared.settings_path, {"per_module": per_module, "as_csv": as_csv})
     logger.info("Prepared %d readings in %s", scaler.n_rows, output_dir)
     return prepared

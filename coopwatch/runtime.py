@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = "spark.coopwatch.rowsPerTask"
 BROADCAST_ROWS = "spark.coopwatch.broadcastRows"
@@ -57,6 +58,11 @@ def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataF
     return rows, [measured[name] for name in names]
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    rows, (n_rows,) = materialize_and_measure(rows, F.expr("count(*)"))
+    return rows, n_rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""

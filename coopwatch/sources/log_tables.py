@@ -30,7 +30,9 @@ def log_anomalies(results: DataFrame, table: Table, order: Sequence[str] = ("row
     return n_appended
 
 
-def log_alerts(scored: DataFrame, table: Table, model_id: int | None = None, detected_at: datetime | None = None) -> int:
+def log_alerts(
+    scored: DataFrame, table: Table, model_id: int | None = None, detected_at: datetime | None = None
+) -> int:
     """Append an alert for each flagged row that the table does not hold yet, and return how many.
 
     Calling this again with the same rows, after any part of them was written, adds only the rest.
@@ -39,16 +41,16 @@ def log_alerts(scored: DataFrame, table: Table, model_id: int | None = None, det
     extra = {} if model_id is None else {"model_id": F.lit(model_id).cast("bigint")}
     layout = {**ALERT_LOG, **dict.fromkeys(extra, "bigint")}
     logged = table.read_as(scored.sparkSession, layout)
-    last_id, last_reading = logged.agg(F.coalesce(F.max("id"), F.lit(0)), F.max("id_lectura")).first()
-
     alerts = cast_to(anomalous(scored), ALERTS)
-    if last_reading is not None:
-        first_reading = alerts.agg(F.min("id_lectura")).first()[0]
-        if first_reading is None:
-            return 0
-        if first_reading <= last_reading:
-            alerts = alerts.exceptAll(logged.where(F.col("id_lectura") >= first_reading).select(*ALERTS))
+    both = logged.select("id", "id_lectura").unionByName(alerts.selectExpr("id_lectura AS new"), allowMissingColumns=True)
+    last_id, n_alerts, first_new, may_be_logged = both.selectExpr(
+        "coalesce(max(id), 0)", "count(new)", "min(new)", "min(new) <= max(id_lectura)"
+    ).first()
+    if may_be_logged:
+        alerts = alerts.exceptAll(logged.where(f"id_lectura >= {first_new}").select(*ALERTS))
+    elif n_alerts == 0 and last_id > 0:
+        return 0
 
     clock = F.localtimestamp() if detected_at is None else F.lit(detected_at.isoformat()).cast("timestamp_ntz")
-    numbered = with_position(alerts, list(ALERTS), "id", last_id + 1)
+    numbered = with_position(alerts, list(ALERTS), "id", last_id + 1, n_alerts)
     return table.append(numbered.withColumns({"detectado_en": clock, **extra}).select(*layout))

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coopwatch.operators.live_features import latest_context, live_features
@@ -20,11 +21,11 @@ from coopwatch.streaming.feed import BatchTable, CarriedTable, Feed
 
 @dataclass(frozen=True)
 class LiveBatch:
-    """One batch's readings and feature rows. ``name`` is unique across jobs, and kept in a replay."""
+    """One batch's size and feature rows. ``name`` is unique across jobs, and kept in a replay."""
 
     batch_id: int
     name: str
-    readings: DataFrame
+    n_read: int
     features: DataFrame
 
 
@@ -43,13 +44,16 @@ def follow_features(
         context = contexts.before(readings.sparkSession, batch_id)
         if context is None and history is not None:
             context = materialize(latest_context(history.select(*READINGS), per_module))
-        seen = readings if context is None else readings.unionByName(context)
-        name = f"{identity}_{batch_id}"
-        run_together(
-            readings.sparkSession,
-            lambda: handle(LiveBatch(batch_id, name, readings, live_features(readings, context, per_module))),
-            lambda: contexts.save(batch_id, latest_context(seen, per_module).hint("rebalance")),
-        )
+        seen = readings.withColumn("is_new", F.lit(True))
+        if context is not None:
+            seen = seen.unionByName(context, allowMissingColumns=True)
+
+        def derive_and_handle() -> None:
+            n_seen, n_read = seen.selectExpr("count(*)", "count(is_new)").first()
+            features = live_features(readings, context, per_module, n_seen)
+            handle(LiveBatch(batch_id, f"{identity}_{batch_id}", n_read, features))
+
+        run_together(spark, derive_and_handle, lambda: contexts.save(batch_id, latest_context(seen, per_module)))
 
     return feed.start(feed.readings(spark), run_batch)
 

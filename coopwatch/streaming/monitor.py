@@ -114,12 +114,11 @@ def _finish_cycle(
     scored = scored.withColumn("model_id", F.lit(model_id).cast("bigint"))
     with cached(scored.select(*(LIVE_SCORES if scores else SCORED_READINGS))) as scored:
         n_scored, n_flagged = scored.selectExpr("count(anomalia)", "count_if(anomalia = 1)").first()
-        n_read, *_ = run_together(
+        run_together(
             spark,
-            batch.readings.count,
             lambda: log_alerts(scored, alerts, model_id if record_model else None),
             *([lambda: scores.put(batch.name, scored)] if scores else []),
         )
-    figures = dict(zip(CYCLE_METRICS, (batch.batch_id + 1, model_id, n_read, n_scored, n_flagged)))
+    figures = dict(zip(CYCLE_METRICS, (batch.batch_id + 1, model_id, batch.n_read, n_scored, n_flagged)))
     files.write_note(spark, f"{feed.state_dir}/cycles/{batch.batch_id + 1}.json", figures)
     logger.info("Cycle %(cycle_no)d: %(n_read)d read, %(n_scored)d scored, %(n_flagged)d flagged", figures)

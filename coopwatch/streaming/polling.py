@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coopwatch.operators.cleaning import conform_readings
-from coopwatch.operators.cycles import IDS_PER_CYCLE, Cycles, context_ids
+from coopwatch.operators.cycles import IDS_PER_CYCLE, Cycles
 from coopwatch.operators.forest import Model
+from coopwatch.operators.live_features import context_ids
 from coopwatch.operators.logs import highest
 from coopwatch.runtime import cached, run_together
 from coopwatch.schema import ALERT_LOG, SCORED_READINGS
@@ -74,12 +75,11 @@ def _run_pass(
 ) -> tuple[int, _Progress]:
     """Judge the cycles of one pass; return the number of alerts raised and the progress after it."""
     with cached(model.score(cycles.features()).select("cycle_no", *SCORED_READINGS)) as scored:
-        n_alerts, next_context, *_ = run_together(
-            scored.sparkSession,
-            lambda: log_alerts(scored, alerts),
-            lambda: context_ids(cycles.blocks, progress.through),
-            *([lambda: metrics.put(f"after_{progress.cursor}", cycles.metrics(scored))] if metrics else []),
+        n_alerts, next_context = run_together(
+            scored.sparkSession, lambda: log_alerts(scored, alerts), lambda: context_ids(cycles.blocks)
         )
+        if metrics is not None:
+            metrics.put(f"after_{progress.cursor}", cycles.metrics(scored))
     logger.info("Judged ids above %d through %d: %d alerts", progress.cursor, progress.through, n_alerts)
     return n_alerts, _Progress(progress.through, next_context[0])
 
