@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from coopwatch.functions.parsing import TIME_FORMAT
 from coopwatch.operators.cleaning import conform_readings
 from coopwatch.operators.forest import ForestSettings
 from coopwatch.plans.detect import detect
@@ -44,7 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Append the usable lines of a CSV export to a readings table."""
     quarantine = _table(args, args.quarantine) if args.quarantine else None
-    load_export(spark, args.csv, _table(args, args.readings), quarantine, multi_line=not args.single_line)
+    target = _table(args, args.readings)
+    load_export(spark, args.csv, target, quarantine, multi_line=not args.single_line, time_format=args.time_format)
 
 
 def _load_uploads(spark: SparkSession, args: Arguments) -> None:
@@ -100,11 +102,12 @@ def _monitor(spark: SparkSession, args: Arguments) -> None:
 
 def _poll(spark: SparkSession, args: Arguments) -> None:
     """Raise alerts for readings that are added to a table."""
-    job = (spark, _table(args, args.readings), ModelStore(args.models).load(spark), _table(args, args.alerts), args.state)
+    readings, alerts = _table(args, args.readings), _table(args, args.alerts)
+    model = ModelStore(args.models).load(spark)
     if args.once:
-        work_off_backlog(*job)
+        work_off_backlog(spark, readings, model, alerts, args.state)
     else:
-        start_polling(*job, interval=args.interval).awaitTermination()
+        start_polling(spark, readings, model, alerts, args.state, interval=args.interval).awaitTermination()
 
 
 def _table(args: Arguments, location: str) -> Table:
@@ -150,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, "csv readings")
     load.add_argument("--quarantine", metavar="TABLE", help="where to keep the lines that are dropped")
     load.add_argument("--single-line", action="store_true", help="no cell has a line break, so files can be split")
+    load.add_argument("--time-format", default=TIME_FORMAT, help="for example 'dd/MM/yyyy HH:mm'")
     add("load-uploads", _load_uploads, "folder readings")
     add("watch-uploads", _watch_uploads, "folder readings", continuous)
     add("merge", _merge, "csv folder")

@@ -4,6 +4,8 @@ Spark's casts are too forgiving for this (``1d`` is a double, ``2025-04`` a time
 sits behind a pattern.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,7 +34,9 @@ MISSING_TOKENS = (
 
 _WHOLE_NUMBER = r"\A *([+-]?[0-9]++)(?:\.0*+)? *\z"
 _NUMBER = r"(?i)\A *[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity) *\z"
-_TIME = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} *\z"
+
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_TIME_FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
 
 _CELL = r'((?:[^",]++|"[^"]*+")*+),'
 _QUOTED_CELL = r'(?s)\A *"(.*)" *\z'
@@ -48,9 +52,21 @@ def parse_number(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(_NUMBER)), F.trim(text).try_cast("double"))
 
 
-def parse_time(text: Column | str) -> Column:
-    """A real date and time written ``yyyy-MM-dd HH:mm:ss``, without zone."""
-    return F.when(F.rlike(text, F.lit(_TIME)), F.trim(text).try_cast("timestamp_ntz"))
+def parse_time(text: Column | str, time_format: str = TIME_FORMAT) -> Column:
+    """A real date and time without zone, written exactly in ``time_format``.
+
+    A format has the fields of ``TIME_FORMAT`` in any order and with any text between them; those of
+    the time of day may be left out.
+    """
+    fields = _TIME_FIELD.findall(time_format)
+    if len(set(fields)) < len(fields) or not {"yyyy", "MM", "dd"} <= set(fields):
+        raise ValueError(f"A time format needs yyyy, MM and dd, and no field twice: {time_format!r}")
+    digits = {field: "(?!0000)([0-9]{4})" if field == "yyyy" else "([0-9]{2})" for field in fields}
+    groups = {field: f"${number}" for number, field in enumerate(fields, 1)}
+    pattern = r"\A *" + _TIME_FIELD.sub(lambda field: digits[field[0]], re.escape(time_format)) + r" *\z"
+    standard = _TIME_FIELD.sub(lambda field: groups.get(field[0], "00"), TIME_FORMAT)
+    rewritten = F.trim(text) if time_format == TIME_FORMAT else F.regexp_replace(text, pattern, standard)
+    return F.when(F.rlike(text, F.lit(pattern)), rewritten.try_cast("timestamp_ntz"))
 
 
 def parse_flag(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from coopwatch.operators.columns import cast_to, normalize_names, require_column
 from coopwatch.operators.ordering import distinct_with_position, own_rows, sliced
 from coopwatch.operators.quantiles import describe
 from coopwatch.runtime import materialize
-from coopwatch.schema import ALL_SENSORS, READINGS, SERIES_ORDER, VALID_RANGES
+from coopwatch.schema import ALL_SENSORS, READING_KEYS, READINGS, SERIES_ORDER, VALID_RANGES
 
 # Time order over all nine columns, in which only repeated rows are tied.
 DISTINCT_ORDER = (*SERIES_ORDER, "o2")
@@ -33,12 +33,12 @@ def conform_readings(stored: DataFrame) -> DataFrame:
 
 
 def is_valid() -> Column:
-    """Whether a reading has a time and all five sensors in range. Never null.
+    """Whether a reading has id, module and time, and all five sensors in range. Never null.
 
     Plain comparisons of the stored columns, so that a filter on it reaches the scan. Spark holds
     NaN to be above every number, so a range that is open above has to exclude it by name.
     """
-    tests = ["hora IS NOT NULL"]
+    tests = [f"{key} IS NOT NULL" for key in READING_KEYS]
     for sensor, (low, high) in VALID_RANGES.items():
         upper = f"NOT isnan({sensor})" if high is None else f"{sensor} <= {high}"
         tests.append(f"{sensor} IS NOT NULL AND {sensor} >= {low} AND {upper}")

@@ -146,12 +146,13 @@ def backtest_weekly(features: DataFrame, settings: ForestSettings = ForestSettin
     """
     weekly = features.withColumn("week", F.expr("trunc(CAST(hora AS date), 'week')"))
     full_weeks = weekly.groupBy("week").count().where(F.col("count") >= settings.max_samples).select("week")
-    family, trained = train_family(Lookup.of(full_weeks, ["week"]).join(weekly, "left_semi"), ["week"], settings)
-    judged = family.score(weekly.withColumn("week", F.date_sub("week", 7))).where("anomalia IS NOT NULL")
+    training = Lookup.of(full_weeks, ["week"]).join(weekly, "left_semi")
+    family, trained = train_family(training, ["week"], settings, keep=["week"])
+    moved_back = weekly.withColumn("week", F.date_sub("week", 7))
+    judged = family.score_materialized(moved_back, ["week"]).where("anomalia IS NOT NULL")
 
     on_training = trained.groupBy("week").agg(F.sum("anomalia").alias("n_train_flagged"))
     on_next = judged.groupBy("week").agg(F.count("*").alias("n_scored"), F.sum("anomalia").alias("n_flagged"))
     outcome = on_next.join(on_training, "week").join(family.models.select("week", "n_rows", "score_offset"), "week")
-    return family, outcome.selectExpr(
-        "date_add(week, 7) AS week_start", "n_rows AS n_train", "n_scored", "score_offset", "n_train_flagged", "n_flagged"
-    )
+    outcome = outcome.withColumns({"week_start": F.date_add("week", 7), "n_train": F.col("n_rows")})
+    return family, outcome.select("week_start", "n_train", "n_scored", "score_offset", "n_train_flagged", "n_flagged")

@@ -9,7 +9,7 @@ from coopwatch.functions.values import all_finite
 from coopwatch.operators.cleaning import DISTINCT_ORDER, is_valid, valid_readings
 from coopwatch.operators.columns import cast_to
 from coopwatch.operators.ordering import Sliced, own_rows, sliced
-from coopwatch.schema import FEATURE_ROWS, FEATURES, READING_HASH, READINGS
+from coopwatch.schema import FEATURE_ROWS, FEATURES, READING_HASH, READINGS, ROW_KEY
 
 # A moving average covers a reading and this many before it.
 LOOKBACK = 4
@@ -57,8 +57,8 @@ def derive_features(readings: DataFrame, per_module: bool = False) -> DataFrame:
     Deduplication and windows share a single shuffle.
     """
     series = series_keys(per_module)
-    valid = valid_readings(readings).dropna(subset=series) if series else valid_readings(readings)
-    table = sliced(valid, list(dict.fromkeys([*series, *DISTINCT_ORDER])), LOOKBACK, distinct=True)
+    order = [*series, *(name for name in DISTINCT_ORDER if name not in series)]
+    table = sliced(valid_readings(readings), order, LOOKBACK, distinct=True)
     return _with_reading_hash(features_from_lags(with_lags(table, series)))
 
 
@@ -81,7 +81,7 @@ def attach_to_readings(derived: DataFrame, readings: DataFrame, columns: Sequenc
 
     The readings are reduced to one row per key first, so copies neither multiply nor skew the join.
     """
-    key = ["id_lectura", READING_HASH]
+    key = list(ROW_KEY)
     originals = _with_reading_hash(valid_readings(readings)).dropDuplicates(key)
     return originals.join(derived.select(*key, *columns).hint("merge"), key)
 

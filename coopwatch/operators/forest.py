@@ -129,12 +129,12 @@ def grow_forests(zscores: DataFrame, keys: Sequence[str], identity: str, setting
         return head.append_column("max_samples", pa.array([size], pa.int32())).append_column("nodes", trees.pack(nodes))
 
     layout = {**dict(zscores.select(*group).dtypes), "max_samples": "int", "nodes": PACKED_NODES}
-    return (
-        zscores.selectExpr(*group, "n_rows", *FEATURES, f"xxhash64(bigint(seed), {identity}) AS _draw")
-        .where(f"shiftrightunsigned(_draw, 11) / {2.0**53}D < {pool_size}D / n_rows")
-        .groupBy(*group)
-        .applyInArrow(grow, ddl(layout))
-    )
+    drawn = zscores.selectExpr(*group, "n_rows", *FEATURES, f"xxhash64(bigint(seed), {identity}) AS _draw")
+    pools = drawn.where(f"shiftrightunsigned(_draw, 11) / {2.0**53}D < {pool_size}D / n_rows")
+    if keys:
+        # A small group costs as much to grow on as a large one, so tasks must not be merged by size.
+        pools = pools.repartition(zscores.sparkSession.sparkContext.defaultParallelism, *group)
+    return pools.groupBy(*group).applyInArrow(grow, ddl(layout))
 
 
 def fit_forests(
@@ -153,11 +153,13 @@ def fit_forests(
 def train(
     features: DataFrame,
     settings: ForestSettings = ForestSettings(),
+    *,
     scaler: Scaler | None = None,
     identity: str = READING_HASH,
     per_module: bool = False,
+    keep: Sequence[str] = ("*",),
 ) -> tuple[Model, DataFrame]:
-    """Fit scaler, forest and offset; return the model and ``features`` with their verdicts.
+    """Fit scaler, forest and offset; return the model, and each row's ``keep`` columns and verdict.
 
     ``features`` is read three times and should be materialized. Each row is walked through the
     forest once. Pass ``Scaler.identity()`` if the features are z-scores already.
@@ -169,7 +171,7 @@ def train(
         raise ValueError("There is no complete feature row to grow a forest on")
     (forest,) = fit_forests(scaler.transform(features), n_rows, identity, settings, [settings.seed])
     raw = raw_score(forest.mean_path(scaler.zscores()), forest.max_samples)
-    scored = materialize(features.withColumn("_raw", raw))
+    scored = materialize(features.select(*keep, raw.alias("_raw")))
     (offset,) = exact_quantiles(scored, [], "_raw", {"offset": settings.contamination}).first()
     model = Model(scaler, forest, offset, settings.contamination, settings.seed, per_module)
     return model, with_verdict(scored, F.col("_raw") - offset).drop("_raw")

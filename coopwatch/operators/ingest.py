@@ -5,31 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coopwatch.functions.parsing import is_missing, parse_number, parse_time, parse_whole_number, split_cells
+from coopwatch.functions.parsing import (
+    TIME_FORMAT,
+    is_missing,
+    parse_number,
+    parse_time,
+    parse_whole_number,
+    split_cells,
+)
 from coopwatch.operators.columns import normalize_names, require_columns
 from coopwatch.operators.joins import Lookup
 from coopwatch.schema import READING_KEYS, READINGS
 
-_PARSERS = {"bigint": parse_whole_number, "timestamp_ntz": parse_time, "double": parse_number}
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Ids are looked up in stretches of 2 ** 28, unless there are too many of those for a filter.
+_STRETCH_BITS = 28
+_MAX_STRETCHES = 200
 
-def _parsed(name: str) -> Column:
-    return _PARSERS[READINGS[name]](name)
+
+def _parsed(name: str, time_format: str = TIME_FORMAT) -> Column:
+    if name == "hora":
+        return parse_time(name, time_format)
+    return parse_whole_number(name) if name in READING_KEYS else parse_number(name)
 
 
 def _checked(lines: DataFrame) -> DataFrame:
     return require_columns(normalize_names(lines), READINGS)
 
 
-def parse_readings(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def parse_readings(lines: DataFrame, keep: Sequence[str] = (), time_format: str = TIME_FORMAT) -> DataFrame:
     """Typed readings from the lines whose id, module and time can be read, after the ``keep`` columns.
 
     An unreadable sensor cell becomes null and ranges are not checked. Raises ``ValueError`` naming
     every required column that is missing.
     """
-    typed = F.struct(*(_parsed(name).alias(name) for name in READINGS))
-    # Expanding a one-element array keeps the filter from being rewritten into a second round of parsing.
+    typed = F.struct(*(_parsed(name, time_format).alias(name) for name in READINGS))
+    # Behind a generator, the filter cannot be pushed down to where it would parse the keys again.
     return _checked(lines).select(*keep, F.inline(F.array(typed))).dropna(subset=READING_KEYS)
 
 
@@ -40,18 +52,15 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     return readings.groupBy("id_lectura").agg(F.max_by(values, "line_no").alias("last")).select("id_lectura", "last.*")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
     """The lines that :func:`parse_readings` drops, whole, with the first cell that is to blame."""
-    lines = _checked(lines)
-    failures = F.array_compact(
-        F.array(
-            *(
-                F.when(_parsed(name).isNull(), F.expr(f"named_struct('failed_column', '{name}', 'raw_cell', {name})"))
-                for name in READING_KEYS
-            )
-        )
-    )
-    failed = lines.withColumn("_failures", failures).where("size(_failures) > 0")
+
+    def failure(name: str) -> Column:
+        blame = F.struct(F.lit(name).alias("failed_column"), F.col(name).alias("raw_cell"))
+        return F.when(_parsed(name, time_format).isNull(), blame)
+
+    failures = F.array_compact(F.array(*map(failure, READING_KEYS)))
+    failed = _checked(lines).withColumn("_failures", failures).where("size(_failures) > 0")
     return failed.selectExpr(
         "* EXCEPT (_failures)",
         "_failures[0].failed_column AS failed_column",
@@ -110,3 +119,17 @@ def parse_uploads(uploads: DataFrame, headers: DataFrame) -> DataFrame:
     split = layouts.join(uploads).select("file_name", "places", split_cells(F.col("line_text")).alias("cells"))
     cells = [f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(READINGS)]
     return parse_readings(split.selectExpr("file_name", *cells), keep=["file_name"])
+
+
+def unseen_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``readings`` that ``stored`` does not hold, null being equal to null.
+
+    Of ``stored``, only the stretches of ids that the readings fall in are read, so that one stray id
+    does not pull in the whole table. ``readings`` is read twice.
+    """
+    stretch = F.expr(f"shiftright(id_lectura, {_STRETCH_BITS})")
+    spans = readings.groupBy(stretch).agg(F.min("id_lectura"), F.max("id_lectura")).take(_MAX_STRETCHES + 1)
+    if len(spans) <= _MAX_STRETCHES:
+        stored = stored.where(" OR ".join(f"id_lectura BETWEEN {low} AND {high}" for _, low, high in spans) or "false")
+    both = readings.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+    return both.groupBy(*READINGS).agg(F.bool_or("is_stored").alias("seen")).where("NOT seen").drop("seen")

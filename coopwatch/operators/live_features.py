@@ -25,7 +25,8 @@ CONTEXT_IDS = 50
 # Ids are worked through in chunks of this many, which bounds what a task remembers.
 _CHUNK_IDS = 2_000
 
-_TOP_ROWS = 10 * CONTEXT_IDS
+# So many rows hold the context's ids unless these are repeated unusually often.
+_TOP_ROWS = 2 * CONTEXT_IDS
 
 
 def live_features(

@@ -18,7 +18,7 @@ from coopwatch.operators.joins import Lookup
 from coopwatch.operators.quantiles import exact_quantiles
 from coopwatch.operators.scaling import fit_scalers
 from coopwatch.runtime import materialize, rows_per_task
-from coopwatch.schema import FEATURES, READING_HASH, ddl
+from coopwatch.schema import FEATURES, READING_HASH, VERDICT, ddl
 
 # A copy of a model weighs about as much as a tenth of this many rows.
 _SHARD_ROWS = 20_000
@@ -38,42 +38,51 @@ class ModelFamily:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``anomalia`` and ``anomaly_score``; both are null for a group that has no model."""
-        walked = _walk(materialize(features), self.models, self.keys)
+        return self.score_materialized(materialize(features), features.columns)
+
+    def score_materialized(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the verdicts of rows that are materialized already."""
+        walked = _walk(features, self.models, self.keys, keep)
         return with_verdict(walked, F.expr("_raw - _offset")).drop("_raw", "_offset")
 
 
 def train_family(
-    features: DataFrame, keys: Sequence[str], settings: ForestSettings = ForestSettings(), per_module: bool = False
+    features: DataFrame,
+    keys: Sequence[str],
+    settings: ForestSettings = ForestSettings(),
+    *,
+    per_module: bool = False,
+    keep: Sequence[str] | None = None,
 ) -> tuple[ModelFamily, DataFrame]:
-    """Fit one model per group; return the family and ``features`` with their verdicts.
+    """Fit one model per group; return the family, and each row's ``keep`` columns (or all) and verdict.
 
-    ``features`` is read several times and should be materialized.
+    ``features`` is read several times and must be materialized.
     """
-    keys = list(keys)
+    keys, keep = list(keys), features.columns if keep is None else keep
     scalers = Lookup.of(fit_scalers(features, keys), keys)
     standardized = [f"({name} - mean[{no}]) / std[{no}] AS {name}" for no, name in enumerate(FEATURES)]
     zscores = scalers.join(features).selectExpr(
         *keys, READING_HASH, "n_rows", f"bigint({settings.seed}) AS seed", *standardized
     )
-    forests = materialize(scalers.join(grow_forests(zscores, keys, READING_HASH, settings)))
+    forests = materialize(grow_forests(zscores, keys, READING_HASH, settings))
+    models = scalers.join(forests)
 
-    walked = materialize(_walk(features, forests.withColumn("score_offset", F.lit(0.0)), keys).drop("_offset"))
+    uncalibrated = models.withColumn("score_offset", F.lit(0.0))
+    walked = materialize(_walk(features, uncalibrated, keys, list(dict.fromkeys([*keep, *keys]))).drop("_offset"))
     offsets = Lookup.of(exact_quantiles(walked, keys, "_raw", {"score_offset": settings.contamination}), keys)
-    models = offsets.join(forests).withColumns(
-        {"contamination": F.lit(settings.contamination), "per_module": F.lit(per_module)}
-    )
-    scored = with_verdict(offsets.join(walked), F.expr("_raw - score_offset"))
-    return ModelFamily(models, keys, per_module), scored.select(*features.columns, "anomalia", "anomaly_score")
+    recorded = {"contamination": F.lit(settings.contamination), "per_module": F.lit(per_module)}
+    family = ModelFamily(offsets.join(models).withColumns(recorded), keys, per_module)
+    return family, with_verdict(offsets.join(walked), F.expr("_raw - score_offset")).select(*keep, *VERDICT)
 
 
-def _walk(features: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each row's raw score ``_raw`` and its model's ``_offset``. Reads ``features`` twice."""
-    keys, columns = list(keys), features.columns
+def _walk(features: DataFrame, models: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, the raw score ``_raw`` and the model's ``_offset``. Reads ``features`` twice."""
+    keys, keep = list(keys), list(keep)
     shard_rows = min(_SHARD_ROWS, rows_per_task(features.sparkSession))
     shards = Lookup.of(features.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {shard_rows}) AS _shards")), keys)
     # The rows are materialized, so a task that is run again numbers them the same way.
     rows = shards.join(features.withColumn("_shard", F.xxhash64(F.monotonically_increasing_id())))
-    rows = rows.selectExpr(*columns, "pmod(_shard, _shards) AS _shard")
+    rows = rows.selectExpr(*dict.fromkeys([*keys, *keep, *FEATURES]), "pmod(_shard, _shards) AS _shard")
     copies = shards.join(models).selectExpr(
         *keys, "explode(sequence(0, _shards - 1)) AS _shard", "mean", "std", "max_samples", "nodes", "score_offset"
     )
@@ -87,8 +96,8 @@ def _walk(features: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFr
             paths = trees.PathLengths(trees.unpack(model["nodes"][0]))(zscores)
             relative = pa.array(trees.relative_path(paths, model["max_samples"][0].as_py()))
             offset = pa.repeat(model["score_offset"][0], len(shard))
-        return shard.select(columns).append_column("_raw", relative).append_column("_offset", offset)
+        return shard.select(keep).append_column("_raw", relative).append_column("_offset", offset)
 
-    layout = {**dict(features.dtypes), "_raw": "double", "_offset": "double"}
+    layout = {**dict(features.select(*keep).dtypes), "_raw": "double", "_offset": "double"}
     pairs = rows.groupBy(*keys, "_shard").cogroup(copies.groupBy(*keys, "_shard"))
     return pairs.applyInArrow(walk, ddl(layout)).withColumn("_raw", score_of_relative_path(F.col("_raw")))

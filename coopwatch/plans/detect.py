@@ -12,7 +12,7 @@ from coopwatch.operators.reports import earliest_anomalies, summary
 from coopwatch.operators.scaling import Scaler
 from coopwatch.plans.prepare import Prepared
 from coopwatch.runtime import materialize, run_together
-from coopwatch.schema import READING_HASH, SCORED_READINGS, SERIES_ORDER, VERDICT
+from coopwatch.schema import READING_HASH, ROW_KEY, SCORED_READINGS, SERIES_ORDER, VERDICT
 from coopwatch.sources.csv_files import read_typed, write_csv
 from coopwatch.sources.log_tables import log_anomalies
 from coopwatch.sources.models import ModelStore
@@ -62,7 +62,7 @@ def detect(
     stored = conform_readings(readings.read(spark))
     chosen = prepared.settings(spark)
     zscores = materialize(prepared.zscores(spark)) if chosen["as_csv"] else prepared.zscores(spark)
-    model, verdicts = train(zscores, settings, Scaler.identity(), per_module=chosen["per_module"])
+    model, verdicts = train(zscores, settings, scaler=Scaler.identity(), per_module=chosen["per_module"], keep=ROW_KEY)
     results = materialize(attach_to_readings(verdicts, stored, list(VERDICT)).select(*RESULTS_FILE))
 
     def write_summary() -> None:
@@ -77,7 +77,7 @@ def detect(
         spark,
         lambda: detected.models.save(spark, replace(model, scaler=prepared.scaler(spark))),
         lambda: write_csv(results, detected.results_path),
-        lambda: log_anomalies(results, anomalies, order=["hora", "id_lectura", READING_HASH]),
+        lambda: log_anomalies(results, anomalies, order=ROW_KEY),
         write_summary,
     )
     return saved, results

@@ -1,5 +1,7 @@
 """Training and scoring straight from a table, without the files that pass between the main jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from coopwatch.operators.features import drop_incomplete, history_features
@@ -13,30 +15,43 @@ from coopwatch.sources.tables import FolderTable
 
 
 def train_on_readings(
-    readings: DataFrame, store: ModelStore, settings: ForestSettings = ForestSettings(), per_module: bool = False
+    readings: DataFrame,
+    store: ModelStore,
+    settings: ForestSettings = ForestSettings(),
+    *,
+    per_module: bool = False,
+    keep: Sequence[str] = (),
 ) -> tuple[Model, DataFrame]:
-    """Save one model for all readings as a new version; return it and the scored feature rows."""
-    model, scored = train(materialize(history_features(readings, per_module)), settings, per_module=per_module)
+    """Save one model for all readings as a new version.
+
+    Returns it, and the verdicts on the training rows after the feature-row columns named in ``keep``.
+    """
+    features = materialize(history_features(readings, per_module))
+    model, scored = train(features, settings, per_module=per_module, keep=keep)
     return store.save(readings.sparkSession, model), scored
 
 
 def train_on_zscores(
-    zscores: DataFrame, store: ModelStore, settings: ForestSettings = ForestSettings(), key: str = "row_no"
+    zscores: DataFrame, store: ModelStore, settings: ForestSettings = ForestSettings(), *, key: str = "row_no"
 ) -> tuple[Model, DataFrame]:
     """Like :func:`train_on_readings`, for the complete rows of a z-score table with a unique ``key``.
 
     The scaler behind the z-scores is unknown, so the saved model takes z-scores as its input.
     """
-    model, scored = train(drop_incomplete(zscores), settings, Scaler.identity(), identity=key)
+    model, scored = train(drop_incomplete(zscores), settings, scaler=Scaler.identity(), identity=key, keep=[key])
     return store.save(zscores.sparkSession, model), scored
 
 
 def train_per_module(
-    readings: DataFrame, store: ModuleModelStore, settings: ForestSettings = ForestSettings()
+    readings: DataFrame,
+    store: ModuleModelStore,
+    settings: ForestSettings = ForestSettings(),
+    *,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Save a separate model for every module, and return the feature rows as these judge them."""
+    """Save a separate model for every module; return the training rows' ``keep`` columns and verdicts."""
     features = materialize(history_features(readings, per_module=True))
-    family, scored = train_family(features, ["modulo"], settings, per_module=True)
+    family, scored = train_family(features, ["modulo"], settings, per_module=True, keep=keep)
     store.save(family)
     return scored
 

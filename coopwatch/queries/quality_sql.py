@@ -2,6 +2,7 @@
 
 from coopwatch.queries.common_sql import (
     BATCH_FEATURES,
+    FEATURES,
     KEYS,
     SENSORS,
     SIX_SENSORS,
@@ -9,7 +10,7 @@ from coopwatch.queries.common_sql import (
     TIME_ORDER,
     derived,
     distinct_valid,
-    long_form,
+    each,
 )
 
 CLEAN_READINGS = f"""
@@ -23,8 +24,9 @@ CLEANING_FUNNEL = f"""
     UNION ALL SELECT 4, 'complete', count(*) FROM ({BATCH_FEATURES})"""
 
 FEATURE_NULL_PROFILE = f"""
-    SELECT feature, count(*) AS n_rows, count(*) FILTER (x IS NULL OR NOT isfinite(x)) AS n_missing
-    FROM ({long_form(derived(distinct_valid()))}) GROUP BY feature
+    SELECT unnest([{each("'{c}'", FEATURES)}]) AS feature, count(*) AS n_rows,
+           unnest([{each("count(*) FILTER (isfinite({c}::DOUBLE) IS NOT TRUE)", FEATURES)}]) AS n_missing
+    FROM ({derived(distinct_valid())})
     UNION ALL
     SELECT 'o2', count(*), count(*) - count(o2) FROM (SELECT DISTINCT * FROM ({STORED}))"""
 

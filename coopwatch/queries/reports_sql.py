@@ -83,7 +83,8 @@ SCORE_HISTOGRAM = """
     FROM bins LEFT JOIN scores ON x >= bin_low AND x < if(bin_no = 60, 'inf'::DOUBLE, bin_high) GROUP BY ALL"""
 
 _BOXED = f"""
-    WITH points AS (SELECT row_no, variable, anomalia, valor {_SENSOR_VALUES} WHERE anomalia IN (0, 1) AND isfinite(valor)),
+    WITH points AS (
+        SELECT row_no, variable, anomalia, valor {_SENSOR_VALUES} WHERE anomalia IN (0, 1) AND isfinite(valor)),
     boxes AS (
         SELECT variable, anomalia, quantile_cont(valor, 0.25) AS q1, quantile_cont(valor, 0.5) AS median,
                quantile_cont(valor, 0.75) AS q3

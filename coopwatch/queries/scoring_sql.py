@@ -1,6 +1,17 @@
 """The results of :mod:`coopwatch.queries.scoring` in SQL."""
 
-from coopwatch.queries.common_sql import BATCH_FEATURES, DEPLOYED, FEATURES, KEYS, PREVIOUS, SENSORS, each, live, scored, walked
+from coopwatch.queries.common_sql import (
+    BATCH_FEATURES,
+    DEPLOYED,
+    FEATURES,
+    KEYS,
+    PREVIOUS,
+    SENSORS,
+    each,
+    live,
+    scored,
+    walked,
+)
 
 _SCORED = scored(BATCH_FEATURES)
 _COMPLETE_ARCHIVE = f"SELECT * FROM zscore_archive WHERE {each('isfinite({c})', FEATURES, ' AND ')}"

@@ -8,7 +8,7 @@ from coopwatch.plans.detect import detect
 from coopwatch.plans.prepare import prepare
 from coopwatch.plans.training import train_on_readings, train_on_zscores, train_per_module
 from coopwatch.runtime import materialize, scratch_folder
-from coopwatch.schema import FEATURE_ROWS, NODES, SCORED_READINGS, VERDICT
+from coopwatch.schema import FEATURE_ROWS, NODES, READING_KEYS, SCORED_READINGS, SENSORS
 from coopwatch.sources.catalog import read_table, table_path
 from coopwatch.sources.models import ModelStore, ModuleModelStore
 from coopwatch.sources.tables import FolderTable
@@ -31,14 +31,14 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_on_module_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shared forest on per-module features, so that unlike modules do not look like sudden changes."""
-    _, scored = train_on_readings(read_table(spark, data_dir, "readings"), _scratch_store(spark), per_module=True)
-    return scored.select(*FEATURE_ROWS, *VERDICT)
+    readings = read_table(spark, data_dir, "readings")
+    return train_on_readings(readings, _scratch_store(spark), per_module=True, keep=list(FEATURE_ROWS))[1]
 
 
 def detect_by_module(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate model for every module, so that each device is judged against its own normal."""
     store = ModuleModelStore(scratch_folder(spark, "models"))
-    return train_per_module(read_table(spark, data_dir, "readings"), store).select(*SCORED_READINGS)
+    return train_per_module(read_table(spark, data_dir, "readings"), store, keep=[*READING_KEYS, *SENSORS])
 
 
 def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,9 @@ SERIES_ORDER = ("hora", "id_lectura", "modulo", *SENSORS)
 # A hash of a whole reading, which tells apart rows that share id, module and time.
 READING_HASH = "reading_hash"
 
+# What leads from a row of features, z-scores or results back to the very reading that it came from.
+ROW_KEY = ("hora", "id_lectura", "modulo", READING_HASH)
+
 _KEYS = {"id_lectura": "bigint", "modulo": "bigint", "hora": "timestamp_ntz"}
 _WIDE_SENSORS = dict.fromkeys(SENSORS, "double")
 _LOGGED_READING = {"hora": "timestamp_ntz", "modulo": "string", **dict.fromkeys(SENSORS, "float")}

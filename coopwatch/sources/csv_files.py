@@ -53,7 +53,7 @@ def read_typed(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files in place of earlier output. Times keep any fraction of a second."""
     times = {name: F.expr(f"string({quoted(name)})") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows.withColumns(times).write.options(**_DIALECT).csv(path, mode="overwrite")
+    rows.withColumns(times).write.options(**_DIALECT).csv(files.replaceable(rows.sparkSession, path), mode="overwrite")
 
 
 def file_lines(text: DataFrame) -> DataFrame:

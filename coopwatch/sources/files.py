@@ -1,10 +1,14 @@
 """Small questions to, and notes on, whichever Hadoop file system a path names."""
 
 import json
+from collections.abc import Iterator
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_ENTRIES_CHECKED = 100
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -16,24 +20,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The entries of a folder that Spark would read; none if the folder is absent."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return [name for name in names if not name.startswith(("_", "."))]
-
-
-def has_data(spark: SparkSession, path: str) -> bool:
-    """Whether a path holds anything that Spark would read. Stops at the first such entry."""
+def names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The entries of a folder that Spark would read, fetched as they are asked for; none if it is absent."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         entries = file_system.listStatusIterator(location)
         while entries.hasNext():
-            if not entries.next().getPath().getName().startswith(("_", ".")):
-                return True
-    return False
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    return any(names(spark, path))
+
+
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return ``path`` if it is new or looks like a table that Spark wrote, else raise ``FileExistsError``.
+
+    Overwriting empties a folder, which a mistyped output path must not bring about.
+    """
+    for name in islice(names(spark, path), _ENTRIES_CHECKED):
+        if not name.startswith(("part-", "dia=")):
+            raise FileExistsError(f"{path} holds {name}, which is not earlier output; it will not be replaced")
+    return path
 
 
 def write_note(spark: SparkSession, path: str, content: Any) -> None:

@@ -42,7 +42,7 @@ def log_alerts(
     layout = {**ALERT_LOG, **dict.fromkeys(extra, "bigint")}
     logged = table.read_as(scored.sparkSession, layout)
     alerts = cast_to(anomalous(scored), ALERTS)
-    both = logged.select("id", "id_lectura").unionByName(alerts.selectExpr("id_lectura AS new"), allowMissingColumns=True)
+    both = logged.unionByName(alerts.selectExpr("id_lectura AS new"), allowMissingColumns=True)
     last_id, n_alerts, first_new, may_be_logged = both.selectExpr(
         "coalesce(max(id), 0)", "count(new)", "min(new)", "min(new) <= max(id_lectura)"
     ).first()

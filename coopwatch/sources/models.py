@@ -16,6 +16,7 @@ from coopwatch.operators.ordering import with_position
 from coopwatch.operators.scaling import Scaler, parameter_table
 from coopwatch.runtime import materialize, run_together
 from coopwatch.schema import MODEL_VERSIONS, NODES, SCALER, TABLES
+from coopwatch.sources import files
 from coopwatch.sources.catalog import table_path
 from coopwatch.sources.tables import FolderTable
 
@@ -137,7 +138,7 @@ class ModuleModelStore:
         """Write the family in place of an earlier one."""
         # A row holds a whole forest, so row groups are kept small enough to be read in one batch.
         writer = family.models.write.options(**{"parquet.block.size": 16 << 20, "parquet.enable.dictionary": False})
-        writer.parquet(self.path, mode="overwrite")
+        writer.parquet(files.replaceable(family.models.sparkSession, self.path), mode="overwrite")
 
     def load(self, spark: SparkSession) -> ModelFamily:
         models = spark.read.parquet(self.path)

@@ -55,7 +55,8 @@ class FolderTable(Table):
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the content by rows that do not come from this table."""
-        self._writer(self._arrange(rows)).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        writer = self._writer(self._arrange(rows)).option("partitionOverwriteMode", "static")
+        writer.parquet(files.replaceable(rows.sparkSession, self.path), mode="overwrite")
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the content by rows that are derived from it.
@@ -104,7 +105,7 @@ class DailyTable(FolderTable):
 
     def days(self, spark: SparkSession) -> list[date]:
         """The days that have a folder, ascending."""
-        names = (name.removeprefix("dia=") for name in files.list_names(spark, self.path))
+        names = (name.removeprefix("dia=") for name in files.names(spark, self.path))
         return sorted(date.fromisoformat(name) for name in names if name[0].isdigit())
 
     def read_days(self, spark: SparkSession, layout: Layout, days: Collection[date]) -> DataFrame:

@@ -33,7 +33,9 @@ class Feed:
     max_files_per_batch: int = 1_000
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.options(maxFilesPerTrigger=self.max_files_per_batch, recursiveFileLookup=True)
+        # By default Spark would skip a file that lands with a modification time over a week old.
+        limits = {"maxFilesPerTrigger": self.max_files_per_batch, "maxFileAge": "36500d"}
+        return spark.readStream.options(**limits, recursiveFileLookup=True)
 
     def readings(self, spark: SparkSession) -> DataFrame:
         """The stream of readings in the folder's Parquet files, oldest file first."""

@@ -68,7 +68,7 @@ def start_retraining_monitor(
         readings = history.unionByName(landed)
         n_rows, trained_on = readings.count(), files.read_note(spark, note)
         if n_rows > trained_on and n_rows >= (1 + min_growth) * trained_on:
-            model, _ = train_on_readings(readings, models, settings, per_module)
+            model, _ = train_on_readings(readings, models, settings, per_module=per_module)
             files.write_note(spark, note, n_rows)
             logger.info("Deployed model %d, trained on %d readings", model.model_id, n_rows)
 

@@ -3,10 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coopwatch.operators.ingest import check_headers, parse_uploads
+from coopwatch.operators.ingest import check_headers, parse_uploads, unseen_readings
 from coopwatch.plans.load import report_refusals
 from coopwatch.runtime import cached
 from coopwatch.schema import READINGS
@@ -22,9 +21,9 @@ REFUSED_FILES = dict.fromkeys(("file_name", "missing_columns", "repeated_columns
 def start_upload_loader(spark: SparkSession, feed: Feed, target: Table) -> StreamingQuery:
     """Append each distinct reading of the arriving files to ``target`` exactly once.
 
-    New readings are compared with the table itself, over their range of ids only. So a repeat is
-    recognized however much later it comes, no state grows with the history, and a batch that is
-    run again adds just what is still missing. Refused files are listed by :func:`refused_files`.
+    New readings are compared with the table itself. So a repeat is recognized however much later it
+    comes, no state grows with the number of readings, and a batch that is run again adds just what
+    is still missing. Refused files are listed by :func:`refused_files`.
     """
     identity = feed.identity(spark)
 
@@ -33,10 +32,9 @@ def start_upload_loader(spark: SparkSession, feed: Feed, target: Table) -> Strea
         with cached(check_headers(uploads)) as headers:
             _refusals(feed).put(f"{identity}_{batch_id}", report_refusals(headers))
             parsed = parse_uploads(uploads, headers)
-        with cached(parsed.select(*READINGS).distinct()) as readings:
-            lowest, highest = readings.agg(F.min("id_lectura"), F.max("id_lectura")).first()
-            known = target.read_as(lines.sparkSession, READINGS).where(F.col("id_lectura").between(lowest, highest))
-            logger.info("Batch %d added %d readings", batch_id, target.append(readings.subtract(known)))
+        with cached(parsed.select(*READINGS)) as readings:
+            n_added = target.append(unseen_readings(readings, target.read_as(lines.sparkSession, READINGS)))
+        logger.info("Batch %d added %d readings", batch_id, n_added)
 
     return feed.start(file_lines(feed.reader(spark).text(feed.source_dir)), load)
 

@@ -19,7 +19,8 @@ def is_valid(reading: Reading) -> bool:
 
 def series_features(readings: list[Reading], first_delta: float = math.nan) -> list[tuple]:
     """Complete feature rows of one series; repeats stay."""
-    series = sorted((r.hora, r.id_lectura, r.modulo, r.temperatura, r.humedad, r.co, r.co2, r.nh3) for r in readings if is_valid(r))
+    valid = filter(is_valid, readings)
+    series = sorted((r.hora, r.id_lectura, r.modulo, r.temperatura, r.humedad, r.co, r.co2, r.nh3) for r in valid)
     rows = []
     for place, (hora, id_lectura, modulo, *sensors) in enumerate(series):
         averages, deltas = [], []

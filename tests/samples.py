@@ -8,7 +8,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from coopwatch.schema import READINGS, Layout
+from coopwatch.schema import READINGS, Layout, ddl
 
 # Shortly before clocks go forward in the test session's zone; 02:00 to 03:00 does not exist there.
 START = datetime(2025, 3, 9, 1, 0)
@@ -39,15 +39,15 @@ class Reading(NamedTuple):
 
 def arrow_table(rows: list, layout: Layout = READINGS) -> pa.Table:
     columns = zip(*rows) if rows else [[]] * len(layout)
-    return pa.table({name: pa.array(values, _ARROW_TYPES[kind]) for (name, kind), values in zip(layout.items(), columns)})
+    return pa.table([pa.array(values, _ARROW_TYPES[kind]) for kind, values in zip(layout.values(), columns)], [*layout])
 
 
 def table(spark: SparkSession, rows: list, layout: Layout = READINGS) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, layout), ", ".join(f"`{n}` {kind}" for n, kind in layout.items()))
+    return spark.createDataFrame(arrow_table(rows, layout), ddl(layout))
 
 
-def steady_readings(count: int, seed: int = 0, modules: int = 3, step: timedelta = timedelta(seconds=30)) -> list[Reading]:
-    """Valid readings in time order, with ids from 1."""
+def steady_readings(count: int, seed: int = 0, step: timedelta = timedelta(seconds=30)) -> list[Reading]:
+    """Valid readings of three modules in time order, with ids from 1."""
     draw = random.Random(seed)
 
     def around(mean: float, spread: float) -> float:
@@ -56,7 +56,7 @@ def steady_readings(count: int, seed: int = 0, modules: int = 3, step: timedelta
     return [
         Reading(
             number,
-            draw.randint(1, modules),
+            draw.randint(1, 3),
             START + number * step,
             temperatura=around(28, 2),
             humedad=around(45, 8),
@@ -93,7 +93,8 @@ def damaged_readings(count: int, seed: int = 0, step: timedelta = timedelta(seco
             reading = reading._replace(**draw.choice(faults))
         rows.append(reading)
         if draw.random() < 0.12:
-            rows.append(reading._replace(**draw.choice([{}, {}, {"o2": 20.5}, {"o2": None}, {"modulo": 9, "co2": 7.0}])))
+            differences = [{}, {}, {"o2": 20.5}, {"o2": None}, {"modulo": 9, "co2": 7.0}]
+            rows.append(reading._replace(**draw.choice(differences)))
     return rows
 
 

@@ -67,7 +67,7 @@ def test_preparation_and_training(spark, tmp_path):
     assert len(records(detected.summary_path("first_anomalies"))) == N_FLAGGED
 
 
-@pytest.mark.parametrize("readings", [[Reading(1, co=-1.0), Reading(2, co=-1.0)], [Reading(1)]], ids=["ranges", "features"])
+@pytest.mark.parametrize("readings", [[Reading(1, co=-1.0), Reading(2, co=-1.0)], [Reading(1)]], ids=["invalid", "one"])
 def test_preparation_fails_if_no_row_survives(spark, tmp_path, readings):
     with pytest.raises(ValueError, match="no complete feature row"):
         prepare(spark, stored(spark, tmp_path, readings), str(tmp_path / "prepared"))
@@ -85,7 +85,7 @@ def test_the_saved_node_table_is_a_whole_forest(spark, data_dir):
 def test_the_report_folder_holds_what_the_single_reports_give(spark, data_dir, tmp_path):
     for name in ("scored_archive", "zscore_archive"):
         write_csv(read_table(spark, data_dir, name), str(tmp_path / name))
-    written = write_report(spark, str(tmp_path / "scored_archive"), str(tmp_path / "zscore_archive"), str(tmp_path / "out"))
+    written = write_report(spark, f"{tmp_path}/scored_archive", f"{tmp_path}/zscore_archive", f"{tmp_path}/out")
     assert len(written) == 13
     for name, path in written.items():
         expected = getattr(archive_reports, name)(spark, data_dir)
@@ -109,7 +109,7 @@ def test_reports_use_the_columns_there_are_and_pair_by_position(spark, tmp_path,
     written = write_report(spark, *paths)
     always = {"anomaly_summary", "class_counts", "sensor_stats_by_class", "box_stats", "box_outliers"}
     assert set(written) == always | {"feature_deviation"}
-    assert records(written["feature_deviation"]) == [{"feature": "co", "promedio_abs_zscore": "1.5", "feature_rank": "1"}]
+    assert [list(row.values()) for row in records(written["feature_deviation"])] == [["co", "1.5", "1"]]
     assert {row["variable"] for row in records(written["box_stats"])} == {"o2"}
 
     (tmp_path / "zscores.csv").write_text("co\n9\n")
@@ -132,8 +132,10 @@ def test_reports_need_both_inputs_and_a_flag(spark, tmp_path):
 def test_an_export_is_analysed_end_to_end_and_can_be_taken_up_midway(spark, tmp_path, export):
     ranking = analyse_export(spark, export, str(tmp_path / "out")).orderBy("module_rank").collect()
     assert ranking == sorted(ranking, key=lambda row: (-row.cantidad, row.modulo))
-    assert (sum(row.n_scored for row in ranking), sum(row.cantidad for row in ranking)) == (len(FEATURE_SAMPLE), N_FLAGGED)
-    reported = [(int(row["modulo"]), int(row["cantidad"])) for row in records(tmp_path / "out/report/anomalies_by_module")]
+    assert sum(row.n_scored for row in ranking) == len(FEATURE_SAMPLE)
+    assert sum(row.cantidad for row in ranking) == N_FLAGGED
+    by_module = records(tmp_path / "out/report/anomalies_by_module")
+    reported = [(int(row["modulo"]), int(row["cantidad"])) for row in by_module]
     assert reported == [(row.modulo, row.cantidad) for row in ranking if row.cantidad]
     assert len(records(tmp_path / "out/report/feature_deviation")) == 11
     assert_same_rows(analyse_export(spark, "not read again", str(tmp_path / "out"), start_at="detect"), ranking)
@@ -143,7 +145,7 @@ def test_merging_anomalies_again_changes_nothing(spark, tmp_path):
     log = FolderTable(str(tmp_path / "log"))
     logged = [(number, None, "7", 25.0, math.nan, None, 1.0, 1.0, 1, -number / 8) for number in (3, 5)]
     log.append(table(spark, logged, ANOMALY_LOG))
-    archive = [(row_no, 1, module, "?", 25.0, None, math.nan, 1.0, 1.0, "1", None) for row_no, module in enumerate([7, 8])]
+    archive = [(module, 1, module, "?", 25.0, None, math.nan, 1.0, 1.0, "1", None) for module in (7, 8)]
     results = conform_results(table(spark, archive, TABLES["scored_archive"]))
     merged = merge_into_anomaly_log(results, log).select("logged_id", "modulo", "anomaly_score")
     assert_same_rows(merged, [(3, "7", None), (None, "8", None)])

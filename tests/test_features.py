@@ -42,7 +42,8 @@ def test_features_worked_out_by_hand(spark):
 def test_funnel_and_null_profile(spark):
     readings = table(spark, SHORT_SERIES)
     counts = features.cleaning_counts(readings, features.derive_features(readings))
-    assert rows_of(features.cleaning_funnel(counts)) == [(1, "loaded", 9), (2, "distinct", 8), (3, "valid", 6), (4, "complete", 5)]
+    stages = [(1, "loaded", 9), (2, "distinct", 8), (3, "valid", 6), (4, "complete", 5)]
+    assert rows_of(features.cleaning_funnel(counts)) == stages
     incomplete = features.null_profile(counts).where("n_missing > 0")
     assert_same_rows(incomplete, [("delta_temp", 6, 1), ("delta_co2", 6, 1), ("o2", 8, 7)])
 
@@ -59,8 +60,9 @@ def test_an_infinite_co2_removes_its_row_and_the_next_only(spark):
     assert sorted(row.id_lectura for row in feature_rows(spark, readings).collect()) == [2, 5, 6, 7, 8]
 
 
-def test_a_reading_without_a_time_affects_no_other(spark):
-    assert_same_rows(feature_rows(spark, [*SHORT_SERIES, Reading(0, hora=None)]), feature_rows(spark, SHORT_SERIES))
+def test_readings_without_id_module_or_time_affect_no_other(spark):
+    unplaced = [Reading(None), Reading(0, modulo=None), Reading(0, hora=None)]
+    assert_same_rows(feature_rows(spark, SHORT_SERIES + unplaced), feature_rows(spark, SHORT_SERIES))
 
 
 @pytest.mark.parametrize("crowd", CROWDS)

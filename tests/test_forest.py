@@ -76,7 +76,8 @@ def test_scores_agree_with_a_forest_grown_by_the_book(trained):
         feature = random.choice(varying)
         threshold = random.uniform(sample[:, feature].min(), np.nextafter(sample[:, feature].max(), -np.inf))
         for side in (np.less_equal, np.greater):
-            descend(sample[side(sample[:, feature], threshold)], reaching[side(points[reaching, feature], threshold)], depth + 1)
+            in_sample, in_all = side(sample[:, feature], threshold), side(points[reaching, feature], threshold)
+            descend(sample[in_sample], reaching[in_all], depth + 1)
 
     for _ in range(100):
         descend(random.choice(points, 256, replace=False), np.arange(len(points)), 0)
@@ -211,7 +212,8 @@ def test_saved_models_reproduce_the_scores_and_leave_unknown_modules_open(spark,
     assert loaded.per_module
 
     stranger = module_features.where("modulo = 8").replace(8, 9, "modulo").replace(702, 703, "id_lectura")
-    assert_same_rows(verdicts(loaded.score(module_features.union(stranger))), [*rows_of(verdicts(scored)), (703, None, None)])
+    rescored = loaded.score(module_features.union(stranger))
+    assert_same_rows(verdicts(rescored), [*rows_of(verdicts(scored)), (703, None, None)])
 
     saved = loaded.models.where("modulo = 2").toArrow()
     fields = saved.drop_columns("nodes").to_pylist()[0]

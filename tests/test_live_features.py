@@ -64,7 +64,9 @@ def test_the_latest_context_stands_in_for_the_whole_past(spark, per_module):
     assert_same_rows(live_features(readings.where(is_new), context, per_module), expected)
 
 
-@pytest.mark.parametrize("crowd, ids_per_cycle, cursor", [("copies", 70, 0), ("id_lectura", 20, 10**11), ("hora", 50, -(10**12))])
+@pytest.mark.parametrize(
+    "crowd, ids_per_cycle, cursor", [("copies", 70, 0), ("id_lectura", 20, 10**11), ("hora", 50, -(10**12))]
+)
 def test_polling_cycles_equal_a_loop(spark, as_if_huge, crowd, ids_per_cycle, cursor):
     readings = with_crowd(damaged_readings(300), crowd)
     derived = Cycles.after(table(spark, readings), cursor, ids_per_cycle).features().drop("cycle_no")

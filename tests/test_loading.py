@@ -1,5 +1,6 @@
 """The CSV files here are made up, and damaged on purpose."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -19,7 +20,7 @@ from tests.support import assert_same_rows, data_files
 HEADER = "id_lectura,modulo,hora,temperatura,humedad,o2,co,co2,nh3"
 TEN = datetime(2024, 1, 1, 10)
 
-EXPORT = """﻿ID_Lectura, Modulo ,HORA,Temperatura,Humedad,O2,CO,CO2,NH3,extra
+EXPORT = """\ufeffID_Lectura, Modulo ,HORA,Temperatura,Humedad,O2,CO,CO2,NH3,extra
 1,1,2024-01-01 10:00:00,25.5,40,NULL,1800,2900,2200,"two ""lines"",
 9,9,2024-01-01 10:00:00,9,9,9,9,9,9,\\"
 2,2.0,2024-01-01 10:00:00,abc,null,,1d,NaN,N/A,x
@@ -30,7 +31,8 @@ EXPORT = """﻿ID_Lectura, Modulo ,HORA,Temperatura,Humedad,O2,CO,CO2,NH3,extra
 """
 
 UPLOADS = {
-    "plain (copy) 100% a+b.csv": f"﻿{HEADER}\r\n1,1,{TEN},25,50,,1800,2000,2200,surplus\r\n\r\n{HEADER}\r\n2,1,{TEN},25",
+    "plain (copy) 100% a+b.csv": f"\ufeff{HEADER}\r\n1,1,{TEN},25,50,,1800,2000,2200,surplus\r\n"
+    f"\r\n{HEADER}\r\n2,1,{TEN},25",
     "shuffled.csv": f'"NOTES, SHIFT",NH3,co2,co,o2,humedad,temperatura, Hora ,modulo,"ID_LECTURA"\n'
     f'"a, ""b""",2200,2000,1800,,50,25.0,{TEN},1.0,"1"\n',
     "lacking.csv": f"id_lectura,Módulo,hora,temperatura,humedad,co,co2,nh3\n3,1,{TEN},25,50,1,1,1\n",
@@ -70,7 +72,7 @@ def test_missing_columns_are_all_named_before_anything_is_written(spark, tmp_pat
 
 def test_an_export_whose_files_disagree_is_not_loaded_askew(spark, tmp_path):
     swapped = HEADER.replace("co,co2", "co2,co")
-    source = write_files(tmp_path / "in", {f"{n}.csv": f"{header}\n1,1,{TEN}" for n, header in enumerate([HEADER, swapped])})
+    source = write_files(tmp_path / "in", {"a.csv": f"{HEADER}\n1,1,{TEN}", "b.csv": f"{swapped}\n1,1,{TEN}"})
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         load_export(spark, source, FolderTable(str(tmp_path / "out")))
 
@@ -99,6 +101,7 @@ def test_the_upload_loader_adds_each_reading_once(spark, tmp_path, any_table):
     write_files(tmp_path / "in", {"all refused.csv": "x"})
     start_upload_loader(spark, feed, any_table).awaitTermination()
     write_files(tmp_path / "in", {"later.csv": f"{HEADER}\n002,1,{TEN},25.00\n2,1,{TEN},26\n2,1,{TEN},26"})
+    os.utime(tmp_path / "in" / "later.csv", (1e9, 1e9))
     start_upload_loader(spark, feed, any_table).awaitTermination()
     assert_same_rows(any_table.read(spark), [WHOLE, CUT, CUT._replace(temperatura=26.0)])
     assert_same_rows(refused_files(spark, feed), [*REFUSED, ("all refused.csv", HEADER, "")])
@@ -141,7 +144,8 @@ def test_a_database_is_extracted_day_by_day(spark, tmp_path, database_url):
 @pytest.mark.parametrize("hours_apart", [1, 17], ids=["dense days", "sparse days"])
 def test_a_refreshed_feature_table_equals_a_rebuilt_one(spark, tmp_path, hours_apart):
     stored = damaged_readings(30 * 24 // hours_apart, step=timedelta(hours=hours_apart))
-    between = [row._replace(hora=START + timedelta(days=12, hours=22, minutes=59)) for row in steady_readings(2, seed=3)]
+    before_midnight = START + timedelta(days=12, hours=22, minutes=59)
+    between = [row._replace(hora=before_midnight) for row in steady_readings(2, seed=3)]
     load = [*between, Reading(5, hora=datetime(1999, 1, 1)), stored[-1], Reading(6, hora=START + timedelta(days=40))]
     readings, features = DailyTable(str(tmp_path / "readings")), DailyTable(str(tmp_path / "features"))
     readings.append(table(spark, stored))

@@ -1,7 +1,7 @@
 import math
 import random
 from datetime import datetime, timedelta
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,7 +71,7 @@ def test_cuts_can_fall_on_any_value(spark, configure):
     configure({ROWS_PER_TASK: 2})
     times = [None, datetime(1, 1, 1), *(datetime(2025, 3, 9, 2, 30) + timedelta(microseconds=n) for n in range(2))]
     numbers = [None, -math.inf, 0.1, math.nextafter(0.1, 1), math.inf, math.nan]
-    ordered = [(time, number, text) for time in times for number in numbers for text in (None, "${env:HOME}", "\\'\"", "é")]
+    ordered = list(product(times, numbers, [None, "${env:HOME}", "\\'\"", "é"]))
     rows = table(spark, ordered[::-1], {"t": "timestamp_ntz", "x": "double", "s": "string"})
     expected = [(*row, place) for place, row in enumerate(ordered)]
     assert_same_rows(ordering.with_position(rows, ["t", "x", "s"], "position"), expected)

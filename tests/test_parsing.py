@@ -62,3 +62,21 @@ def test_cells(spark, configure, function, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     cells = table(spark, [(cell,) for cell in CASES[function]], {"cell": "string"})
     assert dict(rows_of(cells.select("cell", function(F.col("cell"))))) == CASES[function]
+
+
+@pytest.mark.parametrize(
+    "time_format, good, bad",
+    [
+        ("dd/MM/yyyy HH:mm", " 09/03/2025 02:30", "30/02/2025 02:30"),
+        ("yyyy-MM-ddTHH:mm:ss", "2025-03-09T02:30:00", "2025-03-09 02:30:00"),
+        ("HH.mm (yyyyMMdd)", "02.30 (20250309)", "02:30 (20250309)"),
+    ],
+)
+def test_other_time_formats(spark, time_format, good, bad):
+    parsed = table(spark, [(good,), (bad,)], {"cell": "string"}).select(parsing.parse_time("cell", time_format))
+    assert rows_of(parsed) == [(datetime(2025, 3, 9, 2, 30),), (None,)]
+
+
+def test_a_time_format_needs_a_whole_date():
+    with pytest.raises(ValueError, match="yyyy, MM and dd"):
+        parsing.parse_time("cell", "dd/mm/yyyy")

@@ -44,7 +44,8 @@ def test_statistics_skip_what_is_not_finite(spark):
 
 
 def test_approximate_quartiles_cover_only_finite_values(spark):
-    rows = results(spark, [0] * 6 + [1], co=[1.0, 2.0, 3.0, 4.0, 5.0, math.inf, None], anomaly_score=[math.nan] * 6 + [-1.0])
+    co = [1.0, 2.0, 3.0, 4.0, 5.0, math.inf, None]
+    rows = results(spark, [0] * 6 + [1], co=co, anomaly_score=[math.nan] * 6 + [-1.0])
     expected = [(0, "co", 5, 1.0, 2.0, 3.0, 4.0, 5.0), (1, "anomaly_score", 1, *[-1.0] * 5)]
     assert_same_rows(reports.approximate_quartiles(rows), expected)
 
@@ -103,7 +104,8 @@ def test_histogram_counts_agree_with_its_edges(spark):
 
 
 def test_box_plots(spark):
-    rows = results(spark, [0] * 5 + [1] * 4, co=[1.0, 2.0, 3.0, 4.0, 100.0, 0.0, 8.0, 8.0, 8.0], nh3=[1.0] * 5 + [None] * 4)
+    co = [1.0, 2.0, 3.0, 4.0, 100.0, 0.0, 8.0, 8.0, 8.0]
+    rows = results(spark, [0] * 5 + [1] * 4, co=co, nh3=[1.0] * 5 + [None] * 4)
     boxed = charts.boxed_values(rows)
     expected = [("co", 0, 5, 2.0, 3.0, 4.0, 1.0, 4.0, 1), ("co", 1, 4, 6.0, 8.0, 8.0, 6.0, 8.0, 1)]
     assert_same_rows(charts.box_figures(boxed), expected)

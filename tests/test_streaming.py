@@ -114,10 +114,11 @@ def test_context_outlasts_empty_and_invalid_batches_and_silent_modules(spark, fe
     start_feature_stream(spark, feed, features, per_module).awaitTermination()
     readings = between(0, 100) + invalid + between(148, 240)
     live = brute_force.live_features
-    assert_same_rows(features.read_as(spark, FEATURE_ROWS), brute_force.per_module(live, readings) if per_module else live(readings))
+    expected = brute_force.per_module(live, readings) if per_module else live(readings)
+    assert_same_rows(features.read_as(spark, FEATURE_ROWS), expected)
 
 
-def test_the_monitor_raises_each_alert_once_across_a_failure_and_a_new_model(spark, feed, store, any_table, monkeypatch):
+def test_each_alert_is_raised_once_across_a_failure_and_a_new_model(spark, feed, store, any_table, monkeypatch):
     land(feed, between(0, 100))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(monitor, "log_alerts", write_some_alerts_then_fail)
@@ -130,7 +131,8 @@ def test_the_monitor_raises_each_alert_once_across_a_failure_and_a_new_model(spa
     parts = [[row for row in LIVE if (row[0] >= swap_id) == is_after] for is_after in (False, True)]
     before, after = (expected_alerts(store.load(spark, model_id), rows) for model_id, rows in enumerate(parts, 1))
     assert_same_rows(raised(spark, any_table), before + after)
-    assert sorted(row.id for row in any_table.read_as(spark, ALERT_LOG).collect()) == list(range(1, len(before + after) + 1))
+    ids = sorted(row.id for row in any_table.read_as(spark, ALERT_LOG).collect())
+    assert ids == list(range(1, len(before + after) + 1))
     cycles = [
         (1, 1, len(between(0, 100)), len(parts[0]), len(before)),
         (2, 2, len(between(100, 240)), len(parts[1]), len(after)),
@@ -141,10 +143,12 @@ def test_the_monitor_raises_each_alert_once_across_a_failure_and_a_new_model(spa
 def test_the_first_context_comes_from_the_history(spark, feed, store, target, tmp_path):
     land(feed, between(200, 240))
     scores = BatchTable(str(tmp_path / "scores"))
-    monitor.start_monitor(spark, feed, store, target, history=table(spark, between(0, 200)), scores=scores).awaitTermination()
+    history = table(spark, between(0, 200))
+    monitor.start_monitor(spark, feed, store, target, history=history, scores=scores).awaitTermination()
     new = [row for row in LIVE if row[0] >= between(200, 201)[0].id_lectura]
     judged = zip(new, brute_force.anomaly_scores(store.load(spark), new))
-    assert_same_rows(scores.read_as(spark, monitor.LIVE_SCORES), [(*row, int(score < 0), score, 2) for row, score in judged])
+    expected = [(*row, int(score < 0), score, 2) for row, score in judged]
+    assert_same_rows(scores.read_as(spark, monitor.LIVE_SCORES), expected)
 
 
 def test_each_module_is_monitored_by_its_own_model_if_it_has_one(spark, feed, target, tmp_path):
@@ -153,7 +157,8 @@ def test_each_module_is_monitored_by_its_own_model_if_it_has_one(spark, feed, ta
     train_per_module(table(spark, history), models, SETTINGS)
     for delivery in (between(160, 200), between(200, 240)):
         land(feed, delivery)
-        monitor.start_module_monitor(spark, feed, models, target, history=table(spark, history), scores=scores).awaitTermination()
+        query = monitor.start_module_monitor(spark, feed, models, target, history=table(spark, history), scores=scores)
+        query.awaitTermination()
 
     live = brute_force.per_module(brute_force.live_features, history + between(160, 240))
     new = table(spark, [row for row in live if row[0] >= between(160, 161)[0].id_lectura], FEATURE_ROWS)
@@ -181,7 +186,8 @@ def test_retrained_models_come_into_use_while_the_monitor_runs(spark, feed, targ
     assert {row[-1] for row in judged if row[0] >= between(220, 221)[0].id_lectura} == {2}
     for model_id in (1, 2):
         rows = [row for row in judged if row[-1] == model_id]
-        assert [row[-2] for row in rows] == pytest.approx(brute_force.anomaly_scores(models.load(spark, model_id), rows))
+        expected = brute_force.anomaly_scores(models.load(spark, model_id), rows)
+        assert [row[-2] for row in rows] == pytest.approx(expected)
 
 
 def test_running_anomaly_counts(spark, feed, store, target, run_with_a_replay):
@@ -195,7 +201,8 @@ def test_running_anomaly_counts(spark, feed, store, target, run_with_a_replay):
 def test_running_top_anomalies(spark, feed, store, target, run_with_a_replay):
     model = store.load(spark)
     run_with_a_replay(lambda: summaries.start_top_anomalies(spark, feed, model, target, 9), FolderTable, "overwrite")
-    lowest = sorted((score, row[0], row[2], row[1]) for row, score in zip(LIVE, brute_force.anomaly_scores(model, LIVE)))
+    scores = brute_force.anomaly_scores(model, LIVE)
+    lowest = sorted((score, row[0], row[2], row[1]) for row, score in zip(LIVE, scores))
     expected = [(rank, number, module, hora, score) for rank, (score, number, hora, module) in enumerate(lowest[:9], 1)]
     assert_same_rows(target.read(spark), expected)
 
@@ -219,7 +226,7 @@ def test_running_module_health(spark, feed, target, run_with_a_replay):
     assert_same_rows(target.read(spark), expected)
 
 
-def test_polling_resumes_from_the_last_alert_and_survives_a_failure(spark, store, target, any_table, tmp_path, monkeypatch):
+def test_polling_resumes_from_the_last_alert_despite_a_failure(spark, store, target, any_table, tmp_path, monkeypatch):
     model, cursor = store.load(spark), between(60, 61)[0].id_lectura
     old_alert = (70, cursor, None, "old", *[None] * 7)
     any_table.append(table(spark, [old_alert], ALERT_LOG))
@@ -243,8 +250,9 @@ def test_polling_resumes_from_the_last_alert_and_survives_a_failure(spark, store
 
 def test_polling_runs_on_a_timer(spark, store, target, any_table, tmp_path):
     model = store.load(spark)
-    any_table.append(table(spark, [row for row in READINGS if np.isfinite([row.co2, row.nh3]).all()]))
-    expected = expected_alerts(model, brute_force.polled_features([Reading(*r) for r in rows_of(any_table.read(spark))], 5_000, 0))
+    any_table.append(table(spark, READINGS))
+    stored = [Reading(*row) for row in rows_of(any_table.read(spark))]
+    expected = expected_alerts(model, brute_force.polled_features(stored, 5_000, 0))
     query = polling.start_polling(spark, any_table, model, target, str(tmp_path / "state"), interval="100 milliseconds")
     try:
         deadline = time.monotonic() + 300

@@ -80,6 +80,15 @@ def test_a_rewrite_that_is_cut_off_is_finished_from_the_journal(spark, tmp_path,
     assert_same_rows(folder.read(spark), THREE_DAYS)
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        FolderTable(str(tmp_path)).overwrite(spark.range(1))
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / "notes.txt"))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_note_that_was_cut_off_counts_as_absent(spark, tmp_path):
     (tmp_path / "note.json").write_text('{"cursor": 12')
     assert files.read_note(spark, str(tmp_path / "note.json")) is None

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from coopwatch.functions import trees
+from coopwatch.schema import NODES
 from tests import brute_force
 
 small_tables = arrays(float, st.tuples(st.integers(1, 40), st.just(3)), elements=st.sampled_from([-2.0, 0.0, 0.5, 9.0]))
@@ -15,7 +16,7 @@ def test_expected_depth():
 
 
 def test_a_value_on_the_threshold_goes_left():
-    nodes = {"tree_no": [7, 7, 7], "node_no": [1, 2, 3], "feature_no": [1, -1, -1], "threshold": [0.5, 0, 0], "n_rows": [4, 3, 1]}
+    nodes = dict(zip(NODES, zip((7, 1, 1, 0.5, 4), (7, 2, -1, 0.0, 3), (7, 3, -1, 0.0, 1))))
     lengths = trees.PathLengths({name: np.array(values) for name, values in nodes.items()})
     paths = lengths(np.array([[9.0, 0.5], [-9.0, np.nextafter(0.5, 1)]]))
     assert -(2 ** -trees.relative_path(paths, 4)) == pytest.approx([-0.437660, -0.687744], abs=1e-6)
