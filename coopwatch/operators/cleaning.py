@@ -1,14 +1,11 @@
-"""Which stored readings can be used, and what is wrong with the others."""
+"""Which stored readings can be used."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coopwatch.functions.values import seconds_between
 from coopwatch.operators.columns import cast_to, normalize_names, require_columns
-from coopwatch.operators.ordering import distinct_with_position, own_rows, sliced
-from coopwatch.operators.quantiles import describe
-from coopwatch.runtime import materialize
-from coopwatch.schema import ALL_SENSORS, READING_KEYS, READINGS, SERIES_ORDER, VALID_RANGES
+from coopwatch.operators.ordering import distinct_with_position
+from coopwatch.schema import READING_KEYS, READINGS, SERIES_ORDER, VALID_RANGES
 
 # Time order over all nine columns, in which only repeated rows are tied.
 DISTINCT_ORDER = (*SERIES_ORDER, "o2")
@@ -54,57 +51,3 @@ def clean_series(readings: DataFrame) -> DataFrame:
     """The distinct, valid readings without ``o2``, numbered from 0 in time order as ``row_position``."""
     numbered = distinct_with_position(valid_readings(readings), DISTINCT_ORDER, "row_position")
     return numbered.select("row_position", *READINGS).drop("o2")
-
-
-def repeated_ids(readings: DataFrame) -> DataFrame:
-    """The ids stored more than once; ``n_versions`` is 1 where the rows are plain copies."""
-    versions = cast_to(readings, READINGS).groupBy(*READINGS).agg(F.count("*").alias("copies"))
-    return (
-        versions.groupBy("id_lectura")
-        .agg(
-            F.sum("copies").alias("n_rows"),
-            F.count("*").alias("n_versions"),
-            F.count_distinct("modulo").alias("n_modules"),
-            F.min("hora").alias("first_hora"),
-            F.max("hora").alias("last_hora"),
-        )
-        .where("n_rows > 1")
-    )
-
-
-def sensor_faults(readings: DataFrame) -> DataFrame:
-    """Per module and sensor, the missing, too low, too high and usable values, and the usable range.
-
-    A dead sensor shows as all missing, a stuck one as equal ``min_ok`` and ``max_ok``.
-    """
-
-    def figures(sensor: str) -> str:
-        low, high = VALID_RANGES.get(sensor, (None, None))
-        value = f"nanvl({sensor}, NULL)"
-        too_low = "false" if low is None else f"{value} < {low}"
-        too_high = "false" if high is None else f"{value} > {high}"
-        usable = f"{value} IS NOT NULL AND NOT ({too_low} OR {too_high})"
-        finite = f"if({usable} AND abs({sensor}) < double('inf'), {sensor}, NULL)"
-        return f"""named_struct(
-            'variable', '{sensor}', 'n_missing', count_if({value} IS NULL),
-            'n_low', count_if({too_low}), 'n_high', count_if({too_high}), 'n_ok', count_if({usable}),
-            'min_ok', min({finite}), 'max_ok', max({finite}))"""
-
-    per_sensor = F.expr(f"array({', '.join(map(figures, ALL_SENSORS))}) AS sensors")
-    return readings.groupBy("modulo").agg(per_sensor).select("modulo", F.inline("sensors"))
-
-
-def lateness_by_module(readings: DataFrame) -> DataFrame:
-    """Per module, how many readings were older than one that arrived before them, and by how much.
-
-    Arrival order is id order. The rows of one id are taken in time order, so they never make each
-    other late, and one running maximum serves for all rows.
-    """
-    clock = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("hora"))
-    arrivals = sliced(readings.select("id_lectura", "hora", "modulo"), ["id_lectura", "hora"])
-    behind = F.floor(arrivals.running_max(clock, "decimal(20, 6)") - clock).cast("bigint")
-    measured = own_rows(arrivals.rows.withColumn("behind", behind))
-    lateness = materialize(measured.selectExpr("modulo", "nullif(behind, 0) AS seconds"))
-    return describe(lateness, ["modulo"], "seconds", {"median_late_seconds": 0.5}).selectExpr(
-        "modulo", "n_rows", "n_values AS n_late", "bigint(max_value) AS max_late_seconds", "median_late_seconds"
-    )

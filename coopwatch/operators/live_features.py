@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from coopwatch.functions.lookback import lag_within_reach
 from coopwatch.operators.cleaning import is_valid
+from coopwatch.operators.cuts import BORROWED, SLICE, find_cuts
 from coopwatch.operators.features import LAGS, LOOKBACK, drop_incomplete, features_from_lags, series_keys
 from coopwatch.operators.joins import Lookup
-from coopwatch.operators.ordering import BORROWED, SLICE, find_cuts, sliced
+from coopwatch.operators.ordering import sliced
 from coopwatch.runtime import materialize
 from coopwatch.schema import FEATURE_ROWS, READING_KEYS, SENSORS, SERIES_ORDER, ddl
 
@@ -45,7 +46,7 @@ def live_features(
     rows = cuts.assign(rows).withColumn("_wanted", F.expr(f"_wanted AND NOT {BORROWED}")).drop(BORROWED)
     if cuts.crowded:
         is_crowded = F.col(SLICE).isin(*cuts.crowded)
-        crowded = _with_lags_by_time(rows.where(is_crowded).withColumnRenamed(SLICE, "_ids"), series)
+        crowded = _with_lags_by_time(rows.where(is_crowded).withColumnRenamed(SLICE, "_ids"), series, cuts.slice_rows)
         lagged = _with_lags(cuts.distribute(rows.where(~is_crowded)), series).unionByName(crowded)
     else:
         lagged = _with_lags(cuts.distribute(rows), series)
@@ -104,14 +105,15 @@ def _with_lags(rows: DataFrame, series: Sequence[str], time_order: Sequence[str]
     return ordered.mapInArrow(add_lags, ddl(layout)).select(*READING_KEYS, *SENSORS, *LAGS)
 
 
-def _with_lags_by_time(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+def _with_lags_by_time(rows: DataFrame, series: Sequence[str], slice_rows: int) -> DataFrame:
     """:func:`_with_lags` for ranges of ids (``_ids``) too large for a task, which are sliced by time.
 
     A slice then needs two things from the other slices of its range: each id's last ``LOOKBACK``
     rows before it, and some row of every id, to count ids by. Both are found among the last rows
-    that each id has in each slice, which are few however many rows an id has.
+    that each id has in each slice, which are few however many rows an id has. Beside its crowded ids
+    a range has about ``slice_rows`` rows, so slices of that size are no more than doubled by this.
     """
-    table = sliced(rows, ["_ids", *SERIES_ORDER])
+    table = sliced(rows, ["_ids", *SERIES_ORDER], slice_rows=slice_rows)
     one_id = ["_ids", *series, "id_lectura", "_valid"]
     from_end = Window.partitionBy(SLICE, *one_id).orderBy(*map(F.desc, table.cuts.key))
     tails = table.labelled.withColumn("_from_end", F.row_number().over(from_end))
@@ -127,5 +129,5 @@ def _with_lags_by_time(rows: DataFrame, series: Sequence[str]) -> DataFrame:
         .withColumns({SLICE: F.col("_target"), "_wanted": F.lit(False)})
         .select(*table.labelled.columns)
     )
-    everything = table.labelled.unionByName(copies).repartitionById(len(table.cuts.starts) + 1, SLICE)
+    everything = table.labelled.unionByName(copies).repartitionById(table.cuts.n_slices, SLICE)
     return _with_lags(everything, ["_ids", *series], table.cuts.key[1:])

@@ -1,142 +1,32 @@
 """Windows over one global order, without sending the table to one task.
 
 A window with no partition key runs in a single task, and one partitioned by module or day is as
-slow as its busiest module or day. Here the order is instead cut into *slices* of about equal size,
-at keys found in a sample, and ordinary windows run within each slice. Two things cross the cuts:
-
-* Look-back. Sampled keys belong to real rows, so everything from the k-th last sampled key of a
-  slice onward holds at least its last k keys. That stretch is also sent to the next slice, marked
-  as *borrowed*. It takes no second pass and no join.
-* Running totals. Each slice is reduced to one number, and these are accumulated across slices.
+slow as its busiest module or day. Here the order is cut into even slices (see
+:mod:`coopwatch.operators.cuts`) and ordinary windows run within each. A look-back reaches into the
+rows that a slice has borrowed; a running figure starts from that of all earlier slices, which takes
+one collected number per slice.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from operator import add
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coopwatch.runtime import materialize, materialize_and_count, rows_per_task
-
-SLICE = "_slice"
-BORROWED = "_borrowed"
+from coopwatch.operators.cuts import BORROWED, SLICE, Cuts, array_literal, find_cuts
+from coopwatch.runtime import materialize, materialize_and_count
 
-# These three bound the sample and the collected cuts, however large the table is.
-_MAX_SLICES = 32_768
-_SAMPLED_KEYS_PER_SLICE = 300
-_SLICE_TO_OVERLAP = 20
-
-_MIN_SLICE_ROWS = 4_000
 _COPY_NO = "_copy_no"
-_JSON_OPTIONS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 
 @dataclass(frozen=True)
-class Cuts:
-    """Where the order by ``key`` is cut. Keys are held as JSON text.
-
-    ``starts`` has the first key of every slice but the first, and ``handovers`` the key from which
-    each of those slices borrows. ``crowded`` lists the slices that repeated keys make too large.
-    """
+class Sliced:
+    """A table cut along an order: ``rows`` after the shuffle, and ``labelled`` before it.
 
-    key: Sequence[str]
-    starts: Sequence[str] = ()
-    handovers: Sequence[str] = ()
-    crowded: Sequence[int] = ()
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Label rows with their slice, adding the borrowed copies. Nothing is shuffled yet."""
-        if not self.starts:
-            return rows.repartition(1).withColumns({SLICE: F.spark_partition_id(), BORROWED: F.lit(False)})
-        if not self.handovers:
-            return _count_marks_passed(rows, self.key, self.starts, SLICE).withColumn(BORROWED, F.lit(False))
-        marks = [mark for pair in zip(self.handovers, self.starts) for mark in pair]
-        return (
-            _count_marks_passed(rows, self.key, marks, "_zone")
-            .withColumn(SLICE, F.expr("explode(sequence(shiftright(_zone, 1), shiftright(_zone + 1, 1)))"))
-            .withColumn(BORROWED, F.expr(f"{SLICE} > shiftright(_zone, 1)"))
-            .drop("_zone")
-        )
-
-    def distribute(self, labelled: DataFrame) -> DataFrame:
-        """Give each slice a partition of its own."""
-        return labelled.repartitionById(len(self.starts) + 1, SLICE) if self.starts else labelled
-
-
-def find_cuts(rows: DataFrame, key: Sequence[str], overlap: int = 0, n_rows: int | None = None) -> Cuts:
-    """Cut the order by ``key`` so that each slice can borrow the ``overlap`` keys before it.
-
-    A caller that knows ``n_rows``, even roughly, spares the job that counts them.
+    Add the columns that the methods give to ``rows``, then call :func:`own_rows`. Asking for a
+    running figure takes a pass over ``labelled``.
     """
-    n_rows = rows.count() if n_rows is None else n_rows
-    slices = _number_of_slices(rows.sparkSession, n_rows)
-    if slices <= 1:
-        return Cuts(key)
-
-    stride = max(_SAMPLED_KEYS_PER_SLICE, _SLICE_TO_OVERLAP * overlap)
-    stride = max(min(stride, math.ceil(n_rows / slices)), overlap)
-    # Aiming a little low keeps chance from adding a last slice with hardly any rows.
-    sample = rows.selectExpr(*key).sample(fraction=min((slices - 0.3) * stride / n_rows, 1.0), seed=0)
-    marks, sample_size = _marks(sample, f"key_no % {stride} IN (0, {stride - overlap})")
-
-    firsts = [number for number in sorted(marks) if number and number % stride == 0]
-    begins = [0, *(marks[number - overlap].rows_before for number in firsts)]
-    ends = [*(marks[number].rows_before for number in firsts), sample_size]
-    return Cuts(
-        key,
-        starts=[marks[number].key for number in firsts],
-        handovers=[marks[number - overlap].key for number in firsts] if overlap else (),
-        crowded=[number for number, (begin, end) in enumerate(zip(begins, ends)) if end - begin > 2 * stride],
-    )
-
-
-def _number_of_slices(spark: SparkSession, n_rows: int) -> int:
-    """Enough for each to fit a task, and for all cores to be equally busy unless the table is tiny."""
-    cores = max(min(spark.sparkContext.defaultParallelism, n_rows // _MIN_SLICE_ROWS), 1)
-    return min(math.ceil(n_rows / rows_per_task(spark) / cores) * cores, _MAX_SLICES)
-
-
-def _marks(sample: DataFrame, is_wanted: str) -> tuple[dict[int, Row], int]:
-    """Sort the sample in one task; return the wanted distinct keys by number, and the sample's size."""
-    key = ", ".join(sample.columns)
-    in_order = f"OVER (PARTITION BY _task ORDER BY {key})"
-    ranked = (
-        sample.repartition(1)
-        .selectExpr("*", "spark_partition_id() AS _task")
-        .selectExpr(
-            f"to_json(struct({key}), {_JSON_OPTIONS}) AS key",
-            f"dense_rank() {in_order} - 1 AS key_no",
-            f"rank() {in_order} - 1 AS rows_before",
-            f"row_number() {in_order} AS rows_so_far",
-            f"lead(false, 1, true) {in_order} AS is_last",
-        )
-    )
-    found = ranked.where(f"is_last OR (rows_so_far = rows_before + 1 AND {is_wanted})").collect()
-    return {row.key_no: row for row in found}, max((row.rows_so_far for row in found), default=0)
-
-
-def _count_marks_passed(rows: DataFrame, key: Sequence[str], marks: Sequence[str], name: str) -> DataFrame:
-    """Add the number of sorted ``marks`` at or below each row's key, found by binary search."""
-    types = dict(rows.dtypes)
-    key_type = f"struct<{', '.join(f'{column}: {types[column]}' for column in key)}>"
-    rows = rows.selectExpr("*", f"struct({', '.join(key)}) AS _key", f"0 AS {name}")
-    for level in reversed(range(len(marks).bit_length())):
-        pivots = _array_literal(marks[2**level - 1 :: 2 ** (level + 1)], key_type)
-        rows = rows.withColumn(name, F.expr(f"shiftleft({name}, 1) + if(get({pivots}, {name}) <= _key, 1, 0)"))
-    return rows.drop("_key")
-
-
-def _array_literal(json_items: Sequence[str], item_type: str) -> str:
-    """SQL for an array constant. As one string it is cheap to parse, and the optimizer unpacks it once."""
-    text = ",".join(json_items).replace("'", r"\u0027").replace("$", r"\u0024")
-    return f"from_json(r'[{text}]', 'array<{item_type}>', {_JSON_OPTIONS})"
-
-
-@dataclass(frozen=True)
-class Sliced:
-    """A table cut along an order. Apply :meth:`window` to :attr:`rows`, then :func:`own_rows`."""
 
     cuts: Cuts
     labelled: DataFrame
@@ -146,35 +36,44 @@ class Sliced:
         """The order within a slice. ``partition_by`` names leading columns of the order."""
         return Window.partitionBy(SLICE, *partition_by).orderBy(*self.cuts.key[len(partition_by) :])
 
+    def position(self) -> Column:
+        """The number of rows before this one."""
+        before = self._of_earlier_slices(F.count("*"), add, "bigint")
+        return F.coalesce(before, F.lit(0)) + F.row_number().over(self.window()) - 1
+
     def running_total(self, amount: Column) -> Column:
-        """The sum of a whole-number expression from the table's first row up to this one."""
-        before = _accumulate_slices(self.labelled, F.sum(amount), sum, "bigint")
+        """The sum of a whole-number expression from the first row up to this one."""
+        before = self._of_earlier_slices(F.sum(amount), add, "bigint")
         return F.coalesce(before, F.lit(0)) + F.sum(amount).over(self._so_far())
 
     def running_max(self, value: Column, value_type: str) -> Column:
-        """The maximum of a numeric expression from the table's first row up to this one."""
-        before = _accumulate_slices(self.labelled, F.max(value), max, value_type)
-        return F.greatest(before, F.max(value).over(self._so_far()))
+        """The maximum of a numeric expression from the first row up to this one."""
+        return F.greatest(self._of_earlier_slices(F.max(value), max, value_type), F.max(value).over(self._so_far()))
 
     def _so_far(self) -> WindowSpec:
         return self.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-
-def _accumulate_slices(labelled: DataFrame, aggregate: Column, combine, value_type: str) -> Column:
-    """For each row, ``aggregate`` over all earlier slices; null in the first. Collects one number a slice."""
-    found = dict(labelled.where(f"NOT {BORROWED}").groupBy(SLICE).agg(aggregate).collect())
-
-    def merge(*values):
-        known = [value for value in values if value is not None]
-        return combine(known) if known else None
-
-    before = [None, *accumulate((found.get(number) for number in range(max(found, default=0))), merge)]
-    items = ["null" if value is None else str(value) for value in before]
-    return F.expr(f"get({_array_literal(items, value_type)}, {SLICE})")
+    def _of_earlier_slices(self, aggregate: Column, combine: Callable, value_type: str) -> Column:
+        """For each row, ``aggregate`` over the slices before its own; null if they hold no value."""
+        per_slice = {}
+        if self.cuts.n_slices > 1:
+            per_slice = dict(self.labelled.where(f"NOT {BORROWED}").groupBy(SLICE).agg(aggregate).collect())
+        so_far, before = None, []
+        for number in range(self.cuts.n_slices):
+            before.append("null" if so_far is None else str(so_far))
+            if (value := per_slice.get(number)) is not None:
+                so_far = value if so_far is None else combine(so_far, value)
+        return F.expr(f"get({array_literal(before, value_type)}, {SLICE})")
 
 
 def sliced(
-    rows: DataFrame, order: Sequence[str], lookback: int = 0, distinct: bool = False, n_rows: int | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    lookback: int = 0,
+    *,
+    distinct: bool = False,
+    n_rows: int | None = None,
+    slice_rows: int | None = None,
 ) -> Sliced:
     """Cut ``rows`` along ``order``; each slice borrows at least the ``lookback`` rows before it.
 
@@ -182,12 +81,13 @@ def sliced(
     shuffle. If the sample shows more ties than fit a slice, they are first combined map-side
     (``distinct``) or numbered, so that the cuts can fall between them.
     """
-    cuts = find_cuts(rows, order, lookback, n_rows)
+    cuts = find_cuts(rows, order, lookback, n_rows, slice_rows)
     if cuts.crowded and distinct:
         rows, distinct = rows.distinct(), False
     elif cuts.crowded:
+        # The numbers are stored, since a task that is run again could hand them out differently.
         rows, n_rows = materialize_and_count(rows.withColumn(_COPY_NO, F.monotonically_increasing_id()))
-        cuts = find_cuts(rows, [*order, _COPY_NO], lookback, n_rows)
+        cuts = find_cuts(rows, [*order, _COPY_NO], lookback, n_rows, slice_rows)
     labelled = cuts.assign(rows)
     distributed = cuts.distribute(labelled)
     return Sliced(cuts, labelled, distributed.distinct() if distinct else distributed)
@@ -203,21 +103,14 @@ def with_position(
 ) -> DataFrame:
     """Number the rows in ``order`` from ``start``, without gaps. Reads ``rows`` several times."""
     table = sliced(rows, order, n_rows=n_rows)
-    return own_rows(table.rows.withColumn(name, _position(table, table.labelled) + start))
+    return own_rows(table.rows.withColumn(name, table.position() + start))
 
 
 def distinct_with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Drop repeated rows and number the rest from 0; ``order`` names all columns."""
     table = sliced(rows, order, distinct=True)
     distinct = materialize(table.rows)
-    return own_rows(distinct.withColumn(name, _position(table, distinct)))
-
-
-def _position(table: Sliced, labelled: DataFrame) -> Column:
-    within = F.row_number().over(table.window()).cast("bigint") - 1
-    if not table.cuts.starts:
-        return within
-    return within + F.coalesce(_accumulate_slices(labelled, F.count("*"), sum, "bigint"), F.lit(0))
+    return own_rows(distinct.withColumn(name, Sliced(table.cuts, distinct, distinct).position()))
 
 
 def with_dense_rank(rows: DataFrame, column: str, name: str) -> DataFrame:

@@ -90,19 +90,18 @@ def fit_clipped_scaler(features: DataFrame, deviations: float = 3.0, max_rounds:
     over all unsettled features, and no rows are ever rewritten.
     """
     limits = dict.fromkeys(FEATURES, (-math.inf, math.inf))
-    settled = {}
+    latest = {}
     for n_rounds in range(max_rounds + 1):
-        for name, kept in _moments_within(features, limits).items():
+        moments, limits = _moments_within(features, limits), {}
+        for name, kept in moments.items():
+            latest[name] = (name, n_rounds, kept["n"], kept["mean"], kept["std"] if kept["std"] >= MIN_STD else 1.0)
             reach = deviations * kept["std"] + _LIMIT_TOLERANCE
-            low, high = max(kept["min"], kept["mean"] - reach), min(kept["max"], kept["mean"] + reach)
-            limits[name] = (low, high)
-            if n_rounds == max_rounds or limits[name] == (kept["min"], kept["max"]):
-                std = kept["std"] if kept["std"] >= MIN_STD else 1.0
-                settled[name] = (name, n_rounds, kept["n"], kept["mean"], std)
-        limits = {name: interval for name, interval in limits.items() if name not in settled}
-        if not limits or all(math.isinf(low) for low, _ in limits.values()):
+            low, high = kept["mean"] - reach, kept["mean"] + reach
+            if kept["min"] < low or kept["max"] > high:
+                limits[name] = (max(kept["min"], low), min(kept["max"], high))
+        if not limits:
             break
-    return local_table(features.sparkSession, [settled[name] for name in FEATURES if name in settled], CLIPPED_SCALER)
+    return local_table(features.sparkSession, [latest[name] for name in FEATURES if name in latest], CLIPPED_SCALER)
 
 
 def _moments_within(features: DataFrame, limits: dict[str, tuple[float, float]]) -> dict:

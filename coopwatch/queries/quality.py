@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coopwatch.operators import cleaning, features
+from coopwatch.operators import cleaning, diagnostics, features
 from coopwatch.sources.catalog import read_table
 
 
@@ -23,17 +23,32 @@ def feature_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_reading_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids stored more than once, telling harmless copies from conflicting versions."""
-    return cleaning.repeated_ids(read_table(spark, data_dir, "readings"))
+    return diagnostics.repeated_ids(read_table(spark, data_dir, "readings"))
 
 
 def sensor_faults_by_module(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per module and sensor, the values that cleaning rejects, to find dead, stuck and faulty sensors."""
-    return cleaning.sensor_faults(read_table(spark, data_dir, "readings"))
+    return diagnostics.sensor_faults(read_table(spark, data_dir, "readings"))
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per module, how often and how far readings arrive out of time order."""
-    return cleaning.lateness_by_module(read_table(spark, data_dir, "readings"))
+    return diagnostics.lateness_by_module(read_table(spark, data_dir, "readings"))
+
+
+def resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements sent again under a new id, which survive cleaning and so count twice."""
+    return diagnostics.resent_readings(read_table(spark, data_dir, "readings"))
+
+
+def stuck_sensor_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a module's sensor repeated one value, to see when it got stuck."""
+    return diagnostics.stuck_days(read_table(spark, data_dir, "readings"))
+
+
+def module_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of a day or more without any reading from a module, in which no alert could be raised."""
+    return diagnostics.silences(read_table(spark, data_dir, "readings"))
 
 
 def _cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:

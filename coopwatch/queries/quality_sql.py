@@ -59,3 +59,19 @@ LATE_READINGS = """
            max(behind) FILTER (behind > 0) AS max_late_seconds,
            quantile_cont(behind, 0.5) FILTER (behind > 0) AS median_late_seconds
     FROM measured GROUP BY modulo"""
+
+RESENT_READINGS = f"""
+    SELECT modulo, hora, min(id_lectura) AS first_id, max(id_lectura) AS last_id, count(*) AS n_rows
+    FROM ({STORED}) GROUP BY modulo, hora, {SIX_SENSORS} HAVING count(DISTINCT id_lectura) > 1"""
+
+STUCK_SENSOR_DAYS = f"""
+    SELECT modulo, hora::DATE AS dia, variable, any_value(x) AS valor, count(*) AS n_values
+    FROM readings UNPIVOT (x FOR variable IN ({SENSORS})) WHERE isfinite(x)
+    GROUP BY ALL HAVING count(DISTINCT x) = 1 AND count(*) >= 5"""
+
+MODULE_SILENCES = """
+    SELECT * FROM (
+        SELECT *, epoch(coalesce(silent_until, (SELECT max(hora) FROM readings)) - silent_from) / 3600 AS hours
+        FROM (SELECT modulo, hora AS silent_from, lead(hora) OVER (PARTITION BY modulo ORDER BY hora) AS silent_until
+              FROM readings))
+    WHERE hours >= 24"""

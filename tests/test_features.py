@@ -1,12 +1,12 @@
 import math
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 
 from coopwatch.operators import cleaning, features
 from coopwatch.schema import FEATURE_ROWS, READINGS
 from tests import brute_force
-from tests.samples import CROWDS, START, Reading, damaged_readings, steady_readings, table, with_crowd
+from tests.samples import CROWDS, Reading, damaged_readings, steady_readings, table, with_crowd
 from tests.support import assert_same_rows, rows_of
 
 # A copy (2), a tie in time (2 and 3), values on the bounds (1 and 5) and invalid rows (4 and 7).
@@ -92,10 +92,3 @@ def test_a_stored_time_that_is_not_one_is_an_error(spark):
     stored = table(spark, [Reading(7, hora="soon", temperatura=-127.0)], {**READINGS, "hora": "string"})
     with pytest.raises(ValueError, match="Reading 7 .* 'soon'"):
         cleaning.conform_readings(stored)
-
-
-def test_lateness_counts_only_lower_ids_and_whole_seconds(spark):
-    seconds = [(1, 1, 7200), (1, 2, 0), (2, 1, 7199.5), (3, 1, 7189.1), (3, 1, 9000), (3, 1, 8000), (4, 1, 3600)]
-    readings = [Reading(number, module, START + timedelta(seconds=offset)) for number, module, offset in seconds]
-    expected = [(1, 6, 2, 5400, 2705.0), (2, 1, 0, None, None)]
-    assert_same_rows(cleaning.lateness_by_module(table(spark, readings)), expected)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coopwatch.operators import ordering
+from coopwatch.operators.cuts import SLICE
 from coopwatch.runtime import ROWS_PER_TASK
 from tests.samples import table
 from tests.support import assert_same_rows, rows_of
@@ -57,7 +58,7 @@ def test_no_task_gets_the_whole_of_a_hot_key(spark, configure, distinct):
     configure({ROWS_PER_TASK: 2_000})
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 777, id) AS k")
     labelled = ordering.sliced(rows, ["k"], lookback=4, distinct=distinct).labelled
-    assert max(size for _, size in rows_of(labelled.groupBy(ordering.SLICE).count())) < 3_000
+    assert max(size for _, size in rows_of(labelled.groupBy(SLICE).count())) < 3_000
 
 
 def test_running_total_and_maximum(spark, as_if_huge):

@@ -29,6 +29,9 @@ STATEMENTS = {
     quality.repeated_reading_ids: quality_sql.REPEATED_READING_IDS,
     quality.sensor_faults_by_module: quality_sql.SENSOR_FAULTS_BY_MODULE,
     quality.late_readings: quality_sql.LATE_READINGS,
+    quality.resent_readings: quality_sql.RESENT_READINGS,
+    quality.stuck_sensor_days: quality_sql.STUCK_SENSOR_DAYS,
+    quality.module_silences: quality_sql.MODULE_SILENCES,
     features.series_features: features_sql.SERIES_FEATURES,
     features.module_features: features_sql.MODULE_FEATURES,
     features.refresh_features: features_sql.REFRESHED_FEATURES,
