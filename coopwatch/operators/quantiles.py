@@ -82,7 +82,9 @@ def _histogram(values: DataFrame, keys: Sequence[str], bin_of: Sequence[str]) ->
         "var_pop(_value) AS variance",
     ]
     bins = values.groupBy(*keys, *map(F.expr, bin_of)).agg(*map(F.expr, measures))
-    ascending = f"PARTITION BY {', '.join([*keys, 'n = 0'])} ORDER BY lowest ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    if not keys:
+        bins, keys = bins.repartition(1).withColumn("_task", F.spark_partition_id()), ["_task"]
+    ascending = f"PARTITION BY {', '.join(keys)} ORDER BY lowest ROWS BETWEEN UNBOUNDED PRECEDING AND"
     so_far, whole = f"OVER ({ascending} CURRENT ROW)", f"OVER ({ascending} UNBOUNDED FOLLOWING)"
     return bins.selectExpr(
         "*",

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coopwatch.operators.columns import cast_to
 from coopwatch.operators.ingest import cell_profile, check_headers, rejected_lines
 from coopwatch.plans.load import merge_export
 from coopwatch.runtime import scratch_folder
-from coopwatch.schema import READINGS
 from coopwatch.sources.catalog import read_table
 from coopwatch.sources.tables import DailyTable, FolderTable
 
@@ -32,5 +30,5 @@ def ingest_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the readings with the export merged in by id, so that its corrections apply."""
     table = DailyTable(scratch_folder(spark, "readings"))
-    table.append(cast_to(read_table(spark, data_dir, "readings"), READINGS))
+    table.append(read_table(spark, data_dir, "readings"))
     return merge_export(read_table(spark, data_dir, "readings_csv"), table)

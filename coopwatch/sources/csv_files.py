@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coopwatch.operators.columns import normalize_names
-from coopwatch.operators.ordering import with_position
+from coopwatch.operators.joins import Lookup
+from coopwatch.operators.ordering import sliced
 from coopwatch.runtime import materialize
 from coopwatch.schema import Layout, ddl, quoted
 from coopwatch.sources import files
@@ -17,9 +18,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Where a record stands in its file: the byte at which its task began, then its place in that task.
-_PLACE_IN_FILE = "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS no)"
-
 
 def _reader(spark: SparkSession, path: str, multi_line: bool):
     if not files.has_data(spark, path):
@@ -38,9 +36,18 @@ def read_cells(spark: SparkSession, path: str, multi_line: bool = True, position
     cells = _reader(spark, path, multi_line).csv(path)
     if position is None or position in normalize_names(cells).columns:
         return normalize_names(cells)
-    placed = normalize_names(cells.selectExpr("*", "_metadata.file_path AS _file", f"{_PLACE_IN_FILE} AS _place"))
-    numbered = with_position(materialize(placed), ["_file", "_place"], position)
-    return numbered.selectExpr(position, f"* EXCEPT (_file, _place, {position})")
+    return normalize_names(_with_file_position(cells, position))
+
+
+def _with_file_position(records: DataFrame, name: str) -> DataFrame:
+    """Number freshly read records by counting those of each block of each file; none is shuffled."""
+    block = ["_file", "_block"]
+    origin = ["_metadata.file_path AS _file", "_metadata.file_block_start AS _block"]
+    placed = materialize(records.selectExpr("*", *origin, "monotonically_increasing_id() AS _no"))
+    blocks = sliced(materialize(placed.groupBy(*block).agg(F.count("*").alias("n"), F.min("_no").alias("low"))), block)
+    shift = blocks.running_total(F.col("n")) - F.col("n") - F.col("low")
+    shifts = Lookup.of(blocks.rows.select(*block, shift.alias("_shift")), block)
+    return shifts.join(placed).selectExpr(f"_no + _shift AS {name}", "* EXCEPT (_file, _block, _no, _shift)")
 
 
 def read_typed(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

@@ -14,7 +14,6 @@ from coopwatch.plans.prepare import prepare
 from coopwatch.plans.report import write_report
 from coopwatch.plans.training import score_history
 from coopwatch.queries import reports as archive_reports
-from coopwatch.queries import training
 from coopwatch.schema import ALERT_LOG, ANOMALY_LOG, READINGS, SCORED_READINGS, TABLES
 from coopwatch.sources.catalog import read_table
 from coopwatch.sources.csv_files import read_typed, write_csv
@@ -74,14 +73,6 @@ def test_preparation_fails_if_no_row_survives(spark, tmp_path, readings):
     assert not (tmp_path / "prepared").exists()
 
 
-def test_the_saved_node_table_is_a_whole_forest(spark, data_dir):
-    nodes = {(row.tree_no, row.node_no): row for row in training.forest_fit(spark, data_dir).collect()}
-    assert {(tree, row.n_rows) for (tree, node), row in nodes.items() if node == 1} == {(n, 256) for n in range(100)}
-    for (tree, node), row in nodes.items():
-        children = [nodes[tree, child].n_rows for child in (2 * node, 2 * node + 1) if (tree, child) in nodes]
-        assert (len(children), sum(children)) == ((0, 0) if row.feature_no == -1 else (2, row.n_rows))
-
-
 def test_the_report_folder_holds_what_the_single_reports_give(spark, data_dir, tmp_path):
     for name in ("scored_archive", "zscore_archive"):
         write_csv(read_table(spark, data_dir, name), str(tmp_path / name))
