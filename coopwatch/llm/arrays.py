@@ -1,6 +1,6 @@
 """Texts as flat NumPy arrays, so that a task splits and hashes a whole batch without a loop over its words."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,6 +55,11 @@ class Ragged:
         lengths = column.value_lengths().fill_null(0).to_numpy()
         return cls(column.flatten().to_numpy(zero_copy_only=False), bounds_of(lengths))
 
+    @classmethod
+    def concatenate(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        values, lengths = zip(*((part.values, part.lengths) for part in parts))
+        return cls(np.concatenate(values), bounds_of(np.concatenate(lengths)))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coopwatch.runtime import scratch_folder
 
 ROW = "row"
+DOCUMENT = ["doc_key", "text_key"]
 
 _ROW_GROUP_BYTES = 16 << 20
 
@@ -17,6 +18,16 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def document_keys() -> dict[str, Column]:
+    """The ``DOCUMENT`` columns, which tell rows with different texts apart even if ids are missing or repeated."""
+    return {"doc_key": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "text_key": F.xxhash64(text_or_empty())}
+
+
+def label_key(label: Column) -> Column:
+    """A join key for a source or language that is never null, and tells null from every text."""
+    return F.coalesce(F.concat(F.lit("="), label.cast("string")), F.lit(""))
+
+
 def wrap(rows: DataFrame, **working_columns: Column) -> DataFrame:
     """Put a caller's columns into the struct ``ROW``, where their names cannot clash with the working columns."""
     return rows.select(F.struct("*").alias(ROW), *(column.alias(name) for name, column in working_columns.items()))

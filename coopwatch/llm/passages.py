@@ -9,13 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coopwatch.llm.arrays import Bytes, Ragged, Words, chunks, row_of
-from coopwatch.llm.frames import store, text_or_empty, wrap
+from coopwatch.llm.frames import DOCUMENT, document_keys, store, text_or_empty, wrap
 
-DOCUMENT = ["doc_key", "text_key"]
 PASSAGE = [*DOCUMENT, "start"]
 PASSAGE_DDL = "doc_key long, text_key long, start long"
 PROBE_DDL = f"{PASSAGE_DDL}, windows long, head long, tail long"
@@ -27,7 +26,7 @@ def pack_ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def whole_documents(docs: DataFrame) -> DataFrame:
     """Each document as one passage."""
-    keys = [column.alias(name) for name, column in _document_keys().items()]
+    keys = [column.alias(name) for name, column in document_keys().items()]
     return docs.select(*keys, F.lit(0).cast("long").alias("start"), text_or_empty().cast("binary").alias("content"))
 
 
@@ -80,7 +79,7 @@ def strike(passages: DataFrame, unique: DataFrame, units: type[Words | Bytes], w
 def with_ranges(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The wrapped documents, with the ``ranges`` that their passages take up, or null."""
     taken = F.collect_set(F.expr("shiftleft(start, 32) + start + length")).alias("ranges")
-    return wrap(docs, **_document_keys()).join(store(passages.groupBy(*DOCUMENT).agg(taken), "ranges"), DOCUMENT, "left")
+    return wrap(docs, **document_keys()).join(store(passages.groupBy(*DOCUMENT).agg(taken), "ranges"), DOCUMENT, "left")
 
 
 class Spans:
@@ -106,11 +105,6 @@ class Spans:
         return pa.ListArray.from_arrays(np.searchsorted(self.starts, self._bounds).astype(np.int32), spans)
 
 
-def _document_keys() -> dict[str, Column]:
-    """Keys that tell rows apart even if ids are missing or repeated; rows equal in both have equal results."""
-    return {"doc_key": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "text_key": F.xxhash64(text_or_empty())}
-
-
 def _flat_ranges(packed: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lists = Ragged.of_lists(packed)
     origins = np.repeat(bounds[:-1], lists.lengths)

@@ -1,24 +1,76 @@
 """The corpus operators applied to the tables of a data folder, with results reduced to counts and digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coopwatch.llm.embedding_dedup import embedding_groups
+from coopwatch.llm.frames import label_key
 from coopwatch.llm.jaccard_join import jaccard_groups
+from coopwatch.llm.license_scan import scan_licenses
+from coopwatch.llm.license_templates import LICENSE_NAMES
+from coopwatch.llm.markov import MarkovModel, labelled_samples
+from coopwatch.llm.mixing import cyclic_weights, mix_sources
+from coopwatch.llm.packing import pack_documents
+from coopwatch.llm.secret_scan import RANDOM, find_secrets
 from coopwatch.llm.substring_dedup import remove_repeated_windows
 from coopwatch.llm.suffix_dedup import remove_repeated_bytes
+from coopwatch.llm.toxicity import classify_toxicity
+from coopwatch.operators.joins import Lookup
 from coopwatch.sources.catalog import table_path
 
+END_OF_DOCUMENT = 1
+
 
 def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table)).select(*columns)
 
 
+def is_held_out() -> Column:
+    """A fifth of the ids, whose labels are kept for judging classifiers. A missing id is not among them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read(spark, data_dir, "labels", "doc_id", "toxic").where(~is_held_out())
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The byte-level vocabulary in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of links and the group of each embedding, where a cosine of 0.9 makes a link."""
+    return embedding_groups(read(spark, data_dir, "embeddings", "vec_id", "embedding"), 0.9).drop("embedding")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document when all repeated runs of 35 words are removed."""
     cut = remove_repeated_windows(read(spark, data_dir, "documents", "doc_id", "text"), window=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, and the verdicts at 0.5 (``predicted``) and at its language's threshold."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text", "lang")
+    judged = classify_toxicity(docs, training_labels(spark, data_dir), keep_text=False)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return judged.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words ``taken`` from each document by a mix as large as the corpus, with sources weighted 1, 2, 3, 1, ..."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text", "source")
+    mixture = mix_sources(docs, cyclic_weights(docs))
+    source, document = label_key(F.col("source")).alias("key"), F.struct("doc_id", "source", "lot").alias("document")
+    copies = mixture.rows.groupBy(document).agg(F.size(F.collect_set("epoch")).alias("copies"))
+    targets = Lookup.of(mixture.targets.select(source, "source_size", "target"), ["key"])
+    rows = Lookup.of(copies, ["document"]).join(targets.join(mixture.sizes.select("*", source, document)), "left")
+    return rows.selectExpr("doc_id", "size", "source_size", "target", "size * coalesce(copies, 0) AS taken", "source")
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, where a Jaccard similarity of 0.85 in four-word shingles makes a link."""
     return jaccard_groups(read(spark, data_dir, "documents", "doc_id", "text"), 4, 0.85).drop("text")
@@ -27,5 +79,53 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document when all repeated strings of 200 bytes are removed."""
     cut = remove_repeated_bytes(read(spark, data_dir, "documents", "doc_id", "text"), window=200)
-    n_spans = F.size("removed").cast("long").alias("n_spans")
+    n_spans = _count(F.col("removed")).alias("n_spans")
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text")
+    pieces = pack_documents(docs, tokenizer_file(), end_id=END_OF_DOCUMENT, capacity=2048)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where the three best-known licences are named (*base*), all licences found, and the best match."""
+    scanned = scan_licenses(read(spark, data_dir, "documents", "doc_id", "text"))
+    matches = F.col("matches")
+    base = F.filter(matches, lambda match: match["template"].isin([name.text for name in LICENSE_NAMES]))
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(found["label"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        _count(base).alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(matches["similarity"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the secrets that the fixed patterns find (*base*), and all ``spans``."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text")
+    scanned = find_secrets(docs, MarkovModel.train(labelled_samples(docs)))
+
+    def of_kind(kind: str) -> Column:
+        return _count(F.filter("secrets", lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    base = F.sha2(listed(F.filter("secrets", lambda span: span["kind"] != RANDOM)), 256).alias("base_sha256")
+    return scanned.select("doc_id", *map(of_kind, ["assign", "access", "hex"]), base, listed(F.col("secrets")).alias("spans"))
+
+
+def _count(items: Column) -> Column:
+    return F.size(items).cast("long")
