@@ -10,6 +10,7 @@ from coopwatch.runtime import scratch_folder
 
 ROW = "row"
 DOCUMENT = ["doc_key", "text_key"]
+BLOCK_CHARACTERS = 256
 
 _ROW_GROUP_BYTES = 16 << 20
 
@@ -46,6 +47,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def in_blocks(text: Column) -> Column:
+    """A text in pieces of ``BLOCK_CHARACTERS``, which can be reached without a walk from its start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARACTERS}}}"), 0)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` as a compressed table to shared storage and read them from there, which cuts their lineage."""
     spark = rows.sparkSession

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coopwatch.llm.frames import let, text_or_empty, total, uniform
+from coopwatch.llm.frames import in_blocks, let, text_or_empty, total, uniform
 from coopwatch.operators.cuts import array_literal
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
@@ -52,7 +52,15 @@ class MarkovModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         table = F.expr(array_literal([f"{ratio:.4f}" for ratio in self.log_ratios], "double"))
-        return F.aggregate(_steps(token), F.lit(0.0), lambda so_far, step: so_far + F.get(table, step))
+
+        def of_blocks(blocks: Column) -> Column:
+            def of_block(so_far: Column, k: Column) -> Column:
+                steps = _steps(blocks[k], after=F.right(F.get(blocks, k - 1), F.lit(1)))
+                return F.aggregate(steps, so_far, lambda total_ratio, step: total_ratio + F.get(table, step))
+
+            return F.aggregate(F.transform(blocks, lambda _, k: k), F.lit(0.0), of_block)
+
+        return let(in_blocks(token), of_blocks)
 
 
 def labelled_samples(docs: DataFrame, sample_words: int = 50_000, seed: int = 0) -> DataFrame:
@@ -108,12 +116,16 @@ def _random_string(lot: Column) -> Column:
     )
 
 
-def _steps(token: Column) -> Column:
-    """The number of each pair of states that a string goes through."""
-    states = F.transform(F.regexp_extract_all(token, F.lit("(?s)."), 0), lambda each: F.instr(F.lit(ALPHABET), each))
+def _steps(token: Column, after: Column | None = None) -> Column:
+    """The number of each pair of states that a string goes through, from the start or ``after`` some character."""
+
+    def state(character: Column) -> Column:
+        return F.instr(F.lit(ALPHABET), character)
+
+    first = F.lit(0) if after is None else F.coalesce(state(after), F.lit(0))
     return let(
-        states,
-        lambda path: F.transform(path, lambda state, k: F.coalesce(F.get(path, k - 1), F.lit(0)) * _STATES + state),
+        F.transform(F.regexp_extract_all(token, F.lit("(?s)."), 0), state),
+        lambda path: F.transform(path, lambda reached, k: F.coalesce(F.get(path, k - 1), first) * _STATES + reached),
     )
 
 

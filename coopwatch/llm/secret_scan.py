@@ -9,7 +9,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coopwatch.llm.frames import let, text_or_empty, unwrap, wrap
+from coopwatch.llm.frames import BLOCK_CHARACTERS, in_blocks, let, text_or_empty, unwrap, wrap
 from coopwatch.llm.markov import MarkovModel
 
 RANDOM = "random"
@@ -35,10 +35,12 @@ def secret_spans(text: Column, model: MarkovModel, min_length: int = 16, min_log
     token = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{min_length},}}"
 
     def assigned(match: Column) -> Column:
-        return let(F.regexp_extract(match, ASSIGNMENT, 2), lambda value: F.when(F.length(value) >= _MIN_ASSIGNED, value))
+        value = F.regexp_extract(match, ASSIGNMENT, 2)
+        return F.when(F.length(value) >= _MIN_ASSIGNED, value)
 
     def if_random(match: Column) -> Column:
-        is_varied = F.size(F.array_distinct(F.split(match, ""))) >= _MIN_DISTINCT
+        removals = F.sequence(F.lit(2), F.lit(_MIN_DISTINCT))
+        is_varied = F.aggregate(removals, match, lambda rest, _: F.replace(rest, F.left(rest, F.lit(1)))) != ""
         return F.when(is_varied & (model.log_likelihood_ratio(match) >= min_log_ratio), match)
 
     kinds = {
@@ -95,7 +97,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def widened(so_far: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(so_far, lambda value, k: F.when(k < reach, value).otherwise(combine(value, so_far[k - reach])))
+        return F.transform(so_far, lambda value, k: F.coalesce(combine(value, F.get(so_far, k - reach)), value))
 
     def scanned(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, widened)
@@ -106,16 +108,18 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 def _replaced(text: Column, cuts: Column, placeholder: str) -> Column:
     """``text`` with ``placeholder`` instead of each stretch that ``cuts``, ascending by ``start``, cover."""
 
-    def assembled(characters: Column, reached: Column) -> Column:
+    def assembled(blocks: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = ((position / BLOCK_CHARACTERS).cast("int") for position in (start, end))
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substr(around, start % BLOCK_CHARACTERS + 1, end - start)
 
         def up_to(cut: Column, k: Column) -> Column:
             covered = F.coalesce(F.get(reached, k - 1), F.lit(0))
-            return F.when((k == 0) | (cut["start"] > covered), F.concat(between(covered, cut["start"]), F.lit(placeholder)))
+            is_separate = (k == 0) | (cut["start"] > covered)
+            return F.when(is_separate, F.concat(between(covered, cut["start"]), F.lit(placeholder)))
 
-        return F.concat(F.array_join(F.transform(cuts, up_to), ""), between(F.element_at(reached, -1), F.size(characters)))
+        return F.concat(F.array_join(F.transform(cuts, up_to), ""), between(F.element_at(reached, -1), F.length(text)))
 
-    # Slicing an array takes no walk from the start of the text, as each substring would.
     ends = _running(cuts["end"], F.greatest)
-    return let(F.split(text, ""), lambda characters: let(ends, lambda reached: assembled(characters, reached)))
+    return let(in_blocks(text), lambda blocks: let(ends, lambda reached: assembled(blocks, reached)))
