@@ -62,7 +62,8 @@ def embedding_groups(
     distinct = copies.agg(
         F.count("*").alias("copies"), F.min(f"{ROW}.vec_id").alias("first_id"), F.first("vector").alias("vector")
     )
-    nodes = store(distinct.withColumns({"node": F.monotonically_increasing_id(), "length": F.size("vector")}), "vectors")
+    named = distinct.withColumns({"node": F.monotonically_increasing_id(), "length": F.size("vector")})
+    nodes = store(named, "vectors")
 
     search = _Search(_fit(nodes, threshold, recall, sample_values, tile_rows / 4, seed), threshold, deviations, seed)
     indexed = store(nodes.select("node", "copies", "length", "vector").mapInArrow(search.index, _INDEXED_DDL), "codes")
@@ -71,7 +72,10 @@ def embedding_groups(
     components = connected_components(found.selectExpr("node AS a", "root AS b"))
     linked = nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
     labelled = components.join(linked, "left").selectExpr(
-        *_VECTOR_KEY, "first_id", "coalesce(component, node) AS component", "coalesce(n_links, 0) + copies - 1 AS n_links"
+        *_VECTOR_KEY,
+        "first_id",
+        "coalesce(component, node) AS component",
+        "coalesce(n_links, 0) + copies - 1 AS n_links",
     )
     labelled = materialize(labelled.where("n_links > 0"))
     first_ids = Lookup.of(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")), ["component"])
@@ -112,7 +116,8 @@ def _fit(
 ) -> dict[int, tuple[Quantizer, Cells]]:
     """A quantizer and cells for each length of vector in the sample."""
     share = min(sample_values / (nodes.agg(F.sum("length")).first()[0] or 1), 1.0)
-    sample = nodes.select("length", "vector", uniform(F.lit(seed), *_VECTOR_KEY).alias("lot")).where(F.col("lot") < share)
+    lot = uniform(F.lit(seed), *_VECTOR_KEY)
+    sample = nodes.where(lot < share).select("length", "vector", lot.alias("lot"))
     fitted = {}
     for batch in sample.toArrow().sort_by("lot").combine_chunks().to_batches():
         for length, rows in _by_length(batch):
@@ -234,7 +239,7 @@ def _links_by_tile(indexed: DataFrame, search: _Search, tile_rows: int) -> DataF
     coded = grids.join(visits).withColumn("y", F.expr("pmod(xxhash64(node, 1), n_rows)"))
     coded = coded.withColumn("x", F.expr("explode(sequence(0L, n_columns - 1))")).drop("n_rows", "n_columns")
     promising = by_tile(coded).applyInArrow(
-        lambda visitors, residents: search.screen(visitors, residents), "length int, cell long, y long, x long, node long"
+        lambda visitors, residents: search.screen(visitors, residents), coded.select(*_TILE, "node").schema.toNullable()
     )
     whole = promising.join(indexed.selectExpr(*code, "copies", "vector"), "node")
     return by_tile(whole).applyInArrow(

@@ -62,7 +62,8 @@ def spot_signatures(
 
 def as_text(signatures: Column) -> Column:
     """A fingerprint as hexadecimal numbers with commas between them."""
-    return F.lower(F.array_join(F.transform(signatures, lambda value: F.lpad(F.hex(value), _SIGNATURE_DIGITS, "0")), ","))
+    numbers = F.transform(signatures, lambda value: F.lpad(F.hex(value), _SIGNATURE_DIGITS, "0"))
+    return F.lower(F.array_join(numbers, ","))
 
 
 def length_partition(signatures: Column, threshold: float) -> Column:
@@ -71,7 +72,7 @@ def length_partition(signatures: Column, threshold: float) -> Column:
 
 
 def likeness(one: Column, other: Column, threshold: float) -> Column:
-    """The Jaccard similarity of two fingerprints; 0, without looking at them, if their lengths rule out ``threshold``."""
+    """The Jaccard similarity of two fingerprints, or 0 at once if their lengths rule out ``threshold``."""
     shorter, longer = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
     are_adjacent = F.abs(length_partition(one, threshold) - length_partition(other, threshold)) <= 1
     jaccard = let(F.size(F.array_intersect(one, other)), lambda shared: shared / (shorter + longer - shared))
@@ -99,7 +100,8 @@ def find_similar(probes: DataFrame, archive: DataFrame, threshold: float = 0.5)
         "digest AS probe_digest", "signature", "explode(sequence(partition - 1, partition + 1)) AS partition"
     )
     pairs = sought.join(index, ["signature", "partition"]).select("probe_digest", "digest").distinct()
-    pairs = pairs.join(wanted.toDF("probe_digest", "probe_id", "probe_signatures"), "probe_digest").join(stored, "digest")
+    probed = wanted.toDF("probe_digest", "probe_id", "probe_signatures")
+    pairs = pairs.join(probed, "probe_digest").join(stored, "digest")
     scored = pairs.withColumn("likeness", likeness(F.col("probe_signatures"), F.col("signatures"), threshold))
     return scored.where(F.col("likeness") >= threshold).select("probe_id", "doc_id", "likeness")
 

@@ -194,7 +194,8 @@ def _neighbourhoods(texts: DataFrame, nodes: Lookup, similarity: _Similarity) ->
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             found = similarity.scheme.signatures(similarity.sets(batch))
-            columns = [*batch.select(["node", "rank"]).take(found.rows).columns, found.bands, found.values.view(np.int64)]
+            holders = batch.select(["node", "rank"]).take(found.rows)
+            columns = [*holders.columns, found.bands, found.values.view(np.int64)]
             yield pa.record_batch(columns, names=["node", "rank", "band", "signature"])
 
     # The most central node of a group is that with the smallest share of shingles of its own.
@@ -222,7 +223,9 @@ def _unresolved(members: DataFrame, nodes: Lookup, components: Lookup, similarit
     return arenas.selectExpr("arena", "node", "component", "component != arena AS is_stray").distinct()
 
 
-def _verify(arenas: DataFrame, texts: DataFrame, nodes: Lookup, similarity: _Similarity, tile_shingles: int) -> DataFrame:
+def _verify(
+    arenas: DataFrame, texts: DataFrame, nodes: Lookup, similarity: _Similarity, tile_shingles: int
+) -> DataFrame:
     """Links that connect each stray of an arena with every component that holds a node similar to it there.
 
     An arena is a grid of tiles, with its strays dealt over the rows and all its nodes over the columns.
@@ -257,7 +260,7 @@ def _with_sets(batches: Iterator[pa.RecordBatch], similarity: _Similarity) -> It
 
 
 def _spanning_links(tile: list[dict], similarity: _Similarity) -> Iterator[tuple[int, int]]:
-    """Pairs of components to be united. Nodes that are connected by then, or too unlike by their counts, are skipped."""
+    """Pairs of components to unite. Nodes that are connected by then, or too unlike by their counts, are skipped."""
     components = np.array([row["component"] for row in tile])
     n_shared = np.array([row["n_shared"] for row in tile])
     sizes = np.array([len(row["shingles"]) for row in tile])

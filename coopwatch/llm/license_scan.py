@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from coopwatch.llm.arrays import Ragged, Words, chunks, is_alphanumeric, lower_ascii, text_slices, window_hashes
 from coopwatch.llm.frames import DOCUMENT, ROW, document_keys, text_or_empty, unwrap, wrap
@@ -22,7 +23,7 @@ from coopwatch.runtime import materialize_and_measure
 _MATCH = pa.struct(
     {"label": pa.string(), "template": pa.string(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()}
 )
-_SCAN_DDL = "n_words long, matches array<struct<label: string, template: string, start: long, end: long, similarity: double>>"
+_SCAN = pa.struct({"n_words": pa.int64(), "matches": pa.list_(_MATCH)})
 
 
 def scan_licenses(
@@ -46,11 +47,13 @@ def scan_licenses(
             n_words.append(np.diff(words.bounds))
             for row, spans in enumerate(candidates[rows].to_pylist()):
                 matches.append(_verified(words, row, spans, patterns) if spans else [])
-        return pa.StructArray.from_arrays([np.concatenate(n_words), pa.array(matches, pa.list_(_MATCH))], ["n_words", "matches"])
+        columns = [np.concatenate(n_words), pa.array(matches, pa.list_(_MATCH))]
+        return pa.StructArray.from_arrays(columns, fields=list(_SCAN))
 
     hits = _template_grams(docs.sparkSession, patterns).join(_document_grams(docs, patterns))
     rows = _candidates(hits).join(wrap(docs, **document_keys()), "left")
-    rows = rows.select(ROW, F.arrow_udf(verify, _SCAN_DDL)(text_or_empty(f"{ROW}.text"), "candidates").alias("scan"))
+    scan = F.arrow_udf(verify, from_arrow_type(_SCAN))
+    rows = rows.select(ROW, scan(text_or_empty(f"{ROW}.text"), "candidates").alias("scan"))
     return unwrap(rows, n_words=F.col("scan.n_words"), matches=F.col("scan.matches"))
 
 
@@ -128,7 +131,8 @@ def _document_grams(docs: DataFrame, patterns: Sequence[_Pattern]) -> DataFrame:
                 yield batch.select(DOCUMENT).append_column("grams", grams.to_lists())
 
     keys = [column.alias(name) for name, column in document_keys().items()]
-    rolled = docs.select(*keys, text_or_empty().alias("text")).mapInArrow(roll, "doc_key long, text_key long, grams array<long>")
+    texts = docs.select(*keys, text_or_empty().alias("text"))
+    rolled = texts.mapInArrow(roll, "doc_key long, text_key long, grams array<long>")
     return rolled.select(*DOCUMENT, F.posexplode("grams").alias("position", "gram"))
 
 
@@ -139,7 +143,8 @@ def _candidates(hits: DataFrame) -> Lookup:
     in_order = Window.partitionBy(*DOCUMENT, "pattern").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("max_edits")
     banded = diagonals.repartition(*DOCUMENT).withColumn("is_apart", is_apart)
-    bands = banded.withColumn("band", F.count_if("is_apart").over(in_order)).groupBy(*DOCUMENT, "pattern", "min_votes", "band")
+    banded = banded.withColumn("band", F.count_if("is_apart").over(in_order))
+    bands = banded.groupBy(*DOCUMENT, "pattern", "min_votes", "band")
     spans = bands.agg(F.min("diagonal").alias("first"), F.max("diagonal").alias("last"), F.sum("count").alias("votes"))
     listed = F.collect_list(F.struct("pattern", "first", "last")).alias("candidates")
     table, (n_spans,) = materialize_and_measure(

@@ -72,7 +72,9 @@ NOTICES = (
     Template(
         "cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"
     ),
-    Template("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    Template(
+        "cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"
+    ),
 )
 
 TEMPLATES = (*LICENSE_NAMES, *OTHER_PHRASES, *NOTICES)

@@ -162,7 +162,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
     """
     key = label_key(F.col("source")).alias("key")
     weights = weights.groupBy(key).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).select("*", key).join(weights, "key", "left")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sources.select("*", key).join(weights, "key", "left")
     sources = sources.withColumn("weight", F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0)))
 
     most, everything = F.col("source_size") * max_epochs, Window.partitionBy()

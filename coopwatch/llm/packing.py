@@ -76,7 +76,8 @@ def pack_documents(
         for rows in row_slices(bounds_of(pieces[:, -1]), _TOKENS_AT_ONCE):
             sequence, offset, document, start, length = pieces[rows].T
             first = tokens.bounds[document] + start
-            columns = [doc_ids.take(document), tokens.lengths[document], start, length, sequence * n_pools + pool, offset]
+            sequence_id = sequence * n_pools + pool
+            columns = [doc_ids.take(document), tokens.lengths[document], start, length, sequence_id, offset]
             columns += [attention_cost(length, model_width), tokens.slices(first, first + length).to_binary()]
             yield pa.record_batch(columns, names=list(_PIECE))
 

@@ -31,7 +31,12 @@ def whole_documents(docs: DataFrame) -> DataFrame:
 
 
 def probe_batch(
-    passages: pa.RecordBatch, bounds: np.ndarray, firsts: np.ndarray, stops: np.ndarray, head: np.ndarray, tail: np.ndarray
+    passages: pa.RecordBatch,
+    bounds: np.ndarray,
+    firsts: np.ndarray,
+    stops: np.ndarray,
+    head: np.ndarray,
+    tail: np.ndarray,
 ) -> pa.RecordBatch:
     """Rows that say: the windows starting from ``first`` to before ``stop`` contain the string hashed head and tail."""
     rows = row_of(firsts, bounds)

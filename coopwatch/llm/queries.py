@@ -121,10 +121,12 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return _count(F.filter("secrets", lambda span: span["kind"] == kind)).alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
 
     base = F.sha2(listed(F.filter("secrets", lambda span: span["kind"] != RANDOM)), 256).alias("base_sha256")
-    return scanned.select("doc_id", *map(of_kind, ["assign", "access", "hex"]), base, listed(F.col("secrets")).alias("spans"))
+    counts = map(of_kind, ["assign", "access", "hex"])
+    return scanned.select("doc_id", *counts, base, listed(F.col("secrets")).alias("spans"))
 
 
 def _count(items: Column) -> Column:

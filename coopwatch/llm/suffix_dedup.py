@@ -170,7 +170,8 @@ def _distinct_suffixes(
             if anchor in hot_anchors:
                 add_each_window(data[first:end], first - origins[row], keys[row])
             else:
-                add((data[place:end] + data[first:place][::-1], end - place, anchor), (place - origins[row], *keys[row]))
+                string = data[place:end] + data[first:place][::-1]
+                add((string, end - place, anchor), (place - origins[row], *keys[row]))
             if len(suffixes) >= _SUFFIXES_PER_SORT:
                 yield suffixes
                 suffixes.clear()

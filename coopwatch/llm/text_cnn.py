@@ -9,7 +9,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from coopwatch.llm.arrays import Ragged, Words, bounds_of, hash_slices, is_alphanumeric, lower_ascii, mix, ranges, row_slices
+from coopwatch.llm.arrays import (
+    Ragged,
+    Words,
+    bounds_of,
+    hash_slices,
+    is_alphanumeric,
+    lower_ascii,
+    mix,
+    ranges,
+    row_slices,
+)
 
 _STEM_BYTES = 5
 _UNKNOWN = 0
@@ -138,7 +148,7 @@ def train(texts: Ragged, labels: np.ndarray, settings: Settings) -> TextCnn:
     return model
 
 
-def gradients(model: TextCnn, padded: Ragged, labels: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+def gradients(model: TextCnn, padded: Ragged, labels: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:
     """The gradients of the mean log loss: those of the dense parameters by name, then table rows and theirs.
 
     Only the window that won a filter's maximum receives any.
@@ -159,7 +169,9 @@ def gradients(model: TextCnn, padded: Ragged, labels: np.ndarray) -> tuple[dict[
     return dense, touched[touched != _UNKNOWN], by_row[touched != _UNKNOWN]
 
 
-def _initial_model(texts: Ragged, labels: np.ndarray, settings: Settings, rng: np.random.Generator) -> tuple[TextCnn, np.ndarray]:
+def _initial_model(
+    texts: Ragged, labels: np.ndarray, settings: Settings, rng: np.random.Generator
+) -> tuple[TextCnn, np.ndarray]:
     """A network that starts out looking for telling words, and the mask of the filter weights that exist.
 
     From a random start, max pooling would seldom pick the one word in a thousand that matters. So the first
@@ -168,7 +180,8 @@ def _initial_model(texts: Ragged, labels: np.ndarray, settings: Settings, rng: n
     hashes, evidence = _evidence(texts, labels, settings.min_texts)
     by_evidence = np.argsort(-evidence, kind="stable")
     rows, winners = np.unique(_table_rows(hashes[by_evidence], settings.table_rows), return_index=True)
-    owners, table = np.zeros(settings.table_rows, np.uint64), np.zeros((settings.table_rows, settings.dimensions), np.float32)
+    owners = np.zeros(settings.table_rows, np.uint64)
+    table = np.zeros((settings.table_rows, settings.dimensions), np.float32)
     owners[rows] = hashes[by_evidence[winners]]
     table[rows] = rng.normal(0, 0.01, (len(rows), settings.dimensions))
     table[rows, 0] = evidence[by_evidence[winners]]
@@ -177,7 +190,8 @@ def _initial_model(texts: Ragged, labels: np.ndarray, settings: Settings, rng: n
     is_used = (np.arange(widths.max())[:, None] < widths)[:, None, :]
     filters = rng.normal(0, 0.1, (widths.max(), settings.dimensions, len(widths)))
     filters[:, 0] += 1 / np.sqrt(widths)
-    dense = filters * is_used, -rng.uniform(0, 0.5, len(widths)), np.full(len(widths), 4 / len(widths)), np.full(1, -2.0)
+    biases, weights = -rng.uniform(0, 0.5, len(widths)), np.full(len(widths), 4 / len(widths))
+    dense = filters * is_used, biases, weights, np.full(1, -2.0)
     return TextCnn(owners, table, *(values.astype(np.float32) for values in dense)), is_used
 
 

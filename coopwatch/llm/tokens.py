@@ -86,7 +86,8 @@ def _is_byte_level(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or settings["normalizer"])
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and all(token["content"].isascii() and not (token["lstrip"] or token["rstrip"]) for token in settings["added_tokens"])
+        and all(token["content"].isascii() for token in settings["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
     )
 
 

@@ -54,7 +54,8 @@ def test_odd_rows(spark):
     rows += [(12, [1.0, 0.0, 0.0]), (None, [-1.0, 0.0]), (13, [2.0]), (14, [3.0]), (15, [1.0] * 20_000)]
     found = embedding_groups(with_clashing_columns(table(spark, rows), "vector", "kept", "length"))
     expected = [(number, 0, number, True) for number in [*range(len(unusable)), 12, None, 15]]
-    expected += [(10, 3, 10, True)] * 2 + [(None, 3, 10, False), (11, 3, 10, False), (13, 1, 13, True), (14, 1, 13, False)]
+    expected += [(10, 3, 10, True)] * 2 + [(None, 3, 10, False), (11, 3, 10, False)]
+    expected += [(13, 1, 13, True), (14, 1, 13, False)]
     assert bag(found, *RESULT) == Counter(expected)
 
 

@@ -9,7 +9,8 @@ from tests.llm.corpus import documents, edited, invented_words, odd_documents, w
 
 
 def running_text(rng: random.Random, count: int) -> str:
-    return " ".join(rng.choice(["the", "of", "Und", "la"]) if rng.random() < 0.3 else word for word in invented_words(rng, count))
+    common = ["the", "of", "Und", "la"]
+    return " ".join(rng.choice(common) if rng.random() < 0.3 else word for word in invented_words(rng, count))
 
 
 def brute_force(text: str | None, chain_length: int = 2, spot_distance: int = 1) -> frozenset:
@@ -42,7 +43,8 @@ def test_likeness_matches_brute_force(spark, chain_length, spot_distance):
 
 def test_lengths_that_rule_out_the_threshold_give_zero(spark):
     short, longer = F.lit([1, 2]), F.lit([1, 2, 3, 4, 5])
-    assert tuple(spark.range(1).select(likeness(short, longer, 0.4), likeness(short, longer, 0.5)).first()) == (0.4, 0.0)
+    found = spark.range(1).select(likeness(short, longer, 0.4), likeness(short, longer, 0.5))
+    assert tuple(found.first()) == (0.4, 0.0)
 
 
 def test_search_misses_no_similar_document(spark):

@@ -66,7 +66,7 @@ def test_groups_are_the_same_in_small_tiles_and_without_broadcasts(spark, as_if_
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(6)
     text, other, unnamed = prose(rng, 200), prose(rng, 200), prose(rng, 20)
-    rows = [(5, text), (3, edited(rng, text, 1)), (None, text), (7, other), (7, other), (None, unnamed), (None, unnamed)]
+    rows = [(5, text), (3, edited(rng, text, 1)), (None, text), *[(7, other)] * 2, *[(None, unnamed)] * 2]
     rows += [(8, ""), (9, ""), (10, None)]
     kept = drop_near_duplicates(documents(spark, rows))
     assert kept.columns == ["doc_id", "text"]

@@ -38,7 +38,8 @@ def test_odd_rows_and_weights(spark, as_if_huge):
     rng = random.Random(1)
     rows = [(doc_id, text, "") for doc_id, text in odd_documents()] + [(1, None, "blank"), (2, "a b", "unweighted")]
     rows += [(10 + number, prose(rng, rng.randint(1, 40)), None) for number in range(200)]
-    weights = spark.createDataFrame([("", 1.0), (None, 2.0), ("blank", 5.0), ("absent", 9.0)], "source string, weight double")
+    wanted = [("", 1.0), (None, 2.0), ("blank", 5.0), ("absent", 9.0)]
+    weights = spark.createDataFrame(wanted, "source string, weight double")
     mixture = mix_sources(with_clashing_columns(table(spark, rows), "key", "lot", "size"), weights, share=0.8)
     mixed, taken = mixture.rows.collect(), Counter()
     for row in mixed:
@@ -56,8 +57,10 @@ def test_empty_table(spark):
 
 def test_the_tree_deals_every_draw_once_and_evenly(spark):
     quotas = {"hot": 5_000, "some": 333, "one": 1, "none": 0}
-    dealt = bag(deal_quotas(spark.createDataFrame(quotas.items(), "key string, quota long"), 77, 0), "key", "draw", "shard")
-    assert sorted(row[:2] for row in dealt.elements()) == sorted((key, draw) for key in quotas for draw in range(quotas[key]))
+    per_source = spark.createDataFrame(quotas.items(), "key string, quota long")
+    dealt = bag(deal_quotas(per_source, n_shards=77, seed=0), "key", "draw", "shard")
+    every_draw = [(key, draw) for key in quotas for draw in range(quotas[key])]
+    assert sorted(row[:2] for row in dealt.elements()) == sorted(every_draw)
     assert set(Counter(shard for _, _, shard in dealt).values()) == {69, 70}
 
 

@@ -27,7 +27,8 @@ def tokenizer_pair(request, vocabulary):
 def test_cached_words_give_the_tokenizers_own_ids(tokenizer_pair, texts):
     caching, plain = tokenizer_pair
     ids = caching.encode(pa.array(texts))
-    assert [ids[row].tolist() for row in range(len(ids))] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[row].tolist() for row in range(len(ids))] == expected
 
 
 def test_every_id_lies_once_in_full_gapless_sequences(spark, vocabulary):
@@ -57,7 +58,8 @@ def test_empty_table(spark, vocabulary):
 
 def test_a_piece_goes_to_the_cheapest_sequence_not_the_emptiest():
     # Sequence 0 holds 8 tokens at a cost of 18.7, sequence 1 holds 9 at 15.8.
-    assert [(sequence, length) for sequence, *_, length in balance([4, 8, 2, 5], 12, 1)] == [(0, 8), (1, 5), (1, 4), (1, 2)]
+    placed = [(sequence, length) for sequence, *_, length in balance([4, 8, 2, 5], 12, 1)]
+    assert placed == [(0, 8), (1, 5), (1, 4), (1, 2)]
 
 
 def test_the_dearest_sequence_is_near_the_optimum_unlike_by_concatenation():

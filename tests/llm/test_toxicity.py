@@ -32,7 +32,8 @@ def test_held_out_accuracy_with_odd_rows_and_labels(spark):
     long_text = prose(rng, 50_000)
     rows = [(number, text, rng.choice(["en", "de", None])) for number, text in enumerate(texts)]
     rows += [(700, long_text, "xx"), (701, f"{long_text} nitwit", "xx"), *((*row, "en") for row in odd_documents())]
-    given = [(number, int(is_toxic[number])) for number in range(400)] + [(0, 0), (None, 1), (1, None), (2, 7), (8000, 1)]
+    given = [(number, int(is_toxic[number])) for number in range(400)]
+    given += [(0, 0), (None, 1), (1, None), (2, 7), (8000, 1)]
     docs = with_clashing_columns(table(spark, rows), "toxic", "Score", "language")
     found = classify_toxicity(docs, labels(spark, given), settings=SMALL).collect()
 
