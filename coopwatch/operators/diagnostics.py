@@ -1,14 +1,21 @@
 """What is wrong with the stored readings, and with the modules that send them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coopwatch.functions.values import all_finite, day_of, seconds_between
+from coopwatch.operators.cleaning import valid_readings
 from coopwatch.operators.columns import cast_to, to_long
 from coopwatch.operators.ordering import own_rows, sliced
 from coopwatch.operators.quantiles import describe
 from coopwatch.runtime import materialize
-from coopwatch.schema import ALL_SENSORS, READINGS, SENSORS, VALID_RANGES
+from coopwatch.schema import ALL_SENSORS, READING_KEYS, READINGS, SENSORS, VALID_RANGES
+
+_CLOCK_TYPE = "decimal(20, 6)"
+
+
+def _clock() -> Column:
+    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("hora"))
 
 
 def repeated_ids(readings: DataFrame) -> DataFrame:
@@ -28,10 +35,10 @@ def repeated_ids(readings: DataFrame) -> DataFrame:
 
 
 def resent_readings(readings: DataFrame) -> DataFrame:
-    """The measurements stored under more than one id, which cleaning does not take for repeats."""
+    """The valid measurements stored under more than one id, which cleaning does not take for repeats."""
     measurement = [name for name in READINGS if name != "id_lectura"]
     return (
-        cast_to(readings, READINGS)
+        valid_readings(readings)
         .groupBy(*measurement)
         .agg(F.min("id_lectura").alias("first_id"), F.max("id_lectura").alias("last_id"), F.count("*").alias("n_rows"))
         .where("first_id < last_id")
@@ -62,11 +69,17 @@ def sensor_faults(readings: DataFrame) -> DataFrame:
 
 
 def stuck_days(readings: DataFrame, min_values: int = 5) -> DataFrame:
-    """The days on which a module's sensor gave at least ``min_values`` finite values, all the same.
+    """The days on which a module's sensor gave at least ``min_values`` usable values, all the same.
 
-    A stuck sensor passes cleaning, and a model soon takes its value for normal.
+    A stuck sensor passes cleaning, and a model soon takes its value for normal. Copies of a row count
+    once, and error codes outside the sensor's range not at all.
     """
-    values = to_long(readings, ["modulo", "hora"], SENSORS, "variable", "x").where(all_finite("x"))
+    in_range = {
+        name: F.when(F.col(name).between(low, float("inf") if high is None else high), F.col(name))
+        for name, (low, high) in VALID_RANGES.items()
+    }
+    usable = cast_to(readings, READINGS).distinct().withColumns(in_range)
+    values = to_long(usable, ["modulo", "hora"], SENSORS, "variable", "x").where(all_finite("x"))
     return (
         values.groupBy("modulo", day_of("hora"), "variable")
         .agg(F.min("x").alias("valor"), F.max("x").alias("highest"), F.count("*").alias("n_values"))
@@ -78,16 +91,20 @@ def stuck_days(readings: DataFrame, min_values: int = 5) -> DataFrame:
 def silences(readings: DataFrame, min_hours: int = 24) -> DataFrame:
     """The spells of at least ``min_hours`` in which a module sent nothing, valid or not.
 
-    A spell that has not ended is measured up to the latest reading of any module, and its
-    ``silent_until`` is null. No spell fits inside a clock hour, so a module's window sees one row
-    per hour however many readings it sends.
+    A module's own clock may be reset or its readings late, so it counts as heard when a reading
+    arrived: at the latest ``hora`` of any reading up to that id. A spell that has not ended is measured
+    up to the last arrival, and its ``silent_until`` is null. No spell fits inside a clock hour, so a
+    module's window sees one row per hour however many readings it sends.
     """
-    timed = readings.dropna(subset=["modulo", "hora"])
+    sent = readings.select(*READING_KEYS).dropna()
+    arrivals = sliced(sent, ["id_lectura", "hora"])
+    behind = arrivals.running_max(_clock(), _CLOCK_TYPE) - _clock()
+    timed = own_rows(arrivals.rows.withColumn("hora", F.col("hora") + behind.cast("interval second")))
     active = timed.groupBy("modulo", day_of("hora"), F.hour("hora")).agg(
         F.min("hora").alias("first_heard"), F.max("hora").alias("silent_from")
     )
     next_heard = F.lead("first_heard").over(Window.partitionBy("modulo").orderBy("first_heard"))
-    end = F.coalesce("silent_until", timed.agg(F.max("hora")).scalar())
+    end = F.coalesce("silent_until", sent.agg(F.max("hora")).scalar())
     return (
         active.select("modulo", "silent_from", next_heard.alias("silent_until"))
         .withColumn("hours", seconds_between(F.col("silent_from"), end).cast("double") / 3600)
@@ -101,9 +118,8 @@ def lateness_by_module(readings: DataFrame) -> DataFrame:
     Arrival order is id order. The rows of one id are taken in time order, so they never make each
     other late, and one running maximum serves for all rows.
     """
-    clock = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("hora"))
     arrivals = sliced(readings.select("id_lectura", "hora", "modulo"), ["id_lectura", "hora"])
-    behind = F.floor(arrivals.running_max(clock, "decimal(20, 6)") - clock).cast("bigint")
+    behind = F.floor(arrivals.running_max(_clock(), _CLOCK_TYPE) - _clock()).cast("bigint")
     measured = own_rows(arrivals.rows.withColumn("behind", behind))
     lateness = materialize(measured.selectExpr("modulo", "nullif(behind, 0) AS seconds"))
     return describe(lateness, ["modulo"], "seconds", {"median_late_seconds": 0.5}).selectExpr(

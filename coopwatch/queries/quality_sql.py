@@ -3,6 +3,7 @@
 from coopwatch.queries.common_sql import (
     BATCH_FEATURES,
     FEATURES,
+    IS_VALID,
     KEYS,
     SENSORS,
     SIX_SENSORS,
@@ -62,16 +63,18 @@ LATE_READINGS = """
 
 RESENT_READINGS = f"""
     SELECT modulo, hora, min(id_lectura) AS first_id, max(id_lectura) AS last_id, count(*) AS n_rows
-    FROM ({STORED}) GROUP BY modulo, hora, {SIX_SENSORS} HAVING count(DISTINCT id_lectura) > 1"""
+    FROM ({STORED}) WHERE {IS_VALID} GROUP BY modulo, hora, {SIX_SENSORS} HAVING count(DISTINCT id_lectura) > 1"""
 
 STUCK_SENSOR_DAYS = f"""
     SELECT modulo, hora::DATE AS dia, variable, any_value(x) AS valor, count(*) AS n_values
-    FROM readings UNPIVOT (x FOR variable IN ({SENSORS})) WHERE isfinite(x)
+    FROM (SELECT DISTINCT * FROM ({STORED})) UNPIVOT (x FOR variable IN ({SENSORS}))
+    WHERE CASE variable WHEN 'temperatura' THEN x BETWEEN 15 AND 45 WHEN 'humedad' THEN x BETWEEN 0 AND 100
+                        ELSE x >= 0 AND isfinite(x) END
     GROUP BY ALL HAVING count(DISTINCT x) = 1 AND count(*) >= 5"""
 
 MODULE_SILENCES = """
     SELECT * FROM (
         SELECT *, epoch(coalesce(silent_until, (SELECT max(hora) FROM readings)) - silent_from) / 3600 AS hours
         FROM (SELECT modulo, hora AS silent_from, lead(hora) OVER (PARTITION BY modulo ORDER BY hora) AS silent_until
-              FROM readings))
+              FROM (SELECT modulo, max(hora) OVER (ORDER BY id_lectura, hora) AS hora FROM readings)))
     WHERE hours >= 24"""

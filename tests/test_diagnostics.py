@@ -1,5 +1,5 @@
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from coopwatch.operators import diagnostics
 from tests.samples import START, Reading, steady_readings, table
@@ -33,6 +33,20 @@ def test_silences_are_measured_on_the_clock_and_may_be_open(spark):
     assert_same_rows(diagnostics.silences(readings), [(1, times[0.5], times[24.5], 24.0), (2, times[0], None, 48.25)])
 
 
+def test_an_invalid_resend_does_not_count(spark):
+    assert diagnostics.resent_readings(table(spark, [Reading(1, co=-1.0), Reading(2, co=-1.0)])).count() == 0
+
+
+def test_copies_of_a_row_and_error_codes_make_no_sensor_stuck(spark):
+    failing = [row._replace(modulo=2, temperatura=-127.0) for row in steady_readings(6)]
+    assert diagnostics.stuck_days(table(spark, [Reading(1)] * 5 + failing)).count() == 0
+
+
+def test_a_reset_clock_is_no_silence(spark):
+    readings = [Reading(1), Reading(2, hora=datetime(2000, 1, 1)), Reading(3, hora=START + timedelta(hours=1))]
+    assert diagnostics.silences(table(spark, readings)).count() == 0
+
+
 def test_lateness_counts_only_lower_ids_and_whole_seconds(spark):
     seconds = [(1, 1, 7200), (1, 2, 0), (2, 1, 7199.5), (3, 1, 7189.1), (3, 1, 9000), (3, 1, 8000), (4, 1, 3600)]
     readings = [Reading(number, module, START + timedelta(seconds=offset)) for number, module, offset in seconds]
