@@ -20,8 +20,8 @@ Nodes = Mapping[str, np.ndarray]
 LEAF = -1
 _EULER_GAMMA = 0.5772156649
 
-# Means of equal values can differ in the last bit. A spread this far below the node's widest one
-# is such noise, and splitting on it would make trees depend on the order of summation.
+# Means of equal values can differ in the last bit. A spread this far below both the z-score's own size
+# and the node's widest spread is such noise; splitting on it would make trees depend on the order of summation.
 _NOISE = 1e-12
 
 # Rows times trees walked at once; small enough for the working arrays to stay in the CPU cache.
@@ -103,7 +103,7 @@ def _choose_splits(points: np.ndarray, count: np.ndarray, random: np.random.Gene
     starts = np.cumsum(count) - count
     low = np.minimum.reduceat(points, starts, axis=1)
     high = np.maximum.reduceat(points, starts, axis=1)
-    varies = high - low > _NOISE * (high - low).max(axis=0)
+    varies = high - low > _NOISE * np.minimum(np.abs(high) + 1, (high - low).max(axis=0))
     feature = np.where(varies, random.random(varies.shape), -1).argmax(axis=0)
     low, high = (side[feature, np.arange(len(count))] for side in (low, high))
     threshold = np.minimum(low + random.random(len(count)) * (high - low), np.nextafter(high, low))

@@ -22,6 +22,13 @@ def test_a_value_on_the_threshold_goes_left():
     assert -(2 ** -trees.relative_path(paths, 4)) == pytest.approx([-0.437660, -0.687744], abs=1e-6)
 
 
+def test_a_huge_value_does_not_hide_the_other_features():
+    points = np.random.default_rng(0).normal(size=(50, 3))
+    points[0, 0] = 1e14
+    nodes = trees.grow_from_pool(points, len(points), n_trees=100, size=len(points), seed=0)
+    assert np.bincount(nodes["feature_no"][nodes["node_no"] == 1], minlength=3).min() > 15
+
+
 @settings(database=None, deadline=None)
 @given(small_tables, st.integers(0, 99))
 def test_every_node_describes_the_rows_that_reach_it(points, seed):
