@@ -10,18 +10,21 @@ from pyspark.sql import SparkSession
 
 from coopwatch.functions.parsing import TIME_FORMAT
 from coopwatch.operators.cleaning import conform_readings
+from coopwatch.operators.columns import require_columns
 from coopwatch.operators.forest import ForestSettings
+from coopwatch.operators.reports import conform_zscores
 from coopwatch.plans.detect import detect
 from coopwatch.plans.end_to_end import STAGES, analyse_export
 from coopwatch.plans.load import extract_by_day, load_export, load_uploads, merge_export
 from coopwatch.plans.prepare import prepare
 from coopwatch.plans.report import write_report
-from coopwatch.plans.training import rescore
-from coopwatch.sources.csv_files import read_cells
+from coopwatch.plans.training import rescore, train_on_zscores
+from coopwatch.schema import FEATURES
+from coopwatch.sources.csv_files import CsvSource, read_cells, write_csv
 from coopwatch.sources.database import DatabaseTable
 from coopwatch.sources.models import ModelStore
 from coopwatch.sources.tables import DailyTable, FolderTable, Table
-from coopwatch.streaming.feed import DEFAULT_INTERVAL, Feed
+from coopwatch.streaming.feed import DEFAULT_INTERVAL, BatchTable, Feed
 from coopwatch.streaming.monitor import start_monitor
 from coopwatch.streaming.polling import start_polling, work_off_backlog
 from coopwatch.streaming.uploads import start_upload_loader
@@ -46,32 +49,34 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     """Append the usable lines of a CSV export to a readings table."""
     quarantine = _table(args, args.quarantine) if args.quarantine else None
     target = _table(args, args.readings)
-    load_export(spark, args.csv, target, quarantine, multi_line=not args.single_line, time_format=args.time_format)
+    load_export(spark, args.csv, target, quarantine, time_format=args.time_format)
 
 
 def _load_uploads(spark: SparkSession, args: Arguments) -> None:
     """Append a folder of CSV files, each with its own header, to a table."""
-    load_uploads(spark, args.folder, _table(args, args.readings))
+    target, refusals = _table(args, args.readings), _table(args, args.refused or f"{args.folder.rstrip('/')}.refused")
+    load_uploads(spark, args.folder, target, refusals, with_file_name=args.file_names, time_format=args.time_format)
 
 
 def _watch_uploads(spark: SparkSession, args: Arguments) -> None:
     """Load CSV files as they land in a folder, each distinct reading once."""
-    start_upload_loader(spark, _feed(args), _table(args, args.readings)).awaitTermination()
+    start_upload_loader(spark, _feed(args), _table(args, args.readings), args.time_format).awaitTermination()
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a CSV export by reading id into a folder that is divided by day."""
-    merge_export(read_cells(spark, args.csv, position="line_no"), DailyTable(args.folder))
+    merge_export(read_cells(spark, args.csv, position="line_no"), DailyTable(args.folder), args.time_format)
 
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
-    """Copy a readings table to a folder divided by day."""
-    extract_by_day(spark, _table(args, args.readings), DailyTable(args.folder)).orderBy("dia").show(100)
+    """Copy a readings table to a folder divided by day, with figures per day in FOLDER.figures."""
+    figures = extract_by_day(spark, _table(args, args.readings), DailyTable(args.folder))
+    write_csv(figures.orderBy("dia"), f"{args.folder.rstrip('/')}.figures")
 
 
 def _prepare(spark: SparkSession, args: Arguments) -> None:
     """Write the standardized features of a readings table, with their scaler and profile."""
-    prepare(spark, _table(args, args.readings), args.output, per_module=args.per_module, as_csv=not args.parquet)
+    prepare(spark, _table(args, args.readings), args.output, per_module=args.per_module)
 
 
 def _detect(spark: SparkSession, args: Arguments) -> None:
@@ -79,6 +84,13 @@ def _detect(spark: SparkSession, args: Arguments) -> None:
     detect(spark, _table(args, args.readings), args.prepared, args.output, _table(args, args.anomalies), _forest(args))
 
 
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Train a model on any CSV file of the eleven z-scores, and score its rows by their position."""
+    zscores = require_columns(conform_zscores(CsvSource.open(spark, args.zscores).cells("row_no")), FEATURES)
+    _, scored = train_on_zscores(zscores, ModelStore(f"{args.output}/models"), _forest(args))
+    write_csv(scored.orderBy("row_no"), f"{args.output}/results")
+
+
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score a readings table with the deployed model, without training."""
     readings = conform_readings(_table(args, args.readings).read(spark))
@@ -87,12 +99,12 @@ def _score(spark: SparkSession, args: Arguments) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Write the reports and chart tables for a results file and its z-scores."""
-    write_report(spark, args.results, args.zscores, args.output)
+    write_report(spark, args.results, args.zscores, args.output, args.time_format)
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> None:
-    """Run load, prepare, detect and report on a CSV export, and rank the modules."""
-    analyse_export(spark, args.csv, args.output, _forest(args), args.start_at).orderBy("module_rank").show()
+    """Run load, prepare, detect and report on a CSV export, and rank the modules in OUTPUT/module_ranking."""
+    analyse_export(spark, args.csv, args.output, _forest(args), args.start_at, args.time_format)
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
@@ -101,13 +113,13 @@ def _monitor(spark: SparkSession, args: Arguments) -> None:
 
 
 def _poll(spark: SparkSession, args: Arguments) -> None:
-    """Raise alerts for readings that are added to a table."""
+    """Raise alerts for readings that are added to a table, with figures per cycle in STATE/cycles."""
     readings, alerts = _table(args, args.readings), _table(args, args.alerts)
-    model = ModelStore(args.models).load(spark)
+    model, metrics = ModelStore(args.models).load(spark), BatchTable(f"{args.state}/cycles")
     if args.once:
-        work_off_backlog(spark, readings, model, alerts, args.state)
+        work_off_backlog(spark, readings, model, alerts, args.state, metrics)
     else:
-        start_polling(spark, readings, model, alerts, args.state, interval=args.interval).awaitTermination()
+        start_polling(spark, readings, model, alerts, args.state, metrics, args.interval).awaitTermination()
 
 
 def _table(args: Arguments, location: str) -> Table:
@@ -150,21 +162,25 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(positional)
         return command
 
-    load = add("load", _load, "csv readings")
+    timed = argparse.ArgumentParser(add_help=False)
+    timed.add_argument("--time-format", default=TIME_FORMAT, help="for example 'dd/MM/yyyy HH:mm'")
+
+    load = add("load", _load, "csv readings", timed)
     load.add_argument("--quarantine", metavar="TABLE", help="where to keep the lines that are dropped")
-    load.add_argument("--single-line", action="store_true", help="no cell has a line break, so files can be split")
-    load.add_argument("--time-format", default=TIME_FORMAT, help="for example 'dd/MM/yyyy HH:mm'")
-    add("load-uploads", _load_uploads, "folder readings")
-    add("watch-uploads", _watch_uploads, "folder readings", continuous)
-    add("merge", _merge, "csv folder")
+    uploads = add("load-uploads", _load_uploads, "folder readings", timed)
+    uploads.add_argument("--refused", metavar="TABLE", help="where to list refused files; by default FOLDER.refused")
+    uploads.add_argument("--file-names", action="store_true", help="store each reading's file_name with it")
+    add("watch-uploads", _watch_uploads, "folder readings", continuous, timed)
+    add("merge", _merge, "csv folder", timed)
     add("extract", _extract, "readings folder")
     preparation = add("prepare", _prepare, "readings output")
     preparation.add_argument("--per-module", action="store_true", help="treat each module as a series of its own")
-    preparation.add_argument("--parquet", action="store_true", help="write the z-scores as Parquet instead of CSV")
     add("detect", _detect, "readings prepared output anomalies", forest)
+    add("train", _train, "zscores output", forest)
     add("score", _score, "readings models output")
-    add("report", _report, "results zscores output")
-    add("analyse", _analyse, "csv output", forest).add_argument("--start-at", choices=STAGES, default=STAGES[0])
+    add("report", _report, "results zscores output", timed)
+    analyse = add("analyse", _analyse, "csv output", forest, timed)
+    analyse.add_argument("--start-at", choices=STAGES, default=STAGES[0])
     add("monitor", _monitor, "folder models alerts", continuous)
     add("poll", _poll, "readings models alerts", continuous)
     return parser

@@ -9,20 +9,22 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from coopwatch.runtime import rows_per_task
+from coopwatch.runtime import materialize, rows_per_task
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
 
-# These three bound the sample and the collected cuts, however large the table is.
-_MAX_SLICES = 32_768
 _SAMPLED_KEYS_PER_SLICE = 300
 _SLICE_TO_OVERLAP = 20
 
+# The sample is itself ranked in slices of this size, whose cuts take a far smaller sample in turn.
+_SAMPLE_SLICE_ROWS = 500_000
+
 # Below this, a slice is not worth a task of its own.
 _MIN_SLICE_ROWS = 4_000
 
@@ -53,11 +55,11 @@ class Cuts:
         if self.n_slices == 1:
             return rows.repartition(1).withColumns({SLICE: F.spark_partition_id(), BORROWED: F.lit(False)})
         if not self.handovers:
-            return _count_marks_passed(rows, self.key, self.starts, SLICE).withColumn(BORROWED, F.lit(False))
+            return count_marks_passed(rows, self.key, self.starts, SLICE).withColumn(BORROWED, F.lit(False))
         # Handovers and starts alternate, so a row that has passed an odd number of them is in two slices.
         marks = [mark for pair in zip(self.handovers, self.starts) for mark in pair]
         return (
-            _count_marks_passed(rows, self.key, marks, "_passed")
+            count_marks_passed(rows, self.key, marks, "_passed")
             .withColumn(SLICE, F.expr("explode(sequence(int(_passed div 2), int((_passed + 1) div 2)))"))
             .withColumn(BORROWED, F.expr(f"{SLICE} > _passed div 2"))
             .drop("_passed")
@@ -78,7 +80,7 @@ def find_cuts(
     """
     n_rows = rows.count() if n_rows is None else n_rows
     slice_rows = slice_rows or _fitting_size(rows.sparkSession, n_rows)
-    n_slices = min(math.ceil(n_rows / slice_rows), _MAX_SLICES)
+    n_slices = math.ceil(n_rows / slice_rows)
     if n_slices <= 1:
         return Cuts(key, slice_rows)
 
@@ -86,8 +88,9 @@ def find_cuts(
     # all slices keeps chance from adding a last one with hardly any rows.
     stride = max(_SAMPLED_KEYS_PER_SLICE, _SLICE_TO_OVERLAP * overlap)
     stride = max(min(stride, slice_rows), overlap)
-    sample = rows.selectExpr(*key).sample(fraction=min((n_slices - 0.3) * stride / n_rows, 1.0), seed=0)
-    marks, sample_size = _pick_keys(sample, f"key_no % {stride} IN (0, {stride - overlap})")
+    n_sampled = min(math.ceil((n_slices - 0.3) * stride), n_rows)
+    sample = rows.selectExpr(*key).sample(fraction=n_sampled / n_rows, seed=0)
+    marks, sample_size = _pick_keys(sample, n_sampled, f"key_no % {stride} IN (0, {stride - overlap})")
 
     firsts = [number for number in sorted(marks) if number and number % stride == 0]
     begins = [0, *(marks[number - overlap].rows_before for number in firsts)]
@@ -115,26 +118,36 @@ def _fitting_size(spark: SparkSession, n_rows: int) -> int:
     return max(math.ceil(n_rows / (waves * cores)), 1)
 
 
-def _pick_keys(sample: DataFrame, is_wanted: str) -> tuple[dict[int, Row], int]:
-    """Sort the bounded sample in one task; return the wanted distinct keys by number, and its size."""
+def _pick_keys(sample: DataFrame, n_rows: int, is_wanted: str) -> tuple[dict[int, Row], int]:
+    """Rank a sample of roughly ``n_rows``; return the wanted distinct keys by number, and its exact size."""
     key = ", ".join(sample.columns)
-    in_order = f"OVER (PARTITION BY _task ORDER BY {key})"
-    ranked = (
-        sample.repartition(1)
-        .selectExpr("*", "spark_partition_id() AS _task")
-        .selectExpr(
-            f"to_json(struct({key}), {_JSON_OPTIONS}) AS key",
-            f"dense_rank() {in_order} - 1 AS key_no",
-            f"rank() {in_order} - 1 AS rows_before",
-            f"row_number() {in_order} AS rows_so_far",
-            f"lead(false, 1, true) {in_order} AS is_last",
-        )
+    keys_before = rows_before = [0]
+    if n_rows > _SAMPLE_SLICE_ROWS:
+        sample = materialize(sample)
+    cuts = find_cuts(sample, sample.columns, n_rows=n_rows, slice_rows=_SAMPLE_SLICE_ROWS)
+    distributed = cuts.distribute(cuts.assign(sample))
+    if cuts.n_slices > 1:
+        counts = distributed.groupBy(SLICE).agg(F.expr(f"struct(count(DISTINCT struct({key})), count(*))"))
+        per_slice = dict(counts.collect())
+        sizes = zip(*(per_slice.get(number, (0, 0)) for number in range(cuts.n_slices)))
+        keys_before, rows_before = (list(accumulate(each, initial=0)) for each in sizes)
+
+    def counted_on(before: Sequence[int], rank: str) -> str:
+        earlier = f"get({array_literal(list(map(str, before)), 'bigint')}, {SLICE})"
+        return f"{earlier} + {rank} OVER (PARTITION BY {SLICE} ORDER BY {key})"
+
+    ranked = distributed.selectExpr(
+        f"to_json(struct({key}), {_JSON_OPTIONS}) AS key",
+        f"{counted_on(keys_before, 'dense_rank()')} - 1 AS key_no",
+        f"{counted_on(rows_before, 'rank()')} - 1 AS rows_before",
+        f"{counted_on(rows_before, 'row_number()')} AS rows_so_far",
+        f"lead(false, 1, true) OVER (PARTITION BY {SLICE} ORDER BY {key}) AS is_last",
     )
     found = ranked.where(f"is_last OR (rows_so_far = rows_before + 1 AND {is_wanted})").collect()
     return {row.key_no: row for row in found}, max((row.rows_so_far for row in found), default=0)
 
 
-def _count_marks_passed(rows: DataFrame, key: Sequence[str], marks: Sequence[str], name: str) -> DataFrame:
+def count_marks_passed(rows: DataFrame, key: Sequence[str], marks: Sequence[str], name: str) -> DataFrame:
     """Add the number of sorted ``marks`` at or below each row's key.
 
     This is a binary search with one projection per bit of the answer, so the generated code stays

@@ -1,23 +1,27 @@
-"""The cycles in which a polling monitor works through a table, all computed at once.
+"""The cycles in which a polling monitor works through a table, thousands computed at once.
 
 A cycle takes the rows of the next ``IDS_PER_CYCLE`` ids above the cursor, with those of the
 ``CONTEXT_IDS`` ids before them as context, and derives features on that block alone. Which block a
-row belongs to follows from the rank of its id, so a backlog needs no loop.
+row belongs to follows from the rank of its id. Only the distinct ids are ranked; the rows are then
+placed by the ids at which cycles start, and shuffled once.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coopwatch.operators.cleaning import is_valid
+from coopwatch.operators.cuts import count_marks_passed
 from coopwatch.operators.features import LOOKBACK, drop_incomplete, features_from_lags, with_lags
 from coopwatch.operators.live_features import CONTEXT_IDS, context_ids
-from coopwatch.operators.ordering import sliced, with_dense_rank
+from coopwatch.operators.ordering import distinct_with_position, sliced
 from coopwatch.runtime import materialize_and_count
 from coopwatch.schema import FEATURE_ROWS, READING_KEYS, SENSORS, SERIES_ORDER
 
 IDS_PER_CYCLE = 5_000
+CYCLES_PER_PASS = 20_000
 
 CYCLE_FIGURES = dict.fromkeys(
     ("cycle_no", "first_id", "last_id", "n_read", "n_context", "n_scored", "n_flagged"), "bigint"
@@ -30,18 +34,32 @@ class Cycles:
 
     blocks: DataFrame
     n_rows: int
+    last_cycle: int
+    last_id: int
 
     @classmethod
-    def after(cls, readings: DataFrame, cursor: int, ids_per_cycle: int = IDS_PER_CYCLE) -> "Cycles":
-        """The cycles, numbered from 1, that take up all readings above ``cursor``."""
+    def after(
+        cls,
+        readings: DataFrame,
+        cursor: int,
+        ids_per_cycle: int = IDS_PER_CYCLE,
+        cycles_done: int = 0,
+        cycles_per_pass: int = CYCLES_PER_PASS,
+    ) -> Iterator["Cycles"]:
+        """The cycles that take up all readings above ``cursor``, numbered on from ``cycles_done``, pass by pass."""
         context = context_ids(readings.where(f"id_lectura <= {cursor}"))
         seen = readings.where(f"id_lectura >= {context[0]}" if context else f"id_lectura > {cursor}")
-        ranked = with_dense_rank(seen.select(*READING_KEYS, *SENSORS), "id_lectura", "_rank")
-        place = f"(_rank - {len(context)})"
-        first, last = f"greatest({place}, 0) div {ids_per_cycle}", f"({place} + {CONTEXT_IDS}) div {ids_per_cycle}"
-        blocks = ranked.withColumn("cycle_no", F.expr(f"explode(sequence({first} + 1, {last} + 1))"))
-        is_new = F.expr(f"{place} >= (cycle_no - 1) * {ids_per_cycle}")
-        return cls(*materialize_and_count(blocks.withColumn("is_new", is_new).drop("_rank")))
+        ranges, n_cycles = materialize_and_count(_id_ranges(seen, len(context), ids_per_cycle))
+        for done in range(0, n_cycles, cycles_per_pass):
+            in_pass = sorted(ranges.where(F.col("cycle").between(done, done + cycles_per_pass - 1)).collect())
+            _, context_starts, starts, ends = zip(*in_pass)
+            rows = seen.where(F.col("id_lectura").between(context_starts[0], ends[-1])).select(*READING_KEYS, *SENSORS)
+            for name, marks in {"_own": starts, "_last": context_starts}.items():
+                rows = count_marks_passed(rows, ["id_lectura"], [f'{{"id_lectura":{mark}}}' for mark in marks], name)
+            blocks = rows.withColumn("_cycle", F.expr("explode(sequence(greatest(_own, 1), _last))")).selectExpr(
+                *READING_KEYS, *SENSORS, f"_cycle + {cycles_done + done}L AS cycle_no", "_cycle = _own AS is_new"
+            )
+            yield cls(*materialize_and_count(blocks), cycles_done + done + len(in_pass), ends[-1])
 
     def features(self) -> DataFrame:
         """The complete feature rows of the new readings, each with its ``cycle_no``."""
@@ -54,7 +72,7 @@ class Cycles:
         events = self.blocks.select("cycle_no", "id_lectura", "is_new").unionByName(
             scored.select("cycle_no", "anomalia"), allowMissingColumns=True
         )
-        per_cycle = events.groupBy("cycle_no").agg(
+        return events.groupBy("cycle_no").agg(
             F.expr("min(id_lectura) FILTER (WHERE is_new) AS first_id"),
             F.expr("max(id_lectura) FILTER (WHERE is_new) AS last_id"),
             F.expr("count_if(is_new) AS n_read"),
@@ -62,4 +80,13 @@ class Cycles:
             F.expr("count(anomalia) AS n_scored"),
             F.expr("count_if(anomalia = 1) AS n_flagged"),
         )
-        return per_cycle.where("n_read > 0")
+
+
+def _id_ranges(seen: DataFrame, n_context: int, ids_per_cycle: int) -> DataFrame:
+    """Per ``cycle`` from 0, the first id of its context, and its own first and last id."""
+    ids = distinct_with_position(seen.select("id_lectura"), ["id_lectura"], "_rank")
+    place = f"(_rank - {n_context})"
+    first, last = f"greatest({place}, 0) div {ids_per_cycle}", f"({place} + {CONTEXT_IDS}) div {ids_per_cycle}"
+    per_cycle = ids.withColumn("cycle", F.expr(f"explode(sequence({first}, {last}))")).groupBy("cycle")
+    start = F.expr(f"min(id_lectura) FILTER (WHERE {place} >= cycle * {ids_per_cycle}) AS start")
+    return per_cycle.agg(F.min("id_lectura"), start, F.max("id_lectura")).where("start IS NOT NULL")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coopwatch.functions import trees
 from coopwatch.operators.quantiles import exact_quantiles
 from coopwatch.operators.scaling import Scaler, fit_scaler
-from coopwatch.runtime import materialize
+from coopwatch.runtime import materialize, rows_per_task
 from coopwatch.schema import FEATURES, NODES, READING_HASH, ddl
 
 PACKED_NODES = f"struct<{', '.join(f'{name}: array<{kind}>' for name, kind in NODES.items())}>"
@@ -108,7 +108,9 @@ def explain_scores(zscores: DataFrame, model: Model) -> DataFrame:
     return with_verdict(scored, F.col("raw_score") - model.score_offset)
 
 
-def grow_forests(zscores: DataFrame, keys: Sequence[str], identity: str, settings: ForestSettings) -> DataFrame:
+def grow_forests(
+    zscores: DataFrame, keys: Sequence[str], identity: str, settings: ForestSettings, n_groups: int = 1
+) -> DataFrame:
     """One row per group and seed: the keys, ``seed``, ``max_samples`` and the packed ``nodes``.
 
     Each row of ``zscores`` carries its ``seed`` and its group's size ``n_rows``. Rows are shuffled
@@ -133,7 +135,9 @@ def grow_forests(zscores: DataFrame, keys: Sequence[str], identity: str, setting
     pools = drawn.where(f"shiftrightunsigned(_draw, 11) / {2.0**53}D < {pool_size}D / n_rows")
     if keys:
         # A small group costs as much to grow on as a large one, so tasks must not be merged by size.
-        pools = pools.repartition(zscores.sparkSession.sparkContext.defaultParallelism, *group)
+        spark = zscores.sparkSession
+        n_tasks = max(spark.sparkContext.defaultParallelism, int(n_groups * min(pool_size / rows_per_task(spark), 1)))
+        pools = pools.repartition(n_tasks, *group)
     return pools.groupBy(*group).applyInArrow(grow, ddl(layout))
 
 

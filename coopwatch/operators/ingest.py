@@ -15,14 +15,11 @@ from coopwatch.functions.parsing import (
 )
 from coopwatch.operators.columns import normalize_names, require_columns
 from coopwatch.operators.joins import Lookup
+from coopwatch.runtime import materialize_and_measure
 from coopwatch.schema import READING_KEYS, READINGS
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Ids are looked up in stretches of 2 ** 28, unless there are too many of those for a filter.
-_STRETCH_BITS = 28
-_MAX_STRETCHES = 200
-
 
 def _parsed(name: str, time_format: str = TIME_FORMAT) -> Column:
     if name == "hora":
@@ -45,11 +42,13 @@ def parse_readings(lines: DataFrame, keep: Sequence[str] = (), time_format: str
     return _checked(lines).select(*keep, F.inline(F.array(typed))).dropna(subset=READING_KEYS)
 
 
-def latest_versions(lines: DataFrame) -> DataFrame:
+def latest_versions(lines: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
     """One typed reading per id: that of its usable line with the highest ``line_no``."""
     values = F.struct(*(name for name in READINGS if name != "id_lectura"))
-    readings = parse_readings(lines, keep=["line_no"])
-    return readings.groupBy("id_lectura").agg(F.max_by(values, "line_no").alias("last")).select("id_lectura", "last.*")
+    readings = parse_readings(lines, ["line_no"], time_format)
+    # An export may bring its own line numbers, as text.
+    last = F.max_by(values, F.struct(F.col("line_no").try_cast("bigint")))
+    return readings.groupBy("id_lectura").agg(last.alias("last")).select("id_lectura", "last.*")
 
 
 def rejected_lines(lines: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
@@ -109,7 +108,7 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     )
 
 
-def parse_uploads(uploads: DataFrame, headers: DataFrame) -> DataFrame:
+def parse_uploads(uploads: DataFrame, headers: DataFrame, time_format: str = TIME_FORMAT) -> DataFrame:
     """``file_name`` and the typed readings of all accepted files, each read by its own header.
 
     Lines are parsed where they were read, so a long file takes no longer than many short ones.
@@ -118,18 +117,18 @@ def parse_uploads(uploads: DataFrame, headers: DataFrame) -> DataFrame:
     layouts = Lookup.of(headers.where("accepted").select("file_name", "places"), ["file_name"])
     split = layouts.join(uploads).select("file_name", "places", split_cells(F.col("line_text")).alias("cells"))
     cells = [f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(READINGS)]
-    return parse_readings(split.selectExpr("file_name", *cells), keep=["file_name"])
+    return parse_readings(split.selectExpr("file_name", *cells), ["file_name"], time_format)
 
 
 def unseen_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``readings`` that ``stored`` does not hold, null being equal to null.
 
-    Of ``stored``, only the stretches of ids that the readings fall in are read, so that one stray id
-    does not pull in the whole table. ``readings`` is read twice.
+    Of ``stored``, only the range of the readings' ids is read, and only the rows with one of those ids
+    are compared. ``readings`` is read twice.
     """
-    stretch = F.expr(f"shiftright(id_lectura, {_STRETCH_BITS})")
-    spans = readings.groupBy(stretch).agg(F.min("id_lectura"), F.max("id_lectura")).take(_MAX_STRETCHES + 1)
-    if len(spans) <= _MAX_STRETCHES:
-        stored = stored.where(" OR ".join(f"id_lectura BETWEEN {low} AND {high}" for _, low, high in spans) or "false")
+    figures = F.count("*"), F.min("id_lectura"), F.max("id_lectura")
+    ids, (n_ids, lowest, highest) = materialize_and_measure(readings.select("id_lectura").distinct(), *figures)
+    in_range = stored.where(F.col("id_lectura").between(lowest, highest))
+    stored = Lookup(ids, ["id_lectura"], n_ids).join(in_range, "left_semi")
     both = readings.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
     return both.groupBy(*READINGS).agg(F.bool_or("is_stored").alias("seen")).where("NOT seen").drop("seen")

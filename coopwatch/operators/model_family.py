@@ -17,7 +17,7 @@ from coopwatch.operators.forest import ForestSettings, grow_forests, score_of_re
 from coopwatch.operators.joins import Lookup
 from coopwatch.operators.quantiles import exact_quantiles
 from coopwatch.operators.scaling import fit_scalers
-from coopwatch.runtime import materialize, rows_per_task
+from coopwatch.runtime import materialize, materialize_and_measure, rows_per_task
 from coopwatch.schema import FEATURES, READING_HASH, VERDICT, ddl
 
 # A copy of a model weighs about as much as a tenth of this many rows.
@@ -64,7 +64,7 @@ def train_family(
     zscores = scalers.join(features).selectExpr(
         *keys, READING_HASH, "n_rows", f"bigint({settings.seed}) AS seed", *standardized
     )
-    forests = materialize(grow_forests(zscores, keys, READING_HASH, settings))
+    forests = materialize(grow_forests(zscores, keys, READING_HASH, settings, scalers.size))
     models = scalers.join(forests)
 
     uncalibrated = models.withColumn("score_offset", F.lit(0.0))
@@ -79,7 +79,11 @@ def _walk(features: DataFrame, models: DataFrame, keys: Sequence[str], keep: Seq
     """The ``keep`` columns, the raw score ``_raw`` and the model's ``_offset``. Reads ``features`` twice."""
     keys, keep = list(keys), list(keep)
     shard_rows = min(_SHARD_ROWS, rows_per_task(features.sparkSession))
-    shards = Lookup.of(features.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {shard_rows}) AS _shards")), keys)
+    sizes = features.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {shard_rows}) AS _shards"))
+    sizes, (n_groups, lowest, highest) = materialize_and_measure(sizes, F.count("*"), F.min(keys[0]), F.max(keys[0]))
+    shards = Lookup(sizes, keys, n_groups)
+    # This filter reaches the scan of a stored family, which the join alone would not.
+    models = models.where(F.col(keys[0]).between(lowest, highest))
     # The rows are materialized, so a task that is run again numbers them the same way.
     rows = shards.join(features.withColumn("_shard", F.xxhash64(F.monotonically_increasing_id())))
     rows = rows.selectExpr(*dict.fromkeys([*keys, *keep, *FEATURES]), "pmod(_shard, _shards) AS _shard")

@@ -113,15 +113,6 @@ def distinct_with_position(rows: DataFrame, order: Sequence[str], name: str) ->
     return own_rows(distinct.withColumn(name, Sliced(table.cuts, distinct, distinct).position()))
 
 
-def with_dense_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Number the distinct values of a non-null ``column`` from 0, ascending, on each of their rows."""
-    table = sliced(rows, [column], lookback=1)
-    is_first = ~F.lag(column).over(table.window()).eqNullSafe(F.col(column))
-    marked = table.rows.withColumn("_first", is_first.cast("int")).where(f"NOT {BORROWED}")
-    rank = Sliced(table.cuts, marked, marked).running_total(F.col("_first")) - 1
-    return own_rows(marked.withColumn(name, rank)).drop("_first")
-
-
 def with_top_rank(rows: DataFrame, order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
     """The first ``limit`` rows in ``order``, with their rank from 1 as the leading column."""
     top = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)

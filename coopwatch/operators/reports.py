@@ -5,7 +5,7 @@ Rows are told apart by ``row_no``, their position in the results.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,12 @@ from coopwatch.schema import FEATURES, READING_HASH, READING_KEYS, SENSORS, quot
 
 logger = logging.getLogger(__name__)
 
+# A row's place in its file, where ``row_no`` is the file's own.
+POSITION = "_position"
+
 _REPORTED_SENSORS = (*SENSORS, "o2")
 _WHOLE_NUMBERS = ("row_no", "id_lectura", "modulo", READING_HASH)
-_NOT_FEATURES = ("row_no", *READING_KEYS, READING_HASH, "anomalia", "anomaly_score")
+_NOT_FEATURES = ("row_no", POSITION, *READING_KEYS, READING_HASH, "anomalia", "anomaly_score")
 
 
 def conform_results(results: DataFrame) -> DataFrame:
@@ -91,20 +94,27 @@ def finite_values(results: DataFrame, variables: Sequence[str], keep: Sequence[s
     return to_long(results, keep, variables, "variable", "valor").withColumn("valor", finite_or_null("valor"))
 
 
-def stats_by_class(results: DataFrame, variables: Sequence[str]) -> DataFrame:
+def describe_by_class(results: DataFrame, variables: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Exact statistics of each variable's finite values, for every flag value that occurs."""
-    stats = describe(finite_values(results, variables), ["anomalia", "variable"], "valor", {"median": 0.5})
+    return describe(finite_values(results, variables), ["anomalia", "variable"], "valor", quantiles)
+
+
+def stats_by_class(results: DataFrame, variables: Sequence[str], described: DataFrame | None = None) -> DataFrame:
+    """The reported statistics, from ``described`` if :func:`describe_by_class` has found them already."""
+    if described is None:
+        described = describe_by_class(results, variables, {"median": 0.5})
+    stats = described.where(F.col("variable").isin(*variables))
     return stats.select("anomalia", "variable", "n_values", "mean", "median", "std", "min_value", "max_value")
 
 
-def sensor_stats(results: DataFrame) -> DataFrame:
+def sensor_stats(results: DataFrame, described: DataFrame | None = None) -> DataFrame:
     """:func:`stats_by_class` of every sensor present."""
-    return stats_by_class(results, present_sensors(results))
+    return stats_by_class(results, present_sensors(results), described)
 
 
-def score_stats(results: DataFrame) -> DataFrame:
+def score_stats(results: DataFrame, described: DataFrame | None = None) -> DataFrame:
     """:func:`stats_by_class` of the score."""
-    return stats_by_class(results, ["anomaly_score"]).drop("variable")
+    return stats_by_class(results, ["anomaly_score"], described).drop("variable")
 
 
 def approximate_quartiles(results: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +11,10 @@ from coopwatch.operators.features import attach_to_readings
 from coopwatch.operators.forest import ForestSettings, Model, train
 from coopwatch.operators.reports import earliest_anomalies, summary
 from coopwatch.operators.scaling import Scaler
-from coopwatch.plans.prepare import Prepared
+from coopwatch.plans.prepare import RAW_SENSORS, TRAINING_TABLE, Prepared
 from coopwatch.runtime import materialize, run_together
 from coopwatch.schema import READING_HASH, ROW_KEY, SCORED_READINGS, SERIES_ORDER, VERDICT
+from coopwatch.sources import files
 from coopwatch.sources.csv_files import read_typed, write_csv
 from coopwatch.sources.log_tables import log_anomalies
 from coopwatch.sources.models import ModelStore
@@ -55,15 +57,18 @@ def detect(
     """Train on the z-scores in ``prepared_dir``; return the saved model and the scored readings.
 
     ``output_dir`` receives a new model version, the results as CSV and a summary, and the flagged
-    rows are appended to ``anomalies``. Scores find their raw readings by key, so readings that were
-    loaded after the preparation do no harm.
+    rows are appended to ``anomalies``. ``readings`` is read only if the preparation's Parquet table is
+    absent, to find the raw values for its CSV file; readings that were loaded since do no harm.
     """
     prepared, detected = Prepared(prepared_dir), Detected(output_dir)
-    stored = conform_readings(readings.read(spark))
-    chosen = prepared.settings(spark)
-    zscores = materialize(prepared.zscores(spark)) if chosen["as_csv"] else prepared.zscores(spark)
-    model, verdicts = train(zscores, settings, scaler=Scaler.identity(), per_module=chosen["per_module"], keep=ROW_KEY)
-    results = materialize(attach_to_readings(verdicts, stored, list(VERDICT)).select(*RESULTS_FILE))
+    fit = partial(train, settings=settings, scaler=Scaler.identity(), per_module=prepared.settings(spark)["per_module"])
+    if files.has_data(spark, prepared.training_table.path):
+        model, verdicts = fit(prepared.training_table.read_as(spark, TRAINING_TABLE), keep=[*ROW_KEY, *RAW_SENSORS])
+        results = verdicts.withColumnsRenamed(RAW_SENSORS).select(*RESULTS_FILE)
+    else:
+        model, verdicts = fit(materialize(prepared.zscores(spark)), keep=ROW_KEY)
+        stored = conform_readings(readings.read(spark))
+        results = materialize(attach_to_readings(verdicts, stored, list(VERDICT)).select(*RESULTS_FILE))
 
     def write_summary() -> None:
         totals = materialize(summary(results))

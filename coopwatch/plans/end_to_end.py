@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coopwatch.functions.parsing import TIME_FORMAT
 from coopwatch.operators.forest import ForestSettings
 from coopwatch.operators.reports import rank_modules
 from coopwatch.plans.detect import Detected, detect
 from coopwatch.plans.load import load_export
 from coopwatch.plans.prepare import Prepared, prepare
 from coopwatch.plans.report import write_report
+from coopwatch.sources.csv_files import write_csv
 from coopwatch.sources.tables import FolderTable
 
 STAGES = ("load", "prepare", "detect", "report")
@@ -20,18 +22,19 @@ def analyse_export(
     output_dir: str,
     settings: ForestSettings = ForestSettings(),
     start_at: str = "load",
+    time_format: str = TIME_FORMAT,
 ) -> DataFrame:
     """Take a CSV export through all ``STAGES`` and rank the modules by their anomalies.
 
     Each stage reads only what the one before saved under ``output_dir``, so after a failure or a
-    change of settings the run can ``start_at`` any of them.
+    change of settings the run can ``start_at`` any of them. The ranking is saved there too.
     """
     readings, anomalies = FolderTable(f"{output_dir}/readings"), FolderTable(f"{output_dir}/anomalies")
     prepared, detected = Prepared(f"{output_dir}/prepared"), Detected(f"{output_dir}/detected")
     stages = STAGES[STAGES.index(start_at) :]
 
     if "load" in stages:
-        load_export(spark, csv_path, readings)
+        load_export(spark, csv_path, readings, time_format=time_format)
     if "prepare" in stages:
         prepare(spark, readings, prepared.folder)
     if "detect" in stages:
@@ -39,4 +42,6 @@ def analyse_export(
     write_report(spark, detected.results_path, prepared.zscores_path, f"{output_dir}/report")
 
     per_module = detected.results(spark).groupBy("modulo")
-    return rank_modules(per_module.agg(F.count("*").alias("n_scored"), F.sum("anomalia").alias("cantidad")))
+    ranking = rank_modules(per_module.agg(F.count("*").alias("n_scored"), F.sum("anomalia").alias("cantidad")))
+    write_csv(ranking.orderBy("module_rank"), f"{output_dir}/module_ranking")
+    return ranking

@@ -15,7 +15,7 @@ from coopwatch.operators.features import (
 )
 from coopwatch.operators.scaling import Scaler, describe_features, fit_scaler
 from coopwatch.runtime import materialize, run_together
-from coopwatch.schema import READING_HASH, ZSCORE_ROWS
+from coopwatch.schema import READING_HASH, SENSORS, ZSCORE_ROWS
 from coopwatch.sources import files
 from coopwatch.sources.csv_files import read_typed, write_csv
 from coopwatch.sources.models import load_scaler, save_scaler
@@ -26,6 +26,10 @@ logger = logging.getLogger(__name__)
 # Ids repeat, so each row also carries the hash that leads back to its very reading.
 ZSCORE_FILE = {**ZSCORE_ROWS, READING_HASH: "bigint"}
 
+# The training job's copy also has the sensors in raw units, which spares it a join back to the readings.
+RAW_SENSORS = {f"raw_{name}": name for name in SENSORS}
+TRAINING_TABLE = {**ZSCORE_FILE, **dict.fromkeys(RAW_SENSORS, "double")}
+
 
 @dataclass(frozen=True)
 class Prepared:
@@ -37,6 +41,10 @@ class Prepared:
     def zscores_path(self) -> str:
         return f"{self.folder}/zscores"
 
+    @property
+    def training_table(self) -> FolderTable:
+        return FolderTable(f"{self.folder}/training")
+
     @property
     def scaler_path(self) -> str:
         return f"{self.folder}/scaler"
@@ -49,15 +57,13 @@ class Prepared:
         return f"{self.folder}/profile/{name}"
 
     def zscores(self, spark: SparkSession) -> DataFrame:
-        if self.settings(spark)["as_csv"]:
-            return read_typed(spark, self.zscores_path, ZSCORE_FILE)
-        return FolderTable(self.zscores_path).read_as(spark, ZSCORE_FILE)
+        return read_typed(spark, self.zscores_path, ZSCORE_FILE)
 
     def scaler(self, spark: SparkSession) -> Scaler:
         return load_scaler(spark, self.scaler_path)
 
     def settings(self, spark: SparkSession) -> dict[str, bool]:
-        """``per_module`` and ``as_csv`` as they were chosen. They are noted last, once all else is there."""
+        """``per_module`` as it was chosen. It is noted last, once all else is there."""
         settings = files.read_note(spark, self.settings_path)
         if settings is None:
             raise FileNotFoundError(f"No finished preparation in {self.folder}")
@@ -65,33 +71,22 @@ class Prepared:
 
 
 def prepare(
-    spark: SparkSession,
-    readings: Table,
-    output_dir: str,
-    *,
-    per_module: bool = False,
-    profile: bool = True,
-    as_csv: bool = True,
+    spark: SparkSession, readings: Table, output_dir: str, *, per_module: bool = False, profile: bool = True
 ) -> Prepared:
     """Clean the readings, derive and standardize their features, and save z-scores and scaler.
 
-    With ``profile``, the rows left at each stage, the missing values of each feature and the
-    statistics of the z-scores are written too. Without ``as_csv`` the z-scores are Parquet, which
-    the training job reads many times faster but the report job does not take. Raises ``ValueError``,
-    before anything is written, if a ``hora`` is not a time or no row survives.
+    The z-scores are written as CSV, and as Parquet for the training job. With ``profile``, the rows
+    left at each stage, the missing values of each feature and the statistics of the z-scores are
+    written too. Raises ``ValueError``, before anything is written, if a ``hora`` is not a time or no
+    row survives.
     """
-    stored = conform_readings(readings.read(spark))
+    stored = conform_readings(readings.hold_still(readings.read(spark)))
     derived = materialize(derive_features(stored, per_module))
     features = drop_incomplete(derived)
     scaler = fit_scaler(features)
-    zscores = scaler.transform(features).select(*ZSCORE_FILE)
-    prepared = Prepared(output_dir)
-
-    def write_zscores() -> None:
-        if as_csv:
-            write_csv(zscores, prepared.zscores_path)
-        else:
-            FolderTable(prepared.zscores_path).overwrite(zscores)
+    with_raw = features.selectExpr("*", *(f"{name} AS {copy}" for copy, name in RAW_SENSORS.items()))
+    training = scaler.transform(with_raw).select(*TRAINING_TABLE)
+    zscores, prepared = training.select(*ZSCORE_FILE), Prepared(output_dir)
 
     def write_counts() -> None:
         counts = materialize(cleaning_counts(stored, derived))
@@ -104,10 +99,11 @@ def prepare(
     files.write_note(spark, prepared.settings_path, None)
     run_together(
         spark,
-        write_zscores,
+        lambda: write_csv(zscores, prepared.zscores_path),
+        lambda: prepared.training_table.overwrite(training),
         lambda: save_scaler(spark, scaler, prepared.scaler_path),
         *([write_counts, write_statistics] if profile else []),
     )
-    files.write_note(spark, prepared.settings_path, {"per_module": per_module, "as_csv": as_csv})
+    files.write_note(spark, prepared.settings_path, {"per_module": per_module})
     logger.info("Prepared %d readings in %s", scaler.n_rows, output_dir)
     return prepared

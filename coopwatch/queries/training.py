@@ -17,7 +17,7 @@ from coopwatch.sources.tables import FolderTable
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preparation and training jobs, and return every usable reading with its verdict."""
     readings, folder = FolderTable(table_path(data_dir, "readings")), scratch_folder(spark, "detection")
-    prepared = prepare(spark, readings, f"{folder}/prepared", profile=False, as_csv=False)
+    prepared = prepare(spark, readings, f"{folder}/prepared")
     _, results = detect(spark, readings, prepared.folder, f"{folder}/detected", FolderTable(f"{folder}/anomalies"))
     return results.select(*SCORED_READINGS)
 

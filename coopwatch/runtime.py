@@ -5,15 +5,20 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from coopwatch.sources.files import locate
+
 ROWS_PER_TASK = "spark.coopwatch.rowsPerTask"
 BROADCAST_ROWS = "spark.coopwatch.broadcastRows"
 
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_results", default=None)
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows one task is meant to sort or hold; larger groups are divided."""
@@ -47,7 +52,32 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once onto shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made_here := _temporary.get()) is not None:
+        made_here.append(stored)
+    return stored
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Free what is materialized within a block when it ends, so that a job with endless batches piles up nothing."""
+    made_here = []
+    outer = _temporary.set(made_here)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for stored in made_here:
+            path = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+            file_system, location = locate(stored.sparkSession, path)
+            file_system.delete(location, True)
+
+
+def materialize_columns(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, from which many jobs can each read just the columns they need."""
+    path, numbered = scratch_folder(rows.sparkSession, label), rows.toDF(*(f"c{n}" for n in range(len(rows.columns))))
+    numbered.write.parquet(path)
+    return rows.sparkSession.read.schema(numbered.schema).parquet(path).toDF(*rows.columns)
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
@@ -76,5 +106,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,15 +1,22 @@
 """UTF-8 CSV files with a header, quoted as in RFC 4180."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coopwatch.operators.columns import normalize_names
+from coopwatch.functions.parsing import split_cells
 from coopwatch.operators.joins import Lookup
-from coopwatch.operators.ordering import sliced
-from coopwatch.runtime import materialize
-from coopwatch.schema import Layout, ddl, quoted
+from coopwatch.operators.ordering import sliced, with_position
+from coopwatch.runtime import materialize, materialize_and_count, materialize_and_measure
+from coopwatch.schema import READINGS, VERDICT, Layout, ddl, quoted
 from coopwatch.sources import files
+from coopwatch.sources.csv_records import join_continued, leaves_quote_open
 
+_KNOWN_COLUMNS = {*READINGS, *VERDICT}
+_IS_FILLED = "trim(value) != ''"
+_PADDING = r"\A\s+|\s+\z"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -19,24 +26,84 @@ _DIALECT = {
 }
 
 
-def _reader(spark: SparkSession, path: str, multi_line: bool):
+def read_cells(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
+    """A file, or a folder of files with one header, as text cells under trimmed, lower-case names.
+
+    Large files are shared among tasks, also if cells hold line breaks. If ``position`` names a column
+    that the files lack, it is added as the record's place from 0, files taken in name order.
+    """
+    source = CsvSource.open(spark, path)
+    return source.cells(None if position in source.columns else position)
+
+
+@dataclass(frozen=True)
+class CsvSource:
+    """CSV files whose header has been checked. ``mended`` holds their records if these are not simply their lines."""
+
+    spark: SparkSession
+    path: str
+    columns: Sequence[str]
+    mended: DataFrame | None
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "CsvSource":
+        """Raises ``FileNotFoundError`` if there is no file, and ``ValueError`` if the files' headers disagree."""
+        text = spark.read.text(_present(spark, path))
+        place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS line_no"
+        lines = text.selectExpr("_metadata.file_path AS file", place, "value")
+        headers, is_broken = _headers(lines.where("""line_no.file_block_start = 0 OR contains(value, '"')"""))
+        mended = None
+        if is_broken:
+            numbered = _with_file_position(text.selectExpr("_metadata.file_path AS file", "*"), "line_no")
+            records = join_continued(numbered)
+            headers, _ = _headers(records)
+            first_lines = Lookup(headers.table.select("line_no"), ["line_no"], headers.size)
+            mended = first_lines.join(records.where(_IS_FILLED), "left_anti")
+
+        names = F.transform(split_cells(F.col("header")), lambda name: F.lower(F.regexp_replace(name, _PADDING, "")))
+        variants = headers.table.groupBy(names.alias("names")).agg(F.min("file").alias("file")).take(2)
+        if len(variants) > 1:
+            raise ValueError(f"The headers of {variants[0].file} and {variants[1].file} differ")
+        return cls(spark, path, _usable_names(variants[0].names if variants else [""]), mended)
+
+    def cells(self, position: str | None = None) -> DataFrame:
+        """The text cells, and each record's place from 0 as ``position``, which replaces a column of that name."""
+        by_place = ", ".join(f"_c{number} string" for number in range(len(self.columns)))
+        kept = [f"_c{number} AS {quoted(name)}" for number, name in enumerate(self.columns) if name != position]
+        if self.mended is None:
+            cells = self.spark.read.options(**_DIALECT).csv(self.path, by_place)
+            cells = cells if position is None else _with_file_position(cells, "_place")
+        else:
+            records = self.mended if position is None else with_position(self.mended, ["line_no"], "_place")
+            options = {name: str(value) for name, value in _DIALECT.items() if name != "header"}
+            cells = records.select("*", F.inline(F.array(F.from_csv("value", by_place, options))))
+        return cells.selectExpr(*([f"_place AS {quoted(position)}"] if position else []), *kept)
+
+
+def _present(spark: SparkSession, path: str) -> str:
     if not files.has_data(spark, path):
         raise FileNotFoundError(f"No CSV input at {path}")
-    # Without enforceSchema=False, a file with another header would silently be read by the first one's.
-    return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
+    return path
 
 
-def read_cells(spark: SparkSession, path: str, multi_line: bool = True, position: str | None = None) -> DataFrame:
-    """A file, or a folder of files with one header, as text cells under trimmed, lower-case names.
+def _headers(lines: DataFrame) -> tuple[Lookup, bool]:
+    """Each file's first filled line as ``header``, and whether any line at all leaves a quote open."""
+    per_file = lines.where(_IS_FILLED).groupBy("file")
+    headers = per_file.agg(
+        F.min("line_no").alias("line_no"),
+        F.min_by("value", "line_no").alias("header"),
+        F.bool_or(leaves_quote_open(F.col("value"))).alias("is_broken"),
+    )
+    headers, (n_files, is_broken) = materialize_and_measure(headers, F.count("*"), F.bool_or("is_broken"))
+    return Lookup(headers, ["file"], n_files), bool(is_broken)
 
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file; switch it off
-    to have large files split. If ``position`` names a column that the files lack, it is added as the
-    record's place from 0, files taken in name order.
-    """
-    cells = _reader(spark, path, multi_line).csv(path)
-    if position is None or position in normalize_names(cells).columns:
-        return normalize_names(cells)
-    return normalize_names(_with_file_position(cells, position))
+
+def _usable_names(header: Sequence[str]) -> list[str]:
+    """Give unnamed and repeated extra columns names of their own. A repeated known column stays, to be refused."""
+    return [
+        name if name and (name in _KNOWN_COLUMNS or name not in header[:number]) else f"{name}_c{number}"
+        for number, name in enumerate(header)
+    ]
 
 
 def _with_file_position(records: DataFrame, name: str) -> DataFrame:
@@ -44,7 +111,9 @@ def _with_file_position(records: DataFrame, name: str) -> DataFrame:
     block = ["_file", "_block"]
     origin = ["_metadata.file_path AS _file", "_metadata.file_block_start AS _block"]
     placed = materialize(records.selectExpr("*", *origin, "monotonically_increasing_id() AS _no"))
-    blocks = sliced(materialize(placed.groupBy(*block).agg(F.count("*").alias("n"), F.min("_no").alias("low"))), block)
+    sizes = placed.groupBy(*block).agg(F.count("*").alias("n"), F.min("_no").alias("low"))
+    sizes, n_blocks = materialize_and_count(sizes)
+    blocks = sliced(sizes, block, n_rows=n_blocks)
     shift = blocks.running_total(F.col("n")) - F.col("n") - F.col("low")
     shifts = Lookup.of(blocks.rows.select(*block, shift.alias("_shift")), block)
     return shifts.join(placed).selectExpr(f"_no + _shift AS {name}", "* EXCEPT (_file, _block, _no, _shift)")
@@ -53,7 +122,8 @@ def _with_file_position(records: DataFrame, name: str) -> DataFrame:
 def read_typed(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read back what :func:`write_csv` wrote from a table of this layout. Damage is an error."""
     as_text = {name: "string" for name, kind in layout.items() if kind == "timestamp_ntz"}
-    rows = _reader(spark, path, "string" in layout.values()).csv(path, ddl({**layout, **as_text}), mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine="string" in layout.values(), enforceSchema=False)
+    rows = reader.csv(_present(spark, path), ddl({**layout, **as_text}), mode="FAILFAST")
     return rows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in as_text})
 
 
@@ -63,10 +133,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns(times).write.options(**_DIALECT).csv(files.replaceable(rows.sparkSession, path), mode="overwrite")
 
 
-def file_lines(text: DataFrame) -> DataFrame:
-    """The ``file_name``, ``block`` and ``line_text`` of a text source, batch or streaming."""
-    # Spark reports names URL-encoded, but leaves a plus sign as it is.
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+def file_lines(text: DataFrame, folder: str) -> DataFrame:
+    """The ``file_name`` (a path within ``folder``), ``block`` and ``line_text`` of a text source or stream."""
+    up_to_folder = f"^[^/]*+(//[^/]*+)?+(/[^/]++){{{files.depth_of(text.sparkSession, folder)}}}/"
+    # Spark reports paths URL-encoded, but leaves a plus sign as it is.
+    name = f"url_decode(replace(regexp_replace(_metadata.file_path, '{up_to_folder}', ''), '+', '%2B'))"
     return text.selectExpr(f"{name} AS file_name", "_metadata.file_block_start AS block", "value AS line_text")
 
 
@@ -79,4 +150,4 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines of a folder of CSV files that may each have a different header."""
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"No upload folder at {folder}")
-    return number_lines(file_lines(spark.read.text(folder)))
+    return number_lines(file_lines(spark.read.text(folder, recursiveFileLookup=True), folder))

@@ -2,27 +2,25 @@
 
 import json
 from collections.abc import Iterator
-from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_ENTRIES_CHECKED = 100
 
-
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The file system and the Path object of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def names(spark: SparkSession, path: str) -> Iterator[str]:
     """The entries of a folder that Spark would read, fetched as they are asked for; none if it is absent."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if file_system.exists(location):
         entries = file_system.listStatusIterator(location)
         while entries.hasNext():
@@ -31,6 +29,24 @@ def names(spark: SparkSession, path: str) -> Iterator[str]:
                 yield name
 
 
+def hidden_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths within a folder, at any depth, that Spark skips because they start with a dot or an underscore."""
+    file_system, location = locate(spark, folder)
+    depth = 1
+    while file_system.globStatus(location.suffix("/*" * depth)):
+        for entry in file_system.globStatus(location.suffix("/*" * (depth - 1) + "/[._]*")):
+            parts = entry.getPath().toUri().getPath().split("/")[-depth:]
+            if parts[-1] != "_SUCCESS":
+                yield "/".join(parts)
+        depth += 1
+
+
+def depth_of(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of a path."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     return any(names(spark, path))
 
@@ -40,7 +56,7 @@ def replaceable(spark: SparkSession, path: str) -> str:
 
     Overwriting empties a folder, which a mistyped output path must not bring about.
     """
-    for name in islice(names(spark, path), _ENTRIES_CHECKED):
+    for name in names(spark, path):
         if not name.startswith(("part-", "dia=")):
             raise FileExistsError(f"{path} holds {name}, which is not earlier output; it will not be replaced")
     return path
@@ -48,7 +64,7 @@ def replaceable(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Store a small JSON value in a file, in place of what it held."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(content).encode())
@@ -58,7 +74,7 @@ def write_note(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_note(spark: SparkSession, path: str) -> Any:
     """The value that :func:`write_note` stored; None if there is none or its writer was cut off."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)

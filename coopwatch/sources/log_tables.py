@@ -2,17 +2,18 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coopwatch.operators.columns import cast_to
+from coopwatch.operators.columns import cast_to, local_table
 from coopwatch.operators.logs import as_anomalies, highest
 from coopwatch.operators.ordering import with_position
 from coopwatch.operators.reports import anomalous
 from coopwatch.runtime import cached
-from coopwatch.schema import ALERT_LOG, ALERTS, ANOMALY_LOG
+from coopwatch.schema import ALERT_LOG, ALERTS, ANOMALY_LOG, Layout
 from coopwatch.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -30,27 +31,58 @@ def log_anomalies(results: DataFrame, table: Table, order: Sequence[str] = ("row
     return n_appended
 
 
+@dataclass
+class AlertLog:
+    """An alert table whose only writer remembers how it ends, and so reads it once however long it runs.
+
+    With ``record_model`` the table has a further column, ``model_id``.
+    """
+
+    table: Table
+    record_model: bool = False
+    _ends: tuple[int, int | None] | None = None
+
+    @property
+    def layout(self) -> Layout:
+        return {**ALERT_LOG, "model_id": "bigint"} if self.record_model else ALERT_LOG
+
+    def ends(self, spark: SparkSession) -> tuple[int, int | None]:
+        """The highest ``id`` or 0, and the highest ``id_lectura`` or None. Creates the table if it is absent."""
+        if self._ends is None:
+            logged = self.table.read_as(spark, self.layout)
+            self._ends = tuple(logged.selectExpr("coalesce(max(id), 0)", "max(id_lectura)").first())
+            if self._ends == (0, None):
+                self.table.append(local_table(spark, [], self.layout))
+        return self._ends
+
+    def append(self, numbered: DataFrame, last_reading: int) -> int:
+        """Add alerts that are numbered on from the highest id, and return how many."""
+        last_id, known = self.ends(numbered.sparkSession)
+        # If the write fails, any part of it may have arrived.
+        self._ends = None
+        n_appended = self.table.append(numbered.select(*self.layout))
+        self._ends = last_id + n_appended, last_reading if known is None else max(known, last_reading)
+        return n_appended
+
+
 def log_alerts(
-    scored: DataFrame, table: Table, model_id: int | None = None, detected_at: datetime | None = None
+    scored: DataFrame, log: AlertLog, model_id: int | None = None, detected_at: datetime | None = None
 ) -> int:
-    """Append an alert for each flagged row that the table does not hold yet, and return how many.
+    """Append an alert for each flagged row that the log does not hold yet, and return how many.
 
     Calling this again with the same rows, after any part of them was written, adds only the rest.
-    ``model_id`` is stored in a further column if given; ``detected_at`` defaults to the clock.
+    Old alerts are read only then, and only from the rows' ids on. ``detected_at`` defaults to the clock.
     """
-    extra = {} if model_id is None else {"model_id": F.lit(model_id).cast("bigint")}
-    layout = {**ALERT_LOG, **dict.fromkeys(extra, "bigint")}
-    logged = table.read_as(scored.sparkSession, layout)
+    spark = scored.sparkSession
+    last_id, last_reading = log.ends(spark)
     alerts = cast_to(anomalous(scored), ALERTS)
-    both = logged.unionByName(alerts.selectExpr("id_lectura AS new"), allowMissingColumns=True)
-    last_id, n_alerts, first_new, may_be_logged = both.selectExpr(
-        "coalesce(max(id), 0)", "count(new)", "min(new)", "min(new) <= max(id_lectura)"
-    ).first()
-    if may_be_logged:
-        alerts = alerts.exceptAll(logged.where(f"id_lectura >= {first_new}").select(*ALERTS))
-    elif n_alerts == 0 and last_id > 0:
+    n_alerts, first_new, last_new = alerts.selectExpr("count(*)", "min(id_lectura)", "max(id_lectura)").first()
+    if n_alerts == 0:
         return 0
+    if last_reading is not None and first_new <= last_reading:
+        logged = log.table.read_as(spark, log.layout).where(F.col("id_lectura").between(first_new, last_new))
+        alerts = alerts.exceptAll(logged.select(*ALERTS))
 
     clock = F.localtimestamp() if detected_at is None else F.lit(detected_at.isoformat()).cast("timestamp_ntz")
-    numbered = with_position(alerts, list(ALERTS), "id", last_id + 1, n_alerts)
-    return table.append(numbered.withColumns({"detectado_en": clock, **extra}).select(*layout))
+    stamps = {"detectado_en": clock, "model_id": F.lit(model_id).cast("bigint")}
+    return log.append(with_position(alerts, list(ALERTS), "id", last_id + 1, n_alerts).withColumns(stamps), last_new)

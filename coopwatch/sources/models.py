@@ -137,7 +137,9 @@ class ModuleModelStore:
     def save(self, family: ModelFamily) -> None:
         """Write the family in place of an earlier one."""
         # A row holds a whole forest, so row groups are kept small enough to be read in one batch.
-        writer = family.models.write.options(**{"parquet.block.size": 16 << 20, "parquet.enable.dictionary": False})
+        # In module order, a batch can skip the row groups of other modules.
+        in_order = family.models.sortWithinPartitions("modulo")
+        writer = in_order.write.options(**{"parquet.block.size": 16 << 20, "parquet.enable.dictionary": False})
         writer.parquet(files.replaceable(family.models.sparkSession, self.path), mode="overwrite")
 
     def load(self, spark: SparkSession) -> ModelFamily:

@@ -33,6 +33,10 @@ class Table(ABC):
         """The rows whose ``id_lectura`` is at least ``lowest``."""
         return self.read(spark).where(F.col("id_lectura") >= lowest)
 
+    def hold_still(self, rows: DataFrame) -> DataFrame:
+        """Rows read from this table, in a form that a job can read many times, cheaply and with the same result."""
+        return rows
+
 
 @dataclass(frozen=True)
 class FolderTable(Table):
@@ -49,8 +53,9 @@ class FolderTable(Table):
         return spark.read.schema(ddl(layout)).parquet(self.path).select(*layout)
 
     def append(self, rows: DataFrame) -> int:
-        written = Observation()
-        self._writer(self._arrange(rows).observe(written, F.count("*").alias("n"))).parquet(self.path, mode="append")
+        """Add rows in the layout that the folder already has, since Spark ignores files beside daily folders."""
+        table, written = self._as_found(rows.sparkSession), Observation()
+        table._writer(table._arrange(rows).observe(written, F.count("*").alias("n"))).parquet(self.path, mode="append")
         return written.get["n"]
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -73,6 +78,12 @@ class FolderTable(Table):
             self._apply(spark.read.schema(pending["schema"]).parquet(self._journal), pending)
             files.write_note(spark, self._pending_note, None)
 
+    def _as_found(self, spark: SparkSession) -> "FolderTable":
+        first = next(files.names(spark, self.path), None)
+        if first is None or first.startswith("dia=") == isinstance(self, DailyTable):
+            return self
+        return DailyTable(self.path) if first.startswith("dia=") else FolderTable(self.path)
+
     @property
     def _journal(self) -> str:
         return f"{self.path.rstrip('/')}.journal/rows"
@@ -87,7 +98,7 @@ class FolderTable(Table):
             raise RuntimeError(f"An earlier rewrite of {self.path} is unfinished; call recover() first")
         rows.write.parquet(self._journal, mode="overwrite")
         files.write_note(spark, self._pending_note, {**change, "schema": ddl(dict(rows.dtypes))})
-        self.recover(spark)
+        FolderTable.recover(self, spark)
 
     def _apply(self, rows: DataFrame, change: dict) -> None:
         self.overwrite(rows)
@@ -101,7 +112,15 @@ class FolderTable(Table):
 
 @dataclass(frozen=True)
 class DailyTable(FolderTable):
-    """A folder divided by ``dia``, the date of ``hora``, in which single days can be rewritten."""
+    """A folder divided by ``dia``, the date of a ``time`` column, in which single days can be rewritten."""
+
+    time: str = "hora"
+
+    def recover(self, spark: SparkSession) -> None:
+        """Also divide a folder by day that is not yet, so that its days can be rewritten."""
+        super().recover(spark)
+        if self._as_found(spark) is not self:
+            self.rewrite(spark.read.parquet(self.path, mergeSchema=True))
 
     def days(self, spark: SparkSession) -> list[date]:
         """The days that have a folder, ascending."""
@@ -110,11 +129,12 @@ class DailyTable(FolderTable):
 
     def read_days(self, spark: SparkSession, layout: Layout, days: Collection[date]) -> DataFrame:
         """The rows of some days; the other folders are not opened."""
-        return self.read_as(spark, {**layout, "dia": "date"}).where(F.col("dia").isin(*days)).drop("dia")
+        is_wanted = F.col("dia").isin(*days) | (F.col("dia").isNull() & F.lit(None in days))
+        return self.read_as(spark, {**layout, "dia": "date"}).where(is_wanted).select(*layout)
 
     def rewrite_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Like :meth:`rewrite`, but ``rows`` replace only ``days``, which they must all fall in."""
-        self._through_journal(rows, {"days": sorted(day.isoformat() for day in days)})
+        self._through_journal(rows, {"days": sorted(day.isoformat() for day in days if day)})
 
     def _apply(self, rows: DataFrame, change: dict) -> None:
         if "days" not in change:
@@ -127,7 +147,7 @@ class DailyTable(FolderTable):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        return rows.withColumn("dia", day_of("hora")).hint("rebalance", "dia")
+        return rows.withColumn("dia", day_of(self.time)).hint("rebalance", "dia")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy("dia")

@@ -3,9 +3,10 @@
 Spark allows no row windows on a stream, and its keyed state would put a whole series into one task.
 So each batch goes through the distributed batch operator, together with a stored *context*: the
 rows of the last ids seen. Files are expected in id order, with the rows of one id together; rows
-that break this order are still judged, against whatever context is left.
+that break this order are still judged, against whatever context is left, with a warning.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coopwatch.operators.live_features import latest_context, live_features
-from coopwatch.runtime import materialize, run_together
+from coopwatch.runtime import cached, materialize, run_together
 from coopwatch.schema import READINGS
 from coopwatch.streaming.feed import BatchTable, CarriedTable, Feed
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LiveBatch:
@@ -49,11 +52,15 @@ def follow_features(
             seen = seen.unionByName(context, allowMissingColumns=True)
 
         def derive_and_handle() -> None:
-            n_seen, n_read = seen.selectExpr("count(*)", "count(is_new)").first()
+            goes_back = "min(if(is_new, id_lectura, NULL)) <= max(if(is_new, NULL, id_lectura))"
+            n_seen, n_read, is_out_of_order = seen.selectExpr("count(*)", "count(is_new)", goes_back).first()
+            if is_out_of_order:
+                logger.warning("Batch %d has ids that are not above the earlier ones", batch_id)
             features = live_features(readings, context, per_module, n_seen)
             handle(LiveBatch(batch_id, f"{identity}_{batch_id}", n_read, features))
 
-        run_together(spark, derive_and_handle, lambda: contexts.save(batch_id, latest_context(seen, per_module)))
+        with cached(readings):
+            run_together(spark, derive_and_handle, lambda: contexts.save(batch_id, latest_context(seen, per_module)))
 
     return feed.start(feed.readings(spark), run_batch)
 

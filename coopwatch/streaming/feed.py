@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from coopwatch.runtime import temporary_results
 from coopwatch.schema import READINGS, Layout, ddl
 from coopwatch.sources import files
 from coopwatch.sources.tables import FolderTable
@@ -41,10 +42,10 @@ class Feed:
         """The stream of readings in the folder's Parquet files, oldest file first."""
         return self.reader(spark).schema(ddl(READINGS)).parquet(self.source_dir)
 
-    def start(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` with each batch of ``stream`` and its id, going on where the last run stopped."""
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(temporary_results()(handle)).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.state_dir}/checkpoint").start()
 
     def identity(self, spark: SparkSession) -> str:

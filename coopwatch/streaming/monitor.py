@@ -13,7 +13,7 @@ from coopwatch.operators.forest import Model
 from coopwatch.runtime import cached, run_together
 from coopwatch.schema import FEATURE_ROWS, SCORED_READINGS, VERDICT, ddl
 from coopwatch.sources import files
-from coopwatch.sources.log_tables import log_alerts
+from coopwatch.sources.log_tables import AlertLog, log_alerts
 from coopwatch.sources.models import ModelStore, ModuleModelStore
 from coopwatch.sources.tables import Table
 from coopwatch.streaming.features import LiveBatch, follow_features
@@ -43,7 +43,7 @@ def start_monitor(
     takes the newest. ``record_model`` adds ``model_id`` to the alerts. ``history`` gives the first
     readings their context, and ``scores`` receives every judged row, flagged or not.
     """
-    first = models.load(spark, model_id)
+    first, log = models.load(spark, model_id), AlertLog(alerts, record_model)
 
     @lru_cache(maxsize=2)
     def load(version: int) -> Model:
@@ -57,7 +57,7 @@ def start_monitor(
 
     def judge(batch: LiveBatch) -> None:
         model = load(_model_id_for(spark, feed, batch.batch_id, newest))
-        _finish_cycle(feed, batch, model.score(batch.features), alerts, scores, model.model_id, record_model)
+        _finish_cycle(feed, batch, model.score(batch.features), log, scores, model.model_id)
 
     return follow_features(spark, feed, judge, first.per_module, history)
 
@@ -75,10 +75,10 @@ def start_module_monitor(
 
     Readings of a module that has none yet reach ``scores`` with a null verdict.
     """
-    family = models.load(spark)
+    family, log = models.load(spark), AlertLog(alerts)
 
     def judge(batch: LiveBatch) -> None:
-        _finish_cycle(feed, batch, family.score(batch.features), alerts, scores)
+        _finish_cycle(feed, batch, family.score(batch.features), log, scores)
 
     return follow_features(spark, feed, judge, family.per_module, history)
 
@@ -105,10 +105,9 @@ def _finish_cycle(
     feed: Feed,
     batch: LiveBatch,
     scored: DataFrame,
-    alerts: Table,
+    log: AlertLog,
     scores: BatchTable | None,
     model_id: int | None = None,
-    record_model: bool = False,
 ) -> None:
     spark = scored.sparkSession
     scored = scored.withColumn("model_id", F.lit(model_id).cast("bigint"))
@@ -116,7 +115,7 @@ def _finish_cycle(
         n_scored, n_flagged = scored.selectExpr("count(anomalia)", "count_if(anomalia = 1)").first()
         run_together(
             spark,
-            lambda: log_alerts(scored, alerts, model_id if record_model else None),
+            lambda: log_alerts(scored, log, model_id),
             *([lambda: scores.put(batch.name, scored)] if scores else []),
         )
     figures = dict(zip(CYCLE_METRICS, (batch.batch_id + 1, model_id, batch.n_read, n_scored, n_flagged)))

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coopwatch.operators.cleaning import conform_readings
-from coopwatch.operators.cycles import IDS_PER_CYCLE, Cycles
+from coopwatch.operators.cycles import CYCLES_PER_PASS, IDS_PER_CYCLE, Cycles
 from coopwatch.operators.forest import Model
 from coopwatch.operators.live_features import context_ids
-from coopwatch.operators.logs import highest
-from coopwatch.runtime import cached, run_together
-from coopwatch.schema import ALERT_LOG, SCORED_READINGS
+from coopwatch.runtime import cached, materialize, run_together, temporary_results
+from coopwatch.schema import SCORED_READINGS
 from coopwatch.sources import files
-from coopwatch.sources.log_tables import log_alerts
+from coopwatch.sources.log_tables import AlertLog, log_alerts
 from coopwatch.sources.tables import Table
 from coopwatch.streaming.feed import DEFAULT_INTERVAL, BatchTable
 
@@ -26,62 +25,72 @@ logger = logging.getLogger(__name__)
 class _Progress:
     """Ids up to ``cursor`` are done, and those from ``context_from`` are still needed as context.
 
-    ``through`` is the last id of a pass that has begun. It is noted first, so that a pass that is
-    cut off gets repeated with the same cycles.
+    ``through`` is the last id of a backlog that has been begun. It is noted first, so that work that
+    is cut off gets repeated with the same cycles.
     """
 
     cursor: int
     context_from: int | None = None
     through: int | None = None
+    cycles_done: int = 0
 
 
+@temporary_results()
 def work_off_backlog(
     spark: SparkSession,
     readings: Table,
     model: Model,
-    alerts: Table,
+    alerts: Table | AlertLog,
     state_dir: str,
     metrics: BatchTable | None = None,
     ids_per_cycle: int = IDS_PER_CYCLE,
+    cycles_per_pass: int = CYCLES_PER_PASS,
 ) -> int:
     """Judge all readings above the cursor, append their alerts, and return how many were appended.
 
     The first cursor is the last alerted id, or 0. From then on it is kept in ``state_dir`` and moves
-    past every reading, valid or not. ``metrics`` receives a row per cycle.
+    past every reading, valid or not, after each ``cycles_per_pass``. ``metrics`` receives a row per cycle.
     """
     if model.per_module:
         raise ValueError("Polling derives features over all modules together; this model expects them per module")
-    note = f"{state_dir}/progress.json"
+    log, note = alerts if isinstance(alerts, AlertLog) else AlertLog(alerts), f"{state_dir}/progress.json"
     saved = files.read_note(spark, note)
-    progress = _Progress(**saved) if saved else _Progress(highest(alerts.read_as(spark, ALERT_LOG), "id_lectura"))
+    progress = _Progress(**saved) if saved else _Progress(log.ends(spark)[1] or 0)
     stored = readings.read(spark) if progress.context_from is None else readings.from_id(spark, progress.context_from)
-    stored = conform_readings(stored)
+    stored = conform_readings(readings.hold_still(stored))
     last_id = stored.where(f"id_lectura > {progress.cursor}").agg(F.max("id_lectura")).first()[0]
 
+    def noted(new: _Progress) -> _Progress:
+        files.write_note(spark, note, asdict(new))
+        return new
+
     n_alerts = 0
     while last_id is not None and progress.cursor < last_id:
         if progress.through is None:
-            progress = replace(progress, through=last_id)
-            files.write_note(spark, note, asdict(progress))
-        cycles = Cycles.after(stored.where(f"id_lectura <= {progress.through}"), progress.cursor, ids_per_cycle)
-        n_raised, progress = _run_pass(cycles, progress, model, alerts, metrics)
-        files.write_note(spark, note, asdict(progress))
-        n_alerts += n_raised
+            progress = noted(replace(progress, through=last_id))
+        begun = stored.where(f"id_lectura <= {progress.through}")
+        for cycles in Cycles.after(begun, progress.cursor, ids_per_cycle, progress.cycles_done, cycles_per_pass):
+            n_raised, context_from = _run_pass(cycles, f"after_{progress.cursor}", model, log, metrics)
+            progress = noted(_Progress(cycles.last_id, context_from, progress.through, cycles.last_cycle))
+            n_alerts += n_raised
+        progress = noted(replace(progress, cursor=progress.through, through=None))
     return n_alerts
 
 
-def _run_pass(
-    cycles: Cycles, progress: _Progress, model: Model, alerts: Table, metrics: BatchTable | None
-) -> tuple[int, _Progress]:
-    """Judge the cycles of one pass; return the number of alerts raised and the progress after it."""
+def _run_pass(cycles: Cycles, name: str, model: Model, log: AlertLog, metrics: BatchTable | None) -> tuple[int, int]:
+    """Judge the cycles of one pass; return the number of alerts raised and the first id of the next context."""
     with cached(model.score(cycles.features()).select("cycle_no", *SCORED_READINGS)) as scored:
-        n_alerts, next_context = run_together(
-            scored.sparkSession, lambda: log_alerts(scored, alerts), lambda: context_ids(cycles.blocks)
+        n_alerts, next_context, figures = run_together(
+            scored.sparkSession,
+            lambda: log_alerts(scored, log),
+            lambda: context_ids(cycles.blocks),
+            lambda: materialize(cycles.metrics(scored)),
         )
-        if metrics is not None:
-            metrics.put(f"after_{progress.cursor}", cycles.metrics(scored))
-    logger.info("Judged ids above %d through %d: %d alerts", progress.cursor, progress.through, n_alerts)
-    return n_alerts, _Progress(progress.through, next_context[0])
+    if metrics is not None:
+        metrics.put(name, figures)
+    totals = figures.selectExpr("sum(n_read)", "sum(n_scored)", "sum(n_flagged)").first()
+    logger.info("Through cycle %d: %d read, %d scored, %d flagged", cycles.last_cycle, *totals)
+    return n_alerts, next_context[0]
 
 
 def start_polling(
@@ -97,8 +106,9 @@ def start_polling(
 
     Spark has no streaming source for a table, so a rate source serves as the clock.
     """
+    log = AlertLog(alerts)
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     writer = clock.writeStream.foreachBatch(
-        lambda _ticks, _id: work_off_backlog(spark, readings, model, alerts, state_dir, metrics)
+        lambda _ticks, _id: work_off_backlog(spark, readings, model, log, state_dir, metrics)
     )
     return writer.trigger(processingTime=interval).option("checkpointLocation", f"{state_dir}/clock").start()

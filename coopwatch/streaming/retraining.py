@@ -56,21 +56,26 @@ def start_retraining_monitor(
     trained on ``history`` before the monitor starts. Alerts record the model that raised them.
     """
     history = history.select(*READINGS)
-    note = f"{feed.state_dir}/trained_on.json"
+    note = f"{feed.state_dir}/training.json"
     if not models.latest_ids(spark):
         train_on_readings(history, models, settings)
     if files.read_note(spark, note) is None:
-        files.write_note(spark, note, history.count())
+        n_rows = history.count()
+        files.write_note(spark, note, {"batch_id": -1, "n_rows": n_rows, "trained_on": n_rows})
     per_module = models.load(spark).per_module
 
-    def retrain_if_grown(_arrived: DataFrame, _batch_id: int) -> None:
-        landed = spark.read.schema(ddl(READINGS)).parquet(feed.source_dir, recursiveFileLookup=True)
-        readings = history.unionByName(landed)
-        n_rows, trained_on = readings.count(), files.read_note(spark, note)
+    def retrain_if_grown(arrived: DataFrame, batch_id: int) -> None:
+        counted = files.read_note(spark, note)
+        if counted["batch_id"] == batch_id:
+            return
+        n_rows, trained_on = counted["n_rows"] + arrived.count(), counted["trained_on"]
         if n_rows > trained_on and n_rows >= (1 + min_growth) * trained_on:
+            landed = spark.read.schema(ddl(READINGS)).parquet(feed.source_dir, recursiveFileLookup=True)
+            readings = history.unionByName(landed)
             model, _ = train_on_readings(readings, models, settings, per_module=per_module)
-            files.write_note(spark, note, n_rows)
-            logger.info("Deployed model %d, trained on %d readings", model.model_id, n_rows)
+            trained_on = readings.count()
+            logger.info("Deployed model %d, trained on %d readings", model.model_id, trained_on)
+        files.write_note(spark, note, {"batch_id": batch_id, "n_rows": n_rows, "trained_on": trained_on})
 
     monitor = start_monitor(
         spark, feed, models, alerts, follow_deployed=True, record_model=True, history=history, scores=scores

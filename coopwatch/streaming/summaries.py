@@ -12,8 +12,9 @@ from coopwatch.operators.forest import Model
 from coopwatch.operators.ordering import with_top_rank
 from coopwatch.operators.reports import anomalous
 from coopwatch.operators.scaling import Scaler
+from coopwatch.runtime import materialize
 from coopwatch.schema import FEATURES, READING_KEYS
-from coopwatch.sources.tables import FolderTable
+from coopwatch.sources.tables import DailyTable, FolderTable
 from coopwatch.streaming.features import LiveBatch, follow_features
 from coopwatch.streaming.feed import CarriedTable, Feed
 
@@ -103,19 +104,31 @@ def start_scaler_drift(
 def start_module_health(spark: SparkSession, feed: Feed, target: FolderTable) -> StreamingQuery:
     """Keep the readings received and usable per module and day, in whatever order they arrive.
 
-    There is no watermark, since a reading must count on its own day however late it is.
+    A reading must count on its own day however late it is, so the table itself is the state. It is
+    divided by day, and a batch rewrites only its own days. Each row also names the ``batch`` that last
+    wrote it, by which a replay finds that it has nothing to add.
     """
-    totals = (
-        feed.readings(spark)
-        .groupBy("modulo", day_of("hora"))
-        .agg(
+    health, identity = DailyTable(target.path, time="last_hora"), feed.identity(spark)
+
+    def add_batch(readings: DataFrame, batch_id: int) -> None:
+        name = f"{identity}_{batch_id}"
+        health.recover(spark)
+        per_day = readings.groupBy("modulo", day_of("hora")).agg(
             F.count("*").alias("n_read"),
             F.count_if(is_valid()).alias("n_valid"),
             F.max("hora").alias("last_hora"),
             F.max(F.when(is_valid(), F.col("hora"))).alias("last_valid_hora"),
         )
-    )
-    return feed.start(totals, lambda table, _id: target.overwrite(table), output_mode="complete")
+        arrived = materialize(per_day)
+        days = [row.dia for row in arrived.select("dia").distinct().collect()]
+        stored = health.read_days(readings.sparkSession, {**MODULE_HEALTH, "batch": "string"}, days)
+        if days and stored.where(F.col("batch") == name).isEmpty():
+            totals = [F.sum(column).alias(column) for column in ("n_read", "n_valid")]
+            latest = [F.max(column).alias(column) for column in ("last_hora", "last_valid_hora")]
+            merged = arrived.union(stored.drop("batch")).groupBy("modulo", "dia").agg(*totals, *latest)
+            health.rewrite_days(merged.withColumn("batch", F.lit(name)), days)
+
+    return feed.start(feed.readings(spark), add_batch)
 
 
 def _keep_summary(

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from coopwatch.functions.parsing import TIME_FORMAT
 from coopwatch.operators.ingest import check_headers, parse_uploads, unseen_readings
-from coopwatch.plans.load import report_refusals
+from coopwatch.plans.load import REFUSED_FILES, bad_headers, hidden_files, log_refusals
 from coopwatch.runtime import cached
 from coopwatch.schema import READINGS
 from coopwatch.sources.csv_files import file_lines, number_lines
@@ -15,10 +16,10 @@ from coopwatch.streaming.feed import BatchTable, Feed
 
 logger = logging.getLogger(__name__)
 
-REFUSED_FILES = dict.fromkeys(("file_name", "missing_columns", "repeated_columns"), "string")
 
-
-def start_upload_loader(spark: SparkSession, feed: Feed, target: Table) -> StreamingQuery:
+def start_upload_loader(
+    spark: SparkSession, feed: Feed, target: Table, time_format: str = TIME_FORMAT
+) -> StreamingQuery:
     """Append each distinct reading of the arriving files to ``target`` exactly once.
 
     New readings are compared with the table itself. So a repeat is recognized however much later it
@@ -26,22 +27,23 @@ def start_upload_loader(spark: SparkSession, feed: Feed, target: Table) -> Strea
     is still missing. Refused files are listed by :func:`refused_files`.
     """
     identity = feed.identity(spark)
+    log_refusals(hidden_files(spark, feed.source_dir))
 
     def load(lines: DataFrame, batch_id: int) -> None:
         uploads = number_lines(lines)
         with cached(check_headers(uploads)) as headers:
-            _refusals(feed).put(f"{identity}_{batch_id}", report_refusals(headers))
-            parsed = parse_uploads(uploads, headers)
+            _refusals(feed).put(f"{identity}_{batch_id}", log_refusals(bad_headers(headers)))
+            parsed = parse_uploads(uploads, headers, time_format)
         with cached(parsed.select(*READINGS)) as readings:
             n_added = target.append(unseen_readings(readings, target.read_as(lines.sparkSession, READINGS)))
         logger.info("Batch %d added %d readings", batch_id, n_added)
 
-    return feed.start(file_lines(feed.reader(spark).text(feed.source_dir)), load)
+    return feed.start(file_lines(feed.reader(spark).text(feed.source_dir), feed.source_dir), load)
 
 
 def refused_files(spark: SparkSession, feed: Feed) -> DataFrame:
-    """The files that the loader has turned away, with their missing and repeated columns."""
-    return _refusals(feed).read_as(spark, REFUSED_FILES)
+    """The files that the loader has turned away for their headers, and those that it now skips for their names."""
+    return _refusals(feed).read_as(spark, REFUSED_FILES).union(hidden_files(spark, feed.source_dir))
 
 
 def _refusals(feed: Feed) -> BatchTable:

@@ -1,6 +1,7 @@
 import csv
 import logging
 import math
+import shutil
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from coopwatch.plans.prepare import prepare
 from coopwatch.plans.report import write_report
 from coopwatch.plans.training import score_history
 from coopwatch.queries import reports as archive_reports
-from coopwatch.schema import ALERT_LOG, ANOMALY_LOG, READINGS, SCORED_READINGS, TABLES
+from coopwatch.schema import ALERT_LOG, ANOMALY_LOG, FEATURES, READINGS, SCORED_READINGS, TABLES
 from coopwatch.sources.catalog import read_table
 from coopwatch.sources.csv_files import read_typed, write_csv
 from coopwatch.sources.database import DatabaseTable
@@ -57,7 +58,7 @@ def test_preparation_and_training(spark, tmp_path):
 
     stored(spark, tmp_path, [Reading(12345)])
     detected = Detected(str(tmp_path / "detected"))
-    detect(spark, readings, prepared.folder, detected.folder, anomalies)
+    detect(spark, FolderTable("not read"), prepared.folder, detected.folder, anomalies)
     results = detected.results(spark).select(*SCORED_READINGS)
     assert_same_rows(results.drop("anomalia", "anomaly_score"), [row[:8] for row in FEATURE_SAMPLE])
     assert_same_rows(results, score_history(table(spark, READINGS_SAMPLE), detected.models.load(spark)))
@@ -65,6 +66,10 @@ def test_preparation_and_training(spark, tmp_path):
     assert results.where("anomalia = 1").count() == anomalies.read(spark).count() == N_FLAGGED
     assert len(records(detected.summary_path("first_anomalies"))) == N_FLAGGED
 
+    shutil.copytree(prepared.folder, tmp_path / "csv only", ignore=shutil.ignore_patterns("training"))
+    _, joined = detect(spark, readings, str(tmp_path / "csv only"), str(tmp_path / "joined"), anomalies)
+    assert_same_rows(joined.select(*SCORED_READINGS), results)
+
 
 @pytest.mark.parametrize("readings", [[Reading(1, co=-1.0), Reading(2, co=-1.0)], [Reading(1)]], ids=["invalid", "one"])
 def test_preparation_fails_if_no_row_survives(spark, tmp_path, readings):
@@ -107,6 +112,33 @@ def test_reports_use_the_columns_there_are_and_pair_by_position(spark, tmp_path,
     with caplog.at_level(logging.WARNING):
         assert set(write_report(spark, *paths)) == always
     assert "3 results but 1 rows of z-scores" in caplog.text
+    assert records(written["feature_deviation"]) == []
+
+
+@pytest.mark.parametrize(
+    "results, zscores",
+    [
+        ('row_no,anomalia,note\n1,1,"two\nlines"\n2,0,', "co\n9\n2"),
+        ("anomalia\n1\n0", "row_no,co\n1,9\n0,2"),
+        ("row_no,anomalia\n7,1\n8,0", "row_no,co\n8,2\n7,9"),
+    ],
+    ids=["results numbered", "z-scores numbered", "both numbered"],
+)
+def test_row_numbers_pair_the_files_only_if_both_have_them(spark, tmp_path, results, zscores):
+    (tmp_path / "results.csv").write_text(results)
+    (tmp_path / "zscores.csv").write_text(zscores)
+    written = write_report(spark, *(str(tmp_path / name) for name in ("results.csv", "zscores.csv", "out")))
+    assert [list(row.values()) for row in records(written["feature_deviation"])] == [["co", "9.0", "1"]]
+
+
+def test_a_keyless_zscore_file_is_trained_on_and_reported(spark, tmp_path):
+    with open(tmp_path / "zscores.csv", "w", newline="") as file:
+        csv.writer(file).writerows([FEATURES, *(row[3:] for row in FEATURE_SAMPLE)])
+    main(["train", f"{tmp_path}/zscores.csv", f"{tmp_path}/trained"])
+    main(["report", f"{tmp_path}/trained/results", f"{tmp_path}/zscores.csv", f"{tmp_path}/report"])
+    counts = [int(row["cantidad"]) for row in records(tmp_path / "report/class_counts")]
+    assert counts == [len(FEATURE_SAMPLE) - N_FLAGGED, N_FLAGGED]
+    assert len(records(tmp_path / "report/feature_deviation")) == 11
 
 
 def test_reports_need_both_inputs_and_a_flag(spark, tmp_path):
@@ -125,6 +157,7 @@ def test_an_export_is_analysed_end_to_end_and_can_be_taken_up_midway(spark, tmp_
     assert ranking == sorted(ranking, key=lambda row: (-row.cantidad, row.modulo))
     assert sum(row.n_scored for row in ranking) == len(FEATURE_SAMPLE)
     assert sum(row.cantidad for row in ranking) == N_FLAGGED
+    assert [int(row["modulo"]) for row in records(tmp_path / "out/module_ranking")] == [row.modulo for row in ranking]
     by_module = records(tmp_path / "out/report/anomalies_by_module")
     reported = [(int(row["modulo"]), int(row["cantidad"])) for row in by_module]
     assert reported == [(row.modulo, row.cantidad) for row in ranking if row.cantidad]
@@ -162,3 +195,4 @@ def test_the_command_line_runs_the_jobs_against_a_database(spark, tmp_path, expo
     n_rows = len(brute_force.history_features([row for row in READINGS_SAMPLE if math.inf not in row]))
     assert DatabaseTable(database_url, "anomalias").read(spark).count() == math.ceil(0.02 * (n_rows - 1))
     assert DatabaseTable(database_url, "alertas").read(spark).count() > 0
+    assert spark.read.parquet(f"{tmp_path}/state/cycles").first().n_scored > 0

@@ -10,7 +10,7 @@ from coopwatch.operators.cycles import Cycles
 from coopwatch.operators.live_features import latest_context, live_features
 from tests import brute_force
 from tests.samples import CROWDS, START, Reading, damaged_readings, steady_readings, table, with_crowd
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 @settings(database=None, deadline=None)
@@ -69,12 +69,13 @@ def test_the_latest_context_stands_in_for_the_whole_past(spark, per_module):
 )
 def test_polling_cycles_equal_a_loop(spark, as_if_huge, crowd, ids_per_cycle, cursor):
     readings = with_crowd(damaged_readings(300), crowd)
-    derived = Cycles.after(table(spark, readings), cursor, ids_per_cycle).features().drop("cycle_no")
+    passes = Cycles.after(table(spark, readings), cursor, ids_per_cycle, cycles_per_pass=8)
+    derived = [row for cycles in passes for row in rows_of(cycles.features().drop("cycle_no"))]
     assert_same_rows(derived, brute_force.polled_features(readings, ids_per_cycle, cursor))
 
 
 def test_a_cycle_without_a_valid_reading_is_still_counted(spark):
     readings = [row._replace(co=-1.0) if 60 < row.id_lectura <= 120 else row for row in steady_readings(180)]
-    cycles = Cycles.after(table(spark, [Reading(-5), *readings]), cursor=0, ids_per_cycle=60)
+    (cycles,) = Cycles.after(table(spark, [Reading(-5), *readings]), cursor=0, ids_per_cycle=60)
     metrics = cycles.metrics(cycles.features().selectExpr("*", "int(id_lectura = 130) AS anomalia"))
     assert_same_rows(metrics, [(1, 1, 60, 60, 1, 60, 0), (2, 61, 120, 60, 50, 0, 0), (3, 121, 180, 60, 50, 60, 1)])

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from coopwatch.cli import main
 from coopwatch.plans.feature_table import apply_load, build_feature_table
 from coopwatch.plans.load import extract_by_day, load_export, load_uploads, merge_export
 from coopwatch.schema import FEATURE_ROWS, READINGS
@@ -40,12 +41,12 @@ UPLOADS = {
     "header only.csv": HEADER,
 }
 WHOLE, CUT = Reading(1, hora=TEN), Reading(2, 1, TEN, 25.0, None, None, None, None, None)
-REFUSED = [("lacking.csv", "modulo,o2", ""), ("twice.csv", "", "co")]
+REFUSED = [("lacking.csv", "modulo,o2", "", "header"), ("twice.csv", "", "co", "header")]
 
 
 def write_files(folder, contents: dict[str, str]) -> str:
-    folder.mkdir(exist_ok=True)
     for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content.encode())
     return str(folder)
 
@@ -73,13 +74,59 @@ def test_missing_columns_are_all_named_before_anything_is_written(spark, tmp_pat
 def test_an_export_whose_files_disagree_is_not_loaded_askew(spark, tmp_path):
     swapped = HEADER.replace("co,co2", "co2,co")
     source = write_files(tmp_path / "in", {"a.csv": f"{HEADER}\n1,1,{TEN}", "b.csv": f"{swapped}\n1,1,{TEN}"})
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="headers of .* differ"):
         load_export(spark, source, FolderTable(str(tmp_path / "out")))
 
 
+@pytest.mark.parametrize("note", ["x", '"two\nlines"'])
+def test_unnamed_and_repeated_extra_columns_do_no_harm(spark, tmp_path, note):
+    export = f"note,{HEADER},Note,\n{note},1,1,{TEN},25,50,,1800,2000,2200,y,\nx,bad,1,{TEN}"
+    target, quarantine = FolderTable(str(tmp_path / "out")), FolderTable(str(tmp_path / "quarantine"))
+    load_export(spark, write_files(tmp_path / "in", {"export.csv": export}), target, quarantine)
+    assert_same_rows(target.read(spark), [WHOLE])
+    assert quarantine.read(spark).count() == 1
+
+
+def test_every_refused_or_hidden_upload_is_reported(spark, tmp_path, any_table, caplog):
+    uploads = {f"{number}.csv": UPLOADS["twice.csv"] for number in range(25)}
+    uploads |= dict.fromkeys(["good.csv", "_x.csv", "house/.y.csv"], UPLOADS["shuffled.csv"])
+    refusals = FolderTable(str(tmp_path / "refused"))
+    load_uploads(spark, write_files(tmp_path / "in", uploads), any_table, refusals)
+    expected = [(f"{number}.csv", "header") for number in range(25)]
+    expected += [("_x.csv", "hidden"), ("house/.y.csv", "hidden")]
+    assert_same_rows(refusals.read(spark).select("file_name", "reason"), expected)
+    assert all(f"Refused {name} " in caplog.text for name, _ in expected) and "27 files in all" in caplog.text
+    assert_same_rows(any_table.read(spark), [WHOLE])
+
+
+def test_uploads_of_one_name_in_two_folders_keep_their_own_headers(spark, tmp_path):
+    swapped = HEADER.replace("temperatura,humedad", "humedad,temperatura")
+    uploads = {"h 1/export.csv": f"{HEADER}\n1,1,{TEN},25,50", "h2/export.csv": f"{swapped}\n2,1,{TEN},50,25"}
+    feed = Feed(write_files(tmp_path / "in", uploads | {"h 1/bad.csv": "x", "_x.csv": ""}), f"{tmp_path}/state", None)
+    target = FolderTable(str(tmp_path / "out"))
+    start_upload_loader(spark, feed, target).awaitTermination()
+    assert_same_rows(target.read(spark).select("id_lectura", "temperatura"), [(1, 25.0), (2, 25.0)])
+    assert_same_rows(refused_files(spark, feed).select("file_name"), [("h 1/bad.csv",), ("_x.csv",)])
+
+
+def test_load_merge_and_extract_can_share_a_folder_in_any_order(spark, tmp_path):
+    def run(command: str, folder: str, temperatures: dict[int, int]) -> list[tuple]:
+        lines = [HEADER, *(f"{number},1,0{number}/01/2024,{value}" for number, value in temperatures.items())]
+        export = write_files(tmp_path / f"{command}{max(temperatures)}", {"export.csv": "\n".join(lines)})
+        main([command, export, str(tmp_path / folder), "--time-format", "dd/MM/yyyy"])
+        return sorted(FolderTable(str(tmp_path / folder)).read(spark).select("id_lectura", "temperatura").collect())
+
+    assert run("load", "readings", {1: 21, 2: 22}) == [(1, 21), (2, 22)]
+    assert run("merge", "readings", {2: 32, 3: 23}) == [(1, 21), (2, 32), (3, 23)]
+    assert run("load", "readings", {9: 29}) == [(1, 21), (2, 32), (3, 23), (9, 29)]
+    main(["extract", str(tmp_path / "readings"), str(tmp_path / "copy")])
+    assert run("load", "copy", {1: 41}) == [(1, 21), (1, 41), (2, 32), (3, 23), (9, 29)]
+    assert read_cells(spark, str(tmp_path / "copy.figures")).count() == 4
+
+
 def test_uploads_are_read_by_their_own_headers(spark, tmp_path):
     target = FolderTable(str(tmp_path / "out"))
-    outcome = load_uploads(spark, write_files(tmp_path / "in", UPLOADS), target)
+    outcome = load_uploads(spark, write_files(tmp_path / "in", UPLOADS), target, with_file_name=True)
     plain = "plain (copy) 100% a+b.csv"
     assert_same_rows(target.read(spark), [(plain, *WHOLE), (plain, *CUT), ("shuffled.csv", *WHOLE)])
     assert_same_rows(outcome.refused, REFUSED)
@@ -104,7 +151,7 @@ def test_the_upload_loader_adds_each_reading_once(spark, tmp_path, any_table):
     os.utime(tmp_path / "in" / "later.csv", (1e9, 1e9))
     start_upload_loader(spark, feed, any_table).awaitTermination()
     assert_same_rows(any_table.read(spark), [WHOLE, CUT, CUT._replace(temperatura=26.0)])
-    assert_same_rows(refused_files(spark, feed), [*REFUSED, ("all refused.csv", HEADER, "")])
+    assert_same_rows(refused_files(spark, feed), [*REFUSED, ("all refused.csv", HEADER, "", "header")])
 
 
 def test_merging_replaces_by_id_even_across_days_and_after_a_failure(spark, tmp_path, monkeypatch):

@@ -6,7 +6,7 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
-from coopwatch.operators import ordering
+from coopwatch.operators import cuts, ordering
 from coopwatch.operators.cuts import SLICE
 from coopwatch.runtime import ROWS_PER_TASK
 from tests.samples import table
@@ -42,11 +42,6 @@ def test_positions_of_distinct_rows(spark, keys):
     assert_same_rows(numbered, [(key, place) for place, key in enumerate(sorted(set(keys)))])
 
 
-def test_dense_ranks(spark, keys):
-    ranked = ordering.with_dense_rank(key_table(spark, keys), "k", "rank")
-    assert_same_rows(ranked, [(key, sorted(set(keys)).index(key)) for key in keys])
-
-
 def test_lookback_crosses_cuts(spark, keys):
     sliced = ordering.sliced(key_table(spark, keys), ["k"], lookback=3)
     lagged = ordering.own_rows(sliced.rows.withColumn("before", F.lag("k", 3).over(sliced.window())))
@@ -61,6 +56,14 @@ def test_no_task_gets_the_whole_of_a_hot_key(spark, configure, distinct):
     assert max(size for _, size in rows_of(labelled.groupBy(SLICE).count())) < 3_000
 
 
+def test_a_large_sample_is_ranked_in_slices_with_the_same_cuts(spark, monkeypatch):
+    rows = spark.range(40_000).selectExpr("if(id % 3 = 0, 777, hash(id) % 9000) AS k")
+    in_one_task = cuts.find_cuts(rows, ["k"], overlap=4, slice_rows=1_000)
+    monkeypatch.setattr(cuts, "_SAMPLE_SLICE_ROWS", 2_000)
+    assert cuts.find_cuts(rows, ["k"], overlap=4, slice_rows=1_000) == in_one_task
+    assert in_one_task.n_slices > 15 and in_one_task.crowded
+
+
 def test_running_total_and_maximum(spark, as_if_huge):
     values = [random.Random(number).randint(-50, number) for number in range(400)]
     sliced = ordering.sliced(table(spark, list(enumerate(values)), {"k": "bigint", "v": "bigint"}), ["k"])

@@ -2,7 +2,9 @@ import os
 import time
 from collections import Counter
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,17 +13,18 @@ from pyspark.errors import StreamingQueryException
 
 from coopwatch.operators.forest import ForestSettings
 from coopwatch.plans.training import train_on_readings, train_per_module
+from coopwatch.runtime import shared_folder
 from coopwatch.schema import ALERT_LOG, FEATURE_ROWS
 from coopwatch.sources.log_tables import log_alerts
 from coopwatch.sources.models import ModelStore, ModuleModelStore
-from coopwatch.sources.tables import FolderTable
+from coopwatch.sources.tables import DailyTable, FolderTable
 from coopwatch.streaming import monitor, polling, summaries
 from coopwatch.streaming.features import start_feature_stream
 from coopwatch.streaming.feed import BatchTable, Feed
 from coopwatch.streaming.retraining import start_retraining_monitor
 from tests import brute_force
-from tests.samples import Reading, arrow_table, damaged_readings, table
-from tests.support import assert_same_rows, rows_of
+from tests.samples import START, Reading, arrow_table, damaged_readings, table
+from tests.support import assert_same_rows, data_files, rows_of
 
 READINGS = damaged_readings(240)
 LIVE = brute_force.live_features(READINGS)
@@ -217,13 +220,27 @@ def test_running_scaler_drift(spark, feed, store, target, run_with_a_replay):
 
 
 def test_running_module_health(spark, feed, target, run_with_a_replay):
-    run_with_a_replay(lambda: summaries.start_module_health(spark, feed, target), FolderTable, "overwrite")
+    run_with_a_replay(lambda: summaries.start_module_health(spark, feed, target), DailyTable, "_apply")
     expected = []
     for key in {(row.modulo, row.hora.date()) for row in READINGS}:
         rows = [row for row in READINGS if (row.modulo, row.hora.date()) == key]
         valid = [row.hora for row in rows if brute_force.is_valid(row)]
         expected.append((*key, len(rows), len(valid), max(row.hora for row in rows), max(valid, default=None)))
-    assert_same_rows(target.read(spark), expected)
+    assert_same_rows(target.read_as(spark, summaries.MODULE_HEALTH), expected)
+
+
+def test_a_batch_rewrites_only_its_own_days_and_leaves_no_checkpoints(spark, feed, target):
+    shared, later = Path(urlparse(shared_folder(spark)).path), START + timedelta(days=1)
+    before = set(shared.glob("rdd-*"))
+    land(feed, [Reading(1), Reading(2, hora=None)])
+    summaries.start_module_health(spark, feed, target).awaitTermination()
+    first_day = data_files(Path(target.path, f"dia={START.date()}"))
+    land(feed, [Reading(3, hora=later), Reading(4, hora=None)], [])
+    summaries.start_module_health(spark, feed, target).awaitTermination()
+    counts = target.read_as(spark, summaries.MODULE_HEALTH).select("dia", "n_read")
+    assert_same_rows(counts, [(START.date(), 1), (later.date(), 1), (None, 2)])
+    assert first_day and first_day <= data_files(Path(target.path))
+    assert set(shared.glob("rdd-*")) <= before
 
 
 def test_polling_resumes_from_the_last_alert_despite_a_failure(spark, store, target, any_table, tmp_path, monkeypatch):
@@ -248,6 +265,15 @@ def test_polling_resumes_from_the_last_alert_despite_a_failure(spark, store, tar
     assert any_table.read_as(spark, ALERT_LOG).where("id <= 70").count() == 1
 
 
+def test_cycle_numbers_go_on_across_passes_and_runs(spark, store, target, tmp_path):
+    model, alerts, metrics = store.load(spark), FolderTable(f"{tmp_path}/alerts"), BatchTable(f"{tmp_path}/metrics")
+    for delivery in (between(4, 74), between(74, 80)):
+        target.append(table(spark, delivery))
+        polling.work_off_backlog(spark, target, model, alerts, f"{tmp_path}/state", metrics, 30, cycles_per_pass=2)
+    sizes = [len(between(first, last)) for first, last in [(4, 34), (34, 64), (64, 74), (74, 80)]]
+    assert_same_rows(metrics.read_as(spark, {"cycle_no": "bigint", "n_read": "bigint"}), list(enumerate(sizes, 1)))
+
+
 def test_polling_runs_on_a_timer(spark, store, target, any_table, tmp_path):
     model = store.load(spark)
     any_table.append(table(spark, READINGS))

@@ -1,14 +1,17 @@
+import csv
 import math
+import random
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from coopwatch.runtime import ROWS_PER_TASK
 from coopwatch.schema import ALERT_LOG, ANOMALY_LOG, READINGS, SCORED_READINGS
 from coopwatch.sources import files
 from coopwatch.sources.csv_files import read_cells, read_typed, write_csv
 from coopwatch.sources.database import DatabaseTable
-from coopwatch.sources.log_tables import log_alerts, log_anomalies
+from coopwatch.sources.log_tables import AlertLog, log_alerts, log_anomalies
 from coopwatch.sources.tables import DailyTable, FolderTable
 from tests.samples import START, Reading, damaged_readings, steady_readings, table
 from tests.support import assert_same_rows, data_files, rows_of
@@ -89,6 +92,16 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_one_foreign_file_among_many_parts_blocks_an_overwrite(spark, tmp_path):
+    for number in range(6):
+        folder = tmp_path / str(number)
+        folder.mkdir()
+        for name in [*(f"part-{part:05}" for part in range(400)), f"thesis-{number}.txt"]:
+            (folder / name).touch()
+        with pytest.raises(FileExistsError, match="thesis"):
+            files.replaceable(spark, str(folder))
+
+
 def test_a_note_that_was_cut_off_counts_as_absent(spark, tmp_path):
     (tmp_path / "note.json").write_text('{"cursor": 12')
     assert files.read_note(spark, str(tmp_path / "note.json")) is None
@@ -105,11 +118,40 @@ def test_positions_follow_file_order_across_tasks(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 1})
     for name, numbers in {"a.csv": range(50), "b.csv": range(50, 600)}.items():
         (tmp_path / name).write_text("\n".join([" N ", *map(str, numbers)]))
-    cells = read_cells(spark, str(tmp_path), multi_line=False, position="row_no")
+    cells = read_cells(spark, str(tmp_path), position="row_no")
     assert cells.columns == ["row_no", "n"]
     assert_same_rows(cells, [(number, str(number)) for number in range(600)])
 
 
+def test_one_file_with_quoted_line_breaks_is_shared_among_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1, ROWS_PER_TASK: 50})
+    draw = random.Random(0)
+    notes = ["plain", "", '5" pipe', '"a,b"', '"a\nb"', '"""\n\n1,x\n"""', '"x\n"""', '"' + "long\n" * 130 + '"']
+    lines = [f"{number},{draw.choice(notes[:-1])},{draw.choices(notes, [9] * 7 + [1])[0]}" for number in range(200)]
+    (tmp_path / "one.csv").write_text("\r\n".join(['n,"first\nnote",other', *lines, "", ""]), newline="")
+    cells = read_cells(spark, str(tmp_path / "one.csv"), position="row_no")
+    assert cells.columns == ["row_no", "n", "first\nnote", "other"]
+    expected = [(number, *(cell or None for cell in row)) for number, row in enumerate(csv.reader(lines))]
+    assert_same_rows(cells, expected)
+    assert read_cells(spark, str(tmp_path / "one.csv")).select(F.spark_partition_id()).distinct().count() > 4
+
+
+@pytest.mark.parametrize("second_file", ["n\n3", 'n\n3"'])
+def test_a_quote_that_is_not_closed_in_its_file_is_an_error(spark, tmp_path, second_file):
+    (tmp_path / "a.csv").write_text('n\n"1\n2')
+    (tmp_path / "b.csv").write_text(second_file)
+    with pytest.raises(Exception, match="Unclosed quote in .*a.csv"):
+        read_cells(spark, str(tmp_path))
+
+
+def test_a_running_monitor_reads_its_alert_log_once(spark, tmp_path, monkeypatch):
+    log = AlertLog(FolderTable(str(tmp_path / "alerts")))
+    log_alerts(flagged(spark, [1]), log)
+    monkeypatch.setattr(FolderTable, "read_as", None)
+    assert [log_alerts(flagged(spark, ids), log) for ids in ([], [2, 3], [4])] == [0, 2, 1]
+    assert_same_rows(log.table.read(spark).select("id", "id_lectura"), [(number, number) for number in (1, 2, 3, 4)])
+
+
 def test_anomalies_are_appended_each_time_under_rising_ids(spark, any_table):
     for _ in range(2):
         assert log_anomalies(flagged(spark, [4, 4]), any_table, order=["id_lectura"]) == 2
@@ -118,8 +160,9 @@ def test_anomalies_are_appended_each_time_under_rising_ids(spark, any_table):
 
 
 def test_alerts_that_were_partly_written_are_completed(spark, any_table):
-    moment = datetime(2025, 3, 9, 2, 30)
+    moment, logs = datetime(2025, 3, 9, 2, 30), [AlertLog(any_table)] * 3 + [AlertLog(any_table)] * 2
     attempts = ([], [1], [2, 3], [2, 2, 3, 4], [2, 2, 3, 4])
-    assert [log_alerts(flagged(spark, ids), any_table, detected_at=moment) for ids in attempts] == [0, 1, 2, 2, 0]
+    added = [log_alerts(flagged(spark, ids), log, detected_at=moment) for ids, log in zip(attempts, logs)]
+    assert added == [0, 1, 2, 2, 0]
     logged = any_table.read_as(spark, ALERT_LOG).select("id", "id_lectura", "detectado_en")
     assert_same_rows(logged, [(number, reading, moment) for number, reading in enumerate([1, 2, 3, 2, 4], 1)])
