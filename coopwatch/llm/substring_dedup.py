@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coopwatch.llm import passages
 from coopwatch.llm.arrays import (
     Ragged,
     Words,
@@ -28,8 +27,9 @@ from coopwatch.llm.arrays import (
     window_starts,
 )
 from coopwatch.llm.frames import ROW, text_or_empty, unwrap
+from coopwatch.llm.passages import PROBE_DDL, Spans, probe_batch, strike, unique_windows, whole_documents, with_ranges
 
-_RESULT = {"n_words": "long", "n_removed": "long", "removed": passages.Spans.DDL, "kept_text": "binary"}
+_RESULT = {"n_words": "long", "n_removed": "long", "removed": Spans.DDL, "kept_text": "binary"}
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 35, first_length: int = 9) -> DataFrame:
@@ -45,16 +45,16 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, first_length: int
     """
     if min(window, first_length) < 1:
         raise ValueError("window and first_length must be at least 1")
-    candidates, lengths = passages.whole_documents(docs), [min(first_length, window)]
+    candidates, lengths = whole_documents(docs), [min(first_length, window)]
     while True:
-        unique = passages.unique_windows(_probes(candidates, lengths, window))
-        candidates = passages.strike(candidates, unique, Words, window)
+        unique = unique_windows(_probes(candidates, lengths, window))
+        candidates = strike(candidates, unique, Words, window)
         if lengths[-1] == window or candidates.isEmpty():
             break
         lengths = [*lengths, min(2 * lengths[-1], window)]
 
     cut = F.arrow_udf(_cut, ", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
-    rows = passages.with_ranges(docs, candidates).select(ROW, cut(text_or_empty(f"{ROW}.text"), "ranges").alias("cut"))
+    rows = with_ranges(docs, candidates).select(ROW, cut(text_or_empty(f"{ROW}.text"), "ranges").alias("cut"))
     results = {name: F.col("cut")[name] for name in _RESULT}
     return unwrap(rows, **results | {"kept_text": results["kept_text"].cast("string")})
 
@@ -73,9 +73,9 @@ def _probes(candidates: DataFrame, lengths: Sequence[int], window: int) -> DataF
             stops = windows[np.append(runs[1:], len(windows)) - 1] + 1
             halves = window_hashes(hashes, (lengths[-1] + 1) // 2)
             head, tail = halves[places[runs]], halves[places[runs] + lengths[-1] // 2]
-            yield passages.probe_batch(batch, words.bounds, windows[runs], stops, head, tail)
+            yield probe_batch(batch, words.bounds, windows[runs], stops, head, tail)
 
-    return candidates.mapInArrow(probe, passages.PROBE_DDL)
+    return candidates.mapInArrow(probe, PROBE_DDL)
 
 
 def _probe_places(hashes: np.ndarray, windows: np.ndarray, lengths: Sequence[int], window: int) -> np.ndarray:
@@ -91,7 +91,7 @@ def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     results = []
     for rows in text_slices(texts):
         words = Words(Ragged.of_bytes(texts[rows]))
-        spans = passages.Spans(ranges[rows], words.bounds)
+        spans = Spans(ranges[rows], words.bounds)
         kept = np.flatnonzero(~covered(spans.starts, spans.ends, len(words.starts)))
         columns = [np.diff(words.bounds), spans.sizes(), spans.to_lists(), _joined(words, kept).to_binary()]
         results.append(pa.StructArray.from_arrays(columns, list(_RESULT)))

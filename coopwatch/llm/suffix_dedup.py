@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coopwatch.llm import passages
 from coopwatch.llm.arrays import (
     CHUNK_BYTES,
     Bytes,
@@ -40,15 +39,27 @@ from coopwatch.llm.arrays import (
     text_slices,
 )
 from coopwatch.llm.frames import ROW, parts_for, text_or_empty, total, unwrap
+from coopwatch.llm.passages import (
+    PASSAGE,
+    PASSAGE_DDL,
+    PROBE_DDL,
+    Spans,
+    pack_ranges,
+    probe_batch,
+    strike,
+    unique_windows,
+    whole_documents,
+    with_ranges,
+)
 from coopwatch.llm.sorted_runs import Entry, LoserTree, front_code, strings_of
 from coopwatch.runtime import broadcast_rows
 
-_RESULT = {"n_bytes": "long", "n_removed": "long", "removed": passages.Spans.DDL, "kept_bytes": "binary"}
+_RESULT = {"n_bytes": "long", "n_removed": "long", "removed": Spans.DDL, "kept_bytes": "binary"}
 _RUN_DDL = "bucket long, shared array<long>, tails array<binary>, payloads binary"
 
 # A payload is the suffix's length, its position in its passage and that passage's key. A suffix that occurs
 # several times, bytes before it included, has no unique window and so needs no place.
-_PAYLOAD_FIELDS = 2 + len(passages.PASSAGE)
+_PAYLOAD_FIELDS = 2 + len(PASSAGE)
 _SEVERAL_PLACES = (-1,) * (_PAYLOAD_FIELDS - 1)
 
 _SUFFIXES_PER_SORT = 100_000
@@ -68,12 +79,12 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200, bucket_suffixes: i
     if window < 1:
         raise ValueError("window must be at least 1")
     sampling = _Sampling(window, anchor_length=max(window // 3, 1))
-    segments = _segments(passages.whole_documents(docs), window)
-    candidates = passages.strike(segments, passages.unique_windows(sampling.probes(segments)), Bytes, window)
-    repeated = passages.strike(candidates, _unique_by_sorting(candidates, sampling, bucket_suffixes), Bytes, window)
+    segments = _segments(whole_documents(docs), window)
+    candidates = strike(segments, unique_windows(sampling.probes(segments)), Bytes, window)
+    repeated = strike(candidates, _unique_by_sorting(candidates, sampling, bucket_suffixes), Bytes, window)
 
     cut = F.arrow_udf(_cut, ", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
-    rows = passages.with_ranges(docs, repeated).select(ROW, cut(text_or_empty(f"{ROW}.text"), "ranges").alias("cut"))
+    rows = with_ranges(docs, repeated).select(ROW, cut(text_or_empty(f"{ROW}.text"), "ranges").alias("cut"))
     return unwrap(rows, **{name: F.col("cut")[name] for name in _RESULT})
 
 
@@ -114,9 +125,9 @@ class _Sampling:
             for batch in chunks(batches, "content"):
                 content = Ragged.of_bytes(batch["content"])
                 _, hashes, firsts, stops = self.anchors(content)
-                yield passages.probe_batch(batch, content.bounds, firsts, stops, hashes, np.zeros_like(hashes))
+                yield probe_batch(batch, content.bounds, firsts, stops, hashes, np.zeros_like(hashes))
 
-        return rows.mapInArrow(probe, passages.PROBE_DDL)
+        return rows.mapInArrow(probe, PROBE_DDL)
 
 
 def _unique_by_sorting(candidates: DataFrame, sampling: _Sampling, bucket_suffixes: int) -> DataFrame:
@@ -133,10 +144,10 @@ def _unique_by_sorting(candidates: DataFrame, sampling: _Sampling, bucket_suffix
 
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in groupby(_received_runs(batches), itemgetter(0)):
-            yield _unique_windows(_merge_all(run for _, run in runs), sampling)
+            yield _unique_in_bucket(_merge_all(run for _, run in runs), sampling)
 
     runs = candidates.mapInArrow(sort_runs, _RUN_DDL).repartitionById(n_buckets, F.col("bucket").cast("int"))
-    return runs.sortWithinPartitions("bucket").mapInArrow(merge_runs, f"{passages.PASSAGE_DDL}, windows long")
+    return runs.sortWithinPartitions("bucket").mapInArrow(merge_runs, f"{PASSAGE_DDL}, windows long")
 
 
 def _distinct_suffixes(
@@ -163,7 +174,7 @@ def _distinct_suffixes(
     for batch in chunks(batches, "content"):
         content = Ragged.of_bytes(batch["content"])
         data, origins = content.values.tobytes(), content.bounds.tolist()
-        keys = list(zip(*(batch[name].to_pylist() for name in passages.PASSAGE)))
+        keys = list(zip(*(batch[name].to_pylist() for name in PASSAGE)))
         places, hashes, firsts, stops = sampling.anchors(content)
         columns = places, hashes.view(np.int64), firsts, stops + sampling.window - 1, row_of(firsts, content.bounds)
         for place, anchor, first, end, row in zip(*(column.tolist() for column in columns)):
@@ -221,7 +232,7 @@ def _merge(runs: list[list[Entry]]) -> list[Entry]:
     return merged
 
 
-def _unique_windows(run: list[Entry], sampling: _Sampling) -> pa.RecordBatch:
+def _unique_in_bucket(run: list[Entry], sampling: _Sampling) -> pa.RecordBatch:
     """The ranges of windows that occur only once among the sorted suffixes of a bucket."""
     shared = np.array([entry[0] for entry in run])
     payloads = np.array([entry[2] for entry in run], np.int64)
@@ -243,15 +254,15 @@ def _unique_windows(run: list[Entry], sampling: _Sampling) -> pa.RecordBatch:
 
     suffix, edges = np.nonzero(is_unique[:, 1:] != is_unique[:, :-1])
     suffix, nearest, beyond = suffix[::2], edges[::2], edges[1::2]
-    windows = passages.pack_ranges(positions[suffix] - beyond + 1, positions[suffix] - nearest + 1)
-    return pa.record_batch([*payloads[suffix, 2:].T, windows], names=[*passages.PASSAGE, "windows"])
+    windows = pack_ranges(positions[suffix] - beyond + 1, positions[suffix] - nearest + 1)
+    return pa.record_batch([*payloads[suffix, 2:].T, windows], names=[*PASSAGE, "windows"])
 
 
 def _cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     results = []
     for rows in text_slices(texts):
         content = Ragged.of_bytes(texts[rows])
-        spans = passages.Spans(ranges[rows], content.bounds)
+        spans = Spans(ranges[rows], content.bounds)
         is_kept = ~covered(spans.starts, spans.ends, len(content.values))
         kept = Ragged(content.values[is_kept], bounds_of(content.lengths - spans.sizes()))
         columns = [content.lengths, spans.sizes(), spans.to_lists(), kept.to_binary()]
