@@ -9,8 +9,8 @@ from coopwatch.sources.tables import FolderTable, Table
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = (
+def spark(tmp_path_factory):
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -22,8 +22,11 @@ def spark():
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
     )
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("session"))
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
