@@ -6,7 +6,8 @@
    a *neighbourhood*, and every similar pair lies in one.
 3. Each node is compared with one pivot. That connects most groups of near copies at a cost linear in their size.
 4. Where a neighbourhood still spans several components, the nodes outside its largest one are compared with all
-   the others, in tiles of bounded size that return only the links needed to connect them.
+   the others, in tiles of bounded size that return only the links needed to connect them. In a large one they first
+   meet a single tile's worth of random members, which spares most of them the rest.
 """
 
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ from coopwatch.llm.frames import ROW, store, text_or_empty, total, unwrap, wrap
 from coopwatch.llm.partenum import PartEnum
 from coopwatch.llm.shared_features import Features, count_shared
 from coopwatch.operators.joins import Lookup
-from coopwatch.runtime import materialize, materialize_and_count
+from coopwatch.runtime import materialize, materialize_and_measure
 
 _BAND_BITS = 8
 _BYTES_PER_SIGNATURE = 12
@@ -136,12 +137,20 @@ def _with_groups(docs: DataFrame, similarity: _Similarity, tile_shingles: int) -
     nearest = members.where("node != pivot").groupBy("node").agg(F.expr("max_by(pivot, (votes, pivot)) AS arena"))
     stars = nearest.selectExpr("arena", "explode(array(arena, node)) AS node").distinct()
     stars = stars.selectExpr("arena", "node", "node AS component", "node = arena AS is_stray")
-    components = connected_components(_verify(stars, texts, nodes, similarity, tile_shingles))
+    components = connected_components(_verify(_Arenas.of(stars, nodes, tile_shingles).all_tiles(), texts, similarity))
 
-    unresolved, n_unresolved = materialize_and_count(_unresolved(members, nodes, components, similarity))
-    if n_unresolved:
-        links = _verify(unresolved, texts, nodes, similarity, tile_shingles)
-        components = connected_components(links.union(components.table.select("node", "component")))
+    def unresolved() -> _Arenas:
+        return _Arenas.of(_unresolved(members, nodes, components, similarity), nodes, tile_shingles)
+
+    def united_within(tiles: DataFrame) -> Lookup:
+        return connected_components(_verify(tiles, texts, similarity).union(components.table))
+
+    arenas = unresolved()
+    if arenas.is_crowded:
+        components = united_within(arenas.one_tile_each())
+        arenas = unresolved()
+    if arenas.grids.size:
+        components = united_within(arenas.all_tiles())
 
     labelled = _with_component(texts.select("node", "digest", "first_id"), components)
     first_ids = Lookup.of(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")), ["component"])
@@ -223,33 +232,56 @@ def _unresolved(members: DataFrame, nodes: Lookup, components: Lookup, similarit
     return arenas.selectExpr("arena", "node", "component", "component != arena AS is_stray").distinct()
 
 
-def _verify(
-    arenas: DataFrame, texts: DataFrame, nodes: Lookup, similarity: _Similarity, tile_shingles: int
-) -> DataFrame:
-    """Links that connect each stray of an arena with every component that holds a node similar to it there.
+@dataclass(frozen=True)
+class _Arenas:
+    """Sets of nodes in which each *stray* is to meet all the others.
 
     An arena is a grid of tiles, with its strays dealt over the rows and all its nodes over the columns.
+    ``is_crowded`` says whether some grid has several columns.
     """
 
+    members: DataFrame
+    grids: Lookup
+    is_crowded: bool
+
+    @classmethod
+    def of(cls, members: DataFrame, nodes: Lookup, tile_shingles: int) -> "_Arenas":
+        members = materialize(nodes.join(members))
+        grids = members.groupBy("arena").agg(
+            F.expr(f"ceil(sum(if(is_stray, size, 0)) / {tile_shingles}) AS n_rows"),
+            F.expr(f"ceil(sum(size) / {tile_shingles}) AS n_columns"),
+        )
+        grids, (n_arenas, n_crowded) = materialize_and_measure(grids, F.count("*"), F.expr("count_if(n_columns > 1)"))
+        return cls(members, Lookup(grids, ["arena"], n_arenas), n_crowded > 0)
+
+    def all_tiles(self) -> DataFrame:
+        """Each node once per ``tile`` of its column, and each stray also in those of its row."""
+        own_column = "sequence(x, n_rows * n_columns - 1, n_columns)"
+        own_row = "if(is_stray, sequence(y * n_columns, (y + 1) * n_columns - 1), array())"
+        tiled = self._placed().withColumn("tile", F.expr(f"explode(array_union({own_column}, {own_row}))"))
+        return tiled.withColumn("is_stray", F.expr("is_stray AND tile div n_columns = y"))
+
+    def one_tile_each(self) -> DataFrame:
+        """The nodes of the crowded arenas, with their column as ``tile``."""
+        return self._placed().where("n_columns > 1").withColumnRenamed("x", "tile")
+
+    def _placed(self) -> DataFrame:
+        place = "pmod(xxhash64(node), n_rows) AS y", "pmod(xxhash64(node, 1), n_columns) AS x"
+        return self.grids.join(self.members).selectExpr("*", *place)
+
+
+def _verify(tiles: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Links that connect each stray of a tile with every component that holds a node similar to it there."""
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = []
         for _, tile in groupby(_with_sets(batches, similarity), itemgetter("arena", "tile")):
             links.extend(_spanning_links(list(tile), similarity))
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
-    arenas = materialize(nodes.join(arenas))
-    grids = arenas.groupBy("arena").agg(
-        F.expr(f"ceil(sum(if(is_stray, size, 0)) / {tile_shingles}) AS n_rows"),
-        F.expr(f"ceil(sum(size) / {tile_shingles}) AS n_columns"),
-    )
-    placed = Lookup.of(grids, ["arena"]).join(arenas).join(texts.select("node", "text"), "node")
-    placed = placed.selectExpr("*", "pmod(xxhash64(node), n_rows) AS y", "pmod(xxhash64(node, 1), n_columns) AS x")
-    own_column = "sequence(x, n_rows * n_columns - 1, n_columns)"
-    own_row = "if(is_stray, sequence(y * n_columns, (y + 1) * n_columns - 1), array())"
-    tiled = placed.withColumn("tile", F.expr(f"explode(array_union({own_column}, {own_row}))")).selectExpr(
-        "arena", "tile", "component", "n_shared", "is_stray AND tile div n_columns = y AS is_stray", "text"
-    )
-    return tiled.repartition("arena", "tile").sortWithinPartitions("arena", "tile").mapInArrow(link, "a long, b long")
+    filled = tiles.join(texts.select("node", "text"), "node").repartition("arena", "tile")
+    filled = filled.select("arena", "tile", "component", "n_shared", "is_stray", "text")
+    return filled.sortWithinPartitions("arena", "tile").mapInArrow(link, "a long, b long")
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch], similarity: _Similarity) -> Iterator[dict]:
