@@ -41,6 +41,12 @@ def hidden_names(spark: SparkSession, folder: str) -> Iterator[str]:
         depth += 1
 
 
+def has_entry(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a name in a folder matches a glob pattern."""
+    file_system, location = locate(spark, folder)
+    return bool(file_system.globStatus(location.suffix(f"/{pattern}")))
+
+
 def depth_of(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of a path."""
     file_system, location = locate(spark, path)

@@ -79,10 +79,12 @@ class FolderTable(Table):
             files.write_note(spark, self._pending_note, None)
 
     def _as_found(self, spark: SparkSession) -> "FolderTable":
-        first = next(files.names(spark, self.path), None)
-        if first is None or first.startswith("dia=") == isinstance(self, DailyTable):
-            return self
-        return DailyTable(self.path) if first.startswith("dia=") else FolderTable(self.path)
+        has_days, has_files = (files.has_entry(spark, self.path, pattern) for pattern in ("dia=*", "*.parquet"))
+        if has_days and has_files:
+            raise ValueError(f"{self.path} has files beside its daily folders; Spark would ignore them")
+        if has_days and not isinstance(self, DailyTable):
+            return DailyTable(self.path)
+        return FolderTable(self.path) if has_files else self
 
     @property
     def _journal(self) -> str:

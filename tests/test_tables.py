@@ -62,6 +62,14 @@ def test_overwriting_a_daily_table_drops_days_that_are_gone(spark, configure, tm
     assert daily.days(spark) == [date(2025, 3, 1)]
 
 
+def test_a_folder_with_both_layouts_is_not_written_to(spark, tmp_path):
+    daily = DailyTable(str(tmp_path / "daily"))
+    daily.append(table(spark, THREE_DAYS))
+    table(spark, THREE_DAYS).write.parquet(daily.path, mode="append")
+    with pytest.raises(ValueError, match="beside its daily folders"):
+        daily.recover(spark)
+
+
 def test_a_rewrite_that_is_cut_off_is_finished_from_the_journal(spark, tmp_path, monkeypatch):
     folder = FolderTable(str(tmp_path / "readings"))
     folder.append(table(spark, THREE_DAYS))
