@@ -1,21 +1,23 @@
 """Counting, for each owner of some hashed features, how many of them occur more than once in the whole table.
 
 Features are far more numerous than rows, so they cross the shuffle packed into arrays, one per bucket of hashes.
+The counts return the same way, by buckets of owners.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from coopwatch.llm.arrays import Ragged, chunks, mix, run_starts
 from coopwatch.llm.frames import parts_for
 
 Features = tuple[np.ndarray, np.ndarray]
 
+_PACKET_DDL = "bucket int, owners binary, values binary"
 _FEATURES_PER_SORT = 500_000
+_BUCKETS_PER_OWNER_BUCKET = 4
 _NOBODY = np.iinfo(np.int64).min
 _KNOWN_SHARED = np.uint64(0)
 
@@ -27,6 +29,7 @@ def count_shared(texts: DataFrame, extract: Callable[[pa.RecordBatch], Features]
     number, which sets that of the buckets.
     """
     n_buckets = parts_for(n_features, _FEATURES_PER_SORT)
+    n_owner_buckets = parts_for(n_buckets, _BUCKETS_PER_OWNER_BUCKET)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n_waiting = [], 0
@@ -34,17 +37,25 @@ def count_shared(texts: DataFrame, extract: Callable[[pa.RecordBatch], Features]
             waiting.append(extract(batch))
             n_waiting += len(waiting[-1][0])
             if n_waiting >= _FEATURES_PER_SORT:
-                yield _packets(*map(np.concatenate, zip(*waiting)), n_buckets)
+                yield _dealt(*map(np.concatenate, zip(*waiting)), n_buckets)
                 waiting, n_waiting = [], 0
         if n_waiting:
-            yield _packets(*map(np.concatenate, zip(*waiting)), n_buckets)
+            yield _dealt(*map(np.concatenate, zip(*waiting)), n_buckets)
 
-    packets = texts.mapInArrow(deal, "bucket long, owners binary, features binary")
-    counts = packets.groupBy("bucket").applyInArrow(_count_in_bucket, "owner long, n_shared long")
-    return counts.groupBy("owner").agg(F.sum("n_shared").alias("n_shared"))
+    def count(packets: pa.Table) -> pa.Table:
+        owners, features = _unpacked(packets)
+        is_shared = (_is_repeated(features) | (features == _KNOWN_SHARED)) & (owners != _NOBODY)
+        owners, counts = np.unique(owners[is_shared], return_counts=True)
+        return pa.table(_packets(mix(owners.view(np.uint64)), n_owner_buckets, owners, counts))
 
+    def by_bucket(packets: DataFrame, n_tasks: int) -> GroupedData:
+        return packets.repartitionById(n_tasks, "bucket").groupBy("bucket")
 
-def _packets(owners: np.ndarray, features: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    counts = by_bucket(texts.mapInArrow(deal, _PACKET_DDL), n_buckets).applyInArrow(count, _PACKET_DDL)
+    return by_bucket(counts, n_owner_buckets).applyInArrow(_add_up, "owner long, n_shared long")
+
+
+def _dealt(owners: np.ndarray, features: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """One row per bucket.
 
     A feature that already repeats here goes to its bucket only once, without an owner, and its owners get their
@@ -55,19 +66,26 @@ def _packets(owners: np.ndarray, features: np.ndarray, n_buckets: int) -> pa.Rec
     routing = np.concatenate([np.where(is_shared, mix(owners.view(np.uint64) + features), features), announced])
     features = np.concatenate([np.where(is_shared, _KNOWN_SHARED, features), announced])
     owners = np.concatenate([owners, np.full(len(announced), _NOBODY)])
+    return _packets(routing, n_buckets, owners, features)
+
 
-    dealt = np.sort((routing % np.uint64(n_buckets)).astype(np.int64) << 32 | np.arange(len(routing)))
-    buckets, order = dealt >> 32, dealt & 0xFFFFFFFF
+def _packets(routing: np.ndarray, n_buckets: int, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    ordered = np.sort((routing % np.uint64(n_buckets)).astype(np.int64) << 32 | np.arange(len(routing)))
+    buckets, order = (ordered >> 32).astype(np.int32), ordered & 0xFFFFFFFF
     bounds = np.append(run_starts(buckets), len(buckets))
-    columns = [buckets[bounds[:-1]], Ragged(owners[order], bounds).to_binary(), Ragged(features[order], bounds).to_binary()]
-    return pa.record_batch(columns, names=["bucket", "owners", "features"])
+    arrays = (Ragged(column[order], bounds).to_binary() for column in (owners, values))
+    return pa.record_batch([buckets[bounds[:-1]], *arrays], names=["bucket", "owners", "values"])
+
+
+def _unpacked(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    owners, values = (Ragged.of_bytes(packets[name].combine_chunks()).values for name in ("owners", "values"))
+    return owners.view(np.int64), values.view(np.uint64)
 
 
-def _count_in_bucket(packets: pa.Table) -> pa.Table:
-    owners = Ragged.of_bytes(packets["owners"].combine_chunks()).values.view(np.int64)
-    features = Ragged.of_bytes(packets["features"].combine_chunks()).values.view(np.uint64)
-    is_shared = (_is_repeated(features) | (features == _KNOWN_SHARED)) & (owners != _NOBODY)
-    return pa.table(np.unique(owners[is_shared], return_counts=True), names=["owner", "n_shared"])
+def _add_up(packets: pa.Table) -> pa.Table:
+    owners, counts = _unpacked(packets)
+    rows = pa.table({"owner": owners, "count": counts.view(np.int64)})
+    return rows.group_by("owner", use_threads=False).aggregate([("count", "sum")]).rename_columns(["owner", "n_shared"])
 
 
 def _is_repeated(values: np.ndarray) -> np.ndarray:
