@@ -49,7 +49,8 @@ def spot_signatures(
         )
 
     def of_text(words: Column) -> Column:
-        content = F.filter(words, lambda word: ~word.isin(*common_words))
+        # Hashed here, once, since any number of anchors may lead to the same word.
+        content = F.transform(F.filter(words, lambda word: ~word.isin(*common_words)), lambda word: F.xxhash64(word))
         marks = F.transform(words, lambda word, position: F.when(word.isin(*common_words), position))
         parts = F.struct(content.alias("content"), F.filter(marks, lambda mark: mark.isNotNull()).alias("spots"))
         return let(parts, lambda found: of_words(words, found["content"], found["spots"]))
