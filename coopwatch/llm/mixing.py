@@ -19,7 +19,8 @@ from coopwatch.operators.joins import Lookup
 from coopwatch.runtime import broadcast_rows, materialize, materialize_and_count
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_LOT_BITS, _DIGIT_BITS = 32, 16
+_LOT_BITS, _DIGIT_BITS = 33, 11
+_TOP_UP_DOCUMENTS = 200
 _BLOCKS_PER_SHARD = 256
 _LEVELS_PER_STAGE = 6
 _TAIL_DEVIATIONS = 9
@@ -32,7 +33,7 @@ _STRIDES = [2_147_483_647, 2_038_074_743, 1_500_450_271, 1_000_000_007]
 class Mixture:
     """``rows`` is the mix: documents, once per ``epoch`` that takes them, with their ``lot``, in order within each
     ``shard``. ``sizes`` has ``doc_id``, ``source``, ``lot`` and ``size`` of every input row, and ``targets`` has
-    ``source``, ``source_size``, ``weight`` and ``target``. Sizes and targets are in words.
+    ``source``, ``n_docs``, ``source_size``, ``weight`` and ``target``. Sizes and targets are in words.
     """
 
     rows: DataFrame
@@ -53,8 +54,8 @@ def mix_sources(
     """Draw ``share`` times the words of ``docs`` from its sources, by ``weights`` (``source``, ``weight``).
 
     No source is taken more than ``max_epochs`` times; what it cannot give goes to the others by weight. Documents
-    are taken whole, so a source misses its target by at most half a document. The result depends on the rows and the
-    seed alone, not on their order or partitioning.
+    are taken whole, and short ones make up the last words, so a source misses its target by at most half a short
+    document. The result depends on the rows and the seed alone, not on their order or partitioning.
 
     The null source is a source like any other, and one without a positive weight gives nothing. Words are separated
     by ASCII white space; a null or blank text is never taken. Rows equal in id, source and text count as one larger
@@ -162,7 +163,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
     """
     key = label_key(F.col("source")).alias("key")
     weights = weights.groupBy(key).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sizes.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size"))
     sources = sources.select("*", key).join(weights, "key", "left")
     sources = sources.withColumn("weight", F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0)))
 
@@ -172,15 +173,15 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
     weight_left = F.sum("weight").over(everything) - (F.sum("weight").over(filling) - F.col("weight"))
     levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
     target = F.least(most, F.coalesce(F.max("level").over(everything), F.lit(0.0)) * F.col("weight"))
-    return levels.select("source", "source_size", "weight", target.alias("target"))
+    return levels.select("source", "n_docs", "source_size", "weight", target.alias("target"))
 
 
 def _block(lot: Column) -> Column:
-    return F.shiftright(lot * F.col("n_blocks"), _LOT_BITS)
+    return F.floor(lot / float(1 << _LOT_BITS) * F.col("n_blocks"))
 
 
 def _quotas(sizes: DataFrame, targets: DataFrame, block_words: int) -> Lookup:
-    """Per source its whole ``epochs``, the ``cutoff`` below which lots are taken once more, and its ``quota``.
+    """Per source its whole ``epochs`` and its ``quota``. Lots below ``cutoff`` or in ``top_up`` are taken once more.
 
     The cut-off is found one digit after the other, so running sums go over digits, never over a source's documents.
     """
@@ -189,26 +190,51 @@ def _quotas(sizes: DataFrame, targets: DataFrame, block_words: int) -> Lookup:
     plans = targets.where("target > 0").select(
         key,
         F.expr(f"ceil(source_size / {block_words}) AS n_blocks"),
+        F.expr(f"{_TOP_UP_DOCUMENTS << _LOT_BITS} div n_docs AS reach"),
         F.expr("floor(target / source_size) AS epochs"),
         F.expr("greatest(target - floor(target / source_size) * source_size, 0) AS missing"),
-        F.expr("0L AS cutoff"),
     )
+    facts, plans = plans.columns, plans.withColumn("cutoff", F.lit(0).cast("long"))
     for shift in range(_LOT_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
         undecided = Lookup.of(plans, ["key"]).join(lots).where(f"shiftright(lot ^ cutoff, {shift + _DIGIT_BITS}) = 0")
         digit = F.expr(f"shiftleft(shiftright(lot, {shift}), {shift}) AS cutoff")
-        digits = undecided.groupBy("key", "n_blocks", "epochs", "missing", digit).agg(F.sum("size").alias("words"))
+        digits = undecided.groupBy(*facts, digit).agg(F.sum("size").alias("words"))
         before = F.sum("words").over(Window.partitionBy("key").orderBy("cutoff")) - F.col("words")
         plans = digits.withColumn("missing", F.col("missing") - before).where("missing >= 0 AND missing < words")
-    plans = plans.withColumn("cutoff", F.expr("cutoff + if(2 * missing >= words, 1, 0)")).drop("missing", "words")
-    plans = plans.withColumn("last_blocks", _block(F.col("cutoff") - 1) + 1)
+
+    following = Lookup.of(plans, ["key"]).join(lots).where("lot BETWEEN cutoff AND cutoff + reach")
+    offers = following.groupBy(*facts, "cutoff", "lot").agg(F.sum("size").alias("words")).groupBy(*facts, "cutoff")
+    plans = offers.agg(F.sort_array(F.collect_list(F.struct("lot", "words"))).alias("offers"))
+    plans = plans.withColumn("top_up", _top_up(F.col("offers"), F.col("missing"))).drop("offers")
+    plans = plans.withColumn("last_blocks", _block(F.col("cutoff")) + 1)
     return Lookup.of(plans.withColumn("quota", F.expr("epochs * n_blocks + last_blocks")), ["key"])
 
 
+def _top_up(offers: Column, missing: Column) -> Column:
+    """The lots of all offers that still fit in turn, and that of the shortest other one if it comes closer."""
+
+    def state(words_left: Column, lots: Column) -> Column:
+        return F.struct(words_left.alias("missing"), lots.alias("lots"))
+
+    def take_if_it_fits(before: Column, offer: Column) -> Column:
+        taken = state(before["missing"] - offer["words"], F.concat(before["lots"], F.array(offer["lot"])))
+        return F.when(offer["words"] <= before["missing"], taken).otherwise(before)
+
+    def rounded(end: Column) -> Column:
+        others = F.filter(offers, lambda offer: ~F.array_contains(end["lots"], offer["lot"]))
+        closer = F.filter(others, lambda offer: offer["words"] <= 2 * end["missing"])
+        by_length = F.array_sort(closer, lambda one, other: F.signum(one["words"] - other["words"]).cast("int"))
+        return F.concat(end["lots"], F.slice(by_length, 1, 1)["lot"])
+
+    return F.aggregate(offers, state(missing, F.array().cast("array<long>")), take_if_it_fits, rounded)
+
+
 def _copies(planned: DataFrame, seed: int) -> DataFrame:
     """A row for each ``epoch`` that takes a document, with the ``draw`` at which its block comes up."""
-    n_copies = F.expr("int(epochs) + if(lot < cutoff, 1, 0)")
+    n_copies = F.expr("int(epochs) + if(lot < cutoff OR array_contains(top_up, lot), 1, 0)")
     copies = planned.where(n_copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    block = _block(F.expr("if(epoch < epochs, lot, least(lot, cutoff))"))
     n_drawn = F.expr("if(epoch < epochs, n_blocks, last_blocks)")
     choice = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", "epoch"), 33)
     stride = F.get(F.lit(_STRIDES), (choice % len(_STRIDES)).cast("int"))
-    return copies.withColumn("draw", F.expr("epoch * n_blocks") + (_block(F.col("lot")) * stride + choice) % n_drawn)
+    return copies.withColumn("draw", F.expr("epoch * n_blocks") + (block * stride + choice) % n_drawn)

@@ -46,7 +46,7 @@ def test_odd_rows_and_weights(spark, as_if_huge):
         taken[row.source] += len(WORD.findall(row.text))
     budget = 0.8 * sum(len(WORD.findall(text or "")) for _, text, _ in rows)
     assert set(taken) == {"", None}
-    assert abs(taken[""] - budget / 3) <= 200 and abs(taken[None] - budget * 2 / 3) <= 20
+    assert abs(taken[""] - budget / 3) <= 200 and abs(taken[None] - budget * 2 / 3) <= 1
     assert all(row["key"] == "mine" and WORD.search(row.text) for row in mixed)
 
 
