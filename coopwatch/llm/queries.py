@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coopwatch.llm.embedding_dedup import embedding_groups
-from coopwatch.llm.frames import label_key
+from coopwatch.llm.frames import label_key, store
 from coopwatch.llm.jaccard_join import jaccard_groups
 from coopwatch.llm.license_scan import scan_licenses
 from coopwatch.llm.license_templates import LICENSE_NAMES
@@ -67,7 +67,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     source, document = label_key(F.col("source")).alias("key"), F.struct("doc_id", "source", "lot").alias("document")
     copies = mixture.rows.groupBy(document).agg(F.size(F.collect_set("epoch")).alias("copies"))
     targets = Lookup.of(mixture.targets.select(source, "source_size", "target"), ["key"])
-    rows = Lookup.of(copies, ["document"]).join(targets.join(mixture.sizes.select("*", source, document)), "left")
+    rows = targets.join(mixture.sizes.select("*", source, document)).join(store(copies, "copies"), "document", "left")
     return rows.selectExpr("doc_id", "size", "source_size", "target", "size * coalesce(copies, 0) AS taken", "source")
 
 
