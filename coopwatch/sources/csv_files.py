@@ -51,14 +51,17 @@ class CsvSource:
         text = spark.read.text(_present(spark, path))
         place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS line_no"
         lines = text.selectExpr("_metadata.file_path AS file", place, "value")
-        headers, is_broken = _headers(lines.where("""line_no.file_block_start = 0 OR contains(value, '"')"""))
+        telling = lines.where("""line_no.file_block_start = 0 OR contains(value, '"')""")
+        headers, is_broken, is_header_broken = _headers(telling)
         mended = None
         if is_broken:
             numbered = _with_file_position(text.selectExpr("_metadata.file_path AS file", "*"), "line_no")
             records = join_continued(numbered)
-            headers, _ = _headers(records)
-            first_lines = Lookup(headers.table.select("line_no"), ["line_no"], headers.size)
+            firsts = numbered.where(_IS_FILLED).groupBy("file").agg(F.min("line_no").alias("line_no"))
+            first_lines = Lookup(firsts.drop("file"), ["line_no"], headers.size)
             mended = first_lines.join(records.where(_IS_FILLED), "left_anti")
+            if is_header_broken:
+                headers, *_ = _headers(first_lines.join(records, "left_semi"))
 
         names = F.transform(split_cells(F.col("header")), lambda name: F.lower(F.regexp_replace(name, _PADDING, "")))
         variants = headers.table.groupBy(names.alias("names")).agg(F.min("file").alias("file")).take(2)
@@ -86,16 +89,17 @@ def _present(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _headers(lines: DataFrame) -> tuple[Lookup, bool]:
-    """Each file's first filled line as ``header``, and whether any line at all leaves a quote open."""
+def _headers(lines: DataFrame) -> tuple[Lookup, bool, bool]:
+    """Each file's first filled line as ``header``, and whether any line and whether any header leaves a quote open."""
     per_file = lines.where(_IS_FILLED).groupBy("file")
     headers = per_file.agg(
         F.min("line_no").alias("line_no"),
         F.min_by("value", "line_no").alias("header"),
         F.bool_or(leaves_quote_open(F.col("value"))).alias("is_broken"),
     )
-    headers, (n_files, is_broken) = materialize_and_measure(headers, F.count("*"), F.bool_or("is_broken"))
-    return Lookup(headers, ["file"], n_files), bool(is_broken)
+    measures = F.count("*"), F.bool_or("is_broken"), F.bool_or(leaves_quote_open(F.col("header")))
+    headers, (n_files, is_broken, is_header_broken) = materialize_and_measure(headers, *measures)
+    return Lookup(headers, ["file"], n_files), bool(is_broken), bool(is_header_broken)
 
 
 def _usable_names(header: Sequence[str]) -> list[str]:

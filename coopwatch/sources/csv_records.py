@@ -33,7 +33,7 @@ def join_continued(lines: DataFrame) -> DataFrame:
     """
     stretches = _quoted_stretches(lines).selectExpr("first", "explode(sequence(first, last)) AS line_no")
     broken = Lookup.of(stretches, ["line_no"])
-    mended = (
+    mended = materialize(
         broken.join(lines)
         .groupBy("first")
         .agg(
