@@ -1,13 +1,15 @@
 """Scoring documents for toxicity with a convolutional network, and rejecting them by a threshold per language."""
 
+import io
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coopwatch.llm.arrays import Ragged, text_slices
+from coopwatch.llm.arrays import Ragged, chunks, text_slices
 from coopwatch.llm.frames import ROW, label_key, store, text_or_empty, uniform, unwrap, wrap
 from coopwatch.llm.text_cnn import Settings, TextCnn, hashed_words, train
 from coopwatch.operators.joins import Lookup
@@ -95,11 +97,28 @@ def _fit(rows: DataFrame, labels: Lookup, sample_bytes: int, settings: Settings)
     drawn = texts.where(lot < F.get(F.lit(shares), "toxic"))
     drawn = drawn.withColumn("so_far", F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy(lot)))
     chosen = Lookup.of(drawn.where(F.col("so_far") <= sample_bytes / 2).select("text_key", "toxic"), ["text_key"])
-    sample = chosen.join(rows.select("text_key", "text")).dropDuplicates(["text_key"]).toArrow().sort_by("text_key")
-
-    column = sample["text"].combine_chunks()
-    words = Ragged.concatenate([hashed_words(column[part]) for part in [slice(0), *text_slices(column)]])
-    network = train(words, sample["toxic"].to_numpy(), settings)
+    network = _train_in_a_task(chosen.join(rows.select("text_key", "text")).dropDuplicates(["text_key"]), settings)
     # The rarer label was drawn more often than it occurs.
     network.intercept += math.log(shares[0] / shares[1])
     return network, chosen
+
+
+def _train_in_a_task(sample: DataFrame, settings: Settings) -> TextCnn:
+    """Train on an executor, so that only the network is collected and not the bounded sample."""
+
+    def trained(batches: Iterable[pa.RecordBatch]) -> TextCnn:
+        words, labels = [hashed_words(pa.array([], pa.string()))], []
+        for batch in chunks(batches, "text"):
+            words.append(hashed_words(batch["text"]))
+            labels.extend(batch["toxic"].to_pylist())
+        words = Ragged.concatenate(words)
+        return train(words, np.array(labels, np.int32), settings)
+
+    def saved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive = io.BytesIO()
+        np.savez_compressed(archive, **vars(trained(batches)))
+        yield pa.record_batch({"archive": [archive.getvalue()]})
+
+    # For a sample that Spark knows to be empty it runs no task.
+    results = sample.repartition(1).sortWithinPartitions("text_key").mapInArrow(saved, "archive binary").collect()
+    return TextCnn(**np.load(io.BytesIO(results[0].archive))) if results else trained([])
