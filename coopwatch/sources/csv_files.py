@@ -3,20 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coopwatch.functions.parsing import split_cells
 from coopwatch.operators.joins import Lookup
 from coopwatch.operators.ordering import sliced, with_position
-from coopwatch.runtime import materialize, materialize_and_count, materialize_and_measure
+from coopwatch.runtime import materialize, materialize_and_count
 from coopwatch.schema import READINGS, VERDICT, Layout, ddl, quoted
 from coopwatch.sources import files
-from coopwatch.sources.csv_records import join_continued, leaves_quote_open
+from coopwatch.sources.csv_records import FILE_ORDER, IS_FILLED, join_continued, leaves_quote_open
 
 _KNOWN_COLUMNS = {*READINGS, *VERDICT}
-_IS_FILLED = "trim(value) != ''"
-_PADDING = r"\A\s+|\s+\z"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -49,25 +47,15 @@ class CsvSource:
     def open(cls, spark: SparkSession, path: str) -> "CsvSource":
         """Raises ``FileNotFoundError`` if there is no file, and ``ValueError`` if the files' headers disagree."""
         text = spark.read.text(_present(spark, path))
-        place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS line_no"
-        lines = text.selectExpr("_metadata.file_path AS file", place, "value")
-        telling = lines.where("""line_no.file_block_start = 0 OR contains(value, '"')""")
-        headers, is_broken, is_header_broken = _headers(telling)
-        mended = None
-        if is_broken:
-            numbered = _with_file_position(text.selectExpr("_metadata.file_path AS file", "*"), "line_no")
-            records = join_continued(numbered)
-            firsts = numbered.where(_IS_FILLED).groupBy("file").agg(F.min("line_no").alias("line_no"))
-            first_lines = Lookup(firsts.drop("file"), ["line_no"], headers.size)
-            mended = first_lines.join(records.where(_IS_FILLED), "left_anti")
-            if is_header_broken:
-                headers, *_ = _headers(first_lines.join(records, "left_semi"))
-
-        names = F.transform(split_cells(F.col("header")), lambda name: F.lower(F.regexp_replace(name, _PADDING, "")))
-        variants = headers.table.groupBy(names.alias("names")).agg(F.min("file").alias("file")).take(2)
-        if len(variants) > 1:
-            raise ValueError(f"The headers of {variants[0].file} and {variants[1].file} differ")
-        return cls(spark, path, _usable_names(variants[0].names if variants else [""]), mended)
+        origin = "_metadata.file_path AS file", "_metadata.file_block_start AS block"
+        lines = text.selectExpr(*origin, "monotonically_increasing_id() AS line_no", "value")
+        headers, mended = _headers(lines.where("""block = 0 OR contains(value, '"')""")), None
+        if any(header.has_breaks for header in headers):
+            records = join_continued(lines)
+            mended = records.where("NOT is_header").drop("is_header")
+            if any(header.is_broken for header in headers):
+                headers = _headers(records.where("is_header"))
+        return cls(spark, path, _usable_names(_agreed_names(headers)), mended)
 
     def cells(self, position: str | None = None) -> DataFrame:
         """The text cells, and each record's place from 0 as ``position``, which replaces a column of that name."""
@@ -77,7 +65,7 @@ class CsvSource:
             cells = self.spark.read.options(**_DIALECT).csv(self.path, by_place)
             cells = cells if position is None else _with_file_position(cells, "_place")
         else:
-            records = self.mended if position is None else with_position(self.mended, ["line_no"], "_place")
+            records = self.mended if position is None else with_position(self.mended, FILE_ORDER, "_place")
             options = {name: str(value) for name, value in _DIALECT.items() if name != "header"}
             cells = records.select("*", F.inline(F.array(F.from_csv("value", by_place, options))))
         return cells.selectExpr(*([f"_place AS {quoted(position)}"] if position else []), *kept)
@@ -89,17 +77,24 @@ def _present(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _headers(lines: DataFrame) -> tuple[Lookup, bool, bool]:
-    """Each file's first filled line as ``header``, and whether any line and whether any header leaves a quote open."""
-    per_file = lines.where(_IS_FILLED).groupBy("file")
-    headers = per_file.agg(
-        F.min("line_no").alias("line_no"),
-        F.min_by("value", "line_no").alias("header"),
-        F.bool_or(leaves_quote_open(F.col("value"))).alias("is_broken"),
+def _headers(lines: DataFrame) -> list[Row]:
+    """Each different first filled line: its ``cells``, a ``file`` with it, and whether it or any line is broken off."""
+    per_file = lines.where(IS_FILLED).groupBy("file")
+    firsts = per_file.agg(
+        F.min_by("value", F.struct("block", "line_no")).alias("header"),
+        F.bool_or(leaves_quote_open(F.col("value"))).alias("has_breaks"),
     )
-    measures = F.count("*"), F.bool_or("is_broken"), F.bool_or(leaves_quote_open(F.col("header")))
-    headers, (n_files, is_broken, is_header_broken) = materialize_and_measure(headers, *measures)
-    return Lookup(headers, ["file"], n_files), bool(is_broken), bool(is_header_broken)
+    spellings = firsts.groupBy("header").agg(F.min("file").alias("file"), F.bool_or("has_breaks").alias("has_breaks"))
+    header = F.col("header")
+    return spellings.withColumns({"cells": split_cells(header), "is_broken": leaves_quote_open(header)}).collect()
+
+
+def _agreed_names(headers: Sequence[Row]) -> Sequence[str]:
+    variants = {tuple(cell.strip().lower() for cell in header.cells): header.file for header in headers}
+    if len(variants) > 1:
+        one, other, *_ = sorted(variants.values())
+        raise ValueError(f"The headers of {one} and {other} differ")
+    return next(iter(variants), [""])
 
 
 def _usable_names(header: Sequence[str]) -> list[str]:

@@ -1,17 +1,28 @@
 """Putting lines back together into CSV records where a quoted cell holds a line break.
 
 Whether a line continues a cell depends on all lines before it, which is why Spark reads such a file in one task.
-But only the rare lines that leave a quote open, or close one, can change that. They are followed in chunks, each
-chunk once as if it began inside a cell and once as if outside, and the few loose ends are then tied in order.
+But only the rare lines that leave a quote open, or close one, can change that. They are followed within each block
+of a file, once as if it began inside a cell and once as if outside, and the loose ends are then tied in order.
+Each task joins the records that lie within its blocks; only those that cross a block's edge are shuffled.
 """
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coopwatch.operators.columns import local_table
-from coopwatch.operators.joins import Lookup
-from coopwatch.runtime import materialize, rows_per_task
+from coopwatch.runtime import broadcast_rows, materialize
+
+BLOCK = ["file", "block"]
+FILE_ORDER = [*BLOCK, "line_no"]
+IS_FILLED = "trim(value) != ''"
 
 # Whole cells, then a quoted one that does not end. A quote counts only at the start of a cell.
 _QUOTED = r'"(?:[^"]++|"")*+'
@@ -20,71 +31,112 @@ _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 _EARLIER = -1
 
 
+class _Edges(NamedTuple):
+    """The lines at which a block depends on the rest of its file, where it has such lines.
+
+    ``continued`` starts a record of an earlier block that goes on to ``first_closing`` or through all of this one.
+    ``unfinished`` starts a record that ends in a later block.
+    """
+
+    file: str
+    block: int
+    header: int | None
+    continued: int | None
+    first_closing: int | None
+    unfinished: int | None
+
+
 def leaves_quote_open(line: Column) -> Column:
     """Whether a line that starts a record ends inside a quoted cell."""
     return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
 
 
 def join_continued(lines: DataFrame) -> DataFrame:
-    """One row per record from ``file``, ``line_no`` (consecutive over all files) and ``value``.
+    """One row per filled record from freshly read lines (``FILE_ORDER`` and ``value``), and whether it ``is_header``.
 
-    A record has the number of its first line. Only the lines of broken records are shuffled. A quote that is not
-    closed within its file is an error.
+    ``line_no`` is unique and rises within a block. A record has the place of its first line. Raises ``ValueError``
+    if a quote is not closed within its file.
     """
-    stretches = _quoted_stretches(lines).selectExpr("first", "explode(sequence(first, last)) AS line_no")
-    broken = Lookup.of(stretches, ["line_no"])
-    mended = materialize(
-        broken.join(lines)
-        .groupBy("first")
-        .agg(
-            F.expr("if(min(file) = max(file), min(file), raise_error('Unclosed quote in ' || min(file))) AS file"),
-            F.expr(r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n') AS value"),
-        )
+    spark, value = lines.sparkSession, F.col("value")
+    closes = value.contains('"') & ~leaves_quote_open(F.concat(F.lit('"'), value))
+    # Stored, because a second scan may cut the files into other blocks.
+    marked = materialize(lines).withColumns({"opens": leaves_quote_open(value), "closes": closes})
+
+    edges = list(_tied(_loose_ends(marked)))
+    table = local_table(spark, edges, dict.fromkeys(_Edges._fields, "bigint") | {"file": "string"})
+    if len(edges) <= broadcast_rows(spark):
+        placed = marked.join(F.broadcast(table), BLOCK, "left")
+    else:
+        placed = marked.join(table.hint("merge"), BLOCK, "left").repartition(*BLOCK).sortWithinPartitions(*FILE_ORDER)
+    crossing = "if(line_no >= unfinished, unfinished, if(line_no > first_closing, NULL, continued))"
+    placed = placed.withColumns({"is_header": F.expr("line_no <=> header"), "crossing": F.expr(crossing)})
+
+    records = _join_in_place(placed.where("crossing IS NULL"))
+    if any(edge.unfinished is not None for edge in edges):
+        records = records.unionByName(_join_across_blocks(placed.where("crossing IS NOT NULL")))
+    return records.where(IS_FILLED)
+
+
+def _loose_ends(lines: DataFrame) -> DataFrame:
+    """Per block its first filled and closing lines, and the start of the record it leaves open by each assumption."""
+
+    def follow(start: Column, turn: Column) -> Column:
+        return F.when(start.isNull(), F.when(turn["opens"], turn["line_no"])).when(~turn["closes"], start)
+
+    blocks = lines.groupBy(*BLOCK).agg(
+        F.expr(f"min(if({IS_FILLED}, line_no, NULL)) AS first_filled"),
+        F.expr("min(if(closes, line_no, NULL)) AS first_closing"),
+        F.expr("sort_array(collect_list(if(opens OR closes, struct(line_no, opens, closes), NULL))) AS turns"),
     )
-    return broken.join(lines, "left_anti").unionByName(mended.withColumnRenamed("first", "line_no"))
-
-
-def _quoted_stretches(lines: DataFrame) -> DataFrame:
-    """The ``first`` and ``last`` line of every record that has several."""
-    spark, earlier = lines.sparkSession, _EARLIER
-
-    def follow(turns: pa.Table) -> pa.Table:
-        """Per assumption, the stretches that end in the chunk, then without ``last`` the one that is still open."""
-        in_order, found = turns.sort_by("line_no").to_pylist(), []
-        for starts_inside in (False, True):
-            first = earlier if starts_inside else None
-            for turn in in_order:
-                if first is None and turn["opens"]:
-                    first = turn["line_no"]
-                elif first is not None and turn["closes"]:
-                    found.append((turn["chunk"], starts_inside, first, turn["line_no"]))
-                    first = None
-            found.append((in_order[0]["chunk"], starts_inside, first, None))
-        types = {"chunk": pa.int64(), "starts_inside": pa.bool_(), "first": pa.int64(), "last": pa.int64()}
-        return pa.table(list(map(list, zip(*found))), schema=pa.schema(types))
-
-    turns = lines.where(F.col("value").contains('"')).select(
-        "line_no",
-        F.expr(f"line_no div {rows_per_task(spark)} AS chunk"),
-        leaves_quote_open(F.col("value")).alias("opens"),
-        (~leaves_quote_open(F.concat(F.lit('"'), "value"))).alias("closes"),
+    assumptions = {"from_outside": None, "from_inside": _EARLIER}
+    left_open = {name: F.aggregate("turns", F.lit(start).cast("long"), follow) for name, start in assumptions.items()}
+    return blocks.withColumns(left_open).drop("turns")
+
+
+def _tied(loose_ends: DataFrame) -> Iterator[_Edges]:
+    """Walk through each file's blocks. They are as many as the splits that Spark itself lists for a scan."""
+    for file, blocks in groupby(sorted(loose_ends.collect(), key=attrgetter(*BLOCK)), attrgetter("file")):
+        open_since, has_header = None, False
+        for block in blocks:
+            header = None if has_header else block.first_filled
+            left_open = block.from_outside if open_since is None else block.from_inside
+            unfinished = None if left_open == _EARLIER else left_open
+            if (header, open_since, unfinished) != (None, None, None):
+                yield _Edges(file, block.block, header, open_since, block.first_closing, unfinished)
+            has_header |= header is not None
+            if left_open != _EARLIER:
+                open_since = left_open
+        if open_since is not None:
+            raise ValueError(f"Unclosed quote in {file}")
+
+
+def _join_in_place(lines: DataFrame) -> DataFrame:
+    """Join the lines of records that each lie whole and in order within one partition."""
+    kept = [*FILE_ORDER, "is_header"]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            batch = pa.concat_batches([*waiting, batch])
+            opens, closes = (batch[name].to_numpy(zero_copy_only=False) for name in ("opens", "closes"))
+            is_first, open_since = np.ones(len(batch), bool), None
+            for turn in np.flatnonzero(opens | closes).tolist():
+                if open_since is None and opens[turn]:
+                    open_since = turn
+                elif open_since is not None and closes[turn]:
+                    is_first[open_since + 1 : turn + 1], open_since = False, None
+            n_finished = len(batch) if open_since is None else open_since
+            firsts, waiting = np.flatnonzero(is_first[:n_finished]), [batch[n_finished:]]
+            per_record = pa.ListArray.from_arrays(np.append(firsts, n_finished).astype(np.int32), batch["value"])
+            records = pc.binary_join(per_record, pa.scalar("\n", batch["value"].type))
+            yield batch.select(kept).take(firsts).append_column("value", records)
+
+    return lines.select(*kept, "value", "opens", "closes").mapInArrow(join, lines.select(*kept, "value").schema)
+
+
+def _join_across_blocks(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file", F.col("crossing").alias("line_no")).agg(
+        F.min("block").alias("block"),
+        F.bool_or("is_header").alias("is_header"),
+        F.expr(r"array_join(sort_array(collect_list(struct(block, line_no, value))).value, '\n') AS value"),
     )
-    by_chunk = turns.where("opens OR closes").groupBy("chunk")
-    followed = materialize(by_chunk.applyInArrow(follow, "chunk long, starts_inside boolean, first long, last long"))
-
-    is_loose = F.expr(f"last IS NULL OR first = {_EARLIER}")
-    loose_ends = sorted(followed.where(is_loose).collect(), key=lambda end: (end["chunk"], end["last"] is None))
-    open_since, starts_inside, crossing = None, {}, []
-    for chunk, assumed_inside, first, last in loose_ends:
-        if starts_inside.setdefault(chunk, open_since is not None) != assumed_inside:
-            continue
-        if last is not None:
-            crossing.append((open_since, last))
-        elif first != _EARLIER:
-            open_since = first
-    if open_since is not None:
-        raise ValueError(f"Unclosed quote in {lines.where(F.col('line_no') == open_since).first().file}")
-
-    truths = local_table(spark, list(starts_inside.items()), {"chunk": "bigint", "starts_inside": "boolean"})
-    within = Lookup(truths, truths.columns, len(starts_inside)).join(followed.where(~is_loose), "left_semi")
-    return within.select("first", "last").union(local_table(spark, crossing, {"first": "bigint", "last": "bigint"}))

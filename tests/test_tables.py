@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from coopwatch.runtime import ROWS_PER_TASK
+from coopwatch.runtime import BROADCAST_ROWS, ROWS_PER_TASK
 from coopwatch.schema import ALERT_LOG, ANOMALY_LOG, READINGS, SCORED_READINGS
 from coopwatch.sources import files
 from coopwatch.sources.csv_files import read_cells, read_typed, write_csv
@@ -144,6 +144,28 @@ def test_one_file_with_quoted_line_breaks_is_shared_among_tasks(spark, configure
     assert read_cells(spark, str(tmp_path / "one.csv")).select(F.spark_partition_id()).distinct().count() > 4
 
 
+@pytest.mark.parametrize("block_bytes, broadcast_rows", [(23, 1_000), (150, 2), (1 << 20, 1_000)])
+def test_records_are_whole_wherever_blocks_and_batches_end(spark, configure, tmp_path, block_bytes, broadcast_rows):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 1})
+    configure({BROADCAST_ROWS: broadcast_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    draw, header = random.Random(block_bytes), ["n", "a note with a name\nthat is longer\nthan a block"]
+    notes = ["plain", "a\nb", '"\n\n"', 'é,"x"\n1,"', "\n", "long line\n" * 20]
+    records = [(str(number), draw.choices(notes, [5] * 5 + [1])[0]) for number in range(45)]
+    for number in range(3):
+        with open(tmp_path / f"{number}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([[], header, *records[number::3]])
+    cells = read_cells(spark, str(tmp_path))
+    assert cells.columns == header
+    assert_same_rows(cells, records)
+
+
+def test_records_within_a_block_are_joined_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('n,note\n1,"a\nb"\n2,c')
+    cells = read_cells(spark, str(tmp_path))
+    assert "hashpartitioning" not in cells._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(cells, [("1", "a\nb"), ("2", "c")])
+
+
 @pytest.mark.parametrize("second_file", ["n\n3", 'n\n3"'])
 def test_a_quote_that_is_not_closed_in_its_file_is_an_error(spark, tmp_path, second_file):
     (tmp_path / "a.csv").write_text('n\n"1\n2')
