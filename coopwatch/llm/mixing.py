@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coopwatch.llm.frames import label_key, let, parts_for, store, text_or_empty, total, uniform, unwrap, wrap
+from coopwatch.llm.frames import ROW, label_key, let, parts_for, store, text_or_empty, total, uniform, unwrap, wrap
 from coopwatch.operators.joins import Lookup
-from coopwatch.runtime import broadcast_rows, materialize, materialize_and_count
+from coopwatch.runtime import broadcast_rows, materialize, materialize_and_count, materialize_and_measure
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _LOT_BITS, _DIGIT_BITS = 33, 11
@@ -24,6 +24,7 @@ _TOP_UP_DOCUMENTS = 200
 _BLOCKS_PER_SHARD = 256
 _LEVELS_PER_STAGE = 6
 _TAIL_DEVIATIONS = 9
+_REPEATED_BYTES_PER_TASK = 16 << 20
 
 # Primes above any number of blocks, so that stepping by one of them visits every block once.
 _STRIDES = [2_147_483_647, 2_038_074_743, 1_500_450_271, 1_000_000_007]
@@ -58,13 +59,12 @@ def mix_sources(
     document. The result depends on the rows and the seed alone, not on their order or partitioning.
 
     The null source is a source like any other, and one without a positive weight gives nothing. Words are separated
-    by ASCII white space; a null or blank text is never taken. Rows equal in id, source and text count as one larger
-    document: they are taken together or not at all.
+    by ASCII white space; a null or blank text is never taken. Each copy of a repeated row is a document of its own,
+    so however many there are, their source meets its target and they spread over the shards.
     """
-    source = F.col("source").cast("string")
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text_or_empty()), 64 - _LOT_BITS)
-    size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
-    sizes = store(docs.select("doc_id", source.alias("source"), lot.alias("lot"), size.alias("size")), "sizes")
+    rows, text, source = _with_lots(docs, seed), text_or_empty(f"{ROW}.text"), F.col(f"{ROW}.source").cast("string")
+    size = F.regexp_count(text, F.lit(_WORD)).cast("long")
+    sizes = store(rows.select(f"{ROW}.doc_id", source.alias("source"), "lot", size.alias("size")), "sizes")
     targets = materialize(_targets(sizes, weights, share, max_epochs))
 
     n_words = total(targets, F.col("target"))
@@ -72,8 +72,7 @@ def mix_sources(
     quotas = _quotas(sizes, targets, block_words=parts_for(n_words, n_shards * _BLOCKS_PER_SHARD))
     draws, n_draws = materialize_and_count(deal_quotas(quotas.table, n_shards, seed))
 
-    with_words = docs.where(text_or_empty().rlike(_WORD))
-    copies = _copies(quotas.join(wrap(with_words, key=label_key(source), lot=lot)), seed)
+    copies = _copies(quotas.join(rows.where(text.rlike(_WORD)).withColumn("key", label_key(source))), seed)
     mixed = copies.join(F.broadcast(draws) if n_draws <= broadcast_rows(docs.sparkSession) else draws, ["key", "draw"])
     shuffled = mixed.repartitionById(n_shards, "shard").sortWithinPartitions("shard", F.xxhash64("key", "lot", "epoch"))
     return Mixture(unwrap(shuffled, lot=F.col("lot"), epoch=F.col("epoch"), shard=F.col("shard")), sizes, targets)
@@ -155,6 +154,31 @@ def _children(low: Column, high: Column, stretches: Column, seed: int) -> Column
     return let(F.aggregate(stretches, state(n_blocks, n_left, F.array().cast("array<long>")), draw)["taken"], halves)
 
 
+def _with_lots(docs: DataFrame, seed: int) -> DataFrame:
+    """The wrapped documents, each with a ``lot`` of its own: a hash of id and text, unless those repeat."""
+    rows = wrap(docs, ticket=F.xxhash64(F.lit(seed), "doc_id", text_or_empty()))
+    repeated = Lookup.of(rows.groupBy("ticket").count().where("count > 1").select("ticket"), ["ticket"])
+    if repeated.size:
+        rows = repeated.join(rows, "left_anti").unionByName(_with_own_tickets(repeated.join(rows, "left_semi")))
+    return rows.select(ROW, F.shiftrightunsigned("ticket", 64 - _LOT_BITS).alias("lot"))
+
+
+def _with_own_tickets(repeated: DataFrame) -> DataFrame:
+    """Tell apart rows that share a ``ticket``.
+
+    Equal rows are combined map-side into one with a count and then dealt out again under running numbers, so no
+    task holds all the copies and a repeated task numbers them alike.
+    """
+    equal = repeated.withColumn("json", F.to_json(ROW)).groupBy("ticket", F.sha2("json", 256).alias("digest"))
+    kinds = equal.agg(F.first(ROW).alias(ROW), F.expr("count(*) AS copies"), F.expr("sum(octet_length(json)) AS bytes"))
+    kinds, (n_bytes,) = materialize_and_measure(kinds, F.sum("bytes"))
+    parts = kinds.withColumn("n_parts", F.expr(f"least(ceil(bytes / {_REPEATED_BYTES_PER_TASK}), copies)"))
+    parts = parts.withColumn("part", F.expr("explode(sequence(0L, n_parts - 1))"))
+    parts = materialize(parts.repartition(parts_for(n_bytes, _REPEATED_BYTES_PER_TASK), "digest", "part"))
+    numbered = parts.withColumn("copy", F.expr("explode(sequence(part, copies - 1, n_parts))"))
+    return numbered.select(ROW, F.xxhash64("ticket", "digest", "copy").alias("ticket"))
+
+
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Water filling: all sources get the same words per weight, unless they are full before that.
 

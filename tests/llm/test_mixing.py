@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from coopwatch.llm import mixing
 from coopwatch.llm.mixing import cyclic_weights, deal_quotas, hypergeometric, mix_sources
 from tests.llm.corpus import WORD, bag, odd_documents, prose, with_clashing_columns
 
@@ -50,6 +51,20 @@ def test_odd_rows_and_weights(spark, as_if_huge):
     assert all(row["key"] == "mine" and WORD.search(row.text) for row in mixed)
 
 
+def test_a_row_that_is_half_the_table_is_taken_in_part_and_spread_over_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_REPEATED_BYTES_PER_TASK", 10_000)
+    rng = random.Random(2)
+    rows = [(None, prose(rng, 10), "copies")] * 600 + [(number, prose(rng, 10), "others") for number in range(600)]
+    docs = table(spark, rows).withColumn("tags", F.create_map(F.lit("kept"), F.lit(1)))
+    mixture = mix_sources(docs, cyclic_weights(docs))
+    mixed = mixture.rows.collect()
+    assert bag(mixture.sizes, "source") == {("copies",): 600, ("others",): 600}
+    assert Counter(row.source for row in mixed) == {"copies": 400, "others": 800}
+    assert max(Counter(row.shard for row in mixed if row.source == "copies").values()) < 80
+    assert all(row.tags == {"kept": 1} for row in mixed)
+    assert mix_sources(docs.repartition(5, "text"), cyclic_weights(docs)).rows.collect() == mixed
+
+
 def test_empty_table(spark):
     docs = table(spark, [])
     assert mix_sources(docs, cyclic_weights(docs)).rows.collect() == []

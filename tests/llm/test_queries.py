@@ -49,8 +49,8 @@ def test_licence_and_secret_digests(spark, tmp_path):
 
 def test_the_mix_accounts_for_every_row(spark, tmp_path):
     rows = [(1, "a b c", "x"), (1, "a b c", "x"), (None, "d e f", "y"), (2, None, "y"), (3, "", None)]
-    # Of nine words, "x" should give three and "y" six; the repeated rows of "x" are taken together.
-    expected = [(1, 3, 6, 3.0, 3, "x")] * 2
+    # Of nine words, "x" should give three and "y" six, so just one of the repeated rows of "x" is taken.
+    expected = [(1, 3, 6, 3.0, 3, "x"), (1, 3, 6, 3.0, 0, "x")]
     expected += [(None, 3, 3, 6.0, 6, "y"), (2, 0, 3, 6.0, 0, "y"), (3, 0, 0, 0.0, 0, None)]
     assert_same_rows(queries.source_mix(spark, write_tables(tmp_path, rows)), expected)
 
