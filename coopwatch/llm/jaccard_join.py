@@ -8,9 +8,10 @@
 4. Where a neighbourhood still spans several components, the nodes outside its largest one are compared with all
    the others, in tiles of bounded size that return only the links needed to connect them. In a large one they first
    meet a single tile's worth of random members, which spares most of them the rest.
+5. Only if links are to be counted do all nodes of a component meet, again in tiles, which return counts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby
@@ -44,7 +45,12 @@ _BYTES_PER_SIGNATURE = 12
 
 
 def jaccard_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = 500_000
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tile_shingles: int = 500_000,
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that a chain of similar documents leads to.
 
@@ -52,12 +58,16 @@ def jaccard_groups(
     ASCII white space; fewer words make one shingle. Shingles are compared by 64-bit hashes. Two documents are
     similar if their Jaccard similarity is at least ``threshold``, and no such pair is missed.
 
+    ``count_links`` also adds ``n_links``, the number of other rows that are similar to a row. That work grows with
+    the square of the distinct texts in a group, but is spread over tasks of bounded size.
+
     A null or blank text has no shingles and is similar to nothing. Rows are judged each by its own text, also if
     they share an id. A row without an id takes its group's id, which is null if no member has one.
     """
-    rows = _with_groups(docs, _Similarity.of(shingle_words, threshold), tile_shingles)
+    rows = _with_groups(docs, _Similarity.of(shingle_words, threshold), tile_shingles, count_links)
     n_shingles = _set_size(text_or_empty(f"{ROW}.text"), shingle_words)
-    return unwrap(rows, n_shingles=n_shingles, component_id=F.coalesce("component_id", f"{ROW}.doc_id"))
+    counts = {"n_links": F.coalesce("n_links", F.lit(0))} if count_links else {}
+    return unwrap(rows, n_shingles=n_shingles, component_id=F.coalesce("component_id", f"{ROW}.doc_id"), **counts)
 
 
 def drop_near_duplicates(
@@ -128,7 +138,7 @@ def _digest() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 224))
 
 
-def _with_groups(docs: DataFrame, similarity: _Similarity, tile_shingles: int) -> DataFrame:
+def _with_groups(docs: DataFrame, similarity: _Similarity, tile_shingles: int, count_links: bool = False) -> DataFrame:
     """The wrapped documents with their ``component`` and its ``component_id``; null for most that stand alone."""
     texts = _candidate_texts(docs, similarity)
     nodes = _viable_nodes(texts, similarity)
@@ -154,8 +164,12 @@ def _with_groups(docs: DataFrame, similarity: _Similarity, tile_shingles: int) -
 
     labelled = _with_component(texts.select("node", "digest", "first_id"), components)
     first_ids = Lookup.of(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")), ["component"])
-    groups = Lookup.of(first_ids.join(labelled).select("digest", "component", "component_id"), ["digest"])
-    return groups.join(wrap(docs, digest=_digest()), "left")
+    groups = first_ids.join(labelled).select("digest", "component", "component_id")
+    if count_links:
+        everyone = components.table.selectExpr("component AS arena", "node", "true AS is_stray")
+        tiles = _Arenas.of(everyone, nodes, tile_shingles).all_tiles()
+        groups = groups.join(_count_links(tiles, texts, similarity), "digest")
+    return Lookup.of(groups, ["digest"]).join(wrap(docs, digest=_digest()), "left")
 
 
 def _with_component(rows: DataFrame, components: Lookup) -> DataFrame:
@@ -177,7 +191,7 @@ def _candidate_texts(docs: DataFrame, similarity: _Similarity) -> DataFrame:
     keys = Lookup.of(enough.select(F.shiftright("owner", _BAND_BITS).alias("text_key")).distinct(), ["text_key"])
 
     copies = keys.join(rows, "left_semi").groupBy(_digest().alias("digest"))
-    distinct = copies.agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
+    distinct = copies.agg(*map(F.expr, ["min(doc_id) AS first_id", "count(*) AS copies", "first(text) AS text"]))
     named = distinct.withColumn("size", _set_size(F.col("text"), similarity.shingle_words))
     return store(named.withColumn("node", F.monotonically_increasing_id()), "texts").where("size > 0")
 
@@ -272,16 +286,61 @@ class _Arenas:
 
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """Links that connect each stray of a tile with every component that holds a node similar to it there."""
+    filled = tiles.join(texts.select("node", "text"), "node")
+    return _per_tile(filled, ["component"], similarity, _spanning_links)
+
+
+def _count_links(tiles: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
+    """``n_links`` by ``digest``: a text's other copies, and those of all similar texts in its row of tiles."""
+    filled = tiles.withColumn("in_column", F.expr("tile % n_columns = x"))
+    filled = filled.join(texts.select("node", "copies", "text"), "node")
+    counts = _per_tile(filled, ["node", "copies", "in_column"], similarity, _link_counts).toDF("node", "n_similar")
+    totals = texts.join(counts.groupBy("node").agg(F.sum("n_similar").alias("n_similar")), "node", "left")
+    return totals.selectExpr("digest", "coalesce(n_similar, 0) + copies - 1 AS n_links")
+
+
+class _Tile:
+    """The nodes that meet in one tile, with their shingles numbered so that a look-up finds the common ones."""
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = []
-        for _, tile in groupby(_with_sets(batches, similarity), itemgetter("arena", "tile")):
-            links.extend(_spanning_links(list(tile), similarity))
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+    def __init__(self, rows: list[dict], similarity: _Similarity):
+        self._rows, self._similarity = rows, similarity
+        self._sizes, self._n_shared = np.array([len(row["shingles"]) for row in rows]), self.column("n_shared")
+        vocabulary, numbered = np.unique(np.concatenate([row["shingles"] for row in rows]), return_inverse=True)
+        self._sets, self._is_own = Ragged(numbered, bounds_of(self._sizes)), np.zeros(len(vocabulary), bool)
 
-    filled = tiles.join(texts.select("node", "text"), "node").repartition("arena", "tile")
-    filled = filled.select("arena", "tile", "component", "n_shared", "is_stray", "text")
-    return filled.sortWithinPartitions("arena", "tile").mapInArrow(link, "a long, b long")
+    def column(self, name: str) -> np.ndarray:
+        return np.array([row[name] for row in self._rows])
+
+    def similar_to(self, one: int, is_wanted: np.ndarray) -> np.ndarray:
+        """The places of the wanted nodes that are similar to one. Those too unlike by their counts are skipped."""
+        summed_sizes = self._sizes + self._sizes[one]
+        could_reach = self._similarity.is_reached(np.minimum(self._n_shared, self._n_shared[one]), summed_sizes)
+        others = np.flatnonzero(is_wanted & could_reach)
+        if not len(others):
+            return others
+        theirs = self._sets.take(others)
+        self._is_own[self._sets[one]] = True
+        overlaps = np.add.reduceat(self._is_own[theirs.values], theirs.bounds[:-1], dtype=np.int64)
+        self._is_own[self._sets[one]] = False
+        return others[self._similarity.is_reached(overlaps, summed_sizes[others])]
+
+
+def _per_tile(
+    members: DataFrame,
+    columns: Sequence[str],
+    similarity: _Similarity,
+    work: Callable[[_Tile], Iterator[tuple[int, int]]],
+) -> DataFrame:
+    """The pairs of numbers, ``a`` and ``b``, that ``work`` finds in each tile with the help of some ``columns``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = []
+        for _, rows in groupby(_with_sets(batches, similarity), itemgetter("arena", "tile")):
+            pairs.extend(work(_Tile(list(rows), similarity)))
+        yield pa.record_batch(list(np.array(pairs, np.int64).reshape(-1, 2).T), names=["a", "b"])
+
+    tiles = members.repartition("arena", "tile").select("arena", "tile", *columns, "n_shared", "is_stray", "text")
+    return tiles.sortWithinPartitions("arena", "tile").mapInArrow(run, "a long, b long")
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch], similarity: _Similarity) -> Iterator[dict]:
@@ -291,25 +350,21 @@ def _with_sets(batches: Iterator[pa.RecordBatch], similarity: _Similarity) -> It
             yield row | {"shingles": sets[number]}
 
 
-def _spanning_links(tile: list[dict], similarity: _Similarity) -> Iterator[tuple[int, int]]:
-    """Pairs of components to unite. Nodes that are connected by then, or too unlike by their counts, are skipped."""
-    components = np.array([row["component"] for row in tile])
-    n_shared = np.array([row["n_shared"] for row in tile])
-    sizes = np.array([len(row["shingles"]) for row in tile])
-    vocabulary, numbered = np.unique(np.concatenate([row["shingles"] for row in tile]), return_inverse=True)
-    sets, is_own = Ragged(numbered, bounds_of(sizes)), np.zeros(len(vocabulary), bool)
-    is_open = np.ones(len(tile), bool)
-
-    for stray in (number for number, row in enumerate(tile) if row["is_stray"]):
+def _spanning_links(tile: _Tile) -> Iterator[tuple[int, int]]:
+    """Pairs of components to unite. Nodes that are connected by then are skipped."""
+    components = tile.column("component")
+    is_open = np.ones(len(components), bool)
+    for stray in np.flatnonzero(tile.column("is_stray")):
         is_open[stray] = False
-        could_reach = similarity.is_reached(np.minimum(n_shared, n_shared[stray]), sizes + sizes[stray])
-        others = np.flatnonzero(is_open & could_reach & (components != components[stray]))
-        if not len(others):
-            continue
-        theirs = sets.take(others)
-        is_own[sets[stray]] = True
-        overlaps = np.add.reduceat(is_own[theirs.values], theirs.bounds[:-1], dtype=np.int64)
-        is_own[sets[stray]] = False
-        reached = np.unique(components[others[similarity.is_reached(overlaps, sizes[others] + sizes[stray])]])
-        yield from ((components[stray], other) for other in reached)
-        components[np.isin(components, reached)] = components[stray]
+        similar = tile.similar_to(stray, is_open & (components != components[stray]))
+        if len(similar):
+            reached = np.unique(components[similar])
+            yield from ((components[stray], other) for other in reached)
+            components[np.isin(components, reached)] = components[stray]
+
+
+def _link_counts(tile: _Tile) -> Iterator[tuple[int, int]]:
+    """Each node of the tile's row, with the number of rows that the similar nodes of its column stand for."""
+    nodes, copies, in_column = map(tile.column, ["node", "copies", "in_column"])
+    for stray in np.flatnonzero(tile.column("is_stray")):
+        yield nodes[stray], copies[tile.similar_to(stray, in_column & (nodes != nodes[stray]))].sum()

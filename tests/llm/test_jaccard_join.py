@@ -15,7 +15,7 @@ from coopwatch.llm.partenum import PartEnum
 from tests.llm.corpus import WORD, bag, component_ids, documents, edited, odd_documents, prose, with_clashing_columns
 
 
-def brute_force(rows, shingle_words: int, percent: int) -> Counter:
+def brute_force(rows, shingle_words: int, percent: int, count_links: bool = False) -> Counter:
     sets = []
     for _, text in rows:
         words = tuple(WORD.findall((text or "").encode().lower().decode()))
@@ -27,7 +27,8 @@ def brute_force(rows, shingle_words: int, percent: int) -> Counter:
         if sets[one] and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other])
     ]
     ids = [doc_id for doc_id, _ in rows]
-    return Counter(zip(ids, map(len, sets), component_ids(ids, links)))
+    counts = [np.bincount(np.ravel(links), minlength=len(rows)).tolist()] if count_links else []
+    return Counter(zip(ids, map(len, sets), component_ids(ids, links), *counts))
 
 
 def corpus_with_near_copies():
@@ -63,6 +64,13 @@ def test_groups_are_the_same_in_small_tiles_and_without_broadcasts(spark, as_if_
     assert bag(found, "doc_id", "n_shingles", "component_id") == brute_force(rows, 5, 80)
 
 
+def test_every_link_is_counted_once_across_tiles(spark):
+    rows = [row for row in corpus_with_near_copies() if len(row[1] or "") < 10_000]
+    docs = with_clashing_columns(documents(spark, rows), "copies", "n_links")
+    found = jaccard_groups(docs, tile_shingles=1_500, count_links=True)
+    assert bag(found, "doc_id", "n_shingles", "component_id", "n_links") == brute_force(rows, 5, 80, count_links=True)
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(6)
     text, other, unnamed = prose(rng, 200), prose(rng, 200), prose(rng, 20)
@@ -73,8 +81,9 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id", "text") == Counter([rows[1], rows[3], rows[5], *rows[7:]])
 
 
-def test_empty_table(spark):
-    assert jaccard_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_empty_table(spark, count_links):
+    assert jaccard_groups(documents(spark, []), count_links=count_links).collect() == []
 
 
 def test_threshold_is_checked(spark):
