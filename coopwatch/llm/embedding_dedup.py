@@ -1,43 +1,51 @@
 """Near duplicates among embeddings, screened by binary codes and confirmed in double precision.
 
-Every distinct vector *resides* in one cell and *visits* the few nearest. At first only its code goes visiting; the
-vector itself follows just to those tiles where the code's confidence bound leaves a link possible. Crowded cells
-are cut into tiles of bounded size, which return counts and spanning links instead of pairs.
+Distinct vectors are lined up by cell and cut into *columns* of bounded size. Each *resides* in one column and *visits*
+all those, from its own on, that the centres and radii of the cells cannot rule out. At first only its code goes
+visiting; the vector itself follows just to those tiles where the code's confidence bound leaves a link possible.
+Tiles return counts and spanning links instead of pairs.
+
+Where vectors are spread evenly over many dimensions no cell can be ruled out, and the codes screen every pair.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coopwatch.llm.arrays import Ragged, row_slices
 from coopwatch.llm.binary_codes import Codes, Quantizer
 from coopwatch.llm.components import connected_components
-from coopwatch.llm.frames import ROW, store, uniform, unwrap, wrap
+from coopwatch.llm.frames import ROW, parts_for, store, uniform, unwrap, wrap
 from coopwatch.llm.vector_cells import Cells
 from coopwatch.operators.joins import Lookup
-from coopwatch.runtime import materialize
+from coopwatch.runtime import materialize, materialize_and_measure, rows_per_task
 
 _VECTOR_KEY = ["key_high", "key_low"]
 _CELL = ["length", "cell"]
-_TILE = [*_CELL, "y", "x"]
+_BALL = [*_CELL, "home"]
+_COLUMN = ["length", "x"]
+_TILE = [*_COLUMN, "y"]
 _FACTORS = ["scale", "shift", "spread"]
 _INDEXED_DDL = (
-    "node long, copies long, length int, vector array<double>, cells array<long>, "
+    "node long, copies long, length int, vector array<double>, cell long, "
     "code binary, scale float, shift float, spread float"
 )
 _VISITORS_PER_RESIDENT = 4
+_VISITS_PER_WAVE_AND_VECTOR = 16
 _VALUES_AT_ONCE = 1 << 16
+_DISTANCE_ROUNDING = 1e-6
 
 
 def embedding_groups(
     vectors: DataFrame,
     threshold: float = 0.9,
     *,
-    recall: float = 0.99,
     deviations: float = 4.0,
     sample_values: int = 4_000_000,
     tile_rows: int = 1_024,
@@ -47,8 +55,8 @@ def embedding_groups(
 
     Adds ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that links lead to) and ``kept``
     (whether that is the row's own id). No pair below the threshold is linked. The cells are fitted on a sample of
-    about ``sample_values`` numbers and probed until a pair just at the threshold meets with probability ``recall``;
-    a pair is recomputed unless its estimate falls short by ``deviations`` standard deviations.
+    about ``sample_values`` numbers, but their radii are measured on all vectors, so they never part a linked pair.
+    A pair is recomputed unless its estimate falls short by ``deviations`` standard deviations.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors
     of different lengths do not link. Repeated rows link with each other. A row without an id takes its group's id,
@@ -65,9 +73,9 @@ def embedding_groups(
     named = distinct.withColumns({"node": F.monotonically_increasing_id(), "length": F.size("vector")})
     nodes = store(named, "vectors")
 
-    search = _Search(_fit(nodes, threshold, recall, sample_values, tile_rows / 4, seed), threshold, deviations, seed)
+    search = _Search(_fit(nodes, sample_values, tile_rows / 4, seed), threshold, deviations, seed)
     indexed = store(nodes.select("node", "copies", "length", "vector").mapInArrow(search.index, _INDEXED_DDL), "codes")
-    found = materialize(_links_by_tile(indexed, search, tile_rows))
+    found = _links_by_tile(_in_columns(indexed, tile_rows), search, tile_rows)
 
     components = connected_components(found.selectExpr("node AS a", "root AS b"))
     linked = nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
@@ -111,9 +119,7 @@ def _by_length(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
         yield length, rows.filter(lengths == length)
 
 
-def _fit(
-    nodes: DataFrame, threshold: float, recall: float, sample_values: int, cell_rows: float, seed: int
-) -> dict[int, tuple[Quantizer, Cells]]:
+def _fit(nodes: DataFrame, sample_values: int, cell_rows: float, seed: int) -> dict[int, tuple[Quantizer, Cells]]:
     """A quantizer and cells for each length of vector in the sample."""
     share = min(sample_values / (nodes.agg(F.sum("length")).first()[0] or 1), 1.0)
     lot = uniform(F.lit(seed), *_VECTOR_KEY)
@@ -122,7 +128,7 @@ def _fit(
     for batch in sample.toArrow().sort_by("lot").combine_chunks().to_batches():
         for length, rows in _by_length(batch):
             unit = _unit(rows["vector"])
-            cells = Cells.fit(unit, len(unit) / share / cell_rows, threshold, recall, seed)
+            cells = Cells.fit(unit, len(unit) / share / cell_rows, seed)
             fitted[length] = Quantizer(unit.mean(axis=0), seed), cells
     return fitted
 
@@ -142,34 +148,28 @@ class _Search:
                 yield from (self._indexed(length, rows) for length, rows in _by_length(batch[part]))
 
     def screen(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        """The visitors whose codes leave a link with some resident possible."""
-        visits = visitors.select([*_TILE, "node"])
+        """The visitors and residents of a tile between which the codes leave a link possible."""
+        sides = [side.select([*_TILE, "node", "is_visitor"]) for side in (visitors, residents)]
         if not len(visitors) or not len(residents):
-            return visits[:0]
-        return visits.filter(self._candidates(_one_batch(visitors), _one_batch(residents)).any(axis=1))
+            return sides[0][:0]
+        candidates = self._candidates(_one_batch(visitors), _one_batch(residents))
+        needed = [sides[0].filter(candidates.any(axis=1)), sides[1].filter(candidates.any(axis=0))]
+        return pa.concat_tables(needed, promote_options="default")
 
-    def link(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    def link(self, tile: pa.Table) -> pa.Table:
         """Each linked node of a tile, with the number of rows it is linked to there and a ``root`` that it reaches."""
-        names = ["node", "n_links", "root"]
-        if not len(visitors) or not len(residents):
-            return pa.table([pa.array([], pa.int64())] * 3, names=names)
-        visitors, residents = _one_batch(visitors), _one_batch(residents)
-        candidates = self._candidates(visitors, residents)
-        is_needed = candidates.any(axis=0)
-        residents, candidates = residents.filter(is_needed), candidates[:, is_needed]
-        if not len(residents):
-            return pa.table([pa.array([], pa.int64())] * 3, names=names)
-
+        names, is_visitor = ["node", "n_links", "root"], tile["is_visitor"].to_numpy()
+        visitors, residents = _one_batch(tile.filter(is_visitor)), _one_batch(tile.filter(~is_visitor))
         visiting, residing = _scaled(visitors["vector"]), _scaled(residents["vector"])
         cosines = visiting @ residing.T
         cosines /= np.outer(np.linalg.norm(visiting, axis=1), np.linalg.norm(residing, axis=1))
-        links = candidates & (cosines >= self.threshold)
+        links = _is_own_pair(visitors, residents) & (cosines >= self.threshold)
         nodes = np.concatenate([visitors["node"], residents["node"]])
         n_links = np.concatenate([links @ residents["copies"].to_numpy(), visitors["copies"].to_numpy() @ links])
         return pa.table([nodes, n_links, nodes[_roots(links)]], names=names).filter(n_links > 0)
 
     def _for_length(self, length: int) -> tuple[Quantizer, Cells]:
-        return self.fitted.get(length) or (Quantizer(np.zeros(length), self.seed), Cells((), 1, self.seed))
+        return self.fitted.get(length) or (Quantizer(np.zeros(length), self.seed), Cells((), self.seed))
 
     def _indexed(self, length: int, rows: pa.RecordBatch) -> pa.RecordBatch:
         def rows_of(matrix: np.ndarray) -> Ragged:
@@ -178,26 +178,25 @@ class _Search:
         quantizer, cells = self._for_length(length)
         unit = _unit(rows["vector"])
         codes = quantizer.encode(unit)
-        added = [rows_of(cells.probes(unit)).to_lists(), rows_of(codes.bits).to_binary()]
+        added = [cells.nearest(unit), rows_of(codes.bits).to_binary()]
         added += [getattr(codes, factor) for factor in _FACTORS]
-        return pa.record_batch([*rows.columns, *added], names=[*rows.column_names, "cells", "code", *_FACTORS])
+        return pa.record_batch([*rows.columns, *added], names=[*rows.column_names, "cell", "code", *_FACTORS])
 
     def _candidates(self, visitors: pa.RecordBatch, residents: pa.RecordBatch) -> np.ndarray:
-        """The pairs that need recomputing. Two nodes that visit each other are taken where the smaller visits."""
+        """The pairs that need recomputing."""
         quantizer, _ = self._for_length(visitors["length"][0].as_py())
         bits = Ragged.of_bytes(visitors["code"]).values.reshape(len(visitors), -1)
         codes = Codes(bits, *(visitors[factor].to_numpy() for factor in _FACTORS))
         estimates, deviation = quantizer.estimate(codes, _unit(residents["vector"]))
         rounding = np.sqrt(np.finfo(np.float32).eps)
         is_possible = estimates + self.deviations * deviation >= self.threshold - rounding
+        return is_possible & _is_own_pair(visitors, residents)
 
-        homes, home_of_visitor = np.unique(visitors["home"], return_inverse=True)
-        probed = _matrix(residents["cells"])
-        resident, probe = np.nonzero(np.isin(probed, homes))
-        visits_home = np.zeros((len(homes), len(residents)), bool)
-        visits_home[np.searchsorted(homes, probed[resident, probe]), resident] = True
-        is_smaller = visitors["node"].to_numpy()[:, None] < residents["node"].to_numpy()
-        return is_possible & (is_smaller | ~visits_home[home_of_visitor])
+
+def _is_own_pair(visitors: pa.RecordBatch, residents: pa.RecordBatch) -> np.ndarray:
+    """Two nodes of one column visit each other, and are taken where the smaller visits."""
+    is_stranger = visitors["home"].to_numpy() != visitors["x"].to_numpy()
+    return is_stranger[:, None] | (visitors["node"].to_numpy()[:, None] < residents["node"].to_numpy())
 
 
 def _one_batch(table: pa.Table) -> pa.RecordBatch:
@@ -217,31 +216,72 @@ def _roots(links: np.ndarray) -> np.ndarray:
     return np.concatenate([row_roots, column_roots])
 
 
-def _links_by_tile(indexed: DataFrame, search: _Search, tile_rows: int) -> DataFrame:
-    """A cell is a grid of tiles, with its visitors dealt over the rows and its residents over the columns."""
-    code = ["node", "cells[0] AS home", "code", *_FACTORS]
-    visits = indexed.selectExpr(*code, "length", "explode(cells) AS cell")
-    sizes = visits.groupBy(*_CELL).agg(
-        F.expr(f"ceil(count(*) / {tile_rows * _VISITORS_PER_RESIDENT}) AS n_rows"),
-        F.expr(f"ceil(count_if(cell = home) / {tile_rows}) AS n_columns"),
+def _in_columns(indexed: DataFrame, tile_rows: int) -> DataFrame:
+    """Add each vector's ``home`` column and the ``last`` of its length. Small cells share one, crowded ones fill many.
+
+    The running sum goes over one short row per cell, never over the vectors.
+    """
+    of_length = Window.partitionBy("length")
+    start = F.sum("count").over(of_length.orderBy("cell")) - F.col("count")
+    last = F.floor((F.sum("count").over(of_length) - 1) / tile_rows)
+    places = Lookup.of(indexed.groupBy(*_CELL).count().withColumns({"start": start, "last": last}), _CELL)
+    home = F.expr(f"(start + pmod(xxhash64(node), count)) div {tile_rows}")
+    return places.join(indexed).withColumn("home", home).drop("start", "count")
+
+
+def _ball(members: pa.Table) -> pa.Table:
+    """A centre and a radius that enclose all unit vectors that one cell has in one column."""
+    unit = _unit(_one_batch(members)["vector"])
+    centre = unit.mean(axis=0)
+    ball = {"count": [len(unit)], "centre": [centre], "radius": [np.linalg.norm(unit - centre, axis=1).max()]}
+    return pa.table({name: members[name][:1] for name in [*_BALL, "last"]} | ball)
+
+
+def _routes(placed: DataFrame, threshold: float) -> DataFrame:
+    """The columns ``x`` that the ``count`` vectors of each ball visit: all that the triangle inequality leaves open."""
+    members = placed.select(*_BALL, "last", "vector").groupBy(*_BALL)
+    ddl = "length int, cell long, home long, last long, count long, centre array<double>, radius double"
+    balls = store(members.applyInArrow(lambda rows: _ball(rows), ddl), "balls")
+    reach = math.sqrt(2 - 2 * threshold) + _DISTANCE_ROUNDING
+
+    def is_within_reach(other: Column) -> Column:
+        gaps = F.zip_with("centre", other["centre"], lambda own, theirs: own - theirs)
+        distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap))
+        return distance <= F.col("radius") + other["radius"] + reach
+
+    hosts = F.collect_list(F.struct("centre", "radius")).alias("hosts")
+    columns = balls.withColumnRenamed("home", "x").groupBy(*_COLUMN).agg(hosts)
+    offered = balls.withColumn("x", F.expr("explode(sequence(home, last))")).join(columns, _COLUMN)
+    return offered.where(F.exists("hosts", is_within_reach)).select(*_BALL, "x", "count")
+
+
+def _links_by_tile(placed: DataFrame, search: _Search, tile_rows: int) -> DataFrame:
+    """A column is a stack of tiles over which its visitors are dealt.
+
+    The columns are worked off in waves, so that the shuffle files alive at one time grow only with the table.
+    """
+    routes, (n_visits, n_vectors) = materialize_and_measure(
+        _routes(placed, search.threshold), F.sum("count"), F.expr("sum(if(x = home, count, 0))")
     )
-    grids = Lookup.of(sizes.where("n_columns > 0"), _CELL)
-
-    def by_tile(visitors: DataFrame):
-        residents = grids.join(indexed.withColumn("cell", F.col("cells")[0])).selectExpr(
-            *_CELL,
-            "explode(sequence(0L, n_rows - 1)) AS y",
-            "pmod(xxhash64(node), n_columns) AS x",
-            *("node", "copies", "vector", "cells"),
+    wave_visits = max((n_vectors or 0) * _VISITS_PER_WAVE_AND_VECTOR, rows_per_task(placed.sparkSession))
+    n_waves = parts_for(n_visits or 0, wave_visits)
+    n_tiles = F.expr(f"ceil(sum(count) / {tile_rows * _VISITORS_PER_RESIDENT}) AS n_tiles")
+    stacks = Lookup.of(routes.groupBy(*_COLUMN).agg(n_tiles), _COLUMN)
+
+    def links_of(wave: int) -> DataFrame:
+        is_due = F.col("x") % n_waves == wave
+        visitors = stacks.join(placed.join(routes.where(is_due), _BALL)).selectExpr(
+            *_COLUMN, "pmod(xxhash64(node, 1), n_tiles) AS y", "node", "true AS is_visitor", "home", "code", *_FACTORS
+        )
+        residents = stacks.join(placed.withColumnRenamed("home", "x").where(is_due)).selectExpr(
+            *_COLUMN, "explode(sequence(0L, n_tiles - 1)) AS y", "node", "false AS is_visitor", "vector"
+        )
+        tiles = visitors.groupBy(*_TILE).cogroup(residents.toDF(*residents.columns).groupBy(*_TILE))
+        promising = tiles.applyInArrow(
+            lambda visitors, residents: search.screen(visitors, residents),
+            "length int, x long, y long, node long, is_visitor boolean",
         )
-        return visitors.groupBy(*_TILE).cogroup(residents.toDF(*residents.columns).groupBy(*_TILE))
+        whole = promising.join(placed.select("node", "home", "copies", "vector"), "node").groupBy(*_TILE)
+        return store(whole.applyInArrow(lambda tile: search.link(tile), "node long, n_links long, root long"), "links")
 
-    coded = grids.join(visits).withColumn("y", F.expr("pmod(xxhash64(node, 1), n_rows)"))
-    coded = coded.withColumn("x", F.expr("explode(sequence(0L, n_columns - 1))")).drop("n_rows", "n_columns")
-    promising = by_tile(coded).applyInArrow(
-        lambda visitors, residents: search.screen(visitors, residents), coded.select(*_TILE, "node").schema.toNullable()
-    )
-    whole = promising.join(indexed.selectExpr(*code, "copies", "vector"), "node")
-    return by_tile(whole).applyInArrow(
-        lambda visitors, residents: search.link(visitors, residents), "node long, n_links long, root long"
-    )
+    return reduce(DataFrame.union, map(links_of, range(n_waves)))

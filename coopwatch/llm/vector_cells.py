@@ -1,11 +1,11 @@
 """Cells of nearby unit vectors (Babenko and Lempitsky, "The Inverted Multi-Index", CVPR 2012).
 
 Each half of the rotated coordinates has its own centroids, and a cell is a pair of them. A small sample can thus
-define millions of cells.
+define millions of cells. They only bring near vectors together; a poor fit costs time, never a link.
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -13,44 +13,29 @@ from coopwatch.llm.binary_codes import rotate
 
 _ROWS_PER_CENTROID = 8
 _LLOYD_STEPS = 8
-_TRIAL_PAIRS = 2_000
 _ROWS_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
 class Cells:
     centroids: tuple[np.ndarray, ...]
-    n_probes: int
     seed: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_cells: float, cosine: float, recall: float, seed: int) -> "Cells":
-        """About ``n_cells`` cells, with as many probes as trial pairs at ``cosine`` need to meet with ``recall``."""
+    def fit(cls, sample: np.ndarray, n_cells: float, seed: int) -> "Cells":
+        """About ``n_cells`` cells."""
         per_half = min(round(math.sqrt(n_cells)), len(sample) // _ROWS_PER_CENTROID)
         if per_half <= 1 or sample.shape[1] < 2:
-            return cls((), 1, seed)
-        cells = cls(tuple(_k_means(half, per_half) for half in _halves(sample, seed)), 1, seed)
-        trials = sample[:_TRIAL_PAIRS]
-        partners = _turned(trials, cosine, seed)
-        while cells.n_probes < per_half**2 and _meet(cells.probes(trials), cells.probes(partners)).mean() < recall:
-            cells = replace(cells, n_probes=min(math.ceil(cells.n_probes * 1.25), per_half**2))
+            return cls((), seed)
+        return cls(tuple(_k_means(half, per_half) for half in _halves(sample, seed)), seed)
+
+    def nearest(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell nearest to each vector."""
+        cells = np.zeros(len(vectors), np.int64)
+        for half, centroids in zip(_halves(vectors, self.seed), self.centroids):
+            cells = cells * len(centroids) + _distances(half, centroids).argmin(axis=1)
         return cells
 
-    def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """The cells nearest to each vector, starting with its home."""
-        if not self.centroids:
-            return np.zeros((len(vectors), 1), np.int64)
-        per_half = len(self.centroids[0])
-        # The i-th and the j-th nearest centroids make a cell that is at best the (i * j)-th nearest.
-        ranks = np.arange(1, min(per_half, self.n_probes) + 1)
-        rank_pairs = np.nonzero(np.outer(ranks, ranks) <= self.n_probes)
-        cells, distances = 0, 0.0
-        for half, centroids, wanted in zip(_halves(vectors, self.seed), self.centroids, rank_pairs):
-            to_centroids = _distances(half, centroids)
-            chosen = np.argsort(to_centroids, axis=1)[:, wanted]
-            cells, distances = cells * per_half + chosen, distances + np.take_along_axis(to_centroids, chosen, axis=1)
-        return np.take_along_axis(cells, np.argsort(distances, axis=1)[:, : self.n_probes], axis=1)
-
 
 def _halves(vectors: np.ndarray, seed: int) -> list[np.ndarray]:
     return np.array_split(rotate(vectors, vectors.shape[1], seed).astype(np.float32), 2, axis=1)
@@ -70,15 +55,3 @@ def _k_means(points: np.ndarray, n_centroids: int) -> np.ndarray:
         np.add.at(sums, nearest, points)
         centroids[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
     return centroids
-
-
-def _turned(vectors: np.ndarray, cosine: float, seed: int) -> np.ndarray:
-    """For each unit vector another at the given cosine, in a random direction."""
-    sideways = np.random.default_rng(seed).normal(size=vectors.shape)
-    sideways -= vectors * (sideways * vectors).sum(axis=1, keepdims=True)
-    return cosine * vectors + math.sqrt(1 - cosine**2) * sideways / np.linalg.norm(sideways, axis=1, keepdims=True)
-
-
-def _meet(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Whether either of two vectors probes the other's home."""
-    return (one == other[:, :1]).any(axis=1) | (other == one[:, :1]).any(axis=1)

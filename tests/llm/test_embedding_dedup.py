@@ -1,9 +1,11 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from coopwatch.llm.binary_codes import Quantizer, rotate
 from coopwatch.llm.embedding_dedup import embedding_groups
+from coopwatch.runtime import ROWS_PER_TASK
 from tests.llm.corpus import bag, component_ids, with_clashing_columns
 
 RESULT = ["vec_id", "n_links", "component_id", "kept"]
@@ -48,6 +50,21 @@ def test_recall_at_the_threshold_with_many_cells_and_a_crowded_one(spark):
     assert set(found["component_id"].to_pylist()[3000:]) == {3000}
 
 
+@pytest.mark.parametrize("n_topics", [3, 600])
+def test_cells_part_no_linked_pair(spark, configure, n_topics):
+    configure({ROWS_PER_TASK: 60})
+    rng = np.random.default_rng(4)
+    # Few topics make tight cells that are ruled out; many make wide ones, which are visited in more than one wave.
+    originals = unit(rng.normal(size=(600, 64)))
+    crowd = at_cosine(rng, np.repeat(unit(rng.normal(size=(n_topics, 64))), 1200 // n_topics, axis=0), 0.99)
+    vectors = np.vstack([originals, at_cosine(rng, originals, 0.9001), crowd])
+    found = embedding_groups(table(spark, list(enumerate(vectors.tolist()))), tile_rows=64).orderBy("vec_id").toArrow()
+    links = brute_force_links(vectors)
+    assert found["n_links"].to_numpy().sum() == links.sum()
+    assert found["n_links"].to_pylist() == links.sum(axis=1).tolist()
+    assert found["component_id"].to_pylist() == component_ids(list(range(len(vectors))), np.argwhere(links).tolist())
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [*enumerate(unusable), (10, [1.0, 0.0]), (10, [1.0, 0.0]), (None, [1e300, 1e299]), (11, [1e-300, 0.0])]
