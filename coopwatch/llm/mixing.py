@@ -10,6 +10,7 @@ The sources themselves, one short row each, are ranked and split at the tree's r
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from coopwatch.runtime import broadcast_rows, materialize, materialize_and_count
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _LOT_BITS, _DIGIT_BITS = 33, 11
-_TOP_UP_DOCUMENTS = 200
+_OFFERS_IN_ONE_ROW = 1 << _DIGIT_BITS
 _BLOCKS_PER_SHARD = 256
 _LEVELS_PER_STAGE = 6
 _TAIL_DEVIATIONS = 9
@@ -55,8 +56,9 @@ def mix_sources(
     """Draw ``share`` times the words of ``docs`` from its sources, by ``weights`` (``source``, ``weight``).
 
     No source is taken more than ``max_epochs`` times; what it cannot give goes to the others by weight. Documents
-    are taken whole, and short ones make up the last words, so a source misses its target by at most half a short
-    document. The result depends on the rows and the seed alone, not on their order or partitioning.
+    are taken whole, and any number of shorter ones make up the last words, so a source misses its target by at most
+    half the shortest document that did not fit. The result depends on the rows and the seed alone, not on their order
+    or partitioning.
 
     The null source is a source like any other, and one without a positive weight gives nothing. Words are separated
     by ASCII white space; a null or blank text is never taken. Each copy of a repeated row is a document of its own,
@@ -69,10 +71,11 @@ def mix_sources(
 
     n_words = total(targets, F.col("target"))
     n_shards = max(parts_for(n_words, shard_words), min_shards)
-    quotas = _quotas(sizes, targets, block_words=parts_for(n_words, n_shards * _BLOCKS_PER_SHARD))
+    quotas, swaps = _quotas(sizes, targets, block_words=parts_for(n_words, n_shards * _BLOCKS_PER_SHARD))
     draws, n_draws = materialize_and_count(deal_quotas(quotas.table, n_shards, seed))
 
-    copies = _copies(quotas.join(rows.where(text.rlike(_WORD)).withColumn("key", label_key(source))), seed)
+    planned = quotas.join(rows.where(text.rlike(_WORD)).withColumn("key", label_key(source)))
+    copies = _copies(swaps.join(planned, "left"), seed)
     mixed = copies.join(F.broadcast(draws) if n_draws <= broadcast_rows(docs.sparkSession) else draws, ["key", "draw"])
     shuffled = mixed.repartitionById(n_shards, "shard").sortWithinPartitions("shard", F.xxhash64("key", "lot", "epoch"))
     return Mixture(unwrap(shuffled, lot=F.col("lot"), epoch=F.col("epoch"), shard=F.col("shard")), sizes, targets)
@@ -204,58 +207,100 @@ def _block(lot: Column) -> Column:
     return F.floor(lot / float(1 << _LOT_BITS) * F.col("n_blocks"))
 
 
-def _quotas(sizes: DataFrame, targets: DataFrame, block_words: int) -> Lookup:
-    """Per source its whole ``epochs`` and its ``quota``. Lots below ``cutoff`` or in ``top_up`` are taken once more.
+def _quotas(sizes: DataFrame, targets: DataFrame, block_words: int) -> tuple[Lookup, Lookup]:
+    """Per source its whole ``epochs``, its ``quota`` and the ``cutoff`` below which lots are taken once more.
 
-    The cut-off is found one digit after the other, so running sums go over digits, never over a source's documents.
+    Also the lots that are ``swapped``: taken though they are not below the cut-off, or left though they are.
     """
     key = label_key(F.col("source")).alias("key")
-    lots = sizes.where("size > 0").select(key, "lot", "size")
+    lots = store(sizes.where("size > 0").groupBy(key, "lot").agg(F.sum("size").alias("size")), "lots")
     plans = targets.where("target > 0").select(
         key,
         F.expr(f"ceil(source_size / {block_words}) AS n_blocks"),
-        F.expr(f"{_TOP_UP_DOCUMENTS << _LOT_BITS} div n_docs AS reach"),
         F.expr("floor(target / source_size) AS epochs"),
         F.expr("greatest(target - floor(target / source_size) * source_size, 0) AS missing"),
     )
+    plans = _cut_off(lots, plans).withColumn("last_blocks", _block(F.col("cutoff")) + 1)
+    quotas = Lookup.of(plans.withColumn("quota", F.expr("epochs * n_blocks + last_blocks")), ["key"])
+    return quotas, Lookup.of(_top_up(quotas.join(lots)).withColumn("swapped", F.lit(True)), ["key", "lot"])
+
+
+def _cut_off(lots: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add to each plan the ``cutoff`` up to which its lots fit into the ``missing`` words, and take those words off.
+
+    The cut-off is found one digit after the other, so running sums go over digits, never over a source's documents.
+    """
     facts, plans = plans.columns, plans.withColumn("cutoff", F.lit(0).cast("long"))
+    in_order = Window.partitionBy("key").orderBy("cutoff")
     for shift in range(_LOT_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
         undecided = Lookup.of(plans, ["key"]).join(lots).where(f"shiftright(lot ^ cutoff, {shift + _DIGIT_BITS}) = 0")
         digit = F.expr(f"shiftleft(shiftright(lot, {shift}), {shift}) AS cutoff")
         digits = undecided.groupBy(*facts, digit).agg(F.sum("size").alias("words"))
-        before = F.sum("words").over(Window.partitionBy("key").orderBy("cutoff")) - F.col("words")
-        plans = digits.withColumn("missing", F.col("missing") - before).where("missing >= 0 AND missing < words")
+        before, is_last = F.sum("words").over(in_order) - F.col("words"), F.lead("words").over(in_order).isNull()
+        plans = digits.withColumns({"missing": F.col("missing") - before, "is_last": is_last})
+        plans = plans.where("missing >= 0 AND (missing < words OR is_last)")
+    all_fit = F.expr("int(words <= missing)")
+    ends = {"cutoff": F.col("cutoff") + all_fit, "missing": F.col("missing") - all_fit * F.col("words")}
+    return plans.withColumns(ends).select(*facts, "cutoff")
 
-    following = Lookup.of(plans, ["key"]).join(lots).where("lot BETWEEN cutoff AND cutoff + reach")
-    offers = following.groupBy(*facts, "cutoff", "lot").agg(F.sum("size").alias("words")).groupBy(*facts, "cutoff")
-    plans = offers.agg(F.sort_array(F.collect_list(F.struct("lot", "words"))).alias("offers"))
-    plans = plans.withColumn("top_up", _top_up(F.col("offers"), F.col("missing"))).drop("offers")
-    plans = plans.withColumn("last_blocks", _block(F.col("cutoff")) + 1)
-    return Lookup.of(plans.withColumn("quota", F.expr("epochs * n_blocks + last_blocks")), ["key"])
 
+def _top_up(lots: DataFrame) -> DataFrame:
+    """The ``key`` and ``lot`` of those that change sides of the ``cutoff`` to make up the ``missing`` words.
 
-def _top_up(offers: Column, missing: Column) -> Column:
-    """The lots of all offers that still fit in turn, and that of the shortest other one if it comes closer."""
+    All later lots that still fit in turn are added. So is the shortest other one, if that comes closer once the taken
+    lots that fit into its excess have been given back.
+    """
+    offer, lots = ["key", "lot", "size", "missing"], lots.where("missing >= 0.5")
+    added = Lookup.of(_fitting_in_turn(lots.where("lot >= cutoff").select(*offer)), ["key", "lot"])
+    lots = added.join(lots, "left").selectExpr(*offer, "lot < cutoff AS is_below", "fitted IS NOT NULL AS is_added")
+    lots = store(lots.withColumn("is_taken", F.expr("is_below OR is_added")), "offers")
+
+    rests = lots.groupBy("key").agg(
+        F.expr("max(missing) - sum(if(is_added, size, 0)) AS short_by"),
+        F.expr("min(if(is_taken, NULL, struct(size, lot))) AS shortest"),
+    )
+    rests = Lookup.of(rests.where("short_by >= 0.5").withColumn("missing", F.expr("shortest.size - short_by")), ["key"])
+    returned = materialize(_fitting_in_turn(rests.join(lots.where("is_taken").drop("missing")).select(*offer)))
+    trades = rests.table.join(returned.groupBy("key").agg(F.sum("fitted").alias("returned")), "key", "left")
+    closer = trades.where("missing - coalesce(returned, 0) <= short_by").select("key", "shortest.lot")
+    closer = Lookup.of(closer, ["key"])
 
-    def state(words_left: Column, lots: Column) -> Column:
-        return F.struct(words_left.alias("missing"), lots.alias("lots"))
+    moves = added.table.union(closer.join(returned, "left_semi")).select("key", "lot").union(closer.table)
+    # A lot that was added and then given back is where it started.
+    return moves.groupBy("key", "lot").count().where("count = 1").drop("count")
 
-    def take_if_it_fits(before: Column, offer: Column) -> Column:
-        taken = state(before["missing"] - offer["words"], F.concat(before["lots"], F.array(offer["lot"])))
-        return F.when(offer["words"] <= before["missing"], taken).otherwise(before)
 
-    def rounded(end: Column) -> Column:
-        others = F.filter(offers, lambda offer: ~F.array_contains(end["lots"], offer["lot"]))
-        closer = F.filter(others, lambda offer: offer["words"] <= 2 * end["missing"])
-        by_length = F.array_sort(closer, lambda one, other: F.signum(one["words"] - other["words"]).cast("int"))
-        return F.concat(end["lots"], F.slice(by_length, 1, 1)["lot"])
+def _fitting_in_turn(offers: DataFrame) -> DataFrame:
+    """``key``, ``lot`` and the ``fitted`` words of all offers that fit, lot by lot, into what is still ``missing``.
+
+    While a source has too many offers for one row, a cut-off search takes the next unbroken run of those that fit.
+    """
+    runs = []
+    while True:
+        offers = materialize(offers.where("size <= missing"))
+        sources, lots = offers.groupBy("key", "missing"), offers.drop("missing")
+        if sources.count().where(F.col("count") > _OFFERS_IN_ONE_ROW).isEmpty():
+            break
+        decided = Lookup.of(_cut_off(lots, offers.select("key", "missing").distinct()), ["key"]).join(lots)
+        runs.append(decided.where("lot < cutoff").select("key", "lot", "size"))
+        offers = decided.where("lot >= cutoff").drop("cutoff")
+
+    def state(words_left: Column, taken: Column) -> Column:
+        return F.struct(words_left.alias("missing"), taken.alias("taken"))
+
+    def take_if_it_fits(before: Column, offer: Column) -> Column:
+        after = state(before["missing"] - offer["size"], F.concat(before["taken"], F.array(offer)))
+        return F.when(offer["size"] <= before["missing"], after).otherwise(before)
 
-    return F.aggregate(offers, state(missing, F.array().cast("array<long>")), take_if_it_fits, rounded)
+    start = state(F.col("missing"), F.array().cast("array<struct<lot: long, size: long>>"))
+    listed = sources.agg(F.sort_array(F.collect_list(F.struct("lot", "size"))).alias("offers"))
+    last_run = listed.select("key", F.inline(F.aggregate("offers", start, take_if_it_fits)["taken"]))
+    return reduce(DataFrame.union, runs, last_run).withColumnRenamed("size", "fitted")
 
 
 def _copies(planned: DataFrame, seed: int) -> DataFrame:
     """A row for each ``epoch`` that takes a document, with the ``draw`` at which its block comes up."""
-    n_copies = F.expr("int(epochs) + if(lot < cutoff OR array_contains(top_up, lot), 1, 0)")
+    n_copies = F.expr("int(epochs) + if((lot < cutoff) = (swapped IS NULL), 1, 0)")
     copies = planned.where(n_copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), n_copies - 1)))
     block = _block(F.expr("if(epoch < epochs, lot, least(lot, cutoff))"))
     n_drawn = F.expr("if(epoch < epochs, n_blocks, last_blocks)")

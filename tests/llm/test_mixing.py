@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coopwatch.llm import mixing
+from coopwatch.llm.frames import uniform
 from coopwatch.llm.mixing import cyclic_weights, deal_quotas, hypergeometric, mix_sources
 from tests.llm.corpus import WORD, bag, odd_documents, prose, with_clashing_columns
 
@@ -65,6 +66,18 @@ def test_a_row_that_is_half_the_table_is_taken_in_part_and_spread_over_the_shard
     assert mix_sources(docs.repartition(5, "text"), cyclic_weights(docs)).rows.collect() == mixed
 
 
+@pytest.mark.parametrize("target", [14_400, 101_500])
+def test_a_target_is_met_when_the_cut_off_falls_on_a_very_long_document(spark, target):
+    # The lower target needs thousands of short documents after the long one, the higher needs the long one itself.
+    long_text = "word " * 100_000
+    places = spark.range(100).select("id", uniform(F.lit(0), "id", F.lit(long_text)).alias("place"))
+    long_id = places.where("place BETWEEN 0.2 AND 0.4").first().id
+    docs = table(spark, [(long_id, long_text, "x"), *((100 + number, "one two three", "x") for number in range(5_000))])
+    mixed = mix_sources(docs, cyclic_weights(docs), share=target / 115_000).rows.collect()
+    assert sum(len(WORD.findall(row.text)) for row in mixed) == target
+    assert len({row.doc_id for row in mixed}) == len(mixed)
+
+
 def test_empty_table(spark):
     docs = table(spark, [])
     assert mix_sources(docs, cyclic_weights(docs)).rows.collect() == []
