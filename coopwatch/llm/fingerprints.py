@@ -21,6 +21,8 @@ COMMON_WORDS = """
 """.split()
 
 _WORD = r"[\p{L}\p{N}]+"
+# Running prose hardly ever has so many content words in a row with at most one common word among them.
+_BARE_STRETCH_WORDS = 32
 _SIGNATURE_DIGITS = 12
 _ROUNDING = 1e-9
 
@@ -31,8 +33,9 @@ def spot_signatures(
     """The ascending, distinct 48-bit signatures of a text, whose words are lower-cased runs of letters and digits.
 
     A chain takes every ``spot_distance``-th content word after its anchor, up to ``chain_length`` of them. The start
-    of the text is an anchor too. In a text without common words a chain starts at every word, and a text without
-    words, of which null is one, is its own single signature. So no fingerprint is empty.
+    of the text is an anchor too. A chain also starts at every content word of a *bare* stretch: 32 or more of them
+    with at most one stray common word in between, or a whole text without any. A text without words, of which null
+    is one, is its own single signature. So no fingerprint is empty.
     """
 
     def of_words(words: Column, content: Column, spots: Column) -> Column:
@@ -42,11 +45,9 @@ def spot_signatures(
 
         # All words before the k-th anchor are content words, except for k of them.
         anchored = F.transform(spots, lambda spot, k: chain(words[spot], spot - k))
-        return (
-            F.when(F.size(spots) > 0, F.concat(F.array(chain(F.lit(""), F.lit(0))), anchored))
-            .when(F.size(words) > 0, F.transform(words, lambda _, position: chain(F.lit(""), position)))
-            .otherwise(F.array(F.xxhash64(text)))
-        )
+        unanchored = F.transform(_bare_positions(spots, F.size(content)), lambda position: chain(F.lit(""), position))
+        chains = F.concat(F.array(chain(F.lit(""), F.lit(0))), anchored, unanchored)
+        return F.when(F.size(words) > 0, chains).otherwise(F.array(F.xxhash64(text)))
 
     def of_text(words: Column) -> Column:
         # Hashed here, once, since any number of anchors may lead to the same word.
@@ -61,6 +62,18 @@ def spot_signatures(
     return F.sort_array(F.array_distinct(shortened))
 
 
+def _bare_positions(spots: Column, n_content: Column) -> Column:
+    """The positions among the content words that lie in a bare stretch, some of them twice."""
+
+    def around(_: Column, k: Column) -> Column:
+        start = F.coalesce(F.get(spots, k - 1) - (k - 1), F.lit(0))
+        end = F.coalesce(F.get(spots, k + 1) - (k + 1), n_content)
+        return F.when(end - start >= _BARE_STRETCH_WORDS, F.sequence(start, end - 1))
+
+    stretches = F.filter(F.transform(spots, around), lambda stretch: stretch.isNotNull())
+    return F.when(F.size(spots) > 0, F.flatten(stretches)).otherwise(F.sequence(F.lit(0), n_content - 1))
+
+
 def as_text(signatures: Column) -> Column:
     """A fingerprint as hexadecimal numbers with commas between them."""
     numbers = F.transform(signatures, lambda value: F.lpad(F.hex(value), _SIGNATURE_DIGITS, "0"))

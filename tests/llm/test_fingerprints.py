@@ -17,6 +17,10 @@ def brute_force(text: str | None, chain_length: int = 2, spot_distance: int = 1)
     words = regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
     anchors = [(word, position + 1) for position, word in enumerate(words) if word in COMMON_WORDS]
     anchors = [("", 0), *anchors] if anchors else [("", position) for position in range(len(words))]
+    places = [position for position, word in enumerate(words) if word not in COMMON_WORDS]
+    windows = [places[first : first + 32] for first in range(len(places) - 31)]
+    bare = {position for window in windows if window[-1] - window[0] <= 32 for position in window}
+    anchors += [("", position) for position in bare]
     chains = set()
     for anchor, start in anchors:
         content = [word for word in words[start : start + 500] if word not in COMMON_WORDS]
@@ -41,6 +45,30 @@ def test_likeness_matches_brute_force(spark, chain_length, spot_distance):
     assert list(map(tuple, found.collect())) == [(len(a), jaccard(a, b), a == b) for a, b in sets]
 
 
+@pytest.mark.parametrize("strays", [[0], [7], [150], [300], [40, 45, 200]])
+def test_stray_common_words_hide_no_part_of_a_text(spark, strays):
+    # Made up for the test: numbered words of a language without listed common words.
+    words = [f"слово{number}" for number in range(300)]
+
+    def with_strays(changed: int | None = None) -> str:
+        own = ["другое" if place == changed else word for place, word in enumerate(words)]
+        return " ".join(f"de {word}" if place in strays else word for place, word in enumerate([*own, ""]))
+
+    others = [" ".join(words), *map(with_strays, range(300))]
+    pairs = spark.createDataFrame([(with_strays(), other) for other in others], "a string, b string")
+    signed = pairs.select(*(spot_signatures(F.col(name)).alias(name) for name in "ab"))
+    without, *changed = [row[0] for row in signed.select(likeness(signed.a, signed.b, 0.01)).collect()]
+    assert without == 300 / (300 + len(strays))
+    assert all(0.95 < value < 1 for value in changed)
+
+
+@pytest.mark.parametrize("n_bare, n_added", [(30, 0), (31, 33), (200, 202)])
+def test_a_bare_stretch_within_prose_is_chained_from_every_word(spark, n_bare, n_added):
+    bare = " ".join(f"x{number}" for number in range(n_bare))
+    text = f"the hen of the farm and {bare} in spring with the fox"
+    assert spark.range(1).select(F.size(spot_signatures(F.lit(text)))).first()[0] == 8 + n_added
+
+
 def test_lengths_that_rule_out_the_threshold_give_zero(spark):
     short, longer = F.lit([1, 2]), F.lit([1, 2, 3, 4, 5])
     found = spark.range(1).select(likeness(short, longer, 0.4), likeness(short, longer, 0.5))
