@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coopwatch.llm.frames import store
 from coopwatch.operators.joins import Lookup
 from coopwatch.runtime import materialize, materialize_and_measure
 
@@ -15,7 +16,9 @@ def connected_components(links: DataFrame) -> Lookup:
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = materialize(edges.distinct())
+        # A checkpoint would inherit Spark's size estimate, which every join squares. After some steps that number has
+        # millions of digits, and planning runs out of time or memory. A table starts again from its real size.
+        edges = store(edges.distinct(), "edges")
         ends = edges.selectExpr("explode(array(high, low)) AS node", "low")
         nodes, (n_nodes, n_unsettled) = materialize_and_measure(
             ends.groupBy("node").agg(F.min("low").alias("component"), F.count("*").alias("degree")),

@@ -169,7 +169,7 @@ def _with_groups(docs: DataFrame, similarity: _Similarity, tile_shingles: int, c
         everyone = components.table.selectExpr("component AS arena", "node", "true AS is_stray")
         tiles = _Arenas.of(everyone, nodes, tile_shingles).all_tiles()
         groups = groups.join(_count_links(tiles, texts, similarity), "digest")
-    return Lookup.of(groups, ["digest"]).join(wrap(docs, digest=_digest()), "left")
+    return Lookup.of(groups, ["digest"]).join_sparse(wrap(docs, digest=_digest()), "left")
 
 
 def _with_component(rows: DataFrame, components: Lookup) -> DataFrame:
@@ -190,7 +190,7 @@ def _candidate_texts(docs: DataFrame, similarity: _Similarity) -> DataFrame:
     enough = counts.where(F.col("n_shared") >= similarity.matches(F.pmod("owner", F.lit(1 << _BAND_BITS))))
     keys = Lookup.of(enough.select(F.shiftright("owner", _BAND_BITS).alias("text_key")).distinct(), ["text_key"])
 
-    copies = keys.join(rows, "left_semi").groupBy(_digest().alias("digest"))
+    copies = keys.join_sparse(rows, "left_semi").groupBy(_digest().alias("digest"))
     distinct = copies.agg(*map(F.expr, ["min(doc_id) AS first_id", "count(*) AS copies", "first(text) AS text"]))
     named = distinct.withColumn("size", _set_size(F.col("text"), similarity.shingle_words))
     return store(named.withColumn("node", F.monotonically_increasing_id()), "texts").where("size > 0")

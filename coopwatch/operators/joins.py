@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from coopwatch.runtime import broadcast_rows, materialize, materialize_and_count, rows_per_task
 
+_BITS_PER_KEY = 4
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -43,3 +45,28 @@ class Lookup:
         hot = rows.join(hot_keys, keys, "left_semi").join(hot_lookup, keys, how)
         others = rows.join(hot_keys, keys, "left_anti").join(self.table.hint("merge"), keys, how)
         return hot.unionByName(others)
+
+    def join_sparse(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """:meth:`join` for wide rows of which few have a match. Most of the others are spared the shuffle.
+
+        The keys of a large lookup set some bits each in a table of words that is small enough to broadcast, a
+        blocked Bloom filter. Only the rows that find all their bits set go on to the exact join.
+        """
+        n_words = broadcast_rows(rows.sparkSession)
+        if not 0 < n_words < self.size:
+            return self.join(rows, how)
+
+        types = dict(self.table.dtypes)
+        hashed = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in self.keys)})"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+
+        def placed(table: DataFrame) -> DataFrame:
+            place = f"shiftrightunsigned(_hash, {6 * _BITS_PER_KEY}) % {n_words} AS _word", f"{bits} AS _bits"
+            return table.withColumn("_hash", F.expr(hashed)).selectExpr("* EXCEPT (_hash)", *place)
+
+        words = materialize(placed(self.table).groupBy("_word").agg(F.bit_or("_bits").alias("_set")))
+        screened, may_match = placed(rows).join(F.broadcast(words), "_word", "left"), F.expr("(_bits & _set) <=> _bits")
+        joined = self.join(screened.where(may_match).select(*rows.columns), how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(screened.where(~may_match).select(*rows.columns), allowMissingColumns=True)

@@ -109,3 +109,8 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     links = [*zip(path, path[1:]), *((200, leaf) for leaf in range(100, 140)), (300, 300)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).table
     assert dict(found.collect()) == dict.fromkeys(path, 0) | dict.fromkeys([*range(100, 140), 200], 100)
+
+
+def test_the_estimated_size_of_components_does_not_grow_with_their_steps(spark):
+    found = connected_components(spark.range(12).selectExpr("id AS a", "id + 1 AS b")).table
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20

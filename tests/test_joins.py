@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coopwatch.operators.joins import Lookup
+from coopwatch.runtime import BROADCAST_ROWS, ROWS_PER_TASK
 from tests.support import assert_same_rows, rows_of
 
 
@@ -28,3 +29,17 @@ def test_the_hot_key_stays_spread_out(as_if_huge, skewed, facts):
 def test_a_lookup_without_keys_reaches_every_row(spark):
     rows = spark.range(3)
     assert_same_rows(Lookup.of(rows.agg(F.max("id").alias("top")), []).join(rows), [(0, 2), (1, 2), (2, 2)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_join(configure, skewed, facts, how):
+    configure({ROWS_PER_TASK: 60, BROADCAST_ROWS: 10})
+    rows = skewed.withColumn("k", F.col("k").cast("int"))
+    assert_same_rows(Lookup.of(facts, ["k"]).join_sparse(rows, how), rows.join(facts, ["k"], how))
+
+
+def test_a_sparse_join_passes_on_few_rows_without_a_match(spark, configure, facts, monkeypatch):
+    configure({BROADCAST_ROWS: 100})
+    monkeypatch.setattr(Lookup, "join", lambda lookup, rows, how: rows)
+    passed_on = Lookup.of(facts, ["k"]).join_sparse(spark.range(20_000).toDF("k"))
+    assert facts.count() <= passed_on.count() < facts.count() + 200
