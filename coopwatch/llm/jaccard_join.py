@@ -284,16 +284,19 @@ class _Arenas:
         return self.grids.join(self.members).selectExpr("*", *place)
 
 
+def _with_texts(tiles: DataFrame, texts: DataFrame, *columns: str) -> DataFrame:
+    # Near copies compress so well that Spark, which goes by file sizes, would broadcast gigabytes of them.
+    return tiles.join(texts.select("node", *columns, "text").hint("merge"), "node")
+
+
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """Links that connect each stray of a tile with every component that holds a node similar to it there."""
-    filled = tiles.join(texts.select("node", "text"), "node")
-    return _per_tile(filled, ["component"], similarity, _spanning_links)
+    return _per_tile(_with_texts(tiles, texts), ["component"], similarity, _spanning_links)
 
 
 def _count_links(tiles: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """``n_links`` by ``digest``: a text's other copies, and those of all similar texts in its row of tiles."""
-    filled = tiles.withColumn("in_column", F.expr("tile % n_columns = x"))
-    filled = filled.join(texts.select("node", "copies", "text"), "node")
+    filled = _with_texts(tiles.withColumn("in_column", F.expr("tile % n_columns = x")), texts, "copies")
     counts = _per_tile(filled, ["node", "copies", "in_column"], similarity, _link_counts).toDF("node", "n_similar")
     totals = texts.join(counts.groupBy("node").agg(F.sum("n_similar").alias("n_similar")), "node", "left")
     return totals.selectExpr("digest", "coalesce(n_similar, 0) + copies - 1 AS n_links")

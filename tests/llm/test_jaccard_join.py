@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from coopwatch.llm import jaccard_join
 from coopwatch.llm.arrays import Ragged, bounds_of
 from coopwatch.llm.components import connected_components
 from coopwatch.llm.jaccard_join import drop_near_duplicates, jaccard_groups
@@ -71,6 +73,21 @@ def test_every_link_is_counted_once_across_tiles(spark):
     assert bag(found, "doc_id", "n_shingles", "component_id", "n_links") == brute_force(rows, 5, 80, count_links=True)
 
 
+def test_texts_reach_their_tiles_without_a_broadcast(spark, monkeypatch, capsys):
+    per_tile, first_joins = jaccard_join._per_tile, []
+
+    def explained(members, *arguments):
+        members.explain()
+        first_joins.append(re.search(r"\w+Join", capsys.readouterr().out)[0])
+        return per_tile(members, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_per_tile", explained)
+    rng = random.Random(7)
+    text = prose(rng, 200)
+    jaccard_groups(documents(spark, [(number, edited(rng, text, 1)) for number in range(5)]), count_links=True)
+    assert set(first_joins) == {"SortMergeJoin"}
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(6)
     text, other, unnamed = prose(rng, 200), prose(rng, 200), prose(rng, 20)
