@@ -122,8 +122,10 @@ def _moments_within(features: DataFrame, limits: dict[str, tuple[float, float]])
 
 def describe_features(zscores: DataFrame) -> DataFrame:
     """Count, mean, sample deviation and exact quartiles of each feature. Reads ``zscores`` twice."""
-    described = describe(to_long(zscores, [], FEATURES, "feature", "z"), ["feature"], "z", QUARTILES)
-    return described.selectExpr(
+    # Every value is joined and grouped by its feature, which is much cheaper by number than by name.
+    values = zscores.selectExpr(f"posexplode(CAST(array({', '.join(FEATURES)}) AS array<double>)) AS (feature_no, z)")
+    described = describe(values, ["feature_no"], "z", QUARTILES)
+    return described.withColumn("feature", F.get(F.lit(list(FEATURES)), "feature_no")).selectExpr(
         "feature", "n_rows", "round(mean, 6) AS mean", "std", "min_value", *QUARTILES, "max_value"
     )
 

@@ -71,14 +71,20 @@ class Prepared:
 
 
 def prepare(
-    spark: SparkSession, readings: Table, output_dir: str, *, per_module: bool = False, profile: bool = True
+    spark: SparkSession,
+    readings: Table,
+    output_dir: str,
+    *,
+    per_module: bool = False,
+    profile: bool = True,
+    compress: bool = True,
 ) -> Prepared:
     """Clean the readings, derive and standardize their features, and save z-scores and scaler.
 
-    The z-scores are written as CSV, and as Parquet for the training job. With ``profile``, the rows
-    left at each stage, the missing values of each feature and the statistics of the z-scores are
-    written too. Raises ``ValueError``, before anything is written, if a ``hora`` is not a time or no
-    row survives.
+    The z-scores are written as CSV, gzipped unless ``compress`` is off, and as Parquet for the training
+    job. With ``profile``, the rows left at each stage, the missing values of each feature and the
+    statistics of the z-scores are written too. Raises ``ValueError``, before anything is written, if a
+    ``hora`` is not a time or no row survives.
     """
     stored = conform_readings(readings.hold_still(readings.read(spark)))
     derived = materialize(derive_features(stored, per_module))
@@ -99,7 +105,7 @@ def prepare(
     files.write_note(spark, prepared.settings_path, None)
     run_together(
         spark,
-        lambda: write_csv(zscores, prepared.zscores_path),
+        lambda: write_csv(zscores, prepared.zscores_path, compress=compress),
         lambda: prepared.training_table.overwrite(training),
         lambda: save_scaler(spark, scaler, prepared.scaler_path),
         *([write_counts, write_statistics] if profile else []),

@@ -22,6 +22,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# On columns of digits the higher levels take several times as long and save little more.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
 def read_cells(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
@@ -126,10 +128,14 @@ def read_typed(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in as_text})
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files in place of earlier output. Times keep any fraction of a second."""
+def write_csv(rows: DataFrame, path: str, *, compress: bool = False) -> None:
+    """Write a folder of CSV files in place of earlier output. Times keep any fraction of a second.
+
+    With ``compress`` each task's file is gzipped, which the readers here recognize by its name.
+    """
     times = {name: F.expr(f"string({quoted(name)})") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows.withColumns(times).write.options(**_DIALECT).csv(files.replaceable(rows.sparkSession, path), mode="overwrite")
+    writer = rows.withColumns(times).write.options(**_DIALECT, **(_GZIP if compress else {}))
+    writer.csv(files.replaceable(rows.sparkSession, path), mode="overwrite")
 
 
 def file_lines(text: DataFrame, folder: str) -> DataFrame:

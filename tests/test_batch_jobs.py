@@ -1,4 +1,5 @@
 import csv
+import gzip
 import logging
 import math
 import shutil
@@ -35,6 +36,14 @@ def records(folder) -> list[dict]:
     return [row for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines())]
 
 
+def assert_gzipped_copy(folder, plain_folder) -> None:
+    """Both hold the same CSV records, the first in less than half the space."""
+    parts = [part.read_bytes() for part in sorted(Path(folder).glob("*.csv.gz"))]
+    texts = [gzip.decompress(part).decode() for part in parts]
+    assert [row for text in texts for row in csv.DictReader(text.splitlines())] == records(plain_folder)
+    assert 2 * sum(map(len, parts)) < sum(map(len, texts))
+
+
 def stored(spark, tmp_path, readings) -> FolderTable:
     folder = FolderTable(str(tmp_path / "readings"))
     folder.append(table(spark, readings).toDF(*(f" {name.title()}" for name in READINGS)))
@@ -71,6 +80,14 @@ def test_preparation_and_training(spark, tmp_path):
     assert_same_rows(joined.select(*SCORED_READINGS), results)
 
 
+def test_zscores_are_compressed_without_losing_a_digit(spark, tmp_path):
+    readings = stored(spark, tmp_path, READINGS_SAMPLE)
+    packed = prepare(spark, readings, str(tmp_path / "packed"), profile=False)
+    plain = prepare(spark, readings, str(tmp_path / "plain"), profile=False, compress=False)
+    assert_gzipped_copy(packed.zscores_path, plain.zscores_path)
+    assert packed.zscores(spark).collect() == plain.zscores(spark).collect()
+
+
 @pytest.mark.parametrize("readings", [[Reading(1, co=-1.0), Reading(2, co=-1.0)], [Reading(1)]], ids=["invalid", "one"])
 def test_preparation_fails_if_no_row_survives(spark, tmp_path, readings):
     with pytest.raises(ValueError, match="no complete feature row"):
