@@ -53,12 +53,15 @@ def detect(
     output_dir: str,
     anomalies: Table,
     settings: ForestSettings = ForestSettings(),
+    *,
+    compress: bool = True,
 ) -> tuple[Model, DataFrame]:
     """Train on the z-scores in ``prepared_dir``; return the saved model and the scored readings.
 
-    ``output_dir`` receives a new model version, the results as CSV and a summary, and the flagged
-    rows are appended to ``anomalies``. ``readings`` is read only if the preparation's Parquet table is
-    absent, to find the raw values for its CSV file; readings that were loaded since do no harm.
+    ``output_dir`` receives a new model version, a summary and the results as CSV, gzipped unless
+    ``compress`` is off. The flagged rows are appended to ``anomalies``. ``readings`` is read only if the
+    preparation's Parquet table is absent, to find the raw values for its CSV file; readings that were
+    loaded since do no harm.
     """
     prepared, detected = Prepared(prepared_dir), Detected(output_dir)
     fit = partial(train, settings=settings, scaler=Scaler.identity(), per_module=prepared.settings(spark)["per_module"])
@@ -81,7 +84,7 @@ def detect(
     saved, *_ = run_together(
         spark,
         lambda: detected.models.save(spark, replace(model, scaler=prepared.scaler(spark))),
-        lambda: write_csv(results, detected.results_path),
+        lambda: write_csv(results, detected.results_path, compress=compress),
         lambda: log_anomalies(results, anomalies, order=ROW_KEY),
         write_summary,
     )

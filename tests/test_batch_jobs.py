@@ -88,6 +88,16 @@ def test_zscores_are_compressed_without_losing_a_digit(spark, tmp_path):
     assert packed.zscores(spark).collect() == plain.zscores(spark).collect()
 
 
+def test_results_are_compressed_without_losing_a_digit(spark, tmp_path):
+    readings, anomalies = stored(spark, tmp_path, READINGS_SAMPLE), FolderTable(str(tmp_path / "anomalies"))
+    prepared = prepare(spark, readings, str(tmp_path / "prepared"), profile=False)
+    packed, plain = Detected(str(tmp_path / "packed")), Detected(str(tmp_path / "plain"))
+    detect(spark, readings, prepared.folder, packed.folder, anomalies)
+    detect(spark, readings, prepared.folder, plain.folder, anomalies, compress=False)
+    assert_gzipped_copy(packed.results_path, plain.results_path)
+    assert packed.results(spark).collect() == plain.results(spark).collect()
+
+
 @pytest.mark.parametrize("readings", [[Reading(1, co=-1.0), Reading(2, co=-1.0)], [Reading(1)]], ids=["invalid", "one"])
 def test_preparation_fails_if_no_row_survives(spark, tmp_path, readings):
     with pytest.raises(ValueError, match="no complete feature row"):
