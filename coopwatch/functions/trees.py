@@ -24,8 +24,8 @@ _EULER_GAMMA = 0.5772156649
 # and the node's widest spread is such noise; splitting on it would make trees depend on the order of summation.
 _NOISE = 1e-12
 
-# Rows times trees walked at once; small enough for the working arrays to stay in the CPU cache.
-_WALK_BLOCK = 16_000
+# The 64-bit words that the rows walked at once may take; few enough to stay in the CPU cache.
+_WALK_WORDS = 200_000
 
 
 def as_matrix(columns) -> np.ndarray:
@@ -113,8 +113,8 @@ def _choose_splits(points: np.ndarray, count: np.ndarray, random: np.random.Gene
 class PathLengths:
     """A forest laid out for walking: calling it gives each row's mean path length.
 
-    Every tree is padded to the same depth with splits that always go left, so that one step is the
-    same few array operations for all rows and trees.
+    The rows at a node are a set of bits, so one operation takes 64 of them through a split. Every
+    tree is padded to the same depth with turns to the left, and a row's turns spell out its leaf.
     """
 
     def __init__(self, nodes: Nodes):
@@ -122,36 +122,64 @@ class PathLengths:
         depth = np.frexp(nodes["node_no"])[1] - 1
         slot = (tree << depth) + nodes["node_no"] - (1 << depth)
         leaf = nodes["feature_no"] == LEAF
-        height = int(depth.max())
-
-        self.n_trees = len(numbers)
+        self.n_trees, self.height = len(numbers), int(depth.max())
+        self.lengths = np.zeros(self.n_trees << self.height)
+        self.lengths[(slot << (self.height - depth))[leaf]] = depth[leaf] + expected_depth(nodes["n_rows"][leaf])
+
+        # Splits are numbered by feature, and within a feature by threshold.
+        splits = np.flatnonzero(~leaf & (depth < self.height))
+        splits = splits[np.lexsort((nodes["threshold"][splits], nodes["feature_no"][splits]))]
+        features, starts = np.unique(nodes["feature_no"][splits].astype(np.intp), return_index=True)
+        self.thresholds = dict(zip(features, np.split(nodes["threshold"][splits], starts[1:])))
+        self.n_splits = len(splits)
+
+        # Per level: its splits, their places among the branches from above, their trees and where each tree starts.
         self.levels = []
-        for level in range(height):
-            splits = ~leaf & (depth == level)
-            feature = np.zeros(self.n_trees << level, np.intp)
-            threshold = np.full(self.n_trees << level, np.inf)
-            feature[slot[splits]] = nodes["feature_no"][splits]
-            threshold[slot[splits]] = nodes["threshold"][splits]
-            self.levels.append((feature, threshold))
-        self.lengths = np.zeros(self.n_trees << height)
-        self.lengths[(slot << (height - depth))[leaf]] = (depth + expected_depth(nodes["n_rows"]))[leaf]
+        depth, slot, branches = depth[splits], slot[splits], np.arange(self.n_trees)
+        for level in range(self.height):
+            split_at = np.full(self.n_trees << level, -1)
+            split_at[slot[depth == level]] = np.flatnonzero(depth == level)
+            places = np.flatnonzero(split_at[branches] >= 0)
+            places = places[np.argsort(branches[places])]
+            inner = branches[places]
+            self.levels.append((split_at[inner], places, *np.unique(inner >> level, return_index=True)))
+            branches = np.concatenate([2 * inner, 2 * inner + 1])
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
-        step = max(_WALK_BLOCK // self.n_trees, 1)
+        step = max(_WALK_WORDS // (self.n_trees + self.n_splits // 64), 1)
         means = np.empty(len(points))
         for start in range(0, len(points), step):
             means[start : start + step] = self._walk(points[start : start + step])
         return means
 
     def _walk(self, points: np.ndarray) -> np.ndarray:
-        values = points.ravel()
-        row_start = np.arange(0, values.size, points.shape[1])[:, None]
-        slot = np.tile(np.arange(self.n_trees), (len(points), 1))
+        goes_left = self._at_or_below(points)
+        n_words = goes_left.shape[1]
+        branches = ~np.zeros((self.n_trees, n_words), np.uint64)
+        leaves = np.zeros((self.n_trees, len(points)), np.min_scalar_type((1 << self.height) - 1))
+        for splits, places, trees, starts in self.levels:
+            arrived = branches.take(places, axis=0)
+            branches = np.empty((2 * len(splits), n_words), np.uint64)
+            left = np.bitwise_and(arrived, goes_left.take(splits, axis=0), out=branches[: len(splits)])
+            right = np.bitwise_xor(arrived, left, out=branches[len(splits) :])
+            turns = np.zeros((self.n_trees, n_words), "<u8")
+            turns[trees] = np.bitwise_or.reduceat(right, starts)
+            leaves += leaves
+            leaves += np.unpackbits(turns.view(np.uint8), axis=1, count=len(points), bitorder="little")
+        slots = np.ascontiguousarray(leaves.T) + (np.arange(self.n_trees) << self.height)
         # All indices are in range; "wrap" is merely NumPy's fastest way to gather.
-        for feature, threshold in self.levels:
-            cell = feature.take(slot, mode="wrap")
-            cell += row_start
-            goes_right = values.take(cell, mode="wrap") > threshold.take(slot, mode="wrap")
-            slot += slot
-            slot += goes_right
-        return self.lengths.take(slot, mode="wrap").mean(axis=1)
+        return self.lengths.take(slots, mode="wrap").mean(axis=1)
+
+    def _at_or_below(self, points: np.ndarray) -> np.ndarray:
+        """For each split, the set of rows that are not above its threshold."""
+        word, bit = np.divmod(np.arange(len(points)), 64)
+        bits, n_words = np.uint64(1) << bit.astype(np.uint64), word[-1] + 1
+        sets, start = np.empty((self.n_splits, n_words), np.uint64), 0
+        for feature, thresholds in self.thresholds.items():
+            # A row enters at the first threshold that it does not exceed, and stays for all higher ones.
+            first = np.searchsorted(thresholds, np.fmax(points[:, feature], -np.inf))
+            entering = np.zeros((len(thresholds) + 1, n_words), np.uint64)
+            np.add.at(entering.ravel(), first * n_words + word, bits)
+            np.cumsum(entering[:-1], axis=0, out=sets[start : start + len(thresholds)])
+            start += len(thresholds)
+        return sets

@@ -29,6 +29,9 @@ _CHUNK_IDS = 2_000
 # So many rows hold the context's ids unless these are repeated unusually often.
 _TOP_ROWS = 2 * CONTEXT_IDS
 
+# A module's ids are dealt into this many lots, whose highest ids show about where its context starts.
+_ID_LOTS = CONTEXT_IDS * 5 // 4
+
 
 def live_features(
     readings: DataFrame, context: DataFrame | None = None, per_module: bool = False, n_rows: int | None = None
@@ -71,12 +74,20 @@ def latest_context(readings: DataFrame, per_module: bool = False) -> DataFrame:
     if not series:
         latest = context_ids(readings)
         return readings.where(f"id_lectura >= {latest[0]}") if latest else readings.limit(0)
-    ids = readings.select(*series, "id_lectura").distinct()
+    # The highest ids of the lots are distinct, so the context cannot start below the last that it would take of them.
+    lots = readings.groupBy(*series, F.pmod(F.xxhash64("id_lectura"), F.lit(_ID_LOTS)))
+    bounds = _context_floors(lots.agg(F.max("id_lectura").alias("id_lectura")), series)
+    recent = bounds.join(readings).where(f"id_lectura >= _floor OR _n_ids < {CONTEXT_IDS}").select(*readings.columns)
+    floors = _context_floors(recent.select(*series, "id_lectura").distinct(), series)
+    return floors.join(readings).where("id_lectura >= _floor").select(*readings.columns)
+
+
+def _context_floors(ids: DataFrame, series: Sequence[str]) -> Lookup:
+    """The lowest (``_floor``) and the number (``_n_ids``) of each series' last ``CONTEXT_IDS`` distinct ``ids``."""
     # Spark cuts each task's ids to the limit before the shuffle, so no module's ids meet in one task.
     recency = F.row_number().over(Window.partitionBy(*series).orderBy(F.desc("id_lectura")))
-    latest = ids.withColumn("_recency", recency).where(F.col("_recency") <= CONTEXT_IDS)
-    floors = Lookup.of(latest.groupBy(*series).agg(F.min("id_lectura").alias("_floor")), series)
-    return floors.join(readings).where("id_lectura >= _floor").select(*readings.columns)
+    latest = ids.withColumn("_recency", recency).where(F.col("_recency") <= CONTEXT_IDS).groupBy(*series)
+    return Lookup.of(latest.agg(F.min("id_lectura").alias("_floor"), F.count("id_lectura").alias("_n_ids")), series)
 
 
 def _arrivals(readings: DataFrame, series: Sequence[str], wanted: bool) -> DataFrame:

@@ -64,6 +64,16 @@ def test_the_latest_context_stands_in_for_the_whole_past(spark, per_module):
     assert_same_rows(live_features(readings.where(is_new), context, per_module), expected)
 
 
+def test_module_contexts_are_found_without_deduplicating_all_ids(spark, monkeypatch):
+    module = "CASE WHEN id < 80 THEN 7 WHEN id < 200 THEN 8 ELSE id div 2 % 2 END AS modulo"
+    readings = spark.range(40_000).selectExpr("id div 2 AS id_lectura", module)
+    distinct, deduplicated = type(readings).distinct, []
+    monkeypatch.setattr(type(readings), "distinct", lambda rows: deduplicated.append(rows.count()) or distinct(rows))
+    expected = readings.where("id_lectura < 40 OR id_lectura BETWEEN 50 AND 99 OR id_lectura >= 19900")
+    assert_same_rows(latest_context(readings, per_module=True), expected)
+    assert sum(deduplicated) < 1_000
+
+
 @pytest.mark.parametrize(
     "crowd, ids_per_cycle, cursor", [("copies", 70, 0), ("id_lectura", 20, 10**11), ("hora", 50, -(10**12))]
 )

@@ -58,6 +58,15 @@ def test_walking_all_trees_at_once_equals_walking_each(training, points):
     assert scores == pytest.approx(brute_force.raw_scores(nodes, len(training), points), abs=1e-12)
 
 
+@pytest.mark.parametrize("size", [256, 600])
+def test_deep_trees_are_walked_rightly_over_several_blocks_of_rows(monkeypatch, size):
+    monkeypatch.setattr(trees, "_WALK_WORDS", 1_500)
+    points = np.random.default_rng(0).normal(size=(700, 4)).round(1)
+    nodes = trees.grow_from_pool(points, 700, n_trees=5, size=size, seed=1)
+    scores = -(2.0 ** -trees.relative_path(trees.PathLengths(nodes)(points), size))
+    assert scores == pytest.approx(brute_force.raw_scores(nodes, size, points), abs=1e-12)
+
+
 def test_a_score_does_not_depend_on_the_other_rows_of_its_batch():
     points = np.random.default_rng(0).normal(size=(700, 11))
     lengths = trees.PathLengths(trees.grow_from_pool(points, 700, n_trees=100, size=256, seed=1))
